@@ -47,3 +47,8 @@ def count_if(condition: Column) -> Column:
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact division, rounded toward zero; `/` would go through a double."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def clamp(value: Column, limit: float) -> Column:
+    """A value that is not null, kept within plus and minus `limit`."""
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))

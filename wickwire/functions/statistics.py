@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickwire.functions.columns import clamp
+
 
 def _varies(column: str) -> Column:
     return F.min(column) < F.max(column)
@@ -13,8 +15,7 @@ def _varies(column: str) -> Column:
 def correlation(x: str, y: str) -> Column:
     """Pearson's correlation."""
     spread = F.stddev_pop(x) * F.stddev_pop(y)
-    clipped = F.greatest(F.least(F.try_divide(F.covar_pop(x, y), spread), F.lit(1.0)), F.lit(-1.0))
-    return F.when(_varies(x) & _varies(y) & (spread > 0), clipped)
+    return F.when(_varies(x) & _varies(y) & (spread > 0), clamp(F.try_divide(F.covar_pop(x, y), spread), 1.0))
 
 
 def slope(x: str, y: str) -> Column:

@@ -1,77 +1,120 @@
-"""Learning an article's sentiment and its tag from its text."""
+"""Learning an article's sentiment and its tag from its text.
+
+Both models take two passes over the training texts, where gradient descent would take dozens: one aggregate picks
+the few hundred words that say most about the label, and a closed-form fit on those follows.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwire.functions.columns import named
+from wickwire.functions.columns import clamp, count_if, named
 from wickwire.ingest.news_messages import first_articles
 from wickwire.models.holdout import split_by_time
 from wickwire.operators.balance import spread
-from wickwire.scratch import new_folder
+from wickwire.scratch import materialize, new_folder
 from wickwire.sources.warehouse import read_table
 
-WORD_BUCKETS = 2**16
+SENTIMENT_WORDS = 512
+# The ridge penalty, in articles: it matters less the more of them there are.
+SENTIMENT_PENALTY = 0.3
+
 MAIN_TAGS = 10
+WORDS_PER_TAG = 16
 
 
-def article_examples(messages: DataFrame) -> DataFrame:
-    """The articles that have content, with title and content as `text`; the earlier ones are for training."""
+def article_texts(messages: DataFrame) -> DataFrame:
+    """The articles that have content, materialized, with title and content together as `text`."""
     articles = first_articles(messages, "title", "content", "created_date", "sentiment_score", "tag_name")
     texts = articles.where(F.col("content") != "").withColumn("text", F.concat_ws(" ", "title", "content"))
-    return spread(split_by_time(texts.drop("title", "content"), "created_date", "msg_id"), "msg_id")
+    return materialize(texts.drop("title", "content"))
 
 
-def _word_features(binary: bool) -> list[Transformer]:
-    """Hashing keeps a model's size fixed and needs no pass to build a vocabulary."""
-    return [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=binary),
-    ]
+def article_examples(messages: DataFrame) -> DataFrame:
+    """The article texts, of which the earlier ones are for training."""
+    return spread(split_by_time(article_texts(messages), "created_date", "msg_id"), "msg_id")
+
+
+def _tokenizer() -> RegexTokenizer:
+    return RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
+
+
+def word_uses(articles: DataFrame) -> DataFrame:
+    """One row per article and different `word` of its text."""
+    return _tokenizer().transform(articles).withColumn("word", F.explode(F.array_distinct("words")))
 
 
-def train_sentiment(training: DataFrame, path: str) -> None:
-    """Fit a sparse linear model of `sentiment_score` on the words of `text`, and save it to the new folder `path`."""
-    regression = LinearRegression(labelCol="sentiment_score", regParam=0.02, elasticNetParam=1.0, maxIter=20)
-    Pipeline(stages=[*_word_features(binary=True), regression]).fit(training).save(path)
+def word_presence(vocabulary: list[str], output: str) -> list[Transformer]:
+    """Pipeline stages from `text` to a vector that tells which of the words it holds."""
+    # The vectorizer refuses an empty vocabulary; the empty word occurs nowhere.
+    return [_tokenizer(), CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", output, binary=True)]
+
+
+def _most_telling(training: DataFrame, evidence: Column, count: int) -> list[str]:
+    ranked = word_uses(training).groupBy("word").agg(F.round(evidence, 6).alias("evidence"))
+    return [row["word"] for row in ranked.orderBy(F.desc("evidence"), "word").take(count)]
+
+
+def train_sentiment(training: DataFrame) -> PipelineModel | None:
+    """A ridge regression of `sentiment_score` on the words of `text`; None without articles."""
+    count, mean = training.agg(F.count("*"), F.avg("sentiment_score")).first()
+    if not count:
+        return None
+    evidence = F.abs(F.avg("sentiment_score") - mean) * F.sqrt(F.count("*"))
+    stages = [
+        *word_presence(_most_telling(training, evidence, SENTIMENT_WORDS), "presence"),
+        Normalizer(inputCol="presence", outputCol="features"),
+        LinearRegression(
+            labelCol="sentiment_score", solver="normal", regParam=SENTIMENT_PENALTY / count, standardization=False
+        ),
+    ]
+    return Pipeline(stages=stages).fit(training)
 
 
 def predict_sentiment(articles: DataFrame, path: str) -> DataFrame:
     """Add `predicted_score`, from -1 to 1, by the model saved at `path`."""
-    clipped = F.greatest(F.least("prediction", F.lit(1.0)), F.lit(-1.0))
-    return PipelineModel.load(path).transform(articles).select(*articles.columns, clipped.alias("predicted_score"))
+    predicted = PipelineModel.load(path).transform(articles)
+    return predicted.select(*articles.columns, clamp(F.col("prediction"), 1.0).alias("predicted_score"))
 
 
 def score_held_out(examples: DataFrame, path: str) -> DataFrame:
-    """Train on the training examples and score the others with the saved model; 0 if there is nothing to learn."""
-    training, held_out = examples.where("is_training"), examples.where(~F.col("is_training"))
-    if training.isEmpty():
-        scored = held_out.withColumn("predicted_score", F.lit(0.0))
-    else:
-        train_sentiment(training, path)
+    """Train, save the model to the new folder `path` and score the held-out examples with it; 0 without a model."""
+    model, held_out = train_sentiment(examples.where("is_training")), examples.where(~F.col("is_training"))
+    if model:
+        model.save(path)
         scored = predict_sentiment(held_out, path)
+    else:
+        scored = held_out.withColumn("predicted_score", F.lit(0.0))
     return scored.select("url", F.col("sentiment_score").alias("actual_score"), "predicted_score")
 
 
 def suggest_tags(examples: DataFrame) -> DataFrame:
-    """Learn the most frequent tags, and predict one for every untagged article and held-out article that has one."""
+    """Learn the most frequent tags by naive Bayes; predict for the untagged articles and held-out ones of these."""
     tag, is_training = F.col("tag_name"), F.col("is_training")
     frequent = examples.where(is_training & tag.isNotNull()).groupBy(tag).count().orderBy(F.desc("count"), tag)
-    classes = [row["tag_name"] for row in frequent.take(MAIN_TAGS)]
-    names = F.lit(classes).cast("array<string>")
-    asked = examples.where((tag.isNull() & F.lit(bool(classes))) | (~is_training & tag.isin(classes)))
-    if len(classes) < 2:
+    sizes = dict(frequent.take(MAIN_TAGS))
+    classes = F.lit(list(sizes)).cast("array<string>")
+    asked = examples.where((tag.isNull() & F.lit(bool(sizes))) | (~is_training & tag.isin(*sizes)))
+    if len(sizes) < 2:
         predicted = asked.withColumn("prediction", F.lit(0))
     else:
-        training = examples.where(is_training & tag.isin(classes)).withColumn("label", F.array_position(names, tag) - 1)
-        classifier = LogisticRegression(regParam=0.01, elasticNetParam=1.0, maxIter=20)
-        predicted = Pipeline(stages=[*_word_features(binary=True), classifier]).fit(training).transform(asked)
-    return predicted.select("url", *named(actual_tag=tag, predicted_tag=F.get(names, F.col("prediction").cast("int"))))
+        training = examples.where(is_training & tag.isin(*sizes)).withColumn("label", F.array_position(classes, tag) - 1)
+        vocabulary = _most_telling(training, _chi_squared(sizes), WORDS_PER_TAG * len(sizes))
+        stages = [*word_presence(vocabulary, "features"), NaiveBayes()]
+        predicted = Pipeline(stages=stages).fit(training).transform(asked)
+    answer = F.get(classes, F.col("prediction").cast("int"))
+    return predicted.select("url", *named(actual_tag=tag, predicted_tag=answer))
+
+
+def _chi_squared(sizes: dict[str, int]) -> Column:
+    """How unevenly a word's articles spread over the tags; the added 1 keeps rare words from winning by chance."""
+    expected = {tag: F.count("*") * (size / sum(sizes.values())) for tag, size in sizes.items()}
+    return sum((count_if(F.col("tag_name") == tag) - even) ** 2 / (even + 1) for tag, even in expected.items())
 
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwire.functions.clock import DAY, HOUR
-from wickwire.functions.columns import named
+from wickwire.functions.columns import clamp, named
 from wickwire.functions.prices import CLOSING_ORDER, SERIES, bar_range, is_sound, ratio
 from wickwire.functions.statistics import slope
 from wickwire.models.holdout import split_by_time
@@ -34,7 +34,7 @@ FEWEST_CLUSTER_BARS = 24
 
 def _bounded(value: Column, limit: float) -> Column:
     """Missing inputs are neutral, and a broken price cannot dominate the fit."""
-    return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))
+    return clamp(F.coalesce(value, F.lit(0.0)), limit)
 
 
 def direction_examples(hourly: DataFrame, articles: DataFrame) -> DataFrame:

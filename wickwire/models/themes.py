@@ -1,34 +1,64 @@
-"""The themes of the news, found without tags by latent Dirichlet allocation."""
+"""The themes of the news, found without tags by clustering the articles' weighted words."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickwire.functions.clock import day_of
-from wickwire.functions.columns import count_if, named
-from wickwire.functions.text import words
-from wickwire.ingest.news_messages import first_articles
+from wickwire.functions.columns import named
+from wickwire.models.articles import article_texts, word_presence, word_uses
 from wickwire.operators.balance import spread
-from wickwire.scratch import materialize
 from wickwire.sources.warehouse import read_table
 
-THEMES = 8
-VOCABULARY_SIZE = 5_000
-LABEL_WORDS = 8
+THEMES = 10
+VOCABULARY_SIZE = 1_000
+# Words in a larger share of the articles belong to the language and not to a theme.
+COMMON_SHARE = 0.35
+LABEL_WORDS = 6
 
-RESULT = (
-    "news_date date, theme_no int, top_words string, article_count bigint, theme_share double, mean_score double"
-)
 
+def with_themes(articles: DataFrame, themes: int = THEMES, seed: int = 7) -> DataFrame:
+    """Add to every article its `theme_no`, and as `theme_words` the words that set this theme apart.
 
-def daily_themes(messages: DataFrame, themes: int = THEMES, seed: int = 7) -> DataFrame:
-    return messages
+    Articles become unit vectors of the words they hold, rarer words weighing more, and k-means groups these.
+    """
+    count = articles.count()
+    frequencies = word_uses(articles).groupBy("word").count().where(F.col("count") <= COMMON_SHARE * count)
+    vocabulary = dict(frequencies.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
+    if not vocabulary:
+        return articles.withColumns({"theme_no": F.lit(0), "theme_words": F.lit("")})
+
+    rarity = Vectors.dense(np.log(count / np.array(list(vocabulary.values()))))
+    stages = [
+        *word_presence(list(vocabulary), "presence"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="presence", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=themes, seed=seed, maxIter=12, predictionCol="theme_no"),
+    ]
+    model = Pipeline(stages=stages).fit(articles)
+
+    centres, words = np.array(model.stages[-1].clusterCenters()), np.array(list(vocabulary))
+    labels = [" ".join(words[np.argsort(-lead, kind="stable")[:LABEL_WORDS]]) for lead in centres - centres.mean(0)]
+    theme_words = F.get(F.lit(labels), F.col("theme_no")).alias("theme_words")
+    return model.transform(articles).select(*articles.columns, "theme_no", theme_words)
+
+
+def themes_by_day(themed: DataFrame) -> DataFrame:
+    """Per day and theme: its articles, their mean sentiment and their share of the day's news."""
+    days = themed.groupBy(day_of("created_date").alias("news_date"), "theme_no", "theme_words").agg(
+        *named(article_count=F.count("*"), mean_score=F.avg("sentiment_score"))
+    )
+    day_total = F.sum("article_count").over(Window.partitionBy("news_date"))
+    return days.withColumn("theme_share", F.col("article_count") / day_total)
 
 
 def news_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each theme's words, and its share of the news and its sentiment day by day."""
-    return daily_themes(read_table(spark, data_dir, "news_messages"))
+    """The themes of the news topic's articles, with each one's share and sentiment day by day."""
+    articles = spread(article_texts(read_table(spark, data_dir, "news_messages")), "msg_id")
+    return themes_by_day(with_themes(articles))
