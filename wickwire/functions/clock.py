@@ -20,6 +20,7 @@ WEEK = 7 * DAY
 FIRST_MONDAY = 4 * DAY
 
 _LONGEST = 2**62
+_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
 _WEEKDAYS = "Mon Tue Wed Thu Fri Sat Sun".split()
@@ -74,6 +75,12 @@ def interval_length(name: ColumnOrName) -> Column:
     return F.when(name.rlike(r"\A0*[1-9]\d*[smhd]\z"), F.coalesce(F.try_multiply(amount, unit), F.lit(_LONGEST)))
 
 
+def parse_epoch_millis(text: Column) -> Column:
+    """The time of a whole number of milliseconds since 1970; null unless it lies in the years 1970 to 9999."""
+    millis = text.try_cast("long")
+    return F.when(millis.between(0, _LAST_MILLISECOND_OF_9999), from_micros(millis * MILLISECOND))
+
+
 def feed_date_to_offset_time(text: ColumnOrName) -> Column:
     """Rewrite `Tue, 4 Mar 2025 09:30:00 +0700` as `2025-03-04 09:30:00+07:00`; null for any other form."""
     day, month, year, clock, offset = (F.split_part(text, F.lit(" "), F.lit(place)) for place in range(2, 7))

@@ -13,7 +13,9 @@ BAR = [*SERIES, "open_time"]
 NAMED_BAR = [*NAMED_SERIES, "open_time"]
 CLOSING_ORDER = ["close_time", "open_time"]
 
-_TICKS_PER_UNIT = 10**10
+# A tick is the smallest step of a stored price.
+TICKS_PER_UNIT = 10**10
+
 _DIGITS_PER_STEP = 14
 
 
@@ -28,7 +30,7 @@ def ratio(price: ColumnOrName, base: ColumnOrName) -> Column:
 
     Whole ticks are exact as doubles where decimal fractions are not, so 1.1/1.0 and 3.3/3.0 come out equal.
     """
-    top, bottom = (F.rint(as_column(amount).cast("double") * _TICKS_PER_UNIT) for amount in (price, base))
+    top, bottom = (F.rint(as_column(amount).cast("double") * TICKS_PER_UNIT) for amount in (price, base))
     return F.when(bottom > 0, top / bottom)
 
 
@@ -45,7 +47,7 @@ def exact_ratio_order(price: ColumnOrName, base: ColumnOrName) -> Column:
 
     Two different ratios of 20-digit numbers differ within 40 decimals; long division yields 42.
     """
-    rest, divisor = ((as_column(amount) * _TICKS_PER_UNIT).cast("decimal(20,0)") for amount in (price, base))
+    rest, divisor = ((as_column(amount) * TICKS_PER_UNIT).cast("decimal(20,0)") for amount in (price, base))
     whole = ((rest - rest % divisor) / divisor).cast("decimal(20,0)")
     decimals = []
     for _ in range(3):

@@ -8,23 +8,24 @@ after the document, which no input can imitate, shows that the parser got to the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickwire.functions.clock import MILLISECOND, from_micros
-from wickwire.functions.columns import ColumnOrName, evaluate_once
+from wickwire.functions.columns import ColumnOrName, let
 
-_STRING_OR_NUMBER = (
-    r'(?s)"((?:[^"\\]++|\\.)*+)"?'
-    r"|(?<!\d)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,\]}])"
-)
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+PLAIN_DECIMAL = r"-?\d++(?:\.\d++)?"
+
+Members = Mapping[str, Column]
+
+_STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|(?<!\d)({NUMBER})(?=\s*+[,\]}}])'
+_MARKED = r'(?s)(")\|((?:[^"\\]++|\\.)*+")|"([^"|]++)\|"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A plain decimal string, or a number whose exponent is small enough to be written out.
-_DECIMAL = r"\A(?:\|-?\d++(?:\.\d++)?|[-\d.]++(?:[eE][-+]?0*\d{1,3})?\|)\z"
-_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+_MARKED_DECIMAL = rf"\A(?:\|{PLAIN_DECIMAL}|[-\d.]++(?:[eE][-+]?0*\d{{1,3}})?\|)\z"
 
 
 def _parse_followed_by(text: ColumnOrName, closer: str, element_type: str) -> Column:
@@ -32,73 +33,54 @@ def _parse_followed_by(text: ColumnOrName, closer: str, element_type: str) -> Co
     return F.from_json(F.concat(F.lit("["), marked, F.lit(f",{closer}]")), f"array<{element_type}>", _STRICT)
 
 
-def with_object(rows: DataFrame, name: str, text: ColumnOrName, fields: Iterable[str]) -> DataFrame:
-    """Add a column for use with `member`; it is null unless `text` is exactly one well-formed JSON object."""
-    members = "".join(f"`|{field}`: string, " for field in fields)
-    rows = evaluate_once(rows, _parsed=_parse_followed_by(text, '{"end":true}', f"struct<{members}end: boolean>"))
-    return rows.withColumn(name, F.when(F.get("_parsed", 1)["end"], F.get("_parsed", 0))).drop("_parsed")
-
+def read_object(text: ColumnOrName, fields: Sequence[str], read: Callable[[Members], Column]) -> Column:
+    """What `read` makes of the fields' marked values, which are null where a field is absent or JSON null.
 
-def with_array(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add an array of marked values; it is null unless `text` is exactly one well-formed JSON array."""
-    rows = evaluate_once(rows, _parsed=_parse_followed_by(text, '["end"]', "array<string>"))
-    complete = F.get(F.get("_parsed", 1), 0) == "end"
-    return rows.withColumn(name, F.when(complete, F.get("_parsed", 0))).drop("_parsed")
+    The result is null unless `text` is exactly one well-formed JSON object.
+    """
 
+    def if_complete(parsed: Column) -> Column:
+        document = F.get(parsed, 0)
+        members = {field: document[f"|{field}"] for field in fields}
+        return F.when(F.get(parsed, 1)["end"] & document.isNotNull(), read(members))
 
-def member(parsed: str, field: str) -> Column:
-    """An object's marked value; null if it is absent or JSON null."""
-    return F.col(parsed)[f"|{field}"]
+    names = "".join(f"`|{field}`: string, " for field in fields)
+    return let(_parse_followed_by(text, '{"end":true}', f"struct<{names}end: boolean>"), if_complete)
 
 
-def _is_number(value: Column) -> Column:
-    return value.endswith("|") & ~value.startswith("|")
+def read_elements(text: ColumnOrName) -> Column:
+    """Each element as JSON text without white space; null unless `text` is exactly one well-formed JSON array."""
 
+    def if_complete(parsed: Column) -> Column:
+        return F.when(F.get(F.get(parsed, 1), 0) == "end", F.transform(F.get(parsed, 0), _unmarked))
 
-def _digits(value: Column) -> Column:
-    return F.replace(value, F.lit("|"))
+    return let(_parse_followed_by(text, '["end"]', "array<string>"), if_complete)
 
 
-def as_array(value: Column) -> Column:
-    """The marked entries of an array; null for any other value."""
-    return F.from_json(value, "array<string>")
+def _unmarked(value: Column) -> Column:
+    text = F.when(value.startswith("|") | value.endswith("|"), quoted(value)).otherwise(value)
+    return F.coalesce(F.regexp_replace(text, _MARKED, "$1$2$3"), F.lit("null"))
 
 
-def as_string(value: Column) -> Column:
+def string_text(value: Column) -> Column:
+    """The text of a marked string; null for any other value."""
     return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
 
 
-def as_bounded_string(value: Column, shortest: int, longest: int) -> Column:
-    """A string whose length in code points lies within the bounds."""
-    return F.when((F.length(value) - 1).between(shortest, longest), as_string(value))
-
-
-def as_double(value: Column) -> Column:
-    return F.when(_is_number(value), _digits(value).try_cast("double"))
+def number_text(value: Column) -> Column:
+    """A marked number as it was written; null for any other value."""
+    return F.when(value.endswith("|") & ~value.startswith("|"), F.replace(value, F.lit("|")))
 
 
-def as_epoch_time(value: Column) -> Column:
-    """The time of a JSON integer that counts epoch milliseconds within the years 1970 to 9999."""
-    millis = _digits(value).try_cast("long")
-    is_valid = value.rlike(r"\A(?:-0|\d{1,15})\|\z") & (millis <= _LAST_MILLISECOND_OF_9999)
-    return F.when(is_valid, from_micros(millis * MILLISECOND))
+def integer_text(value: Column) -> Column:
+    """A marked number that has neither fraction nor exponent; null for any other value."""
+    return F.when(value.rlike(r"\A-?\d++\|\z"), F.replace(value, F.lit("|")))
 
 
-def as_decimal(value: Column, decimal_type: str) -> Column:
-    """A number or plain decimal string, rounded half away from zero; null if it does not fit the type."""
-    exact = F.when(value.rlike(_DECIMAL), _digits(value).try_cast(decimal_type))
-    return F.coalesce(exact, F.when(as_double(value) == 0, F.lit(0).cast(decimal_type)))
-
-
-def numeric_source(value: Column) -> Column:
-    """The JSON text that a number or decimal string was received as."""
-    return F.when(value.startswith("|"), F.concat(F.lit('"'), _digits(value), F.lit('"'))).otherwise(_digits(value))
-
-
-def readable(value: Column) -> Column:
-    """A marked value of any type as JSON text again, for people to look at."""
-    text = F.when(value.startswith("|") | value.endswith("|"), quoted(value)).otherwise(value)
-    return F.regexp_replace(text, r'(")\|((?:[^"\\]++|\\.)*+")|"([^"|]++)\|"', "$1$2$3")
+def decimal_text(value: Column) -> Column:
+    """A marked number or plain decimal string, ready to be cast to a decimal; null for any other value."""
+    is_zero = number_text(value).try_cast("double") == 0
+    return F.when(is_zero, "0").when(value.rlike(_MARKED_DECIMAL), F.replace(value, F.lit("|")))
 
 
 def quoted(text: ColumnOrName) -> Column:

@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from wickwire.functions import strict_json
 from wickwire.functions.clock import parse_offset_time
-from wickwire.functions.columns import evaluate_once, first_label
-from wickwire.ingest.verdicts import accepted, with_verdict
+from wickwire.functions.columns import evaluate_once, first_label, named
+from wickwire.ingest.verdicts import accepted, fits_length, with_verdict
 from wickwire.operators.balance import spread
 from wickwire.operators.dedup import first_per_key
 from wickwire.sources.schemas import MAX_LENGTH
 from wickwire.sources.warehouse import read_table
 
+MESSAGE_FIELDS = ["title", "url", "created_date", "tag", "content", "sentiment_score"]
 ARTICLE_COLUMNS = ["url", "title", "created_date", "sentiment_score", "tag_name"]
 
 
-def _field(name: str) -> Column:
-    return strict_json.member("message", name)
+def _read_article(members: strict_json.Members) -> Column:
+    texts = {name: strict_json.string_text(members[name]) for name in ("url", "title", "content")}
+    return F.struct(
+        *named(
+            **texts,
+            written_date=strict_json.string_text(members["created_date"]),
+            sentiment_score=strict_json.number_text(members["sentiment_score"]).try_cast("double"),
+            tag_name=F.when(members["tag"].isNull(), "").otherwise(strict_json.string_text(members["tag"])),
+        )
+    )
 
 
 def decode_news_messages(messages: DataFrame) -> DataFrame:
@@ -26,24 +35,19 @@ def decode_news_messages(messages: DataFrame) -> DataFrame:
 
     Works on streams too.
     """
-    fields = ["url", "title", "created_date", "sentiment_score", "tag", "content"]
-    typed = evaluate_once(
-        strict_json.with_object(spread(messages, "msg_id"), "message", "payload", fields),
-        url=strict_json.as_bounded_string(_field("url"), 1, MAX_LENGTH["url"]),
-        title=strict_json.as_bounded_string(_field("title"), 0, MAX_LENGTH["title"]),
-        created_date=parse_offset_time(strict_json.as_string(_field("created_date"))),
-        sentiment_score=strict_json.as_double(_field("sentiment_score")),
-        tag=strict_json.as_bounded_string(_field("tag"), 0, MAX_LENGTH["tag_name"]),
-    ).withColumns({"tag_name": F.nullif("tag", F.lit("")), "content": strict_json.as_string(_field("content"))})
+    article = strict_json.read_object("payload", MESSAGE_FIELDS, _read_article)
+    parsed = evaluate_once(spread(messages, "msg_id"), article=article).select("*", "article.*")
+    typed = evaluate_once(parsed, created_date=parse_offset_time("written_date"))
     faults = {
-        "bad_json": F.col("message").isNull(),
-        "bad_url": F.col("url").isNull(),
-        "bad_title": F.col("title").isNull(),
+        "bad_json": F.col("article").isNull(),
+        "bad_url": ~fits_length("url"),
+        "bad_title": ~fits_length("title", shortest=0),
         "bad_date": F.col("created_date").isNull(),
         "bad_score": F.col("sentiment_score").isNull() | (F.abs("sentiment_score") > 1),
-        "bad_tag": F.col("tag").isNull() & _field("tag").isNotNull(),
+        "bad_tag": ~fits_length("tag_name", shortest=0),
     }
-    return with_verdict(typed, first_label(faults, "ok"), [*ARTICLE_COLUMNS, "content"])
+    decoded = with_verdict(typed, first_label(faults, "ok"), [*ARTICLE_COLUMNS, "content"])
+    return decoded.withColumn("tag_name", F.nullif("tag_name", F.lit("")))
 
 
 def first_articles(messages: DataFrame, *columns: str) -> DataFrame:
@@ -54,9 +58,12 @@ def first_articles(messages: DataFrame, *columns: str) -> DataFrame:
 
 def message_texts(messages: DataFrame) -> DataFrame:
     """`msg_id` and `content` of every message that is a JSON object, valid as an article or not."""
-    parsed = strict_json.with_object(spread(messages, "msg_id"), "message", "payload", ["content"])
-    texts = parsed.where(F.col("message").isNotNull())
-    return texts.select("msg_id", strict_json.as_string(_field("content")).alias("content")).dropDuplicates(["msg_id"])
+
+    def read_content(members: strict_json.Members) -> Column:
+        return F.coalesce(strict_json.string_text(members["content"]), F.lit(""))
+
+    content = strict_json.read_object("payload", ["content"], read_content)
+    return evaluate_once(spread(messages, "msg_id"), content=content).select("msg_id", "content").dropna().distinct()
 
 
 def news_message_validation(spark: SparkSession, data_dir: str) -> DataFrame:

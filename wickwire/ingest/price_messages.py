@@ -8,56 +8,85 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwire.functions import strict_json
-from wickwire.functions.clock import round_to_second
-from wickwire.functions.columns import evaluate_once, first_label
+from wickwire.functions.clock import parse_epoch_millis, round_to_second
+from wickwire.functions.columns import any_null, evaluate_once, first_label
 from wickwire.functions.prices import NAMED_SERIES
-from wickwire.ingest.verdicts import accepted, each_message_once, with_verdict
+from wickwire.ingest.verdicts import accepted, fits_length, with_verdict
 from wickwire.operators.balance import spread
-from wickwire.sources.schemas import AMOUNTS, MAX_LENGTH
+from wickwire.sources.schemas import AMOUNTS
 from wickwire.sources.warehouse import read_table
 
 DEFAULT_INTERVAL = "1h"
 
-# The message field that holds each amount.
-AMOUNT_FIELDS = {
+# The fields of a message in the order in which they are published, by the column each one fills.
+MESSAGE_FIELDS = {
+    "symbol_name": "symbol",
+    "interval_name": "interval",
+    "open_time": "open_time",
     "open_price": "open",
     "high_price": "high",
     "low_price": "low",
     "close_price": "close",
     "volume": "volume",
+    "close_time": "close_time",
 }
 TIMES = ["open_time", "close_time"]
 BAR_COLUMNS = [*NAMED_SERIES, *TIMES, *AMOUNTS]
 
+_USUAL_VALUES = {
+    **dict.fromkeys(NAMED_SERIES, r'"(\w++)"'),
+    **dict.fromkeys(TIMES, r"([1-9]\d*+)"),
+    **dict.fromkeys(AMOUNTS, f'"({strict_json.PLAIN_DECIMAL})"'),
+}
+_USUAL_MEMBERS = ", ?".join(f'"{field}": ?{_USUAL_VALUES[column]}' for column, field in MESSAGE_FIELDS.items())
+_USUAL_MESSAGE = rf'\{{{_USUAL_MEMBERS}(?:, ?"fetched_at": ?"[-+:.\w]*+")?\}}'
+
+
+def _usual_texts(payload: Column) -> Column:
+    """The fields' texts if the message is laid out as it is published, else null.
 
-def _field(name: str) -> Column:
-    return strict_json.member("message", name)
+    Nearly all messages are, and one match costs a fraction of the general reader.
+    """
+    groups = ",".join(f"${place}" for place in range(1, len(MESSAGE_FIELDS) + 1))
+    listed = F.regexp_replace(payload, rf"(?s)\A(?:{_USUAL_MESSAGE}\z|.*+)", groups)
+    return F.split(F.nullif(listed, F.lit("," * (len(MESSAGE_FIELDS) - 1))), ",")
+
+
+def _member_texts(members: strict_json.Members) -> Column:
+    """The fields' texts from any JSON object; a text is null where the field has the wrong type."""
+    readers = {
+        "symbol_name": strict_json.string_text,
+        "interval_name": lambda name: F.when(name.isNull(), DEFAULT_INTERVAL).otherwise(strict_json.string_text(name)),
+        **dict.fromkeys(TIMES, strict_json.integer_text),
+        **dict.fromkeys(AMOUNTS, strict_json.decimal_text),
+    }
+    return F.array(*(readers[column](members[field]) for column, field in MESSAGE_FIELDS.items()))
 
 
 def decode_price_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give every delivery a `verdict`, the typed bar if that is `ok`, and its `keep` columns. Works on streams too."""
-    fields = ["symbol", "interval", *TIMES, *AMOUNT_FIELDS.values()]
-    interval = strict_json.as_bounded_string(_field("interval"), 1, MAX_LENGTH["interval_name"])
+    payload = F.col("payload")
+    any_texts = strict_json.read_object(payload, list(MESSAGE_FIELDS.values()), _member_texts)
+    text = {column: F.get("texts", place) for place, column in enumerate(MESSAGE_FIELDS)}
     typed = evaluate_once(
-        strict_json.with_object(spread(messages, "msg_id"), "message", "payload", fields),
-        symbol_name=strict_json.as_bounded_string(_field("symbol"), 1, MAX_LENGTH["symbol_name"]),
-        interval_name=F.when(_field("interval").isNull(), DEFAULT_INTERVAL).otherwise(interval),
-        **{name: strict_json.as_epoch_time(_field(name)) for name in TIMES},
-        **{name: strict_json.as_decimal(_field(field), AMOUNTS[name]) for name, field in AMOUNT_FIELDS.items()},
+        evaluate_once(spread(messages, "msg_id"), texts=F.coalesce(_usual_texts(payload), any_texts)),
+        **{column: text[column] for column in NAMED_SERIES},
+        **{column: parse_epoch_millis(text[column]) for column in TIMES},
+        **{column: text[column].try_cast(kind) for column, kind in AMOUNTS.items()},
     )
     faults = {
-        "bad_json": F.col("message").isNull(),
-        "bad_symbol": F.col("symbol_name").isNull(),
-        "bad_interval": F.col("interval_name").isNull(),
-        "bad_time": F.greatest(*(F.col(name).isNull() for name in TIMES)),
-        "bad_number": F.greatest(*(F.col(name).isNull() for name in AMOUNTS)),
+        "bad_json": F.col("texts").isNull(),
+        "bad_symbol": ~fits_length("symbol_name"),
+        "bad_interval": ~fits_length("interval_name"),
+        "bad_time": any_null(*TIMES),
+        "bad_number": any_null(*AMOUNTS),
     }
     return with_verdict(typed, first_label(faults, "ok"), BAR_COLUMNS, keep)
 
 
-def valid_price_messages(messages: DataFrame) -> DataFrame:
-    """The typed bars of the valid messages, each `msg_id` once."""
-    return each_message_once(accepted(decode_price_messages(messages)))
+def valid_deliveries(messages: DataFrame) -> DataFrame:
+    """The typed bar of every valid delivery, redeliveries included. Works on streams too."""
+    return accepted(decode_price_messages(messages))
 
 
 def with_stored_times(bars: DataFrame) -> DataFrame:

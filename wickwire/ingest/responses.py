@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwire.functions import strict_json
-from wickwire.functions.columns import evaluate_once, first_label
+from wickwire.functions.clock import parse_epoch_millis
+from wickwire.functions.columns import any_null, evaluate_once, first_label
 from wickwire.functions.prices import NAMED_SERIES
+from wickwire.functions.strict_json import NUMBER, PLAIN_DECIMAL, read_elements
+from wickwire.ingest.verdicts import is_ok
 from wickwire.operators.balance import spread
 from wickwire.sources.schemas import AMOUNTS
 from wickwire.sources.warehouse import read_table
@@ -16,46 +18,65 @@ from wickwire.sources.warehouse import read_table
 ENTRY_ORDER = ["open_time", "open_price", "high_price", "low_price", "close_price", "volume", "close_time"]
 ARRIVAL_ORDER = ["response_id", "element_no"]
 
+_BAR_ENTRIES = rf'\A\[(-?\d++(?:,(?:"{PLAIN_DECIMAL}"|{NUMBER})){{5}},-?\d++)[,\]]'
+
+# Arrays of plain scalars without white space, as the exchange writes them.
+_SCALAR = rf'(?:"[-\w.]*+"|{NUMBER}|null)'
+_FLAT_ARRAY = rf"\[{_SCALAR}(?:,{_SCALAR})*+\]"
+_USUAL_BODY = rf"\A\[{_FLAT_ARRAY}(?:,{_FLAT_ARRAY})*+\]\z"
+
+
+def _elements(body: Column) -> Column:
+    """The JSON texts of a body's elements. The usual body is cut at its brackets, which spares the general reader."""
+    cut = F.regexp_extract_all(body, F.lit(r"\[[^\[\]]++\]"), 0)
+    return F.when(body.rlike(_USUAL_BODY), cut).otherwise(read_elements(body))
+
 
 def entry(name: str) -> Column:
-    """An element's entry as it was received, a marked JSON value."""
+    """The JSON text that one of a bar's entries was received as."""
     return F.get("entries", ENTRY_ORDER.index(name))
 
 
+def _amount(name: str) -> Column:
+    """An exponent of four digits could take minutes to write out, and gives 0 or too much anyway."""
+    text = F.btrim(entry(name), F.lit('"'))
+    is_extreme = ~entry(name).startswith('"') & text.rlike(r"[eE][-+]?0*+\d{4}|\A-?[0.]++[eE]")
+    return F.when(is_extreme, F.when(text.try_cast("double") == 0, "0")).otherwise(text).try_cast(AMOUNTS[name])
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One row per element, and one per response that is refused whole. Works on streams too.
 
-    `verdict` is `bad_status`, `bad_body`, `bad_element` or `ok`.
+    `verdict` is `bad_status`, `bad_body`, `bad_element` or `ok`, and `received` the text that it is about.
     """
-    succeeded = F.coalesce(F.col("http_status").between(200, 399), F.lit(False))
-    bodies = strict_json.with_array(
-        spread(responses, "response_id"), "elements", F.when(succeeded, F.col("response_body"))
-    )
+    succeeded, body = F.coalesce(F.col("http_status").between(200, 399), F.lit(False)), F.col("response_body")
+    bodies = evaluate_once(spread(responses, "response_id"), elements=F.when(succeeded, _elements(body)))
     refusal = first_label({"bad_status": ~succeeded, "bad_body": F.col("elements").isNull()})
-    bodies = bodies.withColumns({"refusal": refusal, "refused_body": F.when(refusal.isNotNull(), F.col("response_body"))})
-    elements = bodies.select(
-        "response_id",
+    elements = (
+        bodies.withColumns({"refusal": refusal, "refused_body": F.when(refusal.isNotNull(), body)})
+        .select("*", F.posexplode_outer("elements").alias("element_no", "element"))
+        .where(F.col("element_no").isNotNull() | F.col("refusal").isNotNull())
+    )
+    typed = evaluate_once(
+        evaluate_once(elements, entries=F.split(F.regexp_extract("element", _BAR_ENTRIES, 1), ",")),
+        open_time=parse_epoch_millis(entry("open_time")),
+        close_time=parse_epoch_millis(entry("close_time")),
+        **{name: _amount(name) for name in AMOUNTS},
+    )
+    return typed.select(
+        *ARRIVAL_ORDER,
         *NAMED_SERIES,
+        *ENTRY_ORDER,
         "fetched_at",
-        "refusal",
-        "refused_body",
-        F.posexplode_outer("elements").alias("element_no", "element"),
-    ).where(F.col("element_no").isNotNull() | F.col("refusal").isNotNull())
-
-    typed = evaluate_once(
-        evaluate_once(elements, entries=strict_json.as_array(F.col("element"))),
-        open_time=strict_json.as_epoch_time(entry("open_time")),
-        close_time=strict_json.as_epoch_time(entry("close_time")),
-        **{name: strict_json.as_decimal(entry(name), kind) for name, kind in AMOUNTS.items()},
+        "entries",
+        F.coalesce("refusal", first_label({"bad_element": any_null(*ENTRY_ORDER)}, "ok")).alias("verdict"),
+        F.coalesce("refused_body", "element").alias("received"),
     )
-    is_broken = F.greatest(*(F.col(name).isNull() for name in ENTRY_ORDER))
-    verdict = F.coalesce("refusal", first_label({"bad_element": is_broken}, "ok"))
-    return typed.withColumn("verdict", verdict).drop("refusal")
 
 
 def response_bars(responses: DataFrame) -> DataFrame:
     """The valid elements as typed bars, repeats included, with their response's `fetched_at`."""
-    valid = decode_responses(responses).where(F.col("verdict") == "ok")
+    valid = decode_responses(responses).where(is_ok())
     return valid.select(*ARRIVAL_ORDER, *NAMED_SERIES, "open_time", "close_time", *AMOUNTS, "fetched_at")
 
 

@@ -7,11 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickwire.sources.schemas import MAX_LENGTH
+
 
 def is_ok() -> Column:
     return F.col("verdict") == "ok"
 
 
+def fits_length(column: str, shortest: int = 1) -> Column:
+    """Whether a text is there and neither too short nor too long for the warehouse; never null."""
+    return F.col(column).isNotNull() & F.length(column).between(shortest, MAX_LENGTH[column])
+
+
 def with_verdict(typed: DataFrame, verdict: Column, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Keep the typed columns of valid messages, and the payload of the others."""
     return typed.withColumn("verdict", verdict).select(

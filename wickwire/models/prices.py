@@ -15,7 +15,7 @@ from wickwire.functions.columns import clamp, named
 from wickwire.functions.prices import CLOSING_ORDER, SERIES, bar_range, is_sound, ratio
 from wickwire.functions.statistics import slope
 from wickwire.models.holdout import split_by_time
-from wickwire.operators.indicators import PERIOD, Frame, with_frames
+from wickwire.operators.frames import PERIOD, with_frame_indicators
 from wickwire.operators.lookups import bars_of_interval
 from wickwire.operators.recent import with_recent_sentiment
 from wickwire.operators.segments import cut_series
@@ -39,18 +39,17 @@ def _bounded(value: Column, limit: float) -> Column:
 
 def direction_examples(hourly: DataFrame, articles: DataFrame) -> DataFrame:
     """One example per bar with a full frame and a next bar: `went_up`, and inputs known at its close."""
-    frame, close = Frame(), F.col("close_price").cast("double")
     segments = cut_series(hourly, SERIES, CLOSING_ORDER, before=PERIOD, after=1)
-    framed = with_frames(segments, frame).withColumns(
-        {"position": segments.position, "went_up": F.lead("close_price").over(segments.window) > F.col("close_price")}
-    )
+    went_up = F.lead("close_price").over(segments.window) > F.col("close_price")
+    framed = with_frame_indicators(segments.numbered.withColumn("went_up", went_up), segments.window)
     usable = segments.own(framed).where((F.col("position") >= PERIOD) & F.col("went_up").isNotNull())
-    half_band = frame.bb_up - frame.sma
+    close, mean = F.col("close_price").cast("double"), F.col("sma")
+    half_band = F.col("bb_up") - mean
     technical = {
-        "band_position": _bounded(F.try_divide(close - frame.sma, half_band), 2.0),
+        "band_position": _bounded(F.try_divide(close - mean, half_band), 2.0),
         "last_move": _bounded(F.try_divide(F.col("price_change").cast("double"), half_band), 2.0),
-        "mean_distance": _bounded(F.try_divide(close, frame.sma) - 1, 0.1),
-        "strength": _bounded(frame.rsi / 50 - 1, 1.0),
+        "mean_distance": _bounded(F.try_divide(close, mean) - 1, 0.1),
+        "strength": _bounded(F.col("rsi") / 50 - 1, 1.0),
     }
     bars = usable.select("kline_id", "symbol_id", "close_time", "went_up", *named(**technical))
     moods = {f"mood_{name}": _bounded(F.col(f"mean_{name}"), 1.0) for name in NEWS_LOOKBACKS}
@@ -80,9 +79,8 @@ def range_forecasts(hourly: DataFrame) -> DataFrame:
     """
     ranges = hourly.where(is_sound()).select("symbol_id", "open_time", bar_range().alias("range"))
     segments = cut_series(ranges, ["symbol_id"], ["open_time"], before=PERIOD - 1, after=1)
-    placed = segments.rows.withColumns(
+    placed = segments.numbered.withColumns(
         {
-            "position": segments.position,
             "recent": F.avg("range").over(segments.window.rowsBetween(1 - PERIOD, 0)),
             "y": F.lead("range").over(segments.window),
         }

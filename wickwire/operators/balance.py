@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def is_narrow(scan: DataFrame) -> bool:
-    """Whether a scan has fewer splits than the cluster has cores."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a scan is small and has fewer files than the cluster has cores.
+
+    Spark does split such files, but Parquet hands a whole row group to one of the splits.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

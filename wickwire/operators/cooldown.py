@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wickwire.functions.clock import to_micros
 from wickwire.functions.columns import named
 from wickwire.operators.ranking import MOST_RANKED, top_per_group
+from wickwire.operators.segments import keep_rising
 from wickwire.scratch import materialize
 
 
@@ -41,6 +42,9 @@ def pass_with_cooldown(
         )
         waiting = waiting.select(*keys, "msg_id", "at").join(state, keys)
         waiting = materialize(waiting.where(_is_due(F.col("at"), F.col("last_at"), quiet)))
+        if len(results) == 1:
+            # Whatever silences a row also silences every later one that does not lie beyond it.
+            waiting = materialize(keep_rising(waiting, keys, ["msg_id"], "at"))
 
     chosen = reduce(DataFrame.union, results).select("passes", F.posexplode("chosen").alias("place", "row"))
     return rows.join(chosen.select("row.msg_id", (F.col("passes") + F.col("place") + 1).alias("pass_no")), "msg_id")

@@ -1,4 +1,4 @@
-"""Consecutive ids without a global window."""
+"""Ids and row numbers without a global window."""
 
 from __future__ import annotations
 
@@ -13,6 +13,17 @@ from wickwire.scratch import materialize
 _ROW_BITS = 33
 
 
+def with_unique_ids(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Give the rows different ids above `after` without a pass of their own. Write the result before using it.
+
+    The tasks take turns, so the ids leave only small gaps; Spark's own leave billions between two tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    turn = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    return rows.coalesce(tasks).withColumn(name, turn * tasks + F.spark_partition_id() + (after + 1))
+
+
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
     """Number the rows from `after + 1` on, in their order if they are sorted, and count them.
 

@@ -42,10 +42,10 @@ class Segments:
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
     @property
-    def position(self) -> Column:
-        """How many rows of the whole series come before this one. Use it before dropping any rows."""
+    def numbered(self) -> DataFrame:
+        """The rows with `position`, the number of rows before each in its whole series."""
         local = F.row_number().over(self.window).cast("long") - 1
-        return local + F.coalesce("_offset", F.lit(0)) if self.is_cut else local
+        return self.rows.withColumn("position", local + F.coalesce("_offset", F.lit(0)) if self.is_cut else local)
 
     def own(self, rows: DataFrame) -> DataFrame:
         """Every input row once."""

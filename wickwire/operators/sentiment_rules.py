@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwire.functions.columns import count_if, evaluate_once, named
+from wickwire.functions.columns import any_of, count_if, evaluate_once, named
 from wickwire.operators.sentiment import (
     BOOST,
     CONTRAST_WORD,
@@ -56,13 +56,17 @@ BARE_CONTRACTIONS = (
     "aint arent cant couldnt didnt doesnt dont hadnt hasnt havent isnt mustnt neednt shouldnt wasnt werent wont wouldnt"
 ).split()
 
+_PHRASE_LENGTHS = sorted({len(phrase.split()) for phrase in (*IDIOMS, *HEDGES)})
 _EMOTICON = "|".join(rf"\Q{emoticon}\E" for emoticon in EMOTICONS)
 _TOKEN = rf"[\p{{L}}\p{{N}}]++(?:'\p{{L}}++)*+|(?<!\S)(?i:{_EMOTICON})(?![^\s.,!?])"
 
 
 def score_with_all_rules(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame) -> DataFrame:
     """Score `content`: `token_count`, `hits`, the positive, negative and neutral shares, and `score`."""
-    tokens = with_neighbour_kinds(_tokens(texts, keys).join(terms_of(lexicon), "word", "left"), lexicon)
+    tokens = _tokens(texts, keys).join(terms_of(lexicon), "word", "left")
+    may_count = F.col("valence").isNotNull() | F.col("word").isin(*EMOTICONS, *(idiom.split()[0] for idiom in IDIOMS))
+    # The first token stays in any case, so that a text without hits still gets its row.
+    tokens = with_neighbour_kinds(tokens.where(may_count | F.col("is_first")), lexicon)
     value = F.col("value")
     tokens = tokens.withColumn("value", _own_valence())
     tokens = tokens.withColumn("value", value + F.signum(value) * _stress("written_0"))
@@ -71,9 +75,8 @@ def score_with_all_rules(texts: DataFrame, keys: Sequence[str], lexicon: DataFra
     is_least = (F.col("before_1") == "least") & ~F.col("before_2").isin("at", "very")
     tokens = tokens.withColumn("value", value * F.when(is_least, NEGATION).otherwise(1.0) * F.col("weight"))
 
-    sums = tokens.groupBy(*keys, "emphasis").agg(
+    sums = tokens.groupBy(*keys, "emphasis", "token_count").agg(
         *named(
-            token_count=F.count("word"),
             hits=count_if(value != 0),
             total=F.sum(value),
             positive=F.sum(F.when(value > 0, value + 1).otherwise(0.0)),
@@ -93,6 +96,7 @@ def _tokens(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         contrast_at=F.array_position("words", CONTRAST_WORD),
         has_lower_case=content.rlike(r"\p{Ll}"),
         emphasis=_emphasis(content),
+        token_count=F.size("words"),
     )
     context = F.arrays_zip(
         F.col("words").alias("word"),
@@ -100,9 +104,12 @@ def _tokens(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         *(shifted("words", -distance).alias(f"after_{distance}") for distance in (1, 2)),
         *(shifted("written", distance).alias(f"written_{distance}") for distance in (0, *REACH)),
     )
-    per_text = [*keys, "has_lower_case", "emphasis"]
+    per_text = [*keys, "has_lower_case", "emphasis", "token_count"]
     tokens = split.select(*per_text, "contrast_at", F.posexplode_outer(context))
-    return tokens.select(*per_text, "col.*", contrast_weight(F.col("pos"), F.col("contrast_at")).alias("weight"))
+    place = F.coalesce("pos", F.lit(0))
+    return tokens.select(
+        *per_text, "col.*", *named(is_first=place == 0, weight=contrast_weight(place, F.col("contrast_at")))
+    )
 
 
 def _emphasis(content: Column) -> Column:
@@ -115,29 +122,22 @@ def _word_at(offset: int) -> Column:
     return F.col("word" if offset == 0 else f"before_{-offset}" if offset < 0 else f"after_{offset}")
 
 
-def _reads(phrase: str, start: int) -> Column:
-    """Whether the phrase stands in the text from `start` places after this token on."""
-    first, *rest = phrase.split()
-    found = _word_at(start) == first
-    for offset, word in enumerate(rest, start + 1):
-        found &= _word_at(offset) == word
-    return found
+def _phrase(start: int, length: int) -> Column:
+    """The words from `start` places after this token on, joined by spaces."""
+    return F.concat_ws(" ", *(_word_at(offset) for offset in range(start, start + length)))
 
 
-def _first_valence(matches: Mapping[str, Column], valences: Mapping[str, float]) -> Column:
-    return F.coalesce(*(F.when(match, valences[phrase]) for phrase, match in matches.items()))
+def _look_up(valences: Mapping[str, float], key: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(valences)), F.lit(list(valences.values()))), key)
 
 
 def _own_valence() -> Column:
     """An idiom counts at its first word; its other words, and the words of a hedge, count for nothing."""
-    idiom = _first_valence({idiom: _reads(idiom, 0) for idiom in IDIOMS}, IDIOMS)
-    emoticon = _first_valence({emoticon: F.col("word") == emoticon for emoticon in EMOTICONS}, EMOTICONS)
-    plain = F.coalesce(F.col("valence").cast("double"), emoticon)
-    in_phrase = F.lit(False)
-    for phrase in (*IDIOMS, *HEDGES):
-        for place in range(len(phrase.split())):
-            in_phrase |= _reads(phrase, -place)
-    return F.coalesce(idiom, F.when(plain.isNull() | in_phrase, None).otherwise(plain))
+    idiom = F.coalesce(*(_look_up(IDIOMS, _phrase(0, length)) for length in _PHRASE_LENGTHS))
+    plain = F.coalesce(F.col("valence").cast("double"), _look_up(EMOTICONS, F.col("word")))
+    around = (_phrase(-place, length) for length in _PHRASE_LENGTHS for place in range(length))
+    in_phrase = any_of(phrase.isin(*IDIOMS, *HEDGES) for phrase in around)
+    return F.coalesce(idiom, F.when(~in_phrase, plain))
 
 
 def _stress(written: str) -> Column:
@@ -149,8 +149,8 @@ def _stress(written: str) -> Column:
 def _boost(distance: int) -> Column:
     boost = boost_of(F.col(f"kind_{distance}"))
     effect = F.when(boost != 0, (boost + F.signum(boost) * _stress(f"written_{distance}")) * REACH[distance])
-    for hedge in HEDGES if distance > 1 else []:
-        effect = effect.when(_reads(hedge, -distance), -BOOST)
+    if distance > 1:
+        effect = effect.when(_phrase(-distance, 2).isin(HEDGES), -BOOST)
     return effect.otherwise(0.0)
 
 
@@ -160,7 +160,7 @@ def _negation(distance: int) -> Column:
     factor = F.when(negates, NEGATION).otherwise(1.0)
     if distance not in NEVER_SO:
         return factor
-    stresses = _reads("never so", -distance) | _reads("never this", -distance)
+    stresses = _phrase(-distance, 2).isin("never so", "never this")
     return F.when(stresses, NEVER_SO[distance]).otherwise(factor)
 
 

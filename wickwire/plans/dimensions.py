@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwire.functions.prices import NAMED_SERIES
 from wickwire.ingest.news_messages import first_articles
-from wickwire.ingest.price_messages import decode_price_messages
-from wickwire.ingest.verdicts import accepted
+from wickwire.ingest.price_messages import valid_deliveries
 from wickwire.operators.numbering import number_rows
 from wickwire.scratch import materialize
 from wickwire.session import side_by_side
@@ -34,8 +33,13 @@ def add_names(warehouse: Warehouse, dimension: Layout, messages: DataFrame) -> D
 
 
 def _highest_used(warehouse: Warehouse, dimension: Layout) -> int:
-    """Imported facts may carry ids that lack a dimension row; a new name must not adopt their rows."""
-    id_column = dimension.id_column
+    """Imported facts may carry ids that lack a dimension row, and a new name must not adopt their rows.
+
+    So the first new name goes above the facts' ids too. After that the dimension itself holds the highest.
+    """
+    table, id_column = warehouse.table(dimension), dimension.id_column
+    if table.has_appends():
+        return table.max_id()
     users = [warehouse.read(layout).select(id_column) for layout in STAR_SCHEMA if id_column in layout.columns]
     return reduce(DataFrame.union, users).agg(F.max(id_column)).first()[0] or 0
 
@@ -52,12 +56,11 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the topics' new names to the three dimensions, and list every name with its id before and after."""
     warehouse = Warehouse.temporary(spark, data_dir)
     prices, news = read_tables(spark, data_dir, "price_messages", "news_messages")
+    added = first_articles(news, "tag_name").join(warehouse.read(NEWS_FACT), "url", "left_anti")
     series, articles = side_by_side(
         spark,
-        lambda: materialize(first_mentions(accepted(decode_price_messages(prices)), *NAMED_SERIES)),
-        lambda: materialize(
-            first_mentions(first_articles(news, "tag_name").join(warehouse.read(NEWS_FACT), "url", "left_anti"), "tag_name")
-        ),
+        lambda: materialize(first_mentions(valid_deliveries(prices), *NAMED_SERIES)),
+        lambda: materialize(first_mentions(added, "tag_name")),
     )
     incoming = [(SYMBOL_DIM, series), (INTERVAL_DIM, series), (TAG_DIM, articles)]
     return reduce(DataFrame.union, side_by_side(spark, *(partial(_upsert, warehouse, *pair) for pair in incoming)))

@@ -9,11 +9,11 @@ from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES
 from wickwire.operators.indicators import INDICATORS, with_indicators
 from wickwire.operators.lookups import with_series_names
 from wickwire.plans.indicator_load import load_indicators
-from wickwire.plans.news_load import articles_after, load_news
+from wickwire.plans.news_load import added_articles, load_news
 from wickwire.plans.news_publish import NewsSources, publish_news
 from wickwire.plans.price_load import load_prices
 from wickwire.plans.price_publish import publish_prices
-from wickwire.sources.schemas import INDICATOR_TYPE_DIM, INTERVAL_DIM, KLINE_FACT, NEWS_FACT, SYMBOL_DIM, TAG_DIM
+from wickwire.sources.schemas import INDICATOR_TYPE_DIM, INTERVAL_DIM, KLINE_FACT, SYMBOL_DIM, TAG_DIM
 from wickwire.sources.topics import FolderTopic, Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse, export_path
 
@@ -61,8 +61,7 @@ def price_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the news flow into a warehouse that starts as the exports, and read back the articles it added."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    last_news_id, last_tag_id = warehouse.table(NEWS_FACT).max_id(), warehouse.table(TAG_DIM).max_id()
     run_news_flow(NewsSources.in_folder(data_dir), warehouse)
-    new_tag = F.coalesce(F.col("tag_id") > last_tag_id, F.lit(False)).alias("new_tag")
-    added = articles_after(warehouse, last_news_id)
-    return added.select("url", "title", "sentiment_score", "created_date", "tag_name", new_tag)
+    new_tags = warehouse.table(TAG_DIM).appended_since(0).select("tag_id", F.lit(True).alias("new_tag"))
+    added = added_articles(warehouse).join(new_tags, "tag_id", "left").fillna({"new_tag": False})
+    return added.select("url", "title", "sentiment_score", "created_date", "tag_name", "new_tag")

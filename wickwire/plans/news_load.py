@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +14,13 @@ from wickwire.operators.dedup import first_per_key, matching
 from wickwire.operators.numbering import number_rows
 from wickwire.plans.dimensions import add_names
 from wickwire.plans.quarantine import BAD_NEWS_MESSAGES, set_aside
-from wickwire.scratch import scratch_scope
+from wickwire.scratch import materialize, scratch_scope
 from wickwire.session import side_by_side
 from wickwire.sources.schemas import NEWS_FACT, TAG_DIM
 from wickwire.sources.topics import Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse
 from wickwire.streaming.runner import run_batches
 
-log = logging.getLogger(__name__)
-
 
 def load_news(
     topic: Topic, warehouse: Warehouse, period: float | None = None, messages_per_batch: int | None = None
@@ -61,24 +58,21 @@ def store_articles(warehouse: Warehouse, decoded: DataFrame) -> None:
 
     def add_articles() -> None:
         new = first_per_key(valid, ["url"], "msg_id").join(matching(table.read(), valid, ["url"]), "url", "left_anti")
-        articles, count = number_rows(new.select("msg_id", *ARTICLE_COLUMNS), "news_id", table.max_id())
-        if count:
-            tagged = articles.join(add_names(warehouse, TAG_DIM, articles), "tag_name", "left")
-            table.append(tagged.withColumn("view_number", F.lit(None)))
-        log.info("stored %d new articles", count)
+        articles = materialize(new.select("msg_id", *ARTICLE_COLUMNS))
+        tagged = articles.join(add_names(warehouse, TAG_DIM, articles), "tag_name", "left")
+        table.insert(tagged.withColumn("view_number", F.lit(None)))
 
     side_by_side(warehouse.spark, add_articles, lambda: set_aside(warehouse, BAD_NEWS_MESSAGES, refused(decoded)))
 
 
-def articles_after(warehouse: Warehouse, news_id: int) -> DataFrame:
-    """The articles stored after the one with the given id, with their `tag_name`."""
-    return warehouse.read(NEWS_FACT).where(F.col("news_id") > news_id).join(warehouse.read(TAG_DIM), "tag_id", "left")
+def added_articles(warehouse: Warehouse) -> DataFrame:
+    """The articles loaded on top of the exports, with their `tag_name`."""
+    return warehouse.table(NEWS_FACT).appended_since(0).join(warehouse.read(TAG_DIM), "tag_id", "left")
 
 
 def news_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the news topic into a warehouse that starts as the exports, and read back the articles it added."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    last_old_id = warehouse.table(NEWS_FACT).max_id()
     load_news(exported_topic(data_dir, "news_messages"), warehouse)
-    added = articles_after(warehouse, last_old_id)
+    added = added_articles(warehouse)
     return added.select("url", "title", "sentiment_score", "created_date", "view_number", "tag_name")

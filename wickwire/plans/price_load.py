@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickwire.functions.prices import NAMED_BAR
+from wickwire.functions.prices import BAR, NAMED_BAR, NAMED_SERIES
 from wickwire.ingest.price_messages import BAR_COLUMNS, decode_price_messages, with_stored_times
 from wickwire.ingest.verdicts import accepted, refused
 from wickwire.operators.dedup import first_per_key, matching
 from wickwire.operators.lookups import with_series_ids, with_series_names
-from wickwire.operators.numbering import number_rows
-from wickwire.operators.spans import Span, span_of
+from wickwire.operators.spans import span_of
 from wickwire.plans.dimensions import add_names
 from wickwire.plans.quarantine import BAD_PRICE_MESSAGES, set_aside
 from wickwire.session import side_by_side
@@ -23,8 +19,6 @@ from wickwire.sources.topics import Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse
 from wickwire.streaming.runner import run_batches
 
-log = logging.getLogger(__name__)
-
 
 def load_prices(topic: Topic, warehouse: Warehouse, period: float | None = None) -> StreamingQuery:
     """Store every bar of the topic once: stored bars stay as they are, and otherwise the first message wins.
@@ -39,33 +33,21 @@ def load_prices(topic: Topic, warehouse: Warehouse, period: float | None = None)
 def store_bars(warehouse: Warehouse, decoded: DataFrame) -> None:
     """Store one batch of decoded messages. Every step adds only what is missing, and names go in before bars."""
     table, valid = warehouse.table(KLINE_FACT), accepted(decoded)
-
-    def number_new_bars() -> tuple[DataFrame, int]:
-        stored = matching(named_bars(warehouse, span_of(valid, "open_time")), valid, NAMED_BAR)
-        new = first_per_key(valid, NAMED_BAR, "msg_id").join(stored, NAMED_BAR, "left_anti")
-        return number_rows(new.select(*BAR_COLUMNS), "kline_id", table.max_id())
-
-    (bars, count), symbols, intervals, _ = side_by_side(
+    symbols, intervals, span, _ = side_by_side(
         warehouse.spark,
-        number_new_bars,
         lambda: add_names(warehouse, SYMBOL_DIM, valid),
         lambda: add_names(warehouse, INTERVAL_DIM, valid),
+        lambda: span_of(valid, "open_time"),
         lambda: set_aside(warehouse, BAD_PRICE_MESSAGES, refused(decoded)),
     )
-    if count:
-        table.append(with_series_ids(bars, symbols, intervals))
-    log.info("stored %d new bars", count)
-
-
-def named_bars(warehouse: Warehouse, span: Span | None = None) -> DataFrame:
-    """The stored bars that have both names, with them."""
-    bars = warehouse.table(KLINE_FACT).read(span)
-    return with_series_names(bars, warehouse.read(SYMBOL_DIM), warehouse.read(INTERVAL_DIM))
+    bars = with_series_ids(valid, symbols, intervals).drop(*NAMED_SERIES, "sent_at")
+    stored = matching(with_series_names(table.read(span), symbols, intervals), valid, NAMED_BAR)
+    table.insert(first_per_key(bars, BAR, "msg_id").join(stored, BAR, "left_anti"))
 
 
 def price_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price topic into a warehouse that starts as the exports, and read back the bars it added."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    last_old_id = warehouse.table(KLINE_FACT).max_id()
     load_prices(exported_topic(data_dir, "price_messages"), warehouse)
-    return named_bars(warehouse).where(F.col("kline_id") > last_old_id).select(*BAR_COLUMNS)
+    added = warehouse.table(KLINE_FACT).appended_since(0)
+    return with_series_names(added, warehouse.read(SYMBOL_DIM), warehouse.read(INTERVAL_DIM)).select(*BAR_COLUMNS)

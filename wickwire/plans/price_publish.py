@@ -12,7 +12,7 @@ from wickwire.functions import strict_json
 from wickwire.functions.clock import MILLISECOND, to_micros
 from wickwire.functions.columns import named, whole_quotient
 from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES
-from wickwire.ingest.price_messages import AMOUNT_FIELDS, decode_price_messages
+from wickwire.ingest.price_messages import MESSAGE_FIELDS, decode_price_messages
 from wickwire.ingest.responses import ARRIVAL_ORDER, ENTRY_ORDER, decode_responses, entry
 from wickwire.ingest.verdicts import is_ok
 from wickwire.operators.segments import keep_rising
@@ -51,10 +51,10 @@ def _with_payload(decoded: DataFrame) -> DataFrame:
     message = strict_json.object_of(
         symbol=strict_json.quoted("symbol_name"),
         interval=strict_json.quoted("interval_name"),
-        **{AMOUNT_FIELDS.get(name, name): strict_json.numeric_source(entry(name)) for name in ENTRY_ORDER},
+        **{MESSAGE_FIELDS[name]: entry(name) for name in ENTRY_ORDER},
         fetched_at=strict_json.quoted(F.translate(F.col("fetched_at").cast("string"), " ", "T")),
     )
-    payload = F.when(is_ok(), message).otherwise(F.coalesce("refused_body", strict_json.readable(F.col("element"))))
+    payload = F.when(is_ok(), message).otherwise(F.col("received"))
     return decoded.select(*ARRIVAL_ORDER, *NAMED_BAR, "fetched_at", "verdict", payload.alias("payload"))
 
 

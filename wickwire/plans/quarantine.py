@@ -36,9 +36,9 @@ BAD_FEED_ITEMS = Layout(
     key=("snapshot_id", "item_no"),
     time="fetched_at",
 )
-OVERSIZED_INDICATORS = Layout(
-    "quarantined_indicators", {**INDICATOR_KEY, "indicator_value": "double"}, key=tuple(INDICATOR_KEY)
-)
+OVERSIZED_VALUES = Layout("quarantined_indicators", INDICATOR_KEY | {"indicator_value": "double"}, key=(*INDICATOR_KEY,))
+
+QUARANTINE = (BAD_PRICE_MESSAGES, BAD_NEWS_MESSAGES, BAD_DUMP_LINES, BAD_RESPONSES, BAD_FEED_ITEMS, OVERSIZED_VALUES)
 
 
 def set_aside(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> None:
@@ -50,4 +50,4 @@ def set_aside(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> None:
         rows = materialize(rows.alias("refused").join(known.alias("known"), is_known, "left_anti"))
     if not rows.isEmpty():
         table.append(rows)
-        log.info("rows were set aside in %s", table.path)
+        log.warning("rows were set aside in %s", table.path)

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from wickwire.functions.columns import first_label, named
 from wickwire.functions.prices import BAR, CLOSING_ORDER, NAMED_BAR, NAMED_SERIES, SERIES
 from wickwire.ingest.pages import page_texts
-from wickwire.ingest.price_messages import decode_price_messages, with_stored_times
-from wickwire.ingest.verdicts import accepted
+from wickwire.ingest.price_messages import valid_deliveries, with_stored_times
 from wickwire.operators.dedup import last_per_key, matching
-from wickwire.operators.indicators import indicators_by_time, to_values
+from wickwire.operators.indicators import changed_indicators, first_changes, indicators_by_time, to_values
 from wickwire.operators.lookups import with_series_ids
-from wickwire.operators.numbering import number_rows
 from wickwire.operators.sentiment import score_words
 from wickwire.operators.spans import span_of
 from wickwire.plans.dimensions import add_names
+from wickwire.plans.indicator_load import values_since
 from wickwire.plans.price_load import load_prices
 from wickwire.scratch import materialize
 from wickwire.session import side_by_side
@@ -42,65 +41,69 @@ def merge_revisions(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     An updated bar keeps its `kline_id`. Only changed rows are written.
     """
     table = warehouse.table(KLINE_FACT)
-    versions = with_stored_times(accepted(decode_price_messages(messages))).drop("sent_at")
+    versions = with_stored_times(valid_deliveries(messages)).drop("sent_at")
     latest = materialize(last_per_key(versions, NAMED_BAR, "msg_id"))
-    symbols, intervals, span, last_id = side_by_side(
+    symbols, intervals, span = side_by_side(
         warehouse.spark,
         lambda: add_names(warehouse, SYMBOL_DIM, latest),
         lambda: add_names(warehouse, INTERVAL_DIM, latest),
         lambda: span_of(latest, "open_time"),
-        table.max_id,
     )
 
     stored = table.read(span).select(*BAR, "kline_id", F.struct(*_REVISABLE).alias("old"))
     action = first_label({"insert": F.col("kline_id").isNull(), "update": F.col("old") != F.struct(*_REVISABLE)})
     compared = with_series_ids(latest, symbols, intervals).join(stored, BAR, "left")
     changes = compared.withColumns({"action": action, "old_close_price": F.col("old.close_price")}).drop("old")
-    changes, _ = number_rows(changes.where(F.col("action").isNotNull()), "unused_id", last_id)
+    changes = materialize(changes.where(F.col("action").isNotNull()))
 
-    inserts = changes.where(F.col("action") == "insert").withColumn("kline_id", F.col("unused_id"))
-    updates = changes.where(F.col("action") == "update")
+    inserts, updates = (changes.where(F.col("action") == action) for action in ("insert", "update"))
     if not inserts.isEmpty():
-        table.append(inserts)
+        table.insert(inserts)
     if not updates.isEmpty():
         table.upsert(updates)
     merged = table.read(span).join(changes.select(*BAR, *NAMED_SERIES, "action", "old_close_price"), BAR)
     return merged.select(*NAMED_BAR, "action", *_REVISABLE, "old_close_price")
 
 
-def _all_values(bars: DataFrame) -> DataFrame:
-    return to_values(indicators_by_time(bars), indicator_types(bars.sparkSession))
+def record_indicators(warehouse: Warehouse) -> None:
+    """Write the table `indicator_record` anew, with the unrounded values of all stored bars."""
+    bars = warehouse.table(KLINE_FACT)
+    version, values = bars.version(), to_values(indicators_by_time(bars.read()), indicator_types(warehouse.spark))
+    warehouse.table(INDICATOR_RECORD).replace(values)
+    warehouse.set_mark(INDICATOR_RECORD.name, version)
 
 
-def record_indicators(warehouse: Warehouse, up_to_id: int) -> None:
-    """Write the table `indicator_record` anew from the bars whose `kline_id` is at most `up_to_id`."""
-    bars = warehouse.read(KLINE_FACT).where(F.col("kline_id") <= up_to_id)
-    warehouse.table(INDICATOR_RECORD).replace(_all_values(bars))
+def restate_indicators(warehouse: Warehouse) -> DataFrame:
+    """Correct the recorded values that the bars added or revised since the last run change; return the corrections.
 
+    A series is computed again only from its earliest late bar on, and not at all if its new bars came in time.
+    """
+    record, bars = warehouse.table(INDICATOR_RECORD), warehouse.table(KLINE_FACT)
+    version, covered = bars.version(), warehouse.mark(INDICATOR_RECORD.name)
+    if covered is None:
+        raise ValueError("there is nothing to restate before the indicators have been recorded")
+    added = bars.appended_since(covered)
+    changes = first_changes(bars.read() if added is None else added)
+    old = materialize(values_since(record, changes))
+    late = materialize(matching(changes, old.select(*SERIES).distinct(), SERIES))
+    recomputed = matching(changed_indicators(bars.read(), late), old, [*SERIES, "bar_time"])
+
+    corrections = materialize(_corrections(old, to_values(recomputed, indicator_types(warehouse.spark))))
+    if not corrections.isEmpty():
+        now = F.col("new_value")
+        record.upsert(corrections.withColumns({"indicator_value": now, DELETED: now.isNull()}))
+    warehouse.set_mark(INDICATOR_RECORD.name, version)
+    return corrections
 
-def restate_indicators(warehouse: Warehouse, after_id: int) -> DataFrame:
-    """Correct the recorded values that the bars with a `kline_id` above `after_id` change; return the corrections.
 
-    Only series with a recorded value at or after one of these bars are computed again.
-    """
-    table, bars = warehouse.table(INDICATOR_RECORD), warehouse.read(KLINE_FACT)
-    added = bars.where(F.col("kline_id") > after_id)
-    earliest = materialize(added.groupBy(*SERIES).agg(F.min("close_time").alias("since")))
-    recorded = table.read(span_of(earliest, "since").onward()).join(earliest, SERIES)
-    exposed = recorded.where(F.col("bar_time") >= F.col("since"))
-    old = materialize(exposed.select(*INDICATOR_KEY, F.col("indicator_value").alias("old_value")))
-
-    affected = materialize(matching(bars, old.select(*SERIES).distinct(), SERIES).select(*SERIES, *CLOSING_ORDER, "close_price"))
-    new = matching(_all_values(affected), old, [*SERIES, "bar_time"]).withColumnRenamed("indicator_value", "new_value")
+def _corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    both = old.withColumnRenamed("indicator_value", "old_value").join(
+        new.withColumnRenamed("indicator_value", "new_value"), list(INDICATOR_KEY), "full"
+    )
     was, now = F.col("old_value"), F.col("new_value")
     has_moved = F.abs(now - was) > RESTATEMENT_THRESHOLD * F.greatest(F.abs(now), F.abs(was))
-    action = first_label({"insert": was.isNull(), "delete": now.isNull(), "update": has_moved}).alias("action")
-    compared = old.join(new, list(INDICATOR_KEY), "full").select(*INDICATOR_KEY, action, was, now)
-
-    corrections = materialize(compared.where(F.col("action").isNotNull()))
-    if not corrections.isEmpty():
-        table.upsert(corrections.withColumns({"indicator_value": now, DELETED: now.isNull()}))
-    return corrections
+    action = first_label({"insert": was.isNull(), "delete": now.isNull(), "update": has_moved})
+    return both.select(*INDICATOR_KEY, action.alias("action"), was, now).where(F.col("action").isNotNull())
 
 
 def rescore_articles(warehouse: Warehouse, pages: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -125,13 +128,9 @@ def kline_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past indicator values of the exported bars that the price topic's late bars change."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    last_old_id = warehouse.table(KLINE_FACT).max_id()
-    side_by_side(
-        spark,
-        lambda: record_indicators(warehouse, last_old_id),
-        lambda: load_prices(exported_topic(data_dir, "price_messages"), warehouse),
-    )
-    return restate_indicators(warehouse, last_old_id)
+    record_indicators(warehouse)
+    load_prices(exported_topic(data_dir, "price_messages"), warehouse)
+    return restate_indicators(warehouse)
 
 
 def news_rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:

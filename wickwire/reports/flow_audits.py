@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwire.functions.clock import SECOND, day_of, to_micros
-from wickwire.functions.columns import count_if, named, per_label
+from wickwire.functions.columns import any_of, count_if, named, per_label
 from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES, SERIES
 from wickwire.ingest.feeds import ITEM, decode_feeds, first_items
-from wickwire.ingest.price_messages import valid_price_messages, with_stored_times
+from wickwire.ingest.price_messages import valid_deliveries, with_stored_times
 from wickwire.ingest.responses import ARRIVAL_ORDER, response_bars
 from wickwire.operators.dedup import last_per_key
 from wickwire.operators.lookups import with_series_names
@@ -28,7 +28,7 @@ def _violations(table: str, rows: DataFrame, row_id: str, rules: Mapping[str, Co
 
 
 def _too_long(*columns: str) -> dict[str, Column]:
-    return {"too_long": reduce(lambda a, b: a | b, (F.length(column) > MAX_LENGTH[column] for column in columns))}
+    return {"too_long": any_of(F.length(column) > MAX_LENGTH[column] for column in columns)}
 
 
 def broken_constraints(
@@ -71,7 +71,7 @@ def reconcile_topic(messages: DataFrame, bars: DataFrame, symbols: DataFrame, in
     values = F.struct("close_time", *AMOUNTS)
     # All of a bar's messages equal the stored bar if the least and the greatest of them do.
     versions = named(messages=F.count("*"), least=F.min(values), greatest=F.max(values))
-    sent = with_stored_times(valid_price_messages(messages)).groupBy(*NAMED_BAR).agg(*versions)
+    sent = with_stored_times(valid_deliveries(messages).distinct()).groupBy(*NAMED_BAR).agg(*versions)
     only_version = F.when(F.col("least") == F.col("greatest"), F.col("least")).alias("sent")
     sent = materialize(sent.select(*NAMED_BAR, "messages", only_version))
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickwire.functions.clock import DAY, shift
 from wickwire.functions.columns import named
 from wickwire.functions.prices import CLOSING_ORDER, NAMED_SERIES, SERIES, ratio
-from wickwire.operators.indicators import INDICATORS, PERIOD, Frame, with_frames, with_indicators
+from wickwire.operators.frames import PERIOD, per_period, with_frame_indicators
+from wickwire.operators.indicators import INDICATORS, with_indicators
 from wickwire.operators.lookups import with_series_names
 from wickwire.operators.ranking import top_per_group
-from wickwire.operators.segments import Segments, cut_series
+from wickwire.operators.segments import cut_series
 from wickwire.scratch import materialize
 from wickwire.sources.warehouse import read_table, read_tables
 
@@ -28,12 +29,9 @@ def named_indicators(bars: DataFrame, symbols: DataFrame, intervals: DataFrame)
 
 def sweep_periods(bars: DataFrame, periods: Sequence[int] = SWEEP_PERIODS) -> DataFrame:
     """The indicators of every period from one sort, for the bars that have a full period before them."""
-    frames = [Frame(period) for period in periods]
     segments = cut_series(bars, SERIES, CLOSING_ORDER, before=max(periods))
-    framed = segments.own(with_frames(segments, *frames).withColumn("position", segments.position))
-    results = F.array(*(F.struct(F.lit(frame.period).alias("period"), *frame.indicators) for frame in frames))
-    swept = framed.select("kline_id", "position", F.inline(results))
-    return swept.where(F.col("position") >= F.col("period")).drop("position")
+    swept = segments.own(per_period(segments.numbered, segments.window, periods))
+    return swept.where(F.col("position") >= F.col("period")).select("kline_id", "period", *INDICATORS)
 
 
 def latest_state(bars: DataFrame, symbols: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -41,10 +39,9 @@ def latest_state(bars: DataFrame, symbols: DataFrame, intervals: DataFrame) -> D
 
     Only a series' last frame is shuffled, and one earlier close.
     """
-    frame = Frame()
     tails = top_per_group(bars, SERIES, [F.desc(time) for time in CLOSING_ORDER], PERIOD + 1, "recency")
-    framed = with_frames(Segments(tails, SERIES, CLOSING_ORDER, is_cut=False), frame).where(F.col("recency") == 1)
-    last = materialize(framed.select(*SERIES, "close_time", "close_price", *frame.indicators))
+    framed = with_frame_indicators(tails, Window.partitionBy(*SERIES).orderBy(*CLOSING_ORDER))
+    last = materialize(framed.where(F.col("recency") == 1).select(*SERIES, "close_time", "close_price", *INDICATORS))
 
     deadlines = last.select(*SERIES, shift("close_time", -DAY).alias("deadline"))
     day_old = bars.join(deadlines, SERIES).where(F.col("close_time") <= F.col("deadline"))

@@ -49,7 +49,7 @@ def volatility_by_day(bars: DataFrame, intervals: DataFrame) -> DataFrame:
 def drawdowns(bars: DataFrame) -> DataFrame:
     """Each series' deepest fall from an earlier peak, with the times of peak, trough and recovery."""
     close, peak, time = F.col("close_price"), F.col("peak"), F.col("open_time")
-    sound = bars.where(is_sound()).select(*BAR, close)
+    sound = materialize(bars.where(is_sound()).select(*BAR, close))
     segments = cut_series(sound, SERIES, ["open_time"])
     peaked = segments.running_max(segments.own(segments.rows), peak=close)
     # Under one peak the lowest close is the deepest, so only one bar per peak needs the exact comparison.
@@ -75,8 +75,8 @@ def drawdowns(bars: DataFrame) -> DataFrame:
 
 def return_outliers(bars: DataFrame) -> DataFrame:
     """Bars whose return lies far from their series' median, measured in median absolute deviations."""
-    returns = bars.where(is_sound()).select("kline_id", *BAR, bar_return().alias("bar_return"))
-    size = bars.count()
+    returns = materialize(bars.where(is_sound()).select("kline_id", *BAR, bar_return().alias("bar_return")))
+    size = returns.count()
     centres = exact_medians(returns, SERIES, "bar_return", "centre", size).where(F.col("count") >= FEWEST_RETURNS)
     deviation = F.col("bar_return") - F.col("centre")
     distances = returns.join(centres, SERIES).withColumn("distance", F.abs(deviation))

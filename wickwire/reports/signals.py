@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from wickwire.functions.clock import HOUR, floor_time
 from wickwire.functions.columns import count_if, first_label, named
 from wickwire.functions.prices import CLOSING_ORDER, SERIES, ratio
-from wickwire.operators.indicators import PERIOD, Frame, with_frames
+from wickwire.operators.frames import (
+    PERIOD,
+    exact_mean,
+    excess_over_mean,
+    lead_of_mean,
+    rsi_zone,
+    with_exact_sums,
+    with_frame_indicators,
+)
 from wickwire.operators.lookups import bars_of_interval
 from wickwire.operators.segments import cut_series
 from wickwire.sources.warehouse import read_table, read_tables
@@ -21,17 +29,16 @@ SLOW_PERIOD = 50
 
 def breadth(bars: DataFrame, intervals: DataFrame) -> DataFrame:
     """Per hour, how many hourly bars rise, fall, close above their mean or have an extreme RSI."""
-    frame = Frame()
     segments = cut_series(bars_of_interval(bars, intervals, "1h"), SERIES, CLOSING_ORDER, before=PERIOD)
     counts = named(
         bar_count=F.count("*"),
         advancing=count_if(F.col("price_change") > 0),
         declining=count_if(F.col("price_change") < 0),
-        above_sma=count_if(frame.excess > 0),
-        overbought=count_if(frame.zone == "overbought"),
-        oversold=count_if(frame.zone == "oversold"),
+        above_sma=count_if(excess_over_mean() > 0),
+        overbought=count_if(F.col("zone") == "overbought"),
+        oversold=count_if(F.col("zone") == "oversold"),
     )
-    framed = segments.own(with_frames(segments, frame))
+    framed = segments.own(with_exact_sums(segments.rows, segments.window, PERIOD)).withColumn("zone", rsi_zone())
     hours = framed.groupBy(floor_time("open_time", HOUR).alias("hour_start")).agg(*counts)
     # One row per hour of history, however large the market is.
     line = F.sum(F.col("advancing") - F.col("declining")).over(Window.orderBy("hour_start"))
@@ -40,15 +47,11 @@ def breadth(bars: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def rsi_episodes(bars: DataFrame) -> DataFrame:
     """The unbroken runs of bars in one RSI zone. A bar without RSI ends a run; a gap in time does not."""
-    frame, zone = Frame(), F.col("zone")
     segments = cut_series(bars, SERIES, CLOSING_ORDER, before=PERIOD + 1, after=1)
-    zoned = with_frames(segments, frame).withColumns({"zone": frame.zone, "rsi": frame.rsi})
-    marked = zoned.withColumns(
-        {
-            "position": segments.position,
-            "is_start": ~zone.eqNullSafe(F.lag(zone).over(segments.window)),
-            "is_last": F.lead("open_time").over(segments.window).isNull(),
-        }
+    window, zone = segments.window, F.col("zone")
+    framed = with_exact_sums(with_frame_indicators(segments.numbered, window), window, PERIOD)
+    marked = framed.withColumn("zone", rsi_zone()).withColumns(
+        {"is_start": ~zone.eqNullSafe(F.lag(zone).over(window)), "is_last": F.lead("open_time").over(window).isNull()}
     )
     needed = [*segments.partition, *CLOSING_ORDER, "zone", "rsi", "position", "is_start", "is_last"]
     extreme = segments.settle(segments.own(marked).where(zone.isNotNull()).select(*needed))
@@ -67,17 +70,16 @@ def rsi_episodes(bars: DataFrame) -> DataFrame:
 
 def breakouts(bars: DataFrame) -> DataFrame:
     """Closes that newly leave the bands, how many bars later the close was back at its mean, and the return."""
-    frame = Frame()
     segments = cut_series(bars, SERIES, CLOSING_ORDER, before=PERIOD, after=OUTCOME_BARS)
     window, close, side = segments.window, F.col("close_price").cast("double"), F.col("side")
     margin = F.abs(close) * BREAKOUT_MARGIN
-    sides = first_label({"above": close - frame.bb_up > margin, "below": frame.bb_down - close > margin})
-    placed = with_frames(segments, frame).withColumns({"side": sides, "position": segments.position})
-    placed = placed.withColumns(
+    sides = first_label({"above": close - F.col("bb_up") > margin, "below": F.col("bb_down") - close > margin})
+    framed = with_exact_sums(with_frame_indicators(segments.numbered, window), window, PERIOD)
+    placed = framed.withColumns({"side": sides, "excess": excess_over_mean()}).withColumns(
         {
-            "band": F.when(side == "above", frame.bb_up).otherwise(frame.bb_down),
-            "not_above": F.when(frame.excess <= 0, F.col("position")),
-            "not_below": F.when(frame.excess >= 0, F.col("position")),
+            "band": F.when(side == "above", F.col("bb_up")).otherwise(F.col("bb_down")),
+            "not_above": F.when(F.col("excess") <= 0, F.col("position")),
+            "not_below": F.when(F.col("excess") >= 0, F.col("position")),
         }
     )
     ahead = window.rowsBetween(1, OUTCOME_BARS)
@@ -96,16 +98,16 @@ def breakouts(bars: DataFrame) -> DataFrame:
 
 def crossovers(bars: DataFrame, fast_period: int = PERIOD, slow_period: int = SLOW_PERIOD) -> DataFrame:
     """The bars at which the fast mean passes to the other side of the slow one; touching is not passing."""
-    fast, slow = Frame(fast_period), Frame(slow_period)
     segments = cut_series(bars, SERIES, CLOSING_ORDER, before=slow_period)
-    framed = segments.own(with_frames(segments, fast, slow).withColumn("position", segments.position))
-    lead = fast.total * slow_period - slow.total * fast_period
+    framed = segments.own(with_exact_sums(segments.numbered, segments.window, fast_period, slow_period))
+    lead = lead_of_mean(fast_period, slow_period)
     directed = framed.where((F.col("position") >= slow_period - 1) & (lead != 0)).select(
         "kline_id",
         *segments.partition,
         *CLOSING_ORDER,
         "position",
-        *named(direction=F.when(lead > 0, "up").otherwise("down"), fast_sma=fast.sma, slow_sma=slow.sma),
+        F.when(lead > 0, "up").otherwise("down").alias("direction"),
+        *named(fast_sma=exact_mean(fast_period), slow_sma=exact_mean(slow_period)),
     )
     compared = segments.running_max(directed, earlier_only=True, previous=F.struct("position", "direction"))
     crossings = segments.settle(compared.where(F.col("direction") != F.col("previous.direction")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wickwire.functions.clock import DAY, to_micros
 from wickwire.functions.columns import named
 from wickwire.functions.prices import CLOSING_ORDER, SERIES, is_sound
-from wickwire.operators.indicators import PERIOD
+from wickwire.operators.frames import PERIOD
 from wickwire.operators.segments import cut_series
 from wickwire.operators.smoothing import Fading, with_fading_sums
 from wickwire.sources.warehouse import read_table
@@ -39,7 +39,7 @@ def _signal_of(period: int) -> Column:
 def macd(bars: DataFrame) -> DataFrame:
     """Exponential averages of the positive closes, each starting at the first close, with MACD and its signal."""
     segments = cut_series(bars.where(F.col("close_price") > 0), SERIES, CLOSING_ORDER)
-    placed = segments.rows.select("kline_id", *SERIES, "close_price", segments.position.alias("position"))
+    placed = segments.numbered.select("kline_id", *SERIES, "close_price", "position")
     terms = {}
     for period in (FAST, SLOW, SIGNAL):
         intake = F.when(F.col("position") == 0, 1.0).otherwise(1 - _kept_share(period))
@@ -54,7 +54,7 @@ def wilder_indicators(bars: DataFrame, period: int = PERIOD) -> DataFrame:
     """RSI and average true range of the sound bars with Wilder's smoothing, after `period` changes."""
     segments = cut_series(bars.where(is_sound()), SERIES, CLOSING_ORDER, before=1)
     close, previous, zero = F.col("close_price"), F.col("previous"), F.lit(0)
-    placed = segments.rows.withColumns({"position": segments.position, "previous": F.lag(close).over(segments.window)})
+    placed = segments.numbered.withColumn("previous", F.lag(close).over(segments.window))
     amounts = {
         "rise": F.greatest(close - previous, zero),
         "fall": F.greatest(previous - close, zero),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,12 +19,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under a folder that match a pattern, relative to the folder; none if that is missing."""
     file_system, path = locate(spark, folder)
-    if not file_system.exists(path):
+    literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
+    matches = file_system.globStatus(locate(spark, f"{literal_folder}/{pattern}")[1])
+    if not matches:
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # The paths come over as one text, `{a,b}`, since a call into the JVM takes longer than finding a path.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:])
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

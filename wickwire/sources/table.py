@@ -6,6 +6,7 @@ Nothing is overwritten, renamed or deleted, which also suits object stores. A ta
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 
 from wickwire.functions.clock import month_of
 from wickwire.operators.dedup import last_per_key
+from wickwire.operators.numbering import with_unique_ids
 from wickwire.operators.spans import Span
 from wickwire.sources import files
 from wickwire.sources.schemas import Layout
 
+log = logging.getLogger(__name__)
+
 DELETED = "deleted"
 
 
@@ -62,21 +66,35 @@ class Table:
         kept = latest.where(~F.col(DELETED)).select(*self.layout.columns)
         return kept.unionByName(rows.join(changes, key, "left_anti"))
 
+    def version(self) -> int:
+        """A number that rises with every write; 0 before the first."""
+        return max((int(write.number) for write in self._finished()), default=0)
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows added after `version`; None if rows were also changed or replaced since then."""
+        later = [write for write in self._finished() if int(write.number) > version]
+        if any(write.kind != "append" for write in later):
+            return None
+        return self._scan(later).select(*self.layout.columns)
+
     def is_written(self, before: str | None = None) -> bool:
         return bool(self._in_force(before))
 
-    def has_batch(self, batch: str) -> bool:
-        return any(write.batch == batch and self._is_finished(write) for write in self._attempts())
+    def has_appends(self) -> bool:
+        return any(write.kind == "append" for write in self._finished())
 
     def max_id(self) -> int:
         """The highest id, or 0. Ids rise from write to write, so the latest write with rows holds it."""
-        added = [write for write in reversed(self._in_force()) if write.kind != "upsert"]
-        for write in added:
-            highest = self._highest_id(self._scan([write]))
+        for write in reversed(self._in_force()):
+            highest = None if write.kind == "upsert" else self._highest_id(self._scan([write]))
             if highest is not None:
                 return highest
         return (self._highest_id(self._scan_history()) or 0) if self.history else 0
 
+    def insert(self, rows: DataFrame) -> None:
+        """Append rows under new ids, which are unique but not consecutive."""
+        self.append(with_unique_ids(rows, self.layout.id_column, after=self.max_id()))
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows whose keys the table has never held."""
         self._write("append", self._conform(rows), batch)
@@ -91,50 +109,46 @@ class Table:
         self._write("replace", self._conform(rows), batch)
 
     def compact(self) -> list[str]:
-        """Fold all writes into one, and return the folders that are no longer read."""
-        rows = self.read()
-        self.replace(rows.repartitionByRange(self.layout.time, *self.layout.key) if self.layout.time else rows)
-        return [f"{self.path}/{write.folder}" for write in self._attempts()[:-1]]
+        """Fold all writes into one that is ordered by time, and return the folders that are no longer read."""
+        if len(self._in_force()) > 1:
+            rows, order = self.read(), [self.layout.time, *self.layout.key]
+            self.replace(rows.orderBy(*order) if self.layout.time else rows.hint("rebalance"))
+        needed = {write.folder for write in self._in_force()}
+        return [f"{self.path}/{name}" for name in files.glob(self.spark, self.path, "write=*") if name not in needed]
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.layout.columns.items()]
         return rows.selectExpr(*casts, *extra)
 
     def _write(self, kind: str, rows: DataFrame, batch: str | None) -> None:
-        if batch and self.has_batch(batch):
+        if batch and any(write.batch == batch for write in self._finished()):
             return
-        attempts = self._attempts()
-        number = int(attempts[-1].number) + 1 if attempts else 1
-        write = _Write(f"{number:010d}", kind, batch or "job", uuid4().hex[:8])
+        write = _Write(f"{self.version() + 1:010d}", kind, batch or "job", uuid4().hex[:8])
+        writer = rows.write
         if self.layout.time:
-            dated = rows.withColumn("month", month_of(self.layout.time))
-            writer = dated.sortWithinPartitions("month", self.layout.time).write.partitionBy("month")
-        else:
-            writer = rows.write
+            writer = rows.withColumn("month", month_of(self.layout.time)).write.partitionBy("month")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{write.folder}")
+        log.info("wrote %s/%s", self.path, write.folder)
 
-    def _attempts(self) -> list[_Write]:
-        names = [name for name in files.list_names(self.spark, self.path) if name.startswith("write=")]
-        return [_Write(*name.removeprefix("write=").split("-")) for name in names]
-
-    def _is_finished(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{self.path}/{write.folder}/_SUCCESS")
+    def _finished(self) -> list[_Write]:
+        markers = files.glob(self.spark, self.path, "write=*/_SUCCESS")
+        return [_Write(*marker.removeprefix("write=").removesuffix("/_SUCCESS").split("-")) for marker in markers]
 
     def _in_force(self, before: str | None = None) -> list[_Write]:
         """The finished writes from the latest replacement on, oldest first."""
-        attempts = self._attempts()
-        own = (place for place, write in enumerate(attempts) if write.batch == before and self._is_finished(write))
-        writes = []
-        for write in filter(self._is_finished, reversed(attempts[: next(own, None)])):
-            writes.append(write)
-            if write.kind == "replace":
+        writes: list[_Write] = []
+        for write in self._finished():
+            if write.batch == before:
                 break
-        return writes[::-1]
+            if write.kind == "replace":
+                writes.clear()
+            writes.append(write)
+        return writes
 
     def _scan(self, writes: list[_Write], span: Span | None = None) -> DataFrame:
         if not writes:
-            nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.layout.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.layout.columns.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         reader = self.spark.read.schema(f"{self.layout.ddl}, {DELETED} boolean, write string, month int")
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{write.folder}" for write in writes))
         return rows.where(span.holds_month("month") & span.holds(self.layout.time)) if span else rows

@@ -30,7 +30,7 @@ class Warehouse:
     def on_top_of(cls, spark: SparkSession, exports: str, location: str) -> Warehouse:
         """A warehouse that starts as the exported tables, which it reads where they lie and never changes."""
         if cls(spark, location).history != exports:
-            if files.list_names(spark, location):
+            if files.glob(spark, location, "*"):
                 raise ValueError(f"{location} already holds another warehouse")
             find_exports(spark, exports)
             files.write_text(spark, f"{location}/{_HISTORY_FILE}", exports)
@@ -51,6 +51,15 @@ class Warehouse:
     def progress_folder(self, job: str) -> str:
         return f"{self.location}/_progress/{job}"
 
+    def mark(self, job: str) -> int | None:
+        """The highest version of its input that a batch job has finished; None before its first run."""
+        return max(map(int, files.glob(self.spark, self.progress_folder(job), "[0-9]*")), default=None)
+
+    def set_mark(self, job: str, version: int) -> None:
+        path = f"{self.progress_folder(job)}/{version}"
+        if not files.exists(self.spark, path):
+            files.write_text(self.spark, path, "")
+
     def topic_folder(self, topic: str) -> str:
         return f"{self.location}/topics/{topic}"
 

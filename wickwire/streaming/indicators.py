@@ -8,31 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickwire.functions.prices import CLOSING_ORDER, NAMED_BAR, NAMED_SERIES
-from wickwire.operators.dedup import matching
-from wickwire.operators.indicators import INDICATORS, PERIOD, Frame, with_frames
-from wickwire.operators.segments import cut_series
-from wickwire.operators.spans import span_of
-from wickwire.scratch import materialize
-from wickwire.session import side_by_side
+from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES
+from wickwire.operators.indicators import INDICATORS, bars_to_recompute, first_changes, with_indicators
 from wickwire.sources.schemas import PRICE, TIME, Layout
-from wickwire.sources.table import Table
 from wickwire.sources.topics import Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse
 from wickwire.streaming.arrivals import first_arrivals, valid_bars
 from wickwire.streaming.runner import run_batches
 
-_NAMES = dict.fromkeys(NAMED_SERIES, "string")
-_BAR = {**_NAMES, "open_time": TIME, "close_time": TIME, "close_price": PRICE}
+_BAR = {**dict.fromkeys(NAMED_SERIES, "string"), "open_time": TIME, "close_time": TIME, "close_price": PRICE}
 
-# `reach` is the close time of the earliest bar that a row's values depend on.
 LIVE_INDICATORS = Layout(
-    "live_indicators",
-    {**_BAR, **dict.fromkeys(INDICATORS, "double"), "reach": TIME},
-    key=tuple(NAMED_BAR),
-    time="close_time",
+    "live_indicators", _BAR | dict.fromkeys(INDICATORS, "double"), key=(*NAMED_BAR, "close_time"), time="close_time"
 )
-SERIES_HEADS = Layout("live_indicator_heads", {**_NAMES, "close_time": TIME})
 
 
 def follow_indicators(prices: Topic, warehouse: Warehouse, period: float | None = None) -> StreamingQuery:
@@ -42,41 +30,15 @@ def follow_indicators(prices: Topic, warehouse: Warehouse, period: float | None
 
 
 def _add_bars(warehouse: Warehouse, bars: DataFrame, batch: str) -> None:
-    """Recompute each series from its earliest new bar on, reading back no further than the frames reach."""
-    results, heads = warehouse.table(LIVE_INDICATORS), warehouse.table(SERIES_HEADS)
-    old_heads = heads.read(before=batch)
-    if results.is_written(before=batch):
-        earliest = materialize(_earliest(bars, "close_time"))
-        # The stored bars from a new bar's place on, or the last one if it goes to the end, know how far to look.
-        places = _earliest(earliest.union(matching(old_heads, earliest, NAMED_SERIES)), "since")
-        reaches = _earliest(_stored_since(results, places, batch), "reach")
-        context = materialize(_stored_since(results, reaches, batch).select(*_BAR).union(bars))
-        values = _compute(context).join(earliest, NAMED_SERIES).where(F.col("close_time") >= F.col("since"))
+    """Recompute each series from its earliest new bar on, which for a bar in time is just that bar."""
+    table = warehouse.table(LIVE_INDICATORS)
+    if table.is_written(before=batch):
+        changes = first_changes(bars, NAMED_SERIES)
+        needed = bars_to_recompute(table.read(before=batch).select(*_BAR).union(bars), changes, NAMED_SERIES)
+        values = with_indicators(needed, NAMED_SERIES).join(changes, NAMED_SERIES)
+        table.upsert(values.where(F.col("close_time") >= F.col("since")), batch)
     else:
-        values = _compute(bars)
-    closes = old_heads.union(bars.select(*SERIES_HEADS.columns))
-    side_by_side(
-        warehouse.spark,
-        lambda: results.upsert(values, batch),
-        lambda: heads.replace(closes.groupBy(*NAMED_SERIES).agg(F.max("close_time").alias("close_time")), batch),
-    )
-
-
-def _earliest(rows: DataFrame, time: str) -> DataFrame:
-    return rows.groupBy(*NAMED_SERIES).agg(F.min(time).alias("since"))
-
-
-def _stored_since(results: Table, starts: DataFrame, batch: str) -> DataFrame:
-    starts = materialize(starts)
-    stored = matching(results.read(span_of(starts, "since").onward(), before=batch), starts, NAMED_SERIES)
-    return stored.join(starts, NAMED_SERIES).where(F.col("close_time") >= F.col("since"))
-
-
-def _compute(bars: DataFrame) -> DataFrame:
-    frame = Frame()
-    segments = cut_series(bars, NAMED_SERIES, CLOSING_ORDER, before=PERIOD)
-    reach = F.min("close_time").over(segments.window.rowsBetween(-PERIOD, 0))
-    return segments.own(with_frames(segments, frame).withColumn("reach", reach)).select(*_BAR, *frame.indicators, "reach")
+        table.append(with_indicators(bars, NAMED_SERIES), batch)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
