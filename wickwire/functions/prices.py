@@ -13,6 +13,10 @@ BAR = [*SERIES, "open_time"]
 NAMED_BAR = [*NAMED_SERIES, "open_time"]
 CLOSING_ORDER = ["close_time", "open_time"]
 
+# The intervals that the exchange is asked for, and the most bars that it returns at a time.
+POLLED_INTERVALS = ("1h", "1d")
+BARS_PER_REQUEST = 1_000
+
 # A tick is the smallest step of a stored price.
 TICKS_PER_UNIT = 10**10
 

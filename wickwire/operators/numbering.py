@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwire.operators.balance import task_count
 from wickwire.scratch import materialize
 
 # monotonically_increasing_id() holds the task above these bits and the row within the task in them.
@@ -18,8 +19,7 @@ def with_unique_ids(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
 
     The tasks take turns, so the ids leave only small gaps; Spark's own leave billions between two tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = task_count(rows.sparkSession)
     turn = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     return rows.coalesce(tasks).withColumn(name, turn * tasks + F.spark_partition_id() + (after + 1))
 

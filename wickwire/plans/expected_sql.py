@@ -39,11 +39,17 @@ SELECT * FROM ({PRICE_LOAD_JOB}) LEFT JOIN symbol_dim USING (symbol_name) LEFT J
 """
 _ENLARGED_VALUES = indicator_values(_ENLARGED_BARS, f"symbol_id, interval_id, {_NAMES}")
 
-HOURLY_PRICE_REFRESH_JOB = f"""
-SELECT {_NAMES}, ['SMA', 'RSI', 'BB_UP', 'BB_DOWN'][type_id] AS type_name, bar_time, indicator_value
-FROM ({_ENLARGED_VALUES}) ANTI JOIN indicator_keys USING ({_KEY})
-WHERE {_FITS} AND symbol_name IS NOT NULL AND interval_name IS NOT NULL
-"""
+
+def _values_lacking_from(stored: str) -> str:
+    return f"""
+    SELECT {_NAMES}, ['SMA', 'RSI', 'BB_UP', 'BB_DOWN'][type_id] AS type_name, bar_time, indicator_value
+    FROM ({_ENLARGED_VALUES}) ANTI JOIN ({stored}) USING ({_KEY})
+    WHERE {_FITS} AND symbol_name IS NOT NULL AND interval_name IS NOT NULL"""
+
+
+HOURLY_PRICE_REFRESH_JOB = _values_lacking_from("FROM indicator_keys")
+
+INDICATOR_CATCH_UP_JOB = _values_lacking_from(f"FROM indicator_keys UNION ALL BY NAME {INDICATOR_LOAD_JOB}")
 
 NEWS_LOAD_JOB = f"""
 SELECT url, title, sentiment_score::FLOAT AS sentiment_score, created_date, NULL::INTEGER AS view_number, tag_name

@@ -13,7 +13,7 @@ from wickwire.plans.news_load import added_articles, load_news
 from wickwire.plans.news_publish import NewsSources, publish_news
 from wickwire.plans.price_load import load_prices
 from wickwire.plans.price_publish import publish_prices
-from wickwire.sources.schemas import INDICATOR_TYPE_DIM, INTERVAL_DIM, KLINE_FACT, SYMBOL_DIM, TAG_DIM
+from wickwire.sources.schemas import INDICATOR_FACT, INDICATOR_TYPE_DIM, INTERVAL_DIM, KLINE_FACT, SYMBOL_DIM, TAG_DIM
 from wickwire.sources.topics import FolderTopic, Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse, export_path
 
@@ -42,12 +42,34 @@ def _with_names(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return with_series_names(rows, warehouse.read(SYMBOL_DIM), warehouse.read(INTERVAL_DIM))
 
 
+def _named_values(values: DataFrame, warehouse: Warehouse, *first: str) -> DataFrame:
+    typed = _with_names(values, warehouse).join(warehouse.read(INDICATOR_TYPE_DIM), "type_id")
+    return typed.select(*first, *NAMED_SERIES, "type_name", "bar_time", "indicator_value")
+
+
+def stored_indicators(warehouse: Warehouse) -> DataFrame:
+    """The indicator table for dashboards: the rows whose symbol, interval and type are known, with these names."""
+    return _named_values(warehouse.read(INDICATOR_FACT), warehouse, "indicator_id")
+
+
 def hourly_price_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator values that one scheduled run adds to a warehouse starting as the exports, by name."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    values = refresh_prices(exported_topic(data_dir, "price_messages"), warehouse)
-    typed = _with_names(values, warehouse).join(warehouse.read(INDICATOR_TYPE_DIM), "type_id")
-    return typed.select(*NAMED_SERIES, "type_name", "bar_time", "indicator_value")
+    return _named_values(refresh_prices(exported_topic(data_dir, "price_messages"), warehouse), warehouse)
+
+
+def indicator_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a scheduled run adds to a warehouse whose indicators were complete, computed from the new bars on."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    load_indicators(warehouse)
+    return _named_values(refresh_prices(exported_topic(data_dir, "price_messages"), warehouse), warehouse)
+
+
+def stored_indicator_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator table after a load, one rounded value per row, under readable names."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    load_indicators(warehouse)
+    return stored_indicators(warehouse).drop("indicator_id")
 
 
 def price_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from wickwire.functions.columns import named
 from wickwire.ingest.feeds import ITEM, decode_feeds, first_items
 from wickwire.ingest.pages import page_texts
 from wickwire.operators.dedup import matching
-from wickwire.operators.sentiment import score_words
+from wickwire.operators.sentiment import score_in_context, score_words
+from wickwire.operators.sentiment_rules import score_with_all_rules
 from wickwire.plans.quarantine import BAD_FEED_ITEMS, set_aside
 from wickwire.scratch import materialize
 from wickwire.session import side_by_side
@@ -23,6 +24,7 @@ from wickwire.sources.warehouse import Warehouse, export_path
 from wickwire.streaming.runner import run_batches
 
 POLL_SECONDS = 30
+SCORERS = {"words": score_words, "context": score_in_context, "all": score_with_all_rules}
 
 PUBLISHED_URLS = Layout("published_urls", {"url": "string"})
 MESSAGE_FIELDS = "url string, title string, created_date string, tag string, content string, sentiment_score double"
@@ -30,15 +32,17 @@ MESSAGE_FIELDS = "url string, title string, created_date string, tag string, con
 
 @dataclass(frozen=True)
 class NewsSources:
-    """Where feed snapshots and article pages land, and where the lexicon lies."""
+    """Where feed snapshots and article pages land, where the lexicon lies, and which of the `SCORERS` applies it."""
 
     feeds: str
     pages: str
     lexicon: str
+    rules: str = "words"
 
     @classmethod
     def in_folder(cls, data_dir: str) -> NewsSources:
-        return cls(*(export_path(data_dir, layout.name) for layout in (FEED_SNAPSHOTS, ARTICLE_PAGES, SENTIMENT_LEXICON)))
+        layouts = (FEED_SNAPSHOTS, ARTICLE_PAGES, SENTIMENT_LEXICON)
+        return cls(*(export_path(data_dir, layout.name) for layout in layouts))
 
 
 def publish_news(
@@ -67,18 +71,19 @@ def _publish(sources: NewsSources, topic: Topic, warehouse: Warehouse, items: Da
         if fresh.isEmpty():
             return
         pages = read_landed(spark, sources.pages, ARTICLE_PAGES)
-        topic.publish(compose_messages(fresh, pages, read_landed(spark, sources.lexicon, SENTIMENT_LEXICON)), ITEM, batch)
+        lexicon = read_landed(spark, sources.lexicon, SENTIMENT_LEXICON)
+        topic.publish(compose_messages(fresh, pages, lexicon, sources.rules), ITEM, batch)
         published.append(fresh, batch)
 
     refused = items.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
     side_by_side(spark, send, partial(set_aside, warehouse, BAD_FEED_ITEMS, refused))
 
 
-def compose_messages(items: DataFrame, pages: DataFrame, lexicon: DataFrame) -> DataFrame:
+def compose_messages(items: DataFrame, pages: DataFrame, lexicon: DataFrame, rules: str = "words") -> DataFrame:
     """One unkeyed JSON message per item. Only each url's first page is parsed; without one the score is 0."""
     first_pages = matching(pages, items, ["url"]).groupBy("url").agg(F.min("page_id").alias("page_id"))
     texts = materialize(page_texts(pages, materialize(first_pages)).select("url", "content"))
-    scored = items.join(texts, "url", "left").join(score_words(texts, ["url"], lexicon), "url", "left")
+    scored = items.join(texts, "url", "left").join(SCORERS[rules](texts, ["url"], lexicon), "url", "left")
     fields = named(
         title=F.col("title"),
         url=F.col("url"),

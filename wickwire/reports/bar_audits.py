@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from wickwire.functions.clock import DAY, day_of, interval_length, shift, to_micros
 from wickwire.functions.columns import first_label, named, per_label, whole_quotient
-from wickwire.functions.prices import BAR, NAMED_SERIES, SERIES, candle
+from wickwire.functions.prices import BAR, BARS_PER_REQUEST, NAMED_SERIES, POLLED_INTERVALS, SERIES, candle
 from wickwire.operators.lookups import interval_ids
-from wickwire.reports.bars import BARS_PER_REQUEST, with_next_open
+from wickwire.reports.bars import with_next_open
 from wickwire.sources.schemas import AMOUNTS
 from wickwire.sources.warehouse import read_tables
 
-POLLED_INTERVALS = ("1h", "1d")
-
 
 def _lengths(intervals: DataFrame) -> DataFrame:
     return intervals.select("interval_id", interval_length("interval_name").alias("length"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwire.functions.clock import FIRST_MONDAY, HOUR, MINUTE, WEEK, floor_time, shift, to_micros
 from wickwire.functions.columns import named, whole_quotient
-from wickwire.functions.prices import BAR, SERIES, candle
+from wickwire.functions.prices import BAR, BARS_PER_REQUEST, SERIES, candle
 from wickwire.operators.lookups import bars_of_interval, interval_ids
 from wickwire.operators.ranking import top_per_group
 from wickwire.operators.segments import cut_series
@@ -15,7 +15,6 @@ from wickwire.scratch import materialize
 from wickwire.sources.schemas import AMOUNTS, VOLUME
 from wickwire.sources.warehouse import read_table, read_tables
 
-BARS_PER_REQUEST = 1_000
 CHART_SLOTS = 100
 
 # Each target's source interval, its length, and a time at which one of its buckets starts.

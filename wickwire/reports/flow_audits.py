@@ -1,19 +1,20 @@
-"""Checks of the flow as a whole: constraints, topic against warehouse, frozen bars and feed health."""
+"""Checks of the flow as a whole: constraints, topic against warehouse, frozen bars, feeds and rejects."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickwire.functions.clock import SECOND, day_of, to_micros
 from wickwire.functions.columns import any_of, count_if, named, per_label
 from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES, SERIES
 from wickwire.ingest.feeds import ITEM, decode_feeds, first_items
-from wickwire.ingest.price_messages import valid_deliveries, with_stored_times
-from wickwire.ingest.responses import ARRIVAL_ORDER, response_bars
+from wickwire.ingest.news_messages import decode_news_messages
+from wickwire.ingest.price_messages import decode_price_messages, valid_deliveries, with_stored_times
+from wickwire.ingest.responses import ARRIVAL_ORDER, decode_responses, response_bars
 from wickwire.operators.dedup import last_per_key
 from wickwire.operators.lookups import with_series_names
 from wickwire.operators.segments import keep_rising
@@ -148,6 +149,21 @@ def feed_health(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def rejections(responses: DataFrame, snapshots: DataFrame, prices: DataFrame, news: DataFrame) -> DataFrame:
+    """Per input, day and reason, how many records were refused, and their share of that day's records."""
+    verdicts = {
+        "responses": decode_responses(responses).select(day_of("fetched_at"), "verdict"),
+        "feeds": decode_feeds(snapshots).select(day_of("fetched_at"), F.coalesce("fault", F.lit("ok"))),
+        "prices": decode_price_messages(prices).select(day_of("sent_at"), "verdict"),
+        "news": decode_news_messages(news).select(day_of("sent_at"), "verdict"),
+    }
+    labelled = (rows.toDF("arrival_date", "reason").withColumn("source", F.lit(name)) for name, rows in verdicts.items())
+    day = ["source", "arrival_date"]
+    counts = reduce(DataFrame.union, labelled).groupBy(*day, "reason").agg(F.count("*").alias("records"))
+    share = F.col("records") / F.sum("records").over(Window.partitionBy(*day))
+    return counts.withColumn("day_share", share).where(F.col("reason") != "ok")
+
+
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break a foreign key, a unique key or a length limit; none if the warehouse is clean."""
     names = ["kline_fact", "indicator_keys", "news_fact", "symbol_dim", "interval_dim", "tag_dim"]
@@ -167,3 +183,9 @@ def unfinished_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each outlet's feed worked, day by day."""
     return feed_health(*read_tables(spark, data_dir, "feed_snapshots", "article_pages"))
+
+
+def rejection_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why input is refused, per source and day, so that a sender who breaks the format is noticed."""
+    names = ["kline_responses", "feed_snapshots", "price_messages", "news_messages"]
+    return rejections(*read_tables(spark, data_dir, *names))

@@ -43,16 +43,21 @@ def symbol_links(mentions: DataFrame) -> DataFrame:
     prefixes = placed.join(lasts, "symbol_id").where(F.col("rank") < F.col("last"))
 
     # Articles that leave the same symbols are paired once. A list is no longer than one article's text.
-    lists = prefixes.groupBy("msg_id").agg(F.sort_array(F.collect_list(F.struct("symbol_id", "last"))).alias("members"))
-    lists = lists.where(F.size("members") > 1).groupBy("members").agg(*named(list_id=F.min("msg_id"), copies=F.count("*")))
-    members = lists.select("list_id", "copies", F.explode("members").alias("member"))
-    # Spreading one side by symbol shares a long list's pairs among the tasks.
+    member = F.struct("symbol_id", "last")
+    lists = prefixes.groupBy("msg_id").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    lists = lists.where(F.size("members") > 1).groupBy("members").agg(F.count("*").alias("copies"))
+    # Each symbol takes the rest of its list along, so the pairs of one long list are shared among the tasks.
+    tails = (
+        lists.select("copies", "members", F.posexplode("members").alias("place", "low"))
+        .select("copies", "low", F.slice("members", F.col("place") + 2, F.size("members")).alias("later"))
+        .repartition("low")
+    )
     pairs = (
-        members.withColumnRenamed("member", "a")
-        .join(members.select("list_id", F.col("member").alias("b")), "list_id")
-        .where(F.col("a.symbol_id") < F.col("b.symbol_id"))
-        .groupBy(*named(low=F.col("a.symbol_id"), high=F.col("b.symbol_id")), F.col("a.last").alias("low_last"), F.col("b.last").alias("high_last"))
+        tails.select("copies", "low", F.explode("later").alias("high"))
+        .groupBy("low", "high")
         .agg(F.sum("copies").alias("shared"))
+        .select("low.*", "high.*", "shared")
+        .toDF("low", "low_last", "high", "high_last", "shared")
     )
 
     # Of the two last articles, only the earlier can name the other symbol too.

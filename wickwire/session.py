@@ -16,7 +16,6 @@ _SEGMENT_ROWS_PER_CORE = 2_500
 _SEGMENT_ROWS_RANGE = (20_000, 2_000_000)
 
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,15 +26,29 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation takes longer than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch uses more generated classes than Spark keeps by default, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them, only speed and memory."""
-    builder = SparkSession.builder.appName("wickwire").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the recommended settings, unless `spark-submit` or `settings` say otherwise.
+
+    No result depends on them, only speed and memory.
+    """
+    builder = SparkSession.builder.appName("wickwire").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def segment_rows(spark: SparkSession) -> int:

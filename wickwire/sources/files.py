@@ -1,12 +1,15 @@
-"""Folder listings and small text files on any file system that Spark can read."""
+"""Folder listings and single files on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_BYTES_PER_CALL = 2**23
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location as a Hadoop path."""
@@ -32,20 +35,25 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:])
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a text file; fails if there is one."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a file; fails if there is one."""
     file_system, path = locate(spark, location)
-    stream = file_system.create(path, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def read_bytes(spark: SparkSession, location: str, limit: int) -> bytes:
+    """A whole file; fails if it holds more than `limit` bytes."""
     file_system, path = locate(spark, location)
-    stream = file_system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    if file_system.getFileStatus(path).getLen() > limit:
+        raise ValueError(f"{location} is larger than {limit} bytes")
+    with closing(file_system.open(path)) as stream:
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_BYTES_PER_CALL)), b""))
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    write_bytes(spark, location, text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    return read_bytes(spark, location, _BYTES_PER_CALL).decode()
