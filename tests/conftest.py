@@ -1,65 +1,76 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from wickwire.session import SEGMENT_ROWS, build_session
+from wickwire.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # No job here runs long enough to earn back the optimizing compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone whose clocks jump on 9 March 2025, in the middle of the data, shows up any use of local time.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def cramped_spark(spark):
+    """A session that treats small data as it would treat large: most series are cut, and nothing is broadcast."""
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS, "40")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
-@pytest.fixture(scope="session")
-def tiny(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture(scope="session")
-def small(data_root):
-    return f"{data_root}/sf0.01"
+def tiny():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium(data_root):
-    return f"{data_root}/sf0.1"
+def small():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
-@pytest.fixture
-def settings(spark):
-    """Set Spark options for one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def medium():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
-    def change(options):
-        for name, value in options.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def started_checks(spark):
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def short_segments(settings):
-    """Make nearly every series count as long, with segments shorter than some frames."""
-    settings({SEGMENT_ROWS: "40"})
+def in_parallel(request, started_checks):
+    """Run `check` on this test's parameters, and start it on those of its siblings too: small jobs mostly wait."""
+    pool, started = started_checks
+
+    def run(check):
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in started:
+                started[item.nodeid] = pool.submit(check, **item.callspec.params)
+        return started[request.node.nodeid].result()
+
+    return run
