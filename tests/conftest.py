@@ -3,7 +3,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from wickwire.session import SEGMENT_ROWS, build_session
+from wickwire.operators.segments import LONGEST_SERIES
+from wickwire.session import build_session
 from wickwire.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,7 @@ def spark(tmp_path_factory):
 def cramped_spark(spark):
     """A session that treats small data as it would treat large: most series are cut, and nothing is broadcast."""
     session = spark.newSession()
-    session.conf.set(SEGMENT_ROWS, "40")
+    session.conf.set(LONGEST_SERIES, "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.building import at, bars, element, feed, frame, frame_of, item, link
 from tests.comparing import rows_of
 from wickwire.plans.indicator_load import fill_database, load_database_indicators
+from wickwire.plans.mirror import mirror_tables
 from wickwire.plans.polling import poll_news, poll_prices
 from wickwire.sources import web
 from wickwire.sources.database import Database, embedded_database
@@ -23,6 +24,7 @@ from wickwire.sources.schemas import (
     INDICATOR_KEYS,
     KLINE_FACT,
     KLINE_RESPONSES,
+    SYMBOL_DIM,
 )
 from wickwire.sources.topics import FolderTopic, from_kafka_records, open_topic, read_landed, to_kafka_records
 
@@ -31,7 +33,8 @@ def test_the_indicator_job_runs_once_on_a_database_with_its_own_names(spark):
     names = {"indicator_fact": "readings", "indicator_id": "id", "indicator_value": "value", "bar_time": "timestamp"}
     with embedded_database(spark) as empty:
         database = replace(empty, names=names)
-        fill_database(database, frame(spark, KLINE_FACT, bars([2, 1])), frame(spark, INDICATOR_KEYS, [(9, 1, 1, 1, at(1))]))
+        stored_keys = frame(spark, INDICATOR_KEYS, [(9, 1, 1, 1, at(1))])
+        fill_database(database, frame(spark, KLINE_FACT, bars([2, 1])), stored_keys)
         assert [load_database_indicators(database) for _ in range(2)] == [4, 0]
         stored = rows_of(database.read(INDICATOR_FACT).where("indicator_id > 9").orderBy("type_id"))
     assert {row["bar_time"] for row in stored} == {at(2)}
@@ -46,6 +49,15 @@ def test_rows_that_a_retried_task_inserted_twice_are_written_anew(spark):
         assert sorted(row["indicator_id"] for row in database.read(INDICATOR_FACT).collect()) == [1, 2]
 
 
+def test_the_mirror_gets_every_row_once(spark, warehouse):
+    warehouse.table(SYMBOL_DIM).append(frame(spark, SYMBOL_DIM, [(1, "AAAUSD"), (2, "BBBUSD")]))
+    with embedded_database(spark) as database:
+        database.create(SYMBOL_DIM, frame(spark, SYMBOL_DIM, [(2, "BBBUSD")]))
+        for _ in range(2):
+            mirror_tables(warehouse, database, [SYMBOL_DIM])
+        assert sorted(database.read(SYMBOL_DIM).collect()) == [(1, "AAAUSD"), (2, "BBBUSD")]
+
+
 def test_credentials_are_not_printed(spark):
     assert "made-up" not in repr(Database(spark, "jdbc:x://host?password=made-up", {"password": "made-up"}))
 
@@ -63,17 +75,19 @@ def test_topic_addresses():
 
 
 def test_messages_survive_as_kafka_records_in_their_order(spark):
-    sent = frame_of(spark, [(2, "É-1h", "zwei €"), (1, "É-1h", "eins")], place="int", msg_key="string", payload="string")
-    delivery = {"offset": F.monotonically_increasing_id(), "partition": F.lit(3), "timestamp": F.timestamp_seconds(F.lit(0))}
+    rows = [(2, "É-1h", "zwei €"), (1, "É-1h", "eins")]
+    sent = frame_of(spark, rows, place="int", msg_key="string", payload="string")
+    delivery = {"offset": F.monotonically_increasing_id(), "partition": F.lit(3), "timestamp": F.current_timestamp()}
     received = from_kafka_records(to_kafka_records(sent, ["place"]).withColumns(delivery))
     assert received.orderBy("msg_id").select("msg_key", "payload").collect() == [("É-1h", "eins"), ("É-1h", "zwei €")]
 
 
 def test_every_series_is_asked_for_and_later_answers_get_higher_ids(spark, tmp_path):
-    answers = {"https://exchange.example/bars?symbol=A%26B&interval=1h&limit=1000": (200, json.dumps([element(0)]))}
+    endpoint = "https://exchange.example/bars"
+    answers = {f"{endpoint}?symbol=A%26B&interval=1h&limit=1000": (200, json.dumps([element(0)]))}
     for symbol in ("A&B", "C"):
         symbols = frame_of(spark, [(symbol,)], symbol_name="string")
-        poll_prices("https://exchange.example/bars", symbols, str(tmp_path), get=lambda url: answers.get(url, (400, "")))
+        poll_prices(endpoint, symbols, str(tmp_path), get=lambda url: answers.get(url, (400, "")))
     landed = rows_of(read_landed(spark, str(tmp_path), KLINE_RESPONSES).orderBy("response_id"))
     assert [row["symbol_name"] for row in landed] == ["A&B", "A&B", "C", "C"]
     assert {(row["interval_name"], row["http_status"]) for row in landed[:2]} == {("1h", 200), ("1d", 400)}
@@ -81,10 +95,10 @@ def test_every_series_is_asked_for_and_later_answers_get_higher_ids(spark, tmp_p
 
 def test_only_new_pages_on_the_feeds_own_host_are_fetched(spark, tmp_path):
     feeds, pages = str(tmp_path / "feeds"), str(tmp_path / "pages")
-    elsewhere = item("a").replace("daily", "other")
+    feed_urls, elsewhere = frame_of(spark, [(link("rss"),)], url="string"), item("a").replace("daily", "other")
     for document in (feed(item("a"), item("a"), elsewhere), feed(item("b"), item("a"))):
         site = {link("rss"): (200, document), link("a"): (200, "<p>a</p>")}
-        poll_news(frame_of(spark, [(link("rss"),)], url="string"), feeds, pages, lambda url: site.get(url, (None, None)))
+        poll_news(feed_urls, feeds, pages, lambda url: site.get(url, (None, None)))
     fetched = read_landed(spark, pages, ARTICLE_PAGES).orderBy("page_id").select("url", "html")
     assert fetched.collect() == [(link("a"), "<p>a</p>"), (link("b"), None)]
     assert sorted(row["snapshot_id"] for row in read_landed(spark, feeds, FEED_SNAPSHOTS).collect()) == [1, 2]

@@ -110,11 +110,13 @@ def test_responses_agree_with_python(spark):
 
     rows = rows_of(response_bars(frame(spark, KLINE_RESPONSES, [response(*answer) for answer in enumerate(bodies)])))
 
-    assert {(row["response_id"], row["element_no"]): {name: row[name] for name in ENTRY_ORDER} for row in rows} == wanted
+    found = {(row["response_id"], row["element_no"]): {name: row[name] for name in ENTRY_ORDER} for row in rows}
+    assert found == wanted
 
 
 def test_refused_responses_keep_what_was_received(spark):
-    answers = [response(1, "[]", status=None), response(2, "busy", status=429), response(3, "[[1,"), response(4, [["x"]])]
+    answers = [response(1, "[]", status=None), response(2, "busy", status=429)]
+    answers += [response(3, "[[1,"), response(4, [["x"]])]
     decoded = decode_responses(frame(spark, KLINE_RESPONSES, answers)).orderBy("response_id")
     assert decoded.select("verdict", "received").collect() == [
         ("bad_status", "[]"),

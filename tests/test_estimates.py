@@ -40,7 +40,8 @@ def test_return_quantiles(spark, medium):
 
 def test_delay_quantiles(spark, small):
     sql = f"""SELECT 'prices', sent_at::DATE, (epoch_us(sent_at) - epoch_us(close_time)) / 1e6 FROM ({VALID_PRICES})
-        UNION ALL SELECT 'news', sent_at::DATE, (epoch_us(sent_at) - epoch_us(created_date)) / 1e6 FROM ({VALID_NEWS})"""
+        UNION ALL
+        SELECT 'news', sent_at::DATE, (epoch_us(sent_at) - epoch_us(created_date)) / 1e6 FROM ({VALID_NEWS})"""
     delays = _sorted_groups(small, sql)
     rows = rows_of(estimates.ingest_delay_quantiles_approx(spark, small))
     assert len(rows) == len(delays)

@@ -142,7 +142,8 @@ def test_ill_formed_feeds_have_no_items(document):
 
 def test_the_creator_is_the_tag_only_without_a_category(spark):
     creator = "<dc:creator>Desk</dc:creator>"
-    children = [f"<category><![CDATA[ A&B ]]></category><category>C</category>{creator}", creator, f"<category/>{creator}", ""]
+    categories = "<category><![CDATA[ A&B ]]></category><category>C</category>"
+    children = [categories + creator, creator, f"<category/>{creator}", ""]
     snapshots = frame(spark, FEED_SNAPSHOTS, [snapshot(1, feed(*(item("a", more=more) for more in children)))])
     assert [row["tag"] for row in decode_feeds(snapshots).orderBy("item_no").collect()] == ["A&B", "Desk", "", None]
 
@@ -162,7 +163,8 @@ def test_publication_times(spark):
 def test_screening(spark):
     other_host = item("a").replace("daily.example", "dailyxexample")
     first = feed(item("a", date="soon"), item("b", title=""), item("B"), item(""), other_host, item("b"))
-    snapshots = frame(spark, FEED_SNAPSHOTS, [snapshot(2, feed(item("a"), item("b?x=1"), item("b"))), snapshot(1, first)])
+    second = feed(item("a"), item("b?x=1"), item("b"))
+    snapshots = frame(spark, FEED_SNAPSHOTS, [snapshot(2, second), snapshot(1, first)])
     screened = screen_items(snapshots).orderBy("snapshot_id", "item_no").collect()
     assert [row["verdict"] for row in screened[:6]] == ["incomplete", "accepted", *["bad_link"] * 3, "seen"]
     assert [row["url"] for row in screened[6:] if row["verdict"] == "accepted"] == [link("a"), link("b?x=1")]

@@ -50,7 +50,7 @@ def test_any_period_agrees_with_python_and_forgets_an_extreme_close(spark):
         changes = [close - previous for close, previous in zip(own, before)]
         rsi = 100 * sum(max(change, 0) for change in changes) / sum(map(abs, changes)) if min(changes) < 0 else None
         wanted = [fmean(own), rsi, fmean(own) + 2 * stdev(own), fmean(own) - 2 * stdev(own)]
-        assert values == pytest.approx(wanted, rel=1e-9, abs=0)
+        assert_same_rows([dict(zip(INDICATORS, values))], [dict(zip(INDICATORS, wanted))])
 
 
 def test_a_load_stores_rounded_values_once_and_sets_oversized_ones_aside(warehouse, caplog):

@@ -100,5 +100,6 @@ def test_planted_themes_are_found(spark):
 
 def test_every_article_counts_for_one_theme_on_its_day(spark, small):
     days = news_topic_model(spark, small).groupBy("news_date").agg(F.sum("article_count"), F.sum("theme_share"))
-    wanted = run_sql(small, f"SELECT created_date::DATE, count(*) FROM ({ARTICLES}) WHERE content <> '' GROUP BY 1 ORDER BY 1")
+    sql = f"SELECT created_date::DATE, count(*) FROM ({ARTICLES}) WHERE content <> '' GROUP BY 1 ORDER BY 1"
+    wanted = run_sql(small, sql)
     assert sorted(days.collect()) == [(*row.values(), pytest.approx(1)) for row in wanted.to_pylist()]

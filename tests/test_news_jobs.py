@@ -78,7 +78,8 @@ def stocked(spark, exports, tmp_path):
 
 
 def test_urls_are_published_once_across_batches_and_a_stop(spark, warehouse, exports, tmp_path):
-    land(tmp_path / "feeds", FEED_SNAPSHOTS, [snapshot(1, feed(item("a"), item("b", date="soon"))), snapshot(2, "<rss>")])
+    first = [snapshot(1, feed(item("a"), item("b", date="soon"))), snapshot(2, "<rss>")]
+    land(tmp_path / "feeds", FEED_SNAPSHOTS, first)
     feeds = land(tmp_path / "feeds", FEED_SNAPSHOTS, [snapshot(3, feed(item("b"), item("a", title="Edited")))])
     sources = NewsSources(feeds, f"{exports}/article_pages.parquet", f"{exports}/sentiment_lexicon.parquet", "all")
     topic = FolderTopic(str(tmp_path / "topic"))
@@ -115,7 +116,8 @@ def test_articles_are_stored_once_in_limited_batches_despite_a_stop(stocked, tmp
     assert [(row["url"], row["tag_id"]) for row in added] == [(link("a"), 6), (link("b"), None), (link("c"), 1)]
     assert len({row["news_id"] for row in added if row["news_id"] > 8}) == 3
     assert dict(stocked.read(TAG_DIM).collect()) == {1: "AAA", 2: None, 6: "New"}
-    assert stocked.read(quarantine.BAD_NEWS_MESSAGES).select("reason", "payload").collect() == [("bad_json", "not json")]
+    refused = stocked.read(quarantine.BAD_NEWS_MESSAGES).select("reason", "payload")
+    assert refused.collect() == [("bad_json", "not json")]
 
 
 def test_the_whole_flow_skips_stored_and_overlong_articles(spark, exports):

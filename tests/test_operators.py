@@ -17,6 +17,7 @@ from wickwire.operators.numbering import number_rows, with_unique_ids
 from wickwire.operators.segments import cut_series, keep_rising
 from wickwire.operators.smoothing import Fading, with_fading_sums
 from wickwire.reports.mentions import symbol_links
+from wickwire.sources.schemas import TIME
 
 
 @pytest.fixture
@@ -68,7 +69,8 @@ def test_fading_sums_cross_blocks_and_gaps(spark, dice):
     found = with_fading_sums(rows, ["key"], "clock", 16, faded=Fading(F.col("value"), 0.01)).collect()
     assert len(found) == len(values)
     for row in found:
-        wanted = sum(value * math.exp((clock - row["clock"]) * 0.01) for clock, value in values if clock <= row["clock"])
+        now = row["clock"]
+        wanted = sum(value * math.exp((clock - now) * 0.01) for clock, value in values if clock <= now)
         assert row["faded"] == pytest.approx(wanted, rel=1e-12)
 
 
@@ -80,8 +82,8 @@ def test_a_cooldown_decided_in_steps_equals_one_decided_row_by_row(spark, dice):
             last[key], passes[key] = hour, passes[key] + 1
             wanted[msg_id] = passes[key]
 
-    rows = frame_of(spark, [(*ids, at(hour)) for *ids, hour in events], msg_id="bigint", key="int", time="timestamp_ntz")
-    earlier = frame_of(spark, [(0, at(2), 7)], key="int", time="timestamp_ntz", pass_no="int")
+    rows = frame_of(spark, [(*ids, at(hour)) for *ids, hour in events], msg_id="bigint", key="int", time=TIME)
+    earlier = frame_of(spark, [(0, at(2), 7)], key="int", time=TIME, pass_no="int")
     passed = pass_with_cooldown(rows, earlier, ["key"], "time", 3 * HOUR, step=8)
     assert sorted(passed.select("msg_id", "pass_no").collect()) == sorted(wanted.items())
 
@@ -98,4 +100,5 @@ def test_links_need_two_shared_articles(spark, dice):
     articles += [set(range(15, 200)), {300, 301}, {300, 301}, {302, 303}]
     mentions = [(msg_id, symbol) for msg_id, symbols in enumerate(articles) for symbol in symbols]
     wanted = {pair for one, other in combinations(articles, 2) for pair in combinations(sorted(one & other), 2)}
-    assert sorted(symbol_links(frame_of(spark, mentions, msg_id="bigint", symbol_id="bigint")).collect()) == sorted(wanted)
+    links = symbol_links(frame_of(spark, mentions, msg_id="bigint", symbol_id="bigint"))
+    assert sorted(links.collect()) == sorted(wanted)

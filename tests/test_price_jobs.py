@@ -61,12 +61,12 @@ def test_bars_are_published_once_as_first_seen_across_batches_and_a_stop(spark,
     assert sorted(refused.collect()) == [(1, "bad_element"), (2, "bad_status")]
 
 
-def test_a_running_publisher_picks_up_what_lands_later(spark, warehouse, tmp_path):
+def test_a_running_publisher_picks_up_the_closed_bars_that_land_later(spark, warehouse, tmp_path):
     landed, topic = tmp_path / "responses", FolderTopic(str(tmp_path / "topic"))
     landed.mkdir()
-    query = publish_prices(str(landed), topic, warehouse, period=0.1)
+    query = publish_prices(str(landed), topic, warehouse, period=0.1, closed_only=True)
     try:
-        frame(spark, KLINE_RESPONSES, [response(1, [element(0)])]).write.parquet(str(landed / "later"))
+        frame(spark, KLINE_RESPONSES, [response(1, [element(-1), element(0)])]).write.parquet(str(landed / "later"))
         query.processAllAvailable()
     finally:
         query.stop()

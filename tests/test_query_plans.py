@@ -48,6 +48,8 @@ def test_markup_is_parsed_once_in_arrow_batches(plan_of, name):
     assert (_count(plan, "ArrowEvalPython"), _count(plan, "BatchEvalPython")) == (1, 0)
 
 
-@pytest.mark.parametrize("name", ["news_view", "article_symbol_mentions", "price_sentiment_hourly", "news_price_impact"])
+@pytest.mark.parametrize(
+    "name", ["news_view", "article_symbol_mentions", "price_sentiment_hourly", "news_price_impact"]
+)
 def test_growing_dimensions_and_time_ranges_need_no_broadcast(plan_of, cramped_spark, name):
     assert not re.search("Broadcast|Cartesian", plan_of(name, cramped_spark))

@@ -26,21 +26,24 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def topics(small, tmp_path_factory):
-    folders = {layout.name: land_in_parts(small, layout, tmp_path_factory.mktemp("topic"), 3) for layout in BOTH}
-    return {name: FolderTopic(folder, files_per_batch=1) for name, folder in folders.items()}
+    folder = tmp_path_factory.mktemp("topics")
+    for layout in BOTH:
+        land_in_parts(small, layout, folder / f"{layout.name}.parquet", 3)
+    return folder
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_a_restart_do_not_change_the_result(spark, small, topics, in_parallel, name):
+def test_batches_and_a_restart_do_not_change_the_result(spark, topics, in_parallel, name):
     def check(name):
         follow, inputs, table = JOBS[name]
-        sources, warehouse = [topics[layout.name] for layout in inputs], Warehouse.temporary(spark)
+        sources = [FolderTopic(f"{topics}/{layout.name}.parquet", files_per_batch=1) for layout in inputs]
+        warehouse = Warehouse.temporary(spark)
         with stops():
             follow(*sources, StoppingWarehouse(warehouse, table.name, nth=2))
         assert follow(*sources, warehouse).lastProgress["batchId"] == 2
 
         found = news.read_bursts(warehouse) if table is news.TAG_RUNS else warehouse.read(table)
-        wanted = run_sql(small, getattr(expected_sql, name))
+        wanted = run_sql(topics, getattr(expected_sql, name))
         assert_same_rows(rows_of(found.select(*wanted.column_names)), wanted.to_pylist())
 
     in_parallel(check)

@@ -103,6 +103,6 @@ def test_an_export_with_other_columns_is_refused_before_anything_is_written(ware
 def test_reports_read_a_warehouse_together_with_the_exports_under_it(spark, tmp_path):
     exports, location = export(tmp_path / "exports", symbol_dim=[(1, "AAAUSD")]), str(tmp_path / "warehouse")
     Warehouse.on_top_of(spark, exports, location).table(SYMBOL_DIM).append(frame(spark, SYMBOL_DIM, [(2, "BBBUSD")]))
-    assert (read_table(spark, location, "symbol_dim").count(), read_table(spark, exports, "symbol_dim").count()) == (2, 1)
+    assert [read_table(spark, folder, "symbol_dim").count() for folder in (location, exports)] == [2, 1]
     with pytest.raises(ValueError, match="another warehouse"):
         Warehouse.on_top_of(spark, export(tmp_path / "others"), location)

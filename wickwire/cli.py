@@ -21,6 +21,7 @@ from wickwire.plans import (
     dump,
     flows,
     indicator_load,
+    mirror,
     news_load,
     news_publish,
     polling,
@@ -29,7 +30,8 @@ from wickwire.plans import (
     revisions,
     upkeep,
 )
-from wickwire.plans.news_publish import SCORERS, NewsSources
+from wickwire.plans.news_publish import NEWS_PERIOD, SCORERS, NewsSources
+from wickwire.plans.price_publish import PRICE_PERIOD
 from wickwire.plans.setup import seeded_types, set_up
 from wickwire.session import build_session
 from wickwire.sources import schemas
@@ -76,6 +78,7 @@ OPTIONS = {
     "messages": {"help": "a topic's messages, as Parquet"},
     "period": {"type": float, "help": "keep running and poll every so many seconds"},
     "once": {"action": "store_true", "help": "take what has landed and end"},
+    "closed_only": {"action": "store_true", "help": "hold back bars that are still forming"},
     "files_per_batch": {"type": int, "help": "the most files to take at a time"},
     "messages_per_batch": {"type": int, "help": "the most messages to store at a time"},
     "full": {"action": "store_true", "help": "go through the whole history, not only what new bars change"},
@@ -106,10 +109,11 @@ def poll_prices(spark, endpoint, symbols, responses, intervals=POLLED_INTERVALS)
     polling.poll_prices(endpoint, spark.createDataFrame(zip(symbols), "symbol_name string"), responses, intervals)
 
 
-def publish_prices(spark, responses, topic, warehouse, period=price_publish.POLL_SECONDS, once=False, files_per_batch=None):
+def publish_prices(spark, responses, topic, warehouse, period=PRICE_PERIOD, once=False, closed_only=False):
     """Publish each series' landed bars once and in time order."""
     targets = open_topic(topic), Warehouse(spark, warehouse)
-    price_publish.publish_prices(responses, *targets, None if once else period, files_per_batch).awaitTermination()
+    job = price_publish.publish_prices(responses, *targets, None if once else period, closed_only=closed_only)
+    job.awaitTermination()
 
 
 def load_prices(spark, topic, warehouse, period=None, files_per_batch=None):
@@ -137,9 +141,7 @@ def poll_news(spark, feed_urls, feeds, pages):
     polling.poll_news(spark.createDataFrame(zip(feed_urls), "url string"), feeds, pages)
 
 
-def publish_news(
-    spark, feeds, pages, lexicon, topic, warehouse, rules="words", period=news_publish.POLL_SECONDS, once=False
-):
+def publish_news(spark, feeds, pages, lexicon, topic, warehouse, rules="words", period=NEWS_PERIOD, once=False):
     """Publish each landed article once, with its text and sentiment."""
     sources, targets = NewsSources(feeds, pages, lexicon, rules), (open_topic(topic), Warehouse(spark, warehouse))
     news_publish.publish_news(sources, *targets, None if once else period).awaitTermination()
@@ -157,8 +159,12 @@ def news_flow(spark, feeds, pages, lexicon, warehouse, rules="words"):
 
 def database_indicators(spark, url, properties=None, names=()):
     """Append the indicator values that a relational database lacks."""
-    settings = _pairs(properties.read_text().splitlines()) if properties else {}
-    indicator_load.load_database_indicators(Database(spark, url, settings, names=_pairs(names)))
+    indicator_load.load_database_indicators(_database(spark, url, properties, names))
+
+
+def mirror_to_database(spark, warehouse, url, properties=None, names=()):
+    """Append the star schema's new rows to the tables of a relational database."""
+    mirror.mirror_tables(Warehouse(spark, warehouse), _database(spark, url, properties, names))
 
 
 def follow(spark, job, warehouse, prices=None, news=None, period=None):
@@ -242,6 +248,7 @@ COMMANDS = [
     load_news,
     news_flow,
     database_indicators,
+    mirror_to_database,
     follow,
     merge_revisions,
     record_indicators,
@@ -262,6 +269,11 @@ def _pairs(lines: Sequence[str]) -> dict[str, str]:
     return {name.strip(): value.strip() for name, _, value in entries}
 
 
+def _database(spark: SparkSession, url: str, properties: Path | None, names: Sequence[str]) -> Database:
+    settings = _pairs(properties.read_text().splitlines()) if properties else {}
+    return Database(spark, url, settings, names=_pairs(names))
+
+
 def _deliver(rows: DataFrame, output: str | None, file_format: str = "parquet") -> None:
     if output:
         rows.write.format(file_format).option("header", True).save(output)

@@ -42,6 +42,11 @@ def any_null(*columns: str) -> Column:
     return any_of(F.col(column).isNull() for column in columns)
 
 
+def look_up(values: Mapping, key: Column) -> Column:
+    """The value of `key` in a short mapping; null if it has none."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key)
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that is true."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]

@@ -11,7 +11,6 @@ from wickwire.functions.columns import evaluate_once, first_label, named
 from wickwire.ingest.verdicts import accepted, fits_length, with_verdict
 from wickwire.operators.balance import spread
 from wickwire.operators.dedup import first_per_key
-from wickwire.sources.schemas import MAX_LENGTH
 from wickwire.sources.warehouse import read_table
 
 MESSAGE_FIELDS = ["title", "url", "created_date", "tag", "content", "sentiment_score"]

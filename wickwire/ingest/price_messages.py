@@ -43,31 +43,32 @@ _USUAL_MESSAGE = rf'\{{{_USUAL_MEMBERS}(?:, ?"fetched_at": ?"[-+:.\w]*+")?\}}'
 
 
 def _usual_texts(payload: Column) -> Column:
-    """The fields' texts if the message is laid out as it is published, else null.
+    """The texts of `BAR_COLUMNS` if the message is laid out as it is published, else null.
 
     Nearly all messages are, and one match costs a fraction of the general reader.
     """
-    groups = ",".join(f"${place}" for place in range(1, len(MESSAGE_FIELDS) + 1))
+    groups = ",".join(f"${list(MESSAGE_FIELDS).index(column) + 1}" for column in BAR_COLUMNS)
     listed = F.regexp_replace(payload, rf"(?s)\A(?:{_USUAL_MESSAGE}\z|.*+)", groups)
-    return F.split(F.nullif(listed, F.lit("," * (len(MESSAGE_FIELDS) - 1))), ",")
+    return F.split(F.nullif(listed, F.lit("," * (len(BAR_COLUMNS) - 1))), ",")
 
 
 def _member_texts(members: strict_json.Members) -> Column:
-    """The fields' texts from any JSON object; a text is null where the field has the wrong type."""
-    readers = {
-        "symbol_name": strict_json.string_text,
-        "interval_name": lambda name: F.when(name.isNull(), DEFAULT_INTERVAL).otherwise(strict_json.string_text(name)),
-        **dict.fromkeys(TIMES, strict_json.integer_text),
-        **dict.fromkeys(AMOUNTS, strict_json.decimal_text),
-    }
-    return F.array(*(readers[column](members[field]) for column, field in MESSAGE_FIELDS.items()))
+    """The texts of `BAR_COLUMNS` from any JSON object; a text is null where the field has the wrong type."""
+    symbol, interval = members["symbol"], members["interval"]
+    times, amounts = (F.array(*(members[MESSAGE_FIELDS[column]] for column in part)) for part in (TIMES, AMOUNTS))
+    return F.concat(
+        F.array(strict_json.string_text(symbol)),
+        F.array(F.when(interval.isNull(), DEFAULT_INTERVAL).otherwise(strict_json.string_text(interval))),
+        F.transform(times, strict_json.integer_text),
+        F.transform(amounts, strict_json.decimal_text),
+    )
 
 
 def decode_price_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give every delivery a `verdict`, the typed bar if that is `ok`, and its `keep` columns. Works on streams too."""
     payload = F.col("payload")
     any_texts = strict_json.read_object(payload, list(MESSAGE_FIELDS.values()), _member_texts)
-    text = {column: F.get("texts", place) for place, column in enumerate(MESSAGE_FIELDS)}
+    text = {column: F.get("texts", place) for place, column in enumerate(BAR_COLUMNS)}
     typed = evaluate_once(
         evaluate_once(spread(messages, "msg_id"), texts=F.coalesce(_usual_texts(payload), any_texts)),
         **{column: text[column] for column in NAMED_SERIES},

@@ -103,7 +103,8 @@ def suggest_tags(examples: DataFrame) -> DataFrame:
     if len(sizes) < 2:
         predicted = asked.withColumn("prediction", F.lit(0))
     else:
-        training = examples.where(is_training & tag.isin(*sizes)).withColumn("label", F.array_position(classes, tag) - 1)
+        label = F.array_position(classes, tag) - 1
+        training = examples.where(is_training & tag.isin(*sizes)).withColumn("label", label)
         vocabulary = _most_telling(training, _chi_squared(sizes), WORDS_PER_TAG * len(sizes))
         stages = [*word_presence(vocabulary, "features"), NaiveBayes()]
         predicted = Pipeline(stages=stages).fit(training).transform(asked)

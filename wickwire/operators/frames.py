@@ -84,8 +84,12 @@ def per_period(bars: DataFrame, window: WindowSpec, periods: Sequence[int]) -> D
 
 
 def _summary(piece: WindowSpec) -> Column:
-    measures = {"mean": F.avg("_close"), "variance": F.var_pop("_close"), "rises": F.sum("_rise"), "falls": F.sum("_fall")}
-    return F.struct(*(measure.over(piece).alias(name) for name, measure in measures.items()))
+    return F.struct(
+        F.avg("_close").over(piece).alias("mean"),
+        F.var_pop("_close").over(piece).alias("variance"),
+        F.sum("_rise").over(piece).alias("rises"),
+        F.sum("_fall").over(piece).alias("falls"),
+    )
 
 
 def _merged(period: int, cover: Sequence[tuple[int, int]]) -> Column:

@@ -8,6 +8,7 @@ shuffled only once, by series and segment.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from wickwire.functions.clock import to_micros
-from wickwire.functions.columns import named
+from wickwire.functions.columns import look_up, named
+from wickwire.operators.balance import task_count
 from wickwire.scratch import materialize
-from wickwire.session import segment_rows
 
+# The setting that fixes how many rows a series may have before it is cut.
+LONGEST_SERIES = "spark.wickwire.longestSeries"
+
+_NEVER_TOO_LONG = 20_000
+_SEGMENTS_PER_TASK = 4
 _CELLS_PER_SEGMENT = 32
-_MOST_LISTED_SERIES = 1_000
 
 
 @dataclass(frozen=True)
@@ -93,40 +98,52 @@ class Segments:
 def cut_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0) -> Segments:
     """Prepare windows per `keys` that look at most `before` rows back and `after` rows ahead.
 
-    Keys and the first order column, a time or a number, must not be null. Rows that agree in these stay in one
+    Keys and the first order column, a time or a whole number, must not be null. Rows that agree in these stay in one
     segment. They are scanned to measure the series, so materialize an input that is costly to compute.
     """
-    limit = segment_rows(rows.sparkSession)
     is_time = isinstance(rows.schema[order[0]].dataType, TimestampNTZType)
 
     def axis(value: Column) -> Column:
         return (to_micros(value) if is_time else value).cast("double")
 
-    extent = axis(F.max(order[0])) - axis(F.min(order[0]))
-    measures = named(_size=F.count("*"), _width=extent * (limit / _CELLS_PER_SEGMENT) / F.count("*"))
-    divisible = F.col("_width") > 0
-    fingerprint = F.xxhash64(F.lit(0), *keys)
-
-    long_series = rows.groupBy(*keys).agg(*measures).where((F.col("_size") > limit) & divisible)
-    densest = long_series.select("_width", fingerprint).orderBy("_width").take(_MOST_LISTED_SERIES + 1)
-    if not densest:
+    # Two series with one hash merely share a cell width.
+    series, size = F.xxhash64(*keys).alias("_series"), F.col("_size")
+    measures = named(_size=F.count("*"), _spacing=(axis(F.max(order[0])) - axis(F.min(order[0]))) / F.count("*"))
+    spacings, longest = _long_series(rows, rows.groupBy(series).agg(*measures))
+    if not spacings:
         return Segments(rows, keys, order, is_cut=False)
 
-    # With too many long series to list, all are counted in cells; a short one then makes a single segment.
-    is_listed = len(densest) <= _MOST_LISTED_SERIES
-    counted = rows.where(fingerprint.isin([series[1] for series in densest])) if is_listed else rows
-    width = densest[0]["_width"]
-    while True:
-        cell = F.floor(axis(F.col(order[0])) / max(width, 1.0))
-        cells = materialize(counted.groupBy(*keys, cell.alias("_cell")).agg(*measures))
-        crowded = cells.where((F.col("_size") > limit / 2) & divisible).select("_width").orderBy("_width").first()
-        if crowded is None or width <= 1:
-            break
-        width = crowded["_width"]
-
-    routes = materialize(_routes(cells, keys, limit, before, after))
-    routed = rows.withColumn("_cell", cell).join(routes, [*keys, "_cell"], "left").drop("_cell")
-    return Segments(routed, keys, order, is_cut=True)
+    # Cells are narrowed until none is crowded, which takes a second pass only where the rows cluster.
+    segment_size = max(longest // _SEGMENTS_PER_TASK, _CELLS_PER_SEGMENT)
+    widths: dict[int, float] = {}
+    while spacings:
+        widths |= {key: _cell_width(spacing, segment_size) for key, spacing in spacings.items()}
+        celled = rows.withColumn("_cell", F.floor(axis(F.col(order[0])) / look_up(widths, series)))
+        cells = materialize(celled.where(series.isin(*widths)).groupBy(*keys, "_cell").agg(*measures))
+        crowded = cells.where((size > segment_size / 2) & (F.col("_spacing") > 0))
+        spacings = dict(crowded.groupBy(series).min("_spacing").take(len(widths)))
+
+    routes = materialize(_routes(cells, keys, segment_size, before, after))
+    return Segments(celled.join(routes, [*keys, "_cell"], "left").drop("_cell"), keys, order, is_cut=True)
+
+
+def _long_series(rows: DataFrame, measured: DataFrame) -> tuple[dict[int, float], int]:
+    """The mean distance between the rows of each series that is too long, and the length that is still allowed.
+
+    Too long means more than a task's fair share of all rows, so there are fewer such series than tasks.
+    """
+    tasks, configured = task_count(rows.sparkSession), int(rows.sparkSession.conf.get(LONGEST_SERIES, "0"))
+    divisible = measured.where((F.col("_size") > (configured or _NEVER_TOO_LONG)) & (F.col("_spacing") > 0))
+    candidates = divisible.orderBy(F.desc("_size")).take(tasks)
+    if not candidates:
+        return {}, configured
+    longest = configured or max(rows.count() // tasks, _NEVER_TOO_LONG)
+    return {series: spacing for series, size, spacing in candidates if size > longest}, longest
+
+
+def _cell_width(spacing: float, segment_size: int) -> float:
+    """A whole power of two, by which doubles divide exactly."""
+    return 2.0 ** max(math.floor(math.log2(spacing * segment_size / _CELLS_PER_SEGMENT)), 0)
 
 
 def _routes(cells: DataFrame, keys: Sequence[str], limit: int, before: int, after: int) -> DataFrame:

@@ -7,12 +7,12 @@ is a plain column expression. The constants and phrases follow Hutto and Gilbert
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwire.functions.columns import any_of, count_if, evaluate_once, named
+from wickwire.functions.columns import any_of, count_if, evaluate_once, look_up, named
 from wickwire.operators.sentiment import (
     BOOST,
     CONTRAST_WORD,
@@ -127,14 +127,10 @@ def _phrase(start: int, length: int) -> Column:
     return F.concat_ws(" ", *(_word_at(offset) for offset in range(start, start + length)))
 
 
-def _look_up(valences: Mapping[str, float], key: Column) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(valences)), F.lit(list(valences.values()))), key)
-
-
 def _own_valence() -> Column:
     """An idiom counts at its first word; its other words, and the words of a hedge, count for nothing."""
-    idiom = F.coalesce(*(_look_up(IDIOMS, _phrase(0, length)) for length in _PHRASE_LENGTHS))
-    plain = F.coalesce(F.col("valence").cast("double"), _look_up(EMOTICONS, F.col("word")))
+    idiom = F.coalesce(*(look_up(IDIOMS, _phrase(0, length)) for length in _PHRASE_LENGTHS))
+    plain = F.coalesce(F.col("valence").cast("double"), look_up(EMOTICONS, F.col("word")))
     around = (_phrase(-place, length) for length in _PHRASE_LENGTHS for place in range(length))
     in_phrase = any_of(phrase.isin(*IDIOMS, *HEDGES) for phrase in around)
     return F.coalesce(idiom, F.when(~in_phrase, plain))

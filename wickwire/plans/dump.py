@@ -18,7 +18,9 @@ from wickwire.sources.schemas import AMOUNTS, PRICE_MESSAGES, TIME, Layout
 from wickwire.sources.warehouse import Warehouse, read_table
 
 FOLDERS = {"interval_name": "string", "bar_date": "date"}
-BAR_HISTORY = Layout("bar_history", {"symbol_name": "string", "open_time": TIME, "close_time": TIME, **AMOUNTS, **FOLDERS})
+BAR_HISTORY = Layout(
+    "bar_history", {"symbol_name": "string", "open_time": TIME, "close_time": TIME, **AMOUNTS, **FOLDERS}
+)
 
 _DUMP_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 

@@ -23,7 +23,9 @@ from wickwire.sources.topics import FolderTopic, Topic, read_landed, stream_land
 from wickwire.sources.warehouse import Warehouse, export_path
 from wickwire.streaming.runner import run_batches
 
-POLL_SECONDS = 30
+# The seconds between two looks for new feeds.
+NEWS_PERIOD = 30
+
 SCORERS = {"words": score_words, "context": score_in_context, "all": score_with_all_rules}
 
 PUBLISHED_URLS = Layout("published_urls", {"url": "string"})
@@ -49,7 +51,7 @@ def publish_news(
     sources: NewsSources,
     topic: Topic,
     warehouse: Warehouse,
-    period: float | None = POLL_SECONDS,
+    period: float | None = NEWS_PERIOD,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Publish each url's first complete item that follows its feed's link rule, with its page's text and score.

@@ -23,7 +23,8 @@ from wickwire.sources.topics import FolderTopic, Topic, stream_landed
 from wickwire.sources.warehouse import Warehouse, export_path
 from wickwire.streaming.runner import run_batches
 
-POLL_SECONDS = 10
+# The seconds between two looks for new responses.
+PRICE_PERIOD = 10
 
 PUBLISHED_UP_TO = Layout("published_up_to", {**dict.fromkeys(NAMED_SERIES, "string"), "last_open_time": TIME})
 
@@ -32,18 +33,21 @@ def publish_prices(
     responses: str,
     topic: Topic,
     warehouse: Warehouse,
-    period: float | None = POLL_SECONDS,
+    period: float | None = PRICE_PERIOD,
     files_per_batch: int | None = None,
+    closed_only: bool = False,
 ) -> StreamingQuery:
     """Publish every bar in the folder `responses` that opens later than all its series' bars before it.
 
-    Overlapping answers, revisions and late bars are thus dropped, and a bar that is still forming goes out as it
-    was first seen. The warehouse keeps the progress, each series' last open time and the quarantine. With
-    `period=None` the job takes what has landed and ends.
+    Overlapping answers, revisions and late bars are thus dropped. A bar that is still forming goes out as it was
+    first seen, or with `closed_only` waits for an answer fetched after its close. The warehouse keeps the progress,
+    each series' last open time and the quarantine. With `period=None` the job takes what has landed and ends.
     """
-    landed = stream_landed(warehouse.spark, responses, KLINE_RESPONSES, files_per_batch)
-    elements = _with_payload(decode_responses(landed))
-    return run_batches(elements, partial(_publish, topic, warehouse), warehouse.progress_folder("publish_prices"), period)
+    elements = decode_responses(stream_landed(warehouse.spark, responses, KLINE_RESPONSES, files_per_batch))
+    if closed_only:
+        elements = elements.where(~is_ok() | (F.col("fetched_at") > F.col("close_time")))
+    progress = warehouse.progress_folder("publish_prices")
+    return run_batches(_with_payload(elements), partial(_publish, topic, warehouse), progress, period)
 
 
 def _with_payload(decoded: DataFrame) -> DataFrame:

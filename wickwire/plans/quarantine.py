@@ -36,7 +36,9 @@ BAD_FEED_ITEMS = Layout(
     key=("snapshot_id", "item_no"),
     time="fetched_at",
 )
-OVERSIZED_VALUES = Layout("quarantined_indicators", INDICATOR_KEY | {"indicator_value": "double"}, key=(*INDICATOR_KEY,))
+OVERSIZED_VALUES = Layout(
+    "quarantined_indicators", {**INDICATOR_KEY, "indicator_value": "double"}, key=tuple(INDICATOR_KEY)
+)
 
 QUARANTINE = (BAD_PRICE_MESSAGES, BAD_NEWS_MESSAGES, BAD_DUMP_LINES, BAD_RESPONSES, BAD_FEED_ITEMS, OVERSIZED_VALUES)
 

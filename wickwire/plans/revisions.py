@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwire.functions.columns import first_label, named
-from wickwire.functions.prices import BAR, CLOSING_ORDER, NAMED_BAR, NAMED_SERIES, SERIES
+from wickwire.functions.prices import BAR, NAMED_BAR, NAMED_SERIES, SERIES
 from wickwire.ingest.pages import page_texts
 from wickwire.ingest.price_messages import valid_deliveries, with_stored_times
 from wickwire.operators.dedup import last_per_key, matching

@@ -142,10 +142,9 @@ def feed_health(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
     )
     published = first_items(items).join(first_pages, "url", "left").groupBy(*day).agg(*outcomes)
     seen = (F.col("faultless") - F.col("accepted")).alias("seen")
-    return (
-        fetched.join(published, day, "left")
-        .fillna(0, ["accepted", "pages_missing"])
-        .select(*day, "snapshots", "empty_snapshots", "accepted", seen, "rejected", "pages_missing", "mean_delay_seconds")
+    days = fetched.join(published, day, "left").fillna(0, ["accepted", "pages_missing"])
+    return days.select(
+        *day, "snapshots", "empty_snapshots", "accepted", seen, "rejected", "pages_missing", "mean_delay_seconds"
     )
 
 
@@ -157,8 +156,8 @@ def rejections(responses: DataFrame, snapshots: DataFrame, prices: DataFrame, ne
         "prices": decode_price_messages(prices).select(day_of("sent_at"), "verdict"),
         "news": decode_news_messages(news).select(day_of("sent_at"), "verdict"),
     }
-    labelled = (rows.toDF("arrival_date", "reason").withColumn("source", F.lit(name)) for name, rows in verdicts.items())
     day = ["source", "arrival_date"]
+    labelled = (rows.select(F.lit(source), "*").toDF(*day, "reason") for source, rows in verdicts.items())
     counts = reduce(DataFrame.union, labelled).groupBy(*day, "reason").agg(F.count("*").alias("records"))
     share = F.col("records") / F.sum("records").over(Window.partitionBy(*day))
     return counts.withColumn("day_share", share).where(F.col("reason") != "ok")

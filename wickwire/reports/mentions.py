@@ -34,7 +34,7 @@ def symbol_links(mentions: DataFrame) -> DataFrame:
 
     This is a set-overlap join with a prefix filter. Put the articles in order of how many symbols they name. The
     first article that two linked symbols share is not the last of either, so each symbol stays out of the pairing
-    in its last article. A market round-up that names every symbol therefore makes no pairs, and a symbol named
+    in its last article. A market summary that names every symbol therefore makes no pairs, and a symbol named
     once makes none either. Last articles are only looked up, to confirm the pairs that were seen just once.
     """
     width = F.count("*").over(Window.partitionBy("msg_id"))

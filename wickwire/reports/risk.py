@@ -114,8 +114,8 @@ def leader_betas(bars: DataFrame, intervals: DataFrame, count: int = LEADERS) ->
     leaders = [row["symbol_id"] for row in turnovers.orderBy(*most_traded).take(count)]
 
     returns = hourly.select("symbol_id", "open_time", bar_return().alias("own"))
-    leading = F.struct(*named(leader_id=F.col("symbol_id"), led=F.col("own")))
-    hours = returns.where(F.col("symbol_id").isin(leaders)).groupBy("open_time").agg(F.collect_list(leading).alias("all"))
+    leading = F.collect_list(F.struct(*named(leader_id=F.col("symbol_id"), led=F.col("own"))))
+    hours = returns.where(F.col("symbol_id").isin(leaders)).groupBy("open_time").agg(leading.alias("all"))
     pairs = returns.join(materialize(hours), "open_time").select("symbol_id", "own", F.inline("all"))
     return (
         pairs.where(F.col("symbol_id") != F.col("leader_id"))

@@ -25,7 +25,7 @@ def candidate_words(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     articles = first_articles(messages, "content", "sentiment_score").where(F.col("content") != "")
     articles = materialize(articles.drop("url"))
     overall = articles.agg(F.avg("sentiment_score")).first()[0]
-    used = spread(articles, "msg_id").select("sentiment_score", F.explode(F.array_distinct(words("content"))).alias("word"))
+    used = spread(articles, "msg_id").withColumn("word", F.explode(F.array_distinct(words("content"))))
     count = F.count("*")
     weight = count / (count + SHRINKAGE) * (F.avg("sentiment_score") - F.lit(overall))
     weighted = used.groupBy("word").agg(*named(article_count=count, weight=weight))

@@ -1,4 +1,4 @@
-"""The recommended Spark session, the library's one tuning setting, and running jobs side by side."""
+"""The recommended Spark session, and running jobs side by side."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SEGMENT_ROWS = "spark.wickwire.segmentRows"
-
-_SEGMENT_ROWS_PER_CORE = 2_500
-_SEGMENT_ROWS_RANGE = (20_000, 2_000_000)
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -51,18 +46,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def segment_rows(spark: SparkSession) -> int:
-    """How many rows of one key a task may sort before the key is cut into segments.
-
-    The default grows with the cluster, so that only keys which outweigh a task's fair share are cut.
-    """
-    configured = spark.conf.get(SEGMENT_ROWS, None)
-    if configured:
-        return int(configured)
-    least, most = _SEGMENT_ROWS_RANGE
-    return min(max(spark.sparkContext.defaultParallelism * _SEGMENT_ROWS_PER_CORE, least), most)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the cluster does not idle through their small jobs one by one.
 

@@ -5,15 +5,20 @@ from __future__ import annotations
 import re
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _BYTES_PER_CALL = 2**23
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class in one call to the JVM; going through its packages would take a failed search for each."""
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location as a Hadoop path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -30,8 +35,8 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     if not matches:
         return []
     # The paths come over as one text, `{a,b}`, since a call into the JVM takes longer than finding a path.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
-    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listed = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
     return sorted(f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:])
 
 

@@ -21,6 +21,7 @@ CONNECTIONS = 8
 # From a url to the status and text of its answer, both None if there was none.
 Getter = Callable[[str], tuple[int | None, str | None]]
 
+_ANSWER = "fetched_at timestamp_ntz, http_status int, body string"
 _ANSWERS_IN_MEMORY = 64
 
 
@@ -54,5 +55,5 @@ def fetch(requests: DataFrame, get: Getter = http_get, connections: int = CONNEC
 
     The answers are written down at once, so that no later step makes the requests again.
     """
-    schema = StructType([*requests.schema, *StructType.fromDDL("fetched_at timestamp_ntz, http_status int, body string")])
+    schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
     return materialize(requests.repartition(connections, "url").mapInArrow(partial(_answer, get), schema))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwire.functions.columns import named
 from wickwire.ingest.news_messages import decode_news_messages
-from wickwire.ingest.price_messages import decode_price_messages
+from wickwire.ingest.price_messages import valid_deliveries
 from wickwire.ingest.verdicts import accepted
 from wickwire.sources.topics import Topic
 
@@ -31,7 +31,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def valid_bars(spark: SparkSession, prices: Topic) -> DataFrame:
-    return accepted(decode_price_messages(prices.stream(spark)))
+    return valid_deliveries(prices.stream(spark))
 
 
 def valid_articles(spark: SparkSession, news: Topic) -> DataFrame:

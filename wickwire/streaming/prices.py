@@ -66,8 +66,8 @@ def _update_quotes(warehouse: Warehouse, bars: DataFrame, batch: str) -> None:
     unseen = placed.join(marks, NAMED_SERIES, "left").where(
         F.col("counted_up_to").isNull() | (F.col("msg_id") > F.col("counted_up_to"))
     )
-    is_late = F.col("open_time") < F.greatest("newest", "quoted")
-    counts = {"message_count": F.lit(1), "late_count": F.when(is_late, 1).otherwise(0), "counted_up_to": F.col("msg_id")}
+    late = F.when(F.col("open_time") < F.greatest("newest", "quoted"), 1).otherwise(0)
+    counts = {"message_count": F.lit(1), "late_count": late, "counted_up_to": F.col("msg_id")}
     merged = (
         quotes.union(unseen.withColumns(counts).select(*LIVE_QUOTES.columns))
         .groupBy(*NAMED_SERIES)
