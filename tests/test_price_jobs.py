@@ -20,10 +20,10 @@ from tests.building import (
 )
 from tests.comparing import rows_of
 from wickwire.plans import quarantine
-from wickwire.plans.dump import control_totals, dump_topic, rebuild_history
+from wickwire.plans.dump import control_totals, dump_topic, price_dump_rebuild, rebuild_history
 from wickwire.plans.flows import refresh_prices
 from wickwire.plans.price_load import load_prices
-from wickwire.plans.price_publish import PUBLISHED_UP_TO, publish_prices
+from wickwire.plans.price_publish import PUBLISHED_UP_TO, price_publish_job, publish_prices
 from wickwire.plans.revisions import merge_revisions
 from wickwire.sources.schemas import INDICATOR_FACT, KLINE_FACT, KLINE_RESPONSES, MESSAGES, SYMBOL_DIM
 from wickwire.sources.topics import FolderTopic
@@ -61,6 +61,13 @@ def test_bars_are_published_once_as_first_seen_across_batches_and_a_stop(spark,
     assert sorted(refused.collect()) == [(1, "bad_element"), (2, "bad_status")]
 
 
+def test_names_and_numbers_are_published_even_if_the_load_will_refuse_them(spark, tmp_path):
+    names = ["", '["A\\B"]', "X" * 30]
+    answers = [response(number, [element(0, close=5e-11)], name) for number, name in enumerate(names)]
+    sent = price_publish_job(spark, export(tmp_path, kline_responses=answers))
+    assert dict(sent.select("symbol_name", "close_price").collect()) == dict.fromkeys(names, Decimal("1e-10"))
+
+
 def test_a_running_publisher_picks_up_the_closed_bars_that_land_later(spark, warehouse, tmp_path):
     landed, topic = tmp_path / "responses", FolderTopic(str(tmp_path / "topic"))
     landed.mkdir()
@@ -122,3 +129,9 @@ def test_a_rebuild_replaces_the_folders_it_writes_and_no_others(spark, warehouse
     totals = control_totals(warehouse).orderBy("bar_date").select("bar_count", "close_total")
     assert totals.collect() == [(1, Decimal("2.5")), (1, 11)]
     assert warehouse.read(quarantine.BAD_DUMP_LINES).select("reason").collect() == [("bad_line",)]
+
+
+def test_any_interval_name_gets_its_own_folder(spark, tmp_path):
+    names = ["1h", " 1h", "01", "a/b", "%41", "a\0", "😀" * 10]
+    exports = export(tmp_path, price_messages=messages([price_payload(interval=name) for name in names]))
+    assert sorted(row["interval_name"] for row in price_dump_rebuild(spark, exports).collect()) == sorted(names)

@@ -25,6 +25,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
     Spark copies a plain column's expression into every filter that uses it; it does not look into a generator.
+    A generator also starts a new generated method, which keeps these small enough for the JVM to compile.
     """
     return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
 

@@ -6,7 +6,7 @@ use the same window, so Spark sorts the bars once however many of them are combi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ BAND_WIDTH = 2
 OVERBOUGHT = 70
 OVERSOLD = 30
 
-_PIECE_BARS = 10
+_SLIDING_BARS = 10
+_MOST_PIECES = 5
 
 
 def _with_change(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -62,50 +63,53 @@ def with_frame_indicators(bars: DataFrame, window: WindowSpec, period: int = PER
 
 
 def per_period(bars: DataFrame, window: WindowSpec, periods: Sequence[int]) -> DataFrame:
-    """Each bar once per `period` with its indicators, which are valid only where the frame is full.
-
-    A sliding window goes through its whole frame again for every row. So only pieces of ten bars slide here, and a
-    frame is put together from the pieces that end 0, 10, 20 and more bars earlier.
+    """Each bar once per `period` with its indicators, which are valid only where the frame is full."""
+    rows = _with_doubles(bars, window)
+    for period in periods:
+        rows = _with_summary(rows, window, period)
+    frames = F.array(*(F.col(f"_frame_{period}").withField("period", F.lit(period)) for period in periods))
+    period = F.col("period")
+    deviation = F.sqrt(F.try_divide(F.col("_variance") * period, period - 1))
+    values = _indicators(F.col("_mean"), deviation, F.col("_rises"), F.col("_falls"))
+    return rows.select(*bars.columns, F.inline(frames)).select(*bars.columns, period, *named(**values))
+
+
+def _with_summary(rows: DataFrame, window: WindowSpec, size: int) -> DataFrame:
+    """Add `_frame_<size>`: the mean and variance of the last `size` closes, and their rises and falls.
+
+    A sliding window goes through its whole frame again for every row. So only short frames slide, and a longer one
+    is merged from a few shorter ones that end at earlier bars.
     """
-    covers = {
-        period: [(min(_PIECE_BARS, period - back), back) for back in range(0, period, _PIECE_BARS)]
-        for period in periods
-    }
-    pieces = sorted({piece for cover in covers.values() for piece in cover})
-    summaries = {f"_piece_{size}": _summary(window.rowsBetween(1 - size, 0)) for size in dict(pieces)}
-    earlier = {f"_piece_{size}_{back}": F.lag(f"_piece_{size}", back).over(window) for size, back in pieces}
-    frames = F.array(*(_merged(period, cover) for period, cover in covers.items()))
-    merged = _with_doubles(bars, window).withColumns(summaries).withColumns(earlier).select("*", F.inline(frames))
-
-    period, offset = F.col("period"), F.col("_offsets") / F.col("period")
-    variance = F.try_divide(F.greatest(F.col("_squares") - period * offset * offset, F.lit(0.0)), period - 1)
-    values = _indicators(F.col("_closes") / period, F.sqrt(variance), F.col("_rises"), F.col("_falls"))
-    return merged.select(*bars.columns, "period", *named(**values))
-
-
-def _summary(piece: WindowSpec) -> Column:
-    return F.struct(
-        F.avg("_close").over(piece).alias("mean"),
-        F.var_pop("_close").over(piece).alias("variance"),
-        F.sum("_rise").over(piece).alias("rises"),
-        F.sum("_fall").over(piece).alias("falls"),
-    )
-
-
-def _merged(period: int, cover: Sequence[tuple[int, int]]) -> Column:
-    """The sums of a frame's pieces. Squares are taken around the frame's last close, so nothing large cancels."""
-    terms = {
-        "_closes": "{size} * {piece}.mean",
-        "_offsets": "{size} * ({piece}.mean - _close)",
-        "_squares": "{size} * ({piece}.variance + pow({piece}.mean - _close, 2))",
-        "_rises": "{piece}.rises",
-        "_falls": "{piece}.falls",
-    }
-    sums = {
-        name: F.expr(" + ".join(term.format(size=size, piece=f"_piece_{size}_{back}") for size, back in cover))
-        for name, term in terms.items()
-    }
-    return F.struct(*named(period=F.lit(period), **sums))
+    name = f"_frame_{size}"
+    if name in rows.columns:
+        return rows
+    if size <= _SLIDING_BARS:
+        frame = window.rowsBetween(1 - size, 0)
+        summary = named(
+            _mean=F.avg("_close").over(frame),
+            _variance=F.var_pop("_close").over(frame),
+            _rises=F.sum("_rise").over(frame),
+            _falls=F.sum("_fall").over(frame),
+        )
+        return rows.withColumn(name, F.struct(*summary))
+
+    step = _SLIDING_BARS
+    while step * _MOST_PIECES < size:
+        step *= _MOST_PIECES
+    lengths = {back: min(step, size - back) for back in range(0, size, step)}
+    for length in lengths.values():
+        rows = _with_summary(rows, window, length)
+    pieces = {f"_piece_{back}": F.lag(f"_frame_{length}", back).over(window) for back, length in lengths.items()}
+    return rows.withColumns(pieces).withColumn(name, _merged(dict(zip(pieces, lengths.values()))))
+
+
+def _merged(lengths: Mapping[str, int]) -> Column:
+    """The summary of several pieces, given each one's column and length. Nothing large cancels in it."""
+    size, pieces = sum(lengths.values()), [(F.col(name), length) for name, length in lengths.items()]
+    mean = sum(piece["_mean"] * length for piece, length in pieces) / size
+    squares = sum((piece["_variance"] + (piece["_mean"] - mean) ** 2) * length for piece, length in pieces)
+    rises, falls = (sum(piece[moves] for piece, _ in pieces) for moves in ("_rises", "_falls"))
+    return F.struct(*named(_mean=mean, _variance=squares / size, _rises=rises, _falls=falls))
 
 
 def with_exact_sums(bars: DataFrame, window: WindowSpec, *periods: int) -> DataFrame:

@@ -66,12 +66,13 @@ def score_with_all_rules(texts: DataFrame, keys: Sequence[str], lexicon: DataFra
     tokens = _tokens(texts, keys).join(terms_of(lexicon), "word", "left")
     may_count = F.col("valence").isNotNull() | F.col("word").isin(*EMOTICONS, *(idiom.split()[0] for idiom in IDIOMS))
     # The first token stays in any case, so that a text without hits still gets its row.
-    tokens = with_neighbour_kinds(tokens.where(may_count | F.col("is_first")), lexicon)
+    tokens = evaluate_once(tokens.where(may_count | F.col("is_first")), value=_own_valence())
+    boosts = {f"boost_{distance}": _boost(distance) for distance in REACH}
     value = F.col("value")
-    tokens = tokens.withColumn("value", _own_valence())
+    tokens = evaluate_once(with_neighbour_kinds(tokens, lexicon), **boosts)
     tokens = tokens.withColumn("value", value + F.signum(value) * _stress("written_0"))
-    for distance in REACH:
-        tokens = tokens.withColumn("value", (value + F.signum(value) * _boost(distance)) * _negation(distance))
+    for distance, boost in zip(REACH, boosts):
+        tokens = tokens.withColumn("value", (value + F.signum(value) * F.col(boost)) * _negation(distance))
     is_least = (F.col("before_1") == "least") & ~F.col("before_2").isin("at", "very")
     tokens = tokens.withColumn("value", value * F.when(is_least, NEGATION).otherwise(1.0) * F.col("weight"))
 

@@ -43,7 +43,9 @@ def rebuild_history(dump: str, warehouse: Warehouse) -> None:
     )
     decoded = materialize(decoded.drop("damaged_line"))
 
-    bars = first_per_key(accepted(decoded), NAMED_BAR, "msg_id").withColumn("bar_date", day_of("open_time"))
+    # Encoding leaves a name like 1h as it is, and keeps a stray one from being an impossible folder name.
+    folders = {"interval_name": F.url_encode("interval_name"), "bar_date": day_of("open_time")}
+    bars = first_per_key(accepted(decoded), NAMED_BAR, "msg_id").withColumns(folders)
     # Rebalancing gathers a small folder into one file and splits a large one over many tasks.
     writer = bars.select(*BAR_HISTORY.columns).hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS)
     side_by_side(
@@ -60,7 +62,7 @@ def _history_path(warehouse: Warehouse) -> str:
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Counts, time range and the exact sum of closes of every folder of the rebuilt history."""
     history = warehouse.spark.read.schema(BAR_HISTORY.ddl).parquet(_history_path(warehouse))
-    return history.groupBy(*FOLDERS).agg(
+    return history.groupBy(F.url_decode("interval_name").alias("interval_name"), "bar_date").agg(
         *named(
             bar_count=F.count("*"),
             symbol_count=F.count_distinct("symbol_name"),

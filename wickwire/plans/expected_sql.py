@@ -72,7 +72,9 @@ _PUBLISHED_AND_LOADED = f"""
 SELECT {_NAMES}, date_trunc('second', bar.open_time + INTERVAL 500 MILLISECOND) AS open_time,
     date_trunc('second', arg_min(close_time, bar.open_time) + INTERVAL 500 MILLISECOND) AS close_time,
     arg_min(close_price, bar.open_time) AS close_price
-FROM ({PUBLISHED_BARS}) AS bar GROUP BY 1, 2, 3
+FROM ({PUBLISHED_BARS}) AS bar
+WHERE length(symbol_name) BETWEEN 1 AND 20 AND length(interval_name) BETWEEN 1 AND 10
+GROUP BY 1, 2, 3
 """
 
 PRICE_END_TO_END_JOB = f"""

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickwire.functions import strict_json
-from wickwire.functions.clock import MILLISECOND, to_micros
-from wickwire.functions.columns import named, whole_quotient
 from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES
-from wickwire.ingest.price_messages import MESSAGE_FIELDS, decode_price_messages
+from wickwire.ingest.price_messages import MESSAGE_FIELDS, TIMES
 from wickwire.ingest.responses import ARRIVAL_ORDER, ENTRY_ORDER, decode_responses, entry
 from wickwire.ingest.verdicts import is_ok
 from wickwire.operators.segments import keep_rising
@@ -85,6 +83,8 @@ def price_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     topic = FolderTopic(warehouse.topic_folder("prices"))
     publish_prices(export_path(data_dir, "kline_responses"), topic, warehouse, period=None)
-    open_ms, close_ms = (whole_quotient(to_micros(time), MILLISECOND) for time in ("open_time", "close_time"))
-    messages = decode_price_messages(topic.read(spark), keep=["msg_key"])
-    return messages.select(*NAMED_SERIES, *named(open_ms=open_ms, close_ms=close_ms), "msg_key", *AMOUNTS)
+    kinds = {**dict.fromkeys(NAMED_SERIES, "string"), **dict.fromkeys(TIMES, "bigint"), **AMOUNTS}
+    message = F.from_json("payload", ", ".join(f"`{MESSAGE_FIELDS[name]}` {kind}" for name, kind in kinds.items()))
+    bar = [*NAMED_SERIES, "open_ms", "close_ms"]
+    fields = topic.read(spark).select("msg_key", F.inline(F.array(message)).alias(*bar, *AMOUNTS))
+    return fields.select(*bar, "msg_key", *AMOUNTS)

@@ -9,7 +9,7 @@ from wickwire.plans.revisions import INDICATOR_RECORD
 from wickwire.sources.schemas import STAR_SCHEMA
 from wickwire.sources.warehouse import Warehouse
 from wickwire.streaming.indicators import LIVE_INDICATORS
-from wickwire.streaming.monitor import INGEST_COUNTS
+from wickwire.streaming.monitor import FIRST_DELIVERIES, INGEST_COUNTS
 from wickwire.streaming.news import PASSED_NEWS, TAG_RUNS, TAG_WINDOWS
 from wickwire.streaming.pairing import PAIRS, SEEN_ARTICLES, SEEN_BARS
 from wickwire.streaming.prices import CANDLE_BARS, LIVE_CANDLES, LIVE_QUOTES, PRICE_ALERTS
@@ -18,7 +18,7 @@ _LIVE = (LIVE_INDICATORS, LIVE_QUOTES, LIVE_CANDLES, PRICE_ALERTS, TAG_WINDOWS,
 _BOOKKEEPING = (INGEST_COUNTS, INDICATOR_RECORD, PUBLISHED_UP_TO, PUBLISHED_URLS, CANDLE_BARS, SEEN_ARTICLES, SEEN_BARS)
 
 # Every table that a warehouse can hold, by name.
-TABLES = {layout.name: layout for layout in (*STAR_SCHEMA, *_LIVE, *QUARANTINE, *_BOOKKEEPING)}
+TABLES = {layout.name: layout for layout in (*STAR_SCHEMA, *_LIVE, *QUARANTINE, *_BOOKKEEPING, *FIRST_DELIVERIES)}
 
 
 def compact_warehouse(warehouse: Warehouse) -> list[str]:

@@ -77,6 +77,9 @@ class Table:
             return None
         return self._scan(later).select(*self.layout.columns)
 
+    def written_by(self, batch: str) -> DataFrame:
+        return self._scan([write for write in self._finished() if write.batch == batch]).select(*self.layout.columns)
+
     def is_written(self, before: str | None = None) -> bool:
         return bool(self._in_force(before))
 

@@ -1,8 +1,10 @@
-"""Streams of valid messages, and of each key's first one."""
+"""Streams of valid messages, and telling a key's first message from its repeats.
 
-from __future__ import annotations
+Bars are too many for Spark's state store to keep forever. But their key holds a time, so they are looked up in just
+that part of a table. A url holds no time, so urls are kept in the state store, where one lookup finds each.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +13,48 @@ from wickwire.functions.columns import named
 from wickwire.ingest.news_messages import decode_news_messages
 from wickwire.ingest.price_messages import valid_deliveries
 from wickwire.ingest.verdicts import accepted
+from wickwire.operators.dedup import first_per_key, matching
+from wickwire.operators.spans import span_of
+from wickwire.sources.table import Table
 from wickwire.sources.topics import Topic
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row with the lowest `msg_id`, once, in the batch that first brings the key.
+def valid_bars(spark: SparkSession, prices: Topic) -> DataFrame:
+    return valid_deliveries(prices.stream(spark))
+
+
+def valid_articles(spark: SparkSession, news: Topic) -> DataFrame:
+    return accepted(decode_news_messages(news.stream(spark))).drop("content")
+
 
-    `copies` counts the key's rows in that batch. `dropDuplicates` would keep an arbitrary row of the batch and
-    shuffle all copies to one task; an aggregate does neither. Spark's state store remembers the keys, and a key
-    is new as long as all its rows carry one batch's time stamp.
+def new_tagged_articles(spark: SparkSession, news: Topic) -> DataFrame:
+    """Each url's first version, if that has a tag, once: in the batch that first brings the url.
+
+    `dropDuplicates` would keep an arbitrary row of the batch and shuffle all copies to one task; an aggregate does
+    neither. A url is new as long as all its rows carry one batch's time stamp.
     """
-    row = F.struct(*(column for column in stream.columns if column not in keys))
-    seen = (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(*named(_row=F.min_by(row, "msg_id"), copies=F.count("*"), _from=F.min("_batch"), _to=F.max("_batch")))
+    first = F.min_by(F.struct("tag_name", "created_date", "sentiment_score"), "msg_id")
+    urls = (
+        valid_articles(spark, news)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("url")
+        .agg(*named(first=first, is_new=F.min("batch_time") == F.max("batch_time")))
     )
-    return seen.where(F.col("_from") == F.col("_to")).select(*keys, "_row.*", "copies")
+    return urls.where(F.col("is_new") & F.col("first.tag_name").isNotNull()).select("url", "first.*")
 
 
-def valid_bars(spark: SparkSession, prices: Topic) -> DataFrame:
-    return valid_deliveries(prices.stream(spark))
+def unseen(table: Table, rows: DataFrame, batch: str) -> DataFrame:
+    """The row with the lowest `msg_id` of every key that the table did not hold before this batch."""
+    key, time = list(table.layout.key), table.layout.time
+    first = first_per_key(rows, key, "msg_id")
+    if not table.is_written(before=batch):
+        return first
+    stored = table.read(span_of(rows, time) if time else None, before=batch)
+    return first.join(matching(stored, rows, key), key, "left_anti")
 
 
-def valid_articles(spark: SparkSession, news: Topic) -> DataFrame:
-    return accepted(decode_news_messages(news.stream(spark))).drop("content")
+def remember_new(table: Table, rows: DataFrame, batch: str) -> DataFrame:
+    """Append the `unseen` rows to the table and return them, also if the batch has appended them before."""
+    needed = dict.fromkeys(["msg_id", *table.layout.columns])
+    table.append(unseen(table, rows.select(*needed), batch), batch)
+    return table.written_by(batch)

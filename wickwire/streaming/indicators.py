@@ -10,28 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES
 from wickwire.operators.indicators import INDICATORS, bars_to_recompute, first_changes, with_indicators
+from wickwire.scratch import materialize
 from wickwire.sources.schemas import PRICE, TIME, Layout
 from wickwire.sources.topics import Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse
-from wickwire.streaming.arrivals import first_arrivals, valid_bars
+from wickwire.streaming.arrivals import unseen, valid_bars
 from wickwire.streaming.runner import run_batches
 
 _BAR = {**dict.fromkeys(NAMED_SERIES, "string"), "open_time": TIME, "close_time": TIME, "close_price": PRICE}
 
 LIVE_INDICATORS = Layout(
-    "live_indicators", _BAR | dict.fromkeys(INDICATORS, "double"), key=(*NAMED_BAR, "close_time"), time="close_time"
+    "live_indicators", _BAR | dict.fromkeys(INDICATORS, "double"), key=tuple(NAMED_BAR), time="open_time"
 )
 
 
 def follow_indicators(prices: Topic, warehouse: Warehouse, period: float | None = None) -> StreamingQuery:
     """Keep the table `live_indicators` current: one row per bar, the first message of a bar winning."""
-    bars = first_arrivals(valid_bars(warehouse.spark, prices).select("msg_id", *_BAR), NAMED_BAR).select(*_BAR)
+    bars = valid_bars(warehouse.spark, prices).select("msg_id", *_BAR)
     return run_batches(bars, partial(_add_bars, warehouse), warehouse.progress_folder(LIVE_INDICATORS.name), period)
 
 
-def _add_bars(warehouse: Warehouse, bars: DataFrame, batch: str) -> None:
+def _add_bars(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
     """Recompute each series from its earliest new bar on, which for a bar in time is just that bar."""
     table = warehouse.table(LIVE_INDICATORS)
+    bars = materialize(unseen(table, messages, batch).select(*_BAR))
     if table.is_written(before=batch):
         changes = first_changes(bars, NAMED_SERIES)
         needed = bars_to_recompute(table.read(before=batch).select(*_BAR).union(bars), changes, NAMED_SERIES)

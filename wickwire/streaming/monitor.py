@@ -2,75 +2,73 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickwire.functions.clock import HOUR, floor_time, to_micros
+from wickwire.functions.clock import HOUR, floor_time
 from wickwire.functions.columns import count_if, named
+from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES
 from wickwire.ingest.news_messages import decode_news_messages
 from wickwire.ingest.price_messages import decode_price_messages
 from wickwire.ingest.verdicts import is_ok
+from wickwire.session import side_by_side
 from wickwire.sources.schemas import TIME, Layout
 from wickwire.sources.topics import Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse
-from wickwire.streaming.arrivals import first_arrivals
+from wickwire.streaming.arrivals import remember_new
 from wickwire.streaming.runner import run_batches
 
 _COUNTS = ["deliveries", "redelivered", "rejected", "repeated", "fresh"]
+_DELIVERY = {"topic": "string", "msg_id": "bigint", "sent_at": TIME, "verdict": "string"}
 
 INGEST_COUNTS = Layout(
     "live_ingest_counts",
     {"topic": "string", "hour_start": TIME, **dict.fromkeys(_COUNTS, "bigint")},
     key=("topic", "hour_start"),
 )
+# The first delivery of every message, of every bar and of every article.
+FIRST_DELIVERIES = (
+    Layout("ingested_messages", _DELIVERY, key=("topic", "msg_id"), time="sent_at"),
+    Layout(
+        "ingested_bars",
+        {**_DELIVERY, **dict.fromkeys(NAMED_SERIES, "string"), "open_time": TIME},
+        key=tuple(NAMED_BAR),
+        time="open_time",
+    ),
+    Layout("ingested_articles", {**_DELIVERY, "url": "string"}, key=("url",)),
+)
 
 
 def follow_ingest(prices: Topic, news: Topic, warehouse: Warehouse, period: float | None = None) -> StreamingQuery:
     """Keep the table `live_ingest_counts` current: deliveries per topic and hour, and what became of them."""
-    spark = warehouse.spark
-    bar = F.concat_ws(" ", to_micros("open_time"), F.length("symbol_name"), "symbol_name", "interval_name")
-    claims = _claims("prices", decode_price_messages(prices.stream(spark)), bar).union(
-        _claims("news", decode_news_messages(news.stream(spark)), F.col("url"))
-    )
-    granted = first_arrivals(claims, ["topic", "kind", "subject"]).drop("subject", "msg_id")
-    return run_batches(granted, partial(_add_counts, warehouse), warehouse.progress_folder(INGEST_COUNTS.name), period)
-
+    bars = decode_price_messages(prices.stream(warehouse.spark)).withColumn("topic", F.lit("prices"))
+    articles = decode_news_messages(news.stream(warehouse.spark)).withColumn("topic", F.lit("news"))
+    both = bars.select(*_DELIVERY, *NAMED_BAR).unionByName(articles.select(*_DELIVERY, "url"), allowMissingColumns=True)
+    return run_batches(both, partial(_add_counts, warehouse), warehouse.progress_folder(INGEST_COUNTS.name), period)
 
-def _claims(topic: str, decoded: DataFrame, record: Column) -> DataFrame:
-    """A delivery claims to be the first of its message and, if valid, of its bar or article.
 
-    Its third claim is on its hour in this batch, which is always granted and counts the deliveries as copies.
-    """
-    subjects = {
-        "delivery": F.concat_ws(" ", to_micros("hour_start"), F.unix_micros(F.current_timestamp())),
-        "message": F.col("msg_id").cast("string"),
-        "record": F.when(is_ok(), record),
-    }
-    claims = F.array(*(F.struct(*named(kind=F.lit(kind), subject=subject)) for kind, subject in subjects.items()))
-    return (
-        decoded.withColumn("hour_start", floor_time("sent_at", HOUR))
-        .select("msg_id", "hour_start", *named(topic=F.lit(topic), is_valid=is_ok()), F.inline(claims))
-        .where(F.col("subject").isNotNull())
-    )
+def _add_counts(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> None:
+    def first_of(layout: Layout) -> DataFrame:
+        return remember_new(warehouse.table(layout), deliveries.dropna(subset=layout.key), batch)
 
+    messages, bars, articles = side_by_side(warehouse.spark, *(partial(first_of, kind) for kind in FIRST_DELIVERIES))
+    kinds = [("delivery", deliveries), ("message", messages), ("record", bars), ("record", articles)]
+    events = reduce(DataFrame.union, (rows.select(*_DELIVERY, F.lit(kind).alias("kind")) for kind, rows in kinds))
 
-def _add_counts(warehouse: Warehouse, granted: DataFrame, batch: str) -> None:
-    table = warehouse.table(INGEST_COUNTS)
-    is_message = F.col("kind") == "message"
-    deliveries = F.sum(F.when(F.col("kind") == "delivery", F.col("copies")))
-    fresh = count_if(F.col("kind") == "record")
-    added = granted.groupBy(*INGEST_COUNTS.key).agg(
+    is_delivery, is_message, is_record = (F.col("kind") == kind for kind in ("delivery", "message", "record"))
+    added = events.groupBy("topic", floor_time("sent_at", HOUR).alias("hour_start")).agg(
         *named(
-            deliveries=deliveries,
-            redelivered=deliveries - count_if(is_message),
-            rejected=count_if(is_message & ~F.col("is_valid")),
-            repeated=count_if(is_message & F.col("is_valid")) - fresh,
-            fresh=fresh,
+            deliveries=count_if(is_delivery),
+            redelivered=count_if(is_delivery) - count_if(is_message),
+            rejected=count_if(is_message & ~is_ok()),
+            repeated=count_if(is_message & is_ok()) - count_if(is_record),
+            fresh=count_if(is_record),
         )
     )
+    table = warehouse.table(INGEST_COUNTS)
     totals = table.read(before=batch).unionByName(added).groupBy(*INGEST_COUNTS.key)
     table.replace(totals.agg(*(F.sum(count).alias(count) for count in _COUNTS)), batch)
 

@@ -19,7 +19,7 @@ from wickwire.sources.schemas import TIME, Layout
 from wickwire.sources.table import DELETED
 from wickwire.sources.topics import Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse
-from wickwire.streaming.arrivals import first_arrivals, valid_articles
+from wickwire.streaming.arrivals import new_tagged_articles, valid_articles
 from wickwire.streaming.runner import run_batches
 
 WINDOW_HOURS = 6
@@ -49,13 +49,6 @@ PASSED_NEWS = Layout(
 )
 
 
-def _tagged_articles(spark: SparkSession, news: Topic) -> DataFrame:
-    """Each url's first version, if that has a tag."""
-    columns = ["tag_name", "created_date", "sentiment_score"]
-    articles = first_arrivals(valid_articles(spark, news).select("url", "msg_id", *columns), ["url"])
-    return articles.where(F.col("tag_name").isNotNull()).select(*columns)
-
-
 def _tally() -> list[Column]:
     return named(article_count=F.count("*"), mean_score=F.avg("sentiment_score"))
 
@@ -67,7 +60,7 @@ def _merged_tally() -> list[Column]:
 
 def follow_tag_windows(news: Topic, warehouse: Warehouse, period: float | None = None) -> StreamingQuery:
     """Keep the table `live_tag_windows` current: each tag's sentiment in six-hour windows that start hourly."""
-    articles, progress = _tagged_articles(warehouse.spark, news), warehouse.progress_folder(TAG_WINDOWS.name)
+    articles, progress = new_tagged_articles(warehouse.spark, news), warehouse.progress_folder(TAG_WINDOWS.name)
     return run_batches(articles, partial(_update_windows, warehouse), progress, period)
 
 
@@ -88,7 +81,7 @@ def _update_windows(warehouse: Warehouse, articles: DataFrame, batch: str) -> No
 
 def follow_bursts(news: Topic, warehouse: Warehouse, period: float | None = None) -> StreamingQuery:
     """Keep the table `live_tag_runs` current: each tag's runs of articles at most an hour apart."""
-    articles, progress = _tagged_articles(warehouse.spark, news), warehouse.progress_folder(TAG_RUNS.name)
+    articles, progress = new_tagged_articles(warehouse.spark, news), warehouse.progress_folder(TAG_RUNS.name)
     return run_batches(articles, partial(_update_runs, warehouse), progress, period)
 
 

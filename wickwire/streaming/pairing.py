@@ -15,7 +15,7 @@ from wickwire.session import side_by_side
 from wickwire.sources.schemas import PRICE, TIME, Layout
 from wickwire.sources.topics import Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse
-from wickwire.streaming.arrivals import first_arrivals, valid_articles, valid_bars
+from wickwire.streaming.arrivals import new_tagged_articles, remember_new, valid_bars
 from wickwire.streaming.runner import run_batches
 
 # A bar belongs to an article if it opens less than this before it, or at most this after it.
@@ -26,7 +26,12 @@ _ARTICLE = {"symbol_name": "string", "created_date": TIME, "sentiment_score": "d
 _PRICES = {"open_price": PRICE, "close_price": PRICE}
 
 SEEN_ARTICLES = Layout("pairing_articles", {"url": "string", **_ARTICLE}, time="created_date")
-SEEN_BARS = Layout("pairing_bars", {"symbol_name": "string", "open_time": TIME, **_PRICES}, time="open_time")
+SEEN_BARS = Layout(
+    "pairing_bars",
+    {"symbol_name": "string", "open_time": TIME, **_PRICES},
+    key=("symbol_name", "open_time"),
+    time="open_time",
+)
 PAIRS = Layout("article_bar_pairs", {"url": "string", "open_time": TIME, **_ARTICLE, **_PRICES}, time="open_time")
 
 
@@ -34,16 +39,16 @@ def follow_pairs(prices: Topic, news: Topic, warehouse: Warehouse, period: float
     """Append each pair to `article_bar_pairs` once, with the batch that brings its second side."""
     spark = warehouse.spark
     bars = valid_bars(spark, prices).where(F.col("interval_name") == "1h").select("msg_id", *SEEN_BARS.columns)
-    articles = valid_articles(spark, news).select("msg_id", "url", "tag_name", "created_date", "sentiment_score")
-    arrivals = first_arrivals(bars.unionByName(articles, allowMissingColumns=True), ["url", "symbol_name", "open_time"])
+    articles = new_tagged_articles(spark, news).withColumn("symbol_name", symbol_of_tag("tag_name"))
+    arrivals = bars.unionByName(articles, allowMissingColumns=True)
     return run_batches(arrivals, partial(_add_pairs, warehouse), warehouse.progress_folder(PAIRS.name), period)
 
 
 def _add_pairs(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> None:
+    """New articles meet new and earlier bars, and new bars meet earlier articles."""
     seen_bars, seen_articles = warehouse.table(SEEN_BARS), warehouse.table(SEEN_ARTICLES)
-    bars = arrivals.where(F.col("url").isNull()).select(*SEEN_BARS.columns)
-    tagged = arrivals.where(F.col("tag_name").isNotNull())
-    articles = tagged.withColumn("symbol_name", symbol_of_tag("tag_name")).select(*SEEN_ARTICLES.columns)
+    bars = remember_new(seen_bars, arrivals.where(F.col("url").isNull()), batch)
+    articles = arrivals.where(F.col("url").isNotNull()).select(*SEEN_ARTICLES.columns)
 
     pairs = pair_up(articles, bars)
     if seen_bars.is_written(before=batch):
@@ -54,7 +59,6 @@ def _add_pairs(warehouse: Warehouse, arrivals: DataFrame, batch: str) -> None:
     side_by_side(
         warehouse.spark,
         lambda: warehouse.table(PAIRS).append(pairs, batch),
-        lambda: seen_bars.append(bars, batch),
         lambda: seen_articles.append(articles, batch),
     )
 
