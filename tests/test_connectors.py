@@ -5,6 +5,7 @@ from dataclasses import replace
 from decimal import Decimal
 from email.message import Message
 from io import BytesIO
+from itertools import cycle
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -41,11 +42,19 @@ def test_the_indicator_job_runs_once_on_a_database_with_its_own_names(spark):
     assert [row["indicator_value"] for row in stored] == [*map(Decimal, ["1.5", "0", "2.91421356", "0.08578644"])]
 
 
-def test_rows_that_a_retried_task_inserted_twice_are_written_anew(spark):
+def test_rows_that_a_retried_task_inserted_twice_are_written_anew(spark, monkeypatch):
     old, new = (frame(spark, INDICATOR_FACT, [(row_id, 1, 1, 1, at(row_id), None)]) for row_id in (1, 2))
+    append, is_retried = Database.append, cycle([True, False])
+
+    def append_with_retries(database, layout, rows):
+        append(database, layout, rows.union(rows) if next(is_retried) else rows)
+
+    monkeypatch.setattr(Database, "append", append_with_retries)
     with embedded_database(spark) as database:
-        database.create(INDICATOR_FACT, old.union(new))
-        database.append_numbered(INDICATOR_FACT, new, first_id=2, count=1)
+        database.create(INDICATOR_FACT, old)
+        database.append_once(INDICATOR_FACT, new)
+        with pytest.raises(ValueError, match="already holds"):
+            database.append_once(INDICATOR_FACT, new)
         assert sorted(row["indicator_id"] for row in database.read(INDICATOR_FACT).collect()) == [1, 2]
 
 

@@ -23,12 +23,19 @@ def with_page_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_texts(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """The texts of all pages, or of those whose `page_id` is in `chosen`, with that table's other columns."""
-    pages = spread(pages, "page_id")
-    if chosen is None:
-        return with_page_text(pages.select("page_id", "url", "html"))
-    return with_page_text(pages.select("page_id", "html").join(chosen, "page_id"))
+def page_texts(pages: DataFrame) -> DataFrame:
+    """The text of every page."""
+    return with_page_text(spread(pages, "page_id").select("page_id", "url", "html"))
+
+
+def chosen_page_texts(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts of the pages whose `page_id` is in `chosen`, with that table's other columns.
+
+    The range of these ids reaches the scan, so a batch of new articles does not read the markup of all old ones.
+    """
+    first, last = chosen.agg(F.min("page_id"), F.max("page_id")).first()
+    nearby = spread(pages.where(F.col("page_id").between(first, last)), "page_id")
+    return with_page_text(nearby.select("page_id", "html").join(chosen, "page_id"))
 
 
 def article_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:

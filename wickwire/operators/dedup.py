@@ -30,4 +30,4 @@ def matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
     Use it ahead of an anti or left join, which can only broadcast the stored side and would otherwise shuffle
     the whole history for every batch.
     """
-    return stored.join(incoming.select(*keys), list(keys), "left_semi")
+    return stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")

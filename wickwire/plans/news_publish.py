@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickwire.functions.columns import named
 from wickwire.ingest.feeds import ITEM, decode_feeds, first_items
-from wickwire.ingest.pages import page_texts
+from wickwire.ingest.pages import chosen_page_texts
 from wickwire.operators.dedup import matching
 from wickwire.operators.sentiment import score_in_context, score_words
 from wickwire.operators.sentiment_rules import score_with_all_rules
@@ -84,7 +84,7 @@ def _publish(sources: NewsSources, topic: Topic, warehouse: Warehouse, items: Da
 def compose_messages(items: DataFrame, pages: DataFrame, lexicon: DataFrame, rules: str = "words") -> DataFrame:
     """One unkeyed JSON message per item. Only each url's first page is parsed; without one the score is 0."""
     first_pages = matching(pages, items, ["url"]).groupBy("url").agg(F.min("page_id").alias("page_id"))
-    texts = materialize(page_texts(pages, materialize(first_pages)).select("url", "content"))
+    texts = materialize(chosen_page_texts(pages, materialize(first_pages)).select("url", "content"))
     scored = items.join(texts, "url", "left").join(SCORERS[rules](texts, ["url"], lexicon), "url", "left")
     fields = named(
         title=F.col("title"),

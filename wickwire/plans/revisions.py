@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwire.functions.columns import first_label, named
 from wickwire.functions.prices import BAR, NAMED_BAR, NAMED_SERIES, SERIES
-from wickwire.ingest.pages import page_texts
+from wickwire.ingest.pages import chosen_page_texts
 from wickwire.ingest.price_messages import valid_deliveries, with_stored_times
 from wickwire.operators.dedup import last_per_key, matching
 from wickwire.operators.indicators import changed_indicators, first_changes, indicators_by_time, to_values
@@ -85,7 +85,7 @@ def restate_indicators(warehouse: Warehouse) -> DataFrame:
     added = bars.appended_since(covered)
     changes = first_changes(bars.read() if added is None else added)
     old = materialize(values_since(record, changes))
-    late = materialize(matching(changes, old.select(*SERIES).distinct(), SERIES))
+    late = materialize(matching(changes, old, SERIES))
     recomputed = matching(changed_indicators(bars.read(), late), old, [*SERIES, "bar_time"])
 
     corrections = materialize(_corrections(old, to_values(recomputed, indicator_types(warehouse.spark))))
@@ -111,7 +111,7 @@ def rescore_articles(warehouse: Warehouse, pages: DataFrame, lexicon: DataFrame)
     table = warehouse.table(NEWS_FACT)
     good = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
     articles = materialize(table.read().join(good.groupBy("url").agg(F.max("page_id").alias("page_id")), "url"))
-    scores = score_words(page_texts(pages, articles.select("page_id")), ["page_id"], lexicon)
+    scores = score_words(chosen_page_texts(pages, articles.select("page_id")), ["page_id"], lexicon)
     rescored = articles.join(scores.select("page_id", F.col("score").cast("float")), "page_id")
     changed = materialize(rescored.where(F.col("score") != F.col("sentiment_score")))
     if not changed.isEmpty():
