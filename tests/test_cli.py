@@ -4,13 +4,29 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import LEXICON, element, export, feed, item, page, response, snapshot
+from tests.building import (
+    LEXICON,
+    bars,
+    element,
+    export,
+    feed,
+    frame,
+    item,
+    messages,
+    page,
+    price_payload,
+    response,
+    snapshot,
+)
 from wickwire import cli
 from wickwire.catalog import named_queries
+from wickwire.plans.indicator_load import fill_database
+from wickwire.sources.database import embedded_database
+from wickwire.sources.schemas import INDICATOR_FACT, INDICATOR_KEYS, KLINE_FACT
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
+def run(spark, tmp_path):
     """Run a command line in which `@` stands for a folder of small inputs."""
     export(
         tmp_path,
@@ -18,6 +34,7 @@ def run(spark, tmp_path, monkeypatch):
         feed_snapshots=[snapshot(1, feed(item("a", more="<category>AAA</category>")))],
         article_pages=[page(1, "a", "<p>good</p>")],
         sentiment_lexicon=LEXICON,
+        price_messages=messages([price_payload(0, close="20")]),
     )
     return lambda line: cli.main([word.replace("@", str(tmp_path)) for word in line.split()])
 
@@ -48,6 +65,29 @@ def test_news_from_feeds_to_a_report(run, tmp_path):
     assert "Title,0.4588,AAA" in "".join(path.read_text() for path in tmp_path.glob("view/*.csv"))
 
 
+def test_a_revised_bar_is_restated(run, tmp_path):
+    run("price-flow --responses @/kline_responses.parquet --warehouse @/w")
+    run("record-indicators --warehouse @/w")
+    run("merge-revisions --messages @/price_messages.parquet --warehouse @/w")
+    run("restate-indicators --warehouse @/w --output @/corrections")
+    corrections = pq.read_table(tmp_path / "corrections").to_pylist()
+    assert {(row["old_value"], row["new_value"]) for row in corrections if row["type_id"] == 1} == {(10, 20), (11, 16)}
+
+
+def test_a_dump_is_rebuilt_into_folders(run, tmp_path):
+    run("dump-topic --messages @/price_messages.parquet --folder @/dump")
+    run("rebuild-history --folder @/dump --warehouse @/w")
+    assert (tmp_path / "w/bar_history/interval_name=1h/bar_date=2025-03-09").is_dir()
+
+
+def test_connection_settings_come_from_a_file(run, spark, tmp_path):
+    (tmp_path / "settings").write_text("# made up for the test\nuser = app\npassword = a=b\n")
+    with embedded_database(spark) as database:
+        fill_database(database, frame(spark, KLINE_FACT, bars([2])), frame(spark, INDICATOR_KEYS, []))
+        run(f"database-indicators --url {database.url} --properties @/settings")
+        assert database.read(INDICATOR_FACT).count() == 1
+
+
 def test_publishers_poll_every_10_and_30_seconds_by_default():
     targets = "--topic t --warehouse w"
     lines = [f"publish-prices --responses r {targets}", f"publish-news --feeds f --pages p --lexicon l {targets}"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickwire.functions.columns import named
 from wickwire.functions.markup import html_paragraphs
 from wickwire.operators.balance import spread
+from wickwire.operators.spans import within_range
 from wickwire.sources.warehouse import read_table
 
 
@@ -29,12 +30,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
 
 def chosen_page_texts(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The texts of the pages whose `page_id` is in `chosen`, with that table's other columns.
-
-    The range of these ids reaches the scan, so a batch of new articles does not read the markup of all old ones.
-    """
-    first, last = chosen.agg(F.min("page_id"), F.max("page_id")).first()
-    nearby = spread(pages.where(F.col("page_id").between(first, last)), "page_id")
+    """The texts of the pages whose `page_id` is in `chosen`, with that table's other columns."""
+    nearby = spread(within_range(pages, chosen, "page_id"), "page_id")
     return with_page_text(nearby.select("page_id", "html").join(chosen, "page_id"))
 
 

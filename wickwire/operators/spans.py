@@ -1,4 +1,4 @@
-"""The stretch of time that a batch touches, as filters that reach the scan of a much longer history."""
+"""The stretch of time or of ids that a batch touches, as filters that reach the scan of a much longer history."""
 
 from __future__ import annotations
 
@@ -43,3 +43,12 @@ def span_of(rows: DataFrame, time: ColumnOrName) -> Span:
     if start is None:
         return Span(_END_OF_TIME, _END_OF_TIME)
     return Span(start, end, tuple(months) if len(months) <= _MOST_LISTED_MONTHS else None)
+
+
+def within_range(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` lies between the lowest and the highest wanted value.
+
+    Unlike a join this reaches the scan, which then skips the files of older ids, or all files if nothing is wanted.
+    """
+    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(lowest, highest))
