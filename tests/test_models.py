@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.building import at, bars, frame, frame_of
 from tests.comparing import rows_of, run_sql
 from wickwire.ingest.expected_sql import ARTICLES
-from wickwire.models.articles import article_tag_model, score_held_out, sentiment_model
+from wickwire.models.articles import article_tag_model, article_texts, score_held_out, sentiment_model
 from wickwire.models.prices import direction_examples, next_bar_direction_model, symbol_behaviour_clusters
-from wickwire.models.themes import news_topic_model, with_themes
+from wickwire.models.themes import NO_THEME, news_topic_model, with_themes
 from wickwire.sources.schemas import KLINE_FACT, TIME
+from wickwire.sources.warehouse import read_table
 
 
 @pytest.fixture(scope="module")
@@ -92,12 +93,21 @@ def test_planted_themes_are_found(spark):
     dice = random.Random(2)
     words = {stem: [stem + ending for ending in "abcdefgh"] for stem in ("mine", "law", "hack", "fund")}
     texts = [(stem, " ".join(["the", *dice.sample(words[stem], 6)])) for stem in list(words) * 30]
-    themed = with_themes(frame_of(spark, texts, stem="string", text="string"), themes=4)
-    found = themed.select("stem", "theme_no", "theme_words").distinct().collect()
-    assert sorted(row["theme_no"] for row in found) == [0, 1, 2, 3]
+    themed = with_themes(frame_of(spark, [*texts, (None, "the 42")], stem="string", text="string"), themes=4)
+    wordless, *found = themed.select("theme_no", "stem", "theme_words").distinct().orderBy("theme_no").collect()
+    assert wordless == (NO_THEME, None, "")
+    assert [row["theme_no"] for row in found] == [0, 1, 2, 3]
     assert all(set(row["theme_words"].split()) <= set(words[row["stem"]]) for row in found)
 
 
+def test_themes_follow_the_sections_in_the_urls_without_seeing_them(spark, medium):
+    themed = with_themes(article_texts(read_table(spark, medium, "news_messages"))).where(F.col("theme_no") != NO_THEME)
+    counts = themed.groupBy("theme_no", F.split("url", "/")[3].alias("section")).count().toArrow().to_pandas()
+    themes, sections = (counts.groupby(column)["count"] for column in ("theme_no", "section"))
+    assert themes.sum().min() >= 10
+    assert themes.max().sum() >= 2 * sections.sum().max()
+
+
 def test_every_article_counts_for_one_theme_on_its_day(spark, small):
     days = news_topic_model(spark, small).groupBy("news_date").agg(F.sum("article_count"), F.sum("theme_share"))
     sql = f"SELECT created_date::DATE, count(*) FROM ({ARTICLES}) WHERE content <> '' GROUP BY 1 ORDER BY 1"

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from wickwire.operators.balance import spread
 from wickwire.sources.warehouse import read_table
 
 THEMES = 10
+NO_THEME = -1
+PASSES = 12
 VOCABULARY_SIZE = 1_000
 # Words in a larger share of the articles belong to the language and not to a theme.
 COMMON_SHARE = 0.35
@@ -26,27 +28,28 @@ LABEL_WORDS = 6
 def with_themes(articles: DataFrame, themes: int = THEMES, seed: int = 7) -> DataFrame:
     """Add to every article its `theme_no`, and as `theme_words` the words that set this theme apart.
 
-    Articles become unit vectors of the words they hold, rarer words weighing more, and k-means groups these.
+    Articles become vectors of the words they hold, rarer words weighing more, and k-means groups them by the angles
+    between these; by distance, single short articles would end up as themes of their own. An article without any of
+    the words has no direction, and gets `NO_THEME`.
     """
-    count = articles.count()
+    count, unthemed = articles.count(), {"theme_no": F.lit(NO_THEME), "theme_words": F.lit("")}
     frequencies = word_uses(articles).groupBy("word").count().where(F.col("count") <= COMMON_SHARE * count)
     vocabulary = dict(frequencies.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
     if not vocabulary:
-        return articles.withColumns({"theme_no": F.lit(0), "theme_words": F.lit("")})
+        return articles.withColumns(unthemed)
 
     rarity = Vectors.dense(np.log(count / np.array(list(vocabulary.values()))))
-    stages = [
-        *word_presence(list(vocabulary), "presence"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="presence", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=themes, seed=seed, maxIter=12, predictionCol="theme_no"),
-    ]
-    model = Pipeline(stages=stages).fit(articles)
+    weighing = ElementwiseProduct(scalingVec=rarity, inputCol="presence", outputCol="features")
+    vectors = PipelineModel([*word_presence(list(vocabulary), "presence"), weighing]).transform(articles)
+    has_direction = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
+    clustering = KMeans(k=themes, seed=seed, maxIter=PASSES, distanceMeasure="cosine", predictionCol="theme_no")
+    model = clustering.fit(vectors.where(has_direction))
 
-    centres, words = np.array(model.stages[-1].clusterCenters()), np.array(list(vocabulary))
+    centres, words = np.array(model.clusterCenters()), np.array(list(vocabulary))
     labels = [" ".join(words[np.argsort(-lead, kind="stable")[:LABEL_WORDS]]) for lead in centres - centres.mean(0)]
     theme_words = F.get(F.lit(labels), F.col("theme_no")).alias("theme_words")
-    return model.transform(articles).select(*articles.columns, "theme_no", theme_words)
+    themed = model.transform(vectors.where(has_direction)).select(*articles.columns, "theme_no", theme_words)
+    return themed.union(vectors.where(~has_direction).select(*articles.columns, *named(**unthemed)))
 
 
 def themes_by_day(themed: DataFrame) -> DataFrame:
