@@ -1,7 +1,8 @@
 """Deleting later copies of repeated runs of lines, within documents and across them.
 
 Lines end at line feeds and compare exactly, by a 128-bit hash. One that occurs only once can be part of no repeat, so
-the suffix array is built over the others alone. "Earlier" means by `doc_id`, and then by the place in the text.
+such lines cut the texts into stretches. The suffix array is built over the first copy of each distinct stretch; its
+other copies are repeats as a whole. "Earlier" means by `doc_id`, and then by the place in the text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -24,6 +25,8 @@ from wickwire.scratch import materialize
 
 MIN_BYTES = 100
 
+_RUN = [*DOCUMENT, "start", "stop"]
+
 
 def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per line. Its size counts one byte for a line feed, on a text's last line too."""
@@ -41,22 +44,40 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _stretches(docs: DataFrame) -> DataFrame:
+    """Each unbroken run of lines that occur more than once: its place, and its `lines` with their places in it."""
+    line_type = "doc_id long, text_hash long, start long, size long, line binary"
+    lines = materialize(identified(docs).mapInArrow(_hashed_lines, line_type))
+    line_ids, _ = number_rows(lines.groupBy("line").count().where("count > 1").drop("count"), "line_id")
+    repeated = lines.join(line_ids, "line").drop("line").distinct()
+
+    in_order, end = Window.partitionBy(*DOCUMENT).orderBy("start"), F.col("start") + F.col("size")
+    opening = F.when(~F.lag(end).over(in_order).eqNullSafe(F.col("start")), F.col("start"))
+    members = F.sort_array(F.collect_list(F.struct((F.col("start") - F.col("base")).alias("start"), "size", "line_id")))
+    with_stop = F.transform(members, lambda line: line.withField("stop", F.sum("size")))
+    grouped = repeated.withColumn("base", F.max(opening).over(in_order)).groupBy(*DOCUMENT, "base")
+    return grouped.agg(F.max(end).alias("stop"), with_stop.alias("lines")).withColumnRenamed("base", "start")
+
+
 def repeated_runs(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bits: int = BLOCK_BITS) -> DataFrame:
     """The maximal runs of whole lines, of `min_bytes` or more, that have an earlier copy.
 
     Gives `doc_id`, `text_hash` and the byte offsets `start` and `stop`, which lies past the run's last line feed, or
     one past the end of the text. Runs with different originals may overlap. Rows without an id take no part.
     """
+    long_enough = F.col("stop") - F.col("start") > min_bytes
 
     def runs() -> DataFrame:
-        line_type = "doc_id long, text_hash long, start long, size long, line binary"
-        lines = materialize(identified(docs).mapInArrow(_hashed_lines, line_type))
-        line_ids, distinct = number_rows(lines.groupBy("line").count().where("count > 1").drop("count"), "line_id")
-        array = sort_suffixes(lines.join(line_ids, "line").drop("line").distinct(), distinct)
-        long_enough = earlier_copies(array, block_bits).where(F.col("stop") - F.col("start") > min_bytes)
-        return long_enough.groupBy(*DOCUMENT, "stop").agg(F.min("start").alias("start"))
-
-    return staged(docs.sparkSession, runs).select(*DOCUMENT, "start", "stop")
+        stretches = materialize(_stretches(docs).where(long_enough))
+        firsts = stretches.groupBy("lines").agg(F.min(F.struct(*_RUN)).alias("first")).select("lines", "first.*")
+        sequences, _ = number_rows(firsts.orderBy(*_RUN), "sequence")
+        copies = earlier_copies(sort_suffixes(sequences.select("sequence", F.inline("lines"))), block_bits)
+        maximal = copies.where(long_enough).groupBy("sequence", "stop").agg(F.min("start").alias("start"))
+        placed = maximal.join(sequences.select("sequence", *DOCUMENT, F.col("start").alias("base")), "sequence")
+        parts = placed.select(*DOCUMENT, F.col("base") + F.col("start"), F.col("base") + F.col("stop"))
+        return stretches.join(sequences, _RUN, "left_anti").select(*_RUN).union(parts)
+
+    return staged(docs.sparkSession, runs)
 
 
 def remove_repeated_runs(docs: DataFrame, min_bytes: int = MIN_BYTES, name: str = "removed_runs") -> DataFrame:

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwire.llm.corpus import DOCUMENT
+from wickwire.functions.columns import named
 from wickwire.operators.numbering import number_rows
 from wickwire.scratch import materialize
 
-PLACE = [*DOCUMENT, "start"]
+PLACE = ["sequence", "start"]
 BLOCK_BITS = 11
 
 
@@ -37,26 +37,14 @@ class SuffixArray(NamedTuple):
     names: list[DataFrame]
 
 
-def sort_suffixes(lines: DataFrame, distinct: int) -> SuffixArray:
-    """`lines` has `PLACE`, `size` and a `line_id` from 1 to `distinct`. Lines that touch each other form a sequence."""
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("start")
-    backwards = Window.partitionBy(*DOCUMENT).orderBy(F.desc("start"))
-    end = F.col("start") + F.col("size")
-    last_end = F.when(~F.lag("start").over(backwards).eqNullSafe(end), end)
-    suffixes = lines.withColumns({"stop": F.min(last_end).over(backwards), "rank": F.col("line_id")})
-    kept, names = [*PLACE, "stop", "line_id"], []
+def sort_suffixes(lines: DataFrame) -> SuffixArray:
+    """`lines` has `PLACE`, `size`, the `stop` of its sequence, and a positive `line_id`."""
+    in_order = Window.partitionBy("sequence").orderBy("start")
+    suffixes, kept = lines.withColumn("rank", F.col("line_id")), [*PLACE, "stop", "line_id"]
+    names, distinct = [], 0
     while True:
-        ahead = F.lead(F.struct("start", "size", "rank"), 2 ** len(names)).over(in_order)
-        inside = F.col("ahead.start") < F.col("stop")
-        paired = materialize(
-            suffixes.withColumn("ahead", ahead).select(
-                *kept,
-                "size",
-                F.col("rank").alias("left"),
-                F.when(inside, F.col("ahead.rank")).otherwise(0).alias("right"),
-                F.when(inside, F.col("ahead.size")).otherwise(0).alias("added"),
-            )
-        )
+        right, added = (F.lead(column, 2 ** len(names), 0).over(in_order) for column in ("rank", "size"))
+        paired = materialize(suffixes.select(*kept, "size", *named(left=F.col("rank"), right=right, added=added)))
         doubled, count = number_rows(paired.select("left", "right", "size").distinct().orderBy("left", "right"), "rank")
         # A doubling that parts no two suffixes shows that those still tied are equal to their ends.
         if count == distinct:
