@@ -35,7 +35,9 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the column `name` of `findings`, which has at most one row per `DOCUMENT`; null for documents without."""
     doc_id, text_hash, finding = (unused_name(docs, f"found_{column}") for column in [*DOCUMENT, name])
     same = (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
-    joined = docs.join(findings.select(*DOCUMENT, name).toDF(doc_id, text_hash, finding), same, "left")
+    # Findings grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    renamed = findings.select(*DOCUMENT, name).toDF(doc_id, text_hash, finding).hint("shuffle_hash")
+    joined = docs.join(renamed, same, "left")
     return joined.withColumn(name, F.col(finding)).drop(doc_id, text_hash, finding)
 
 
