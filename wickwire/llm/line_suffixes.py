@@ -1,8 +1,9 @@
 """A distributed suffix array over sequences of line ids, and what it tells about repeats.
 
-Suffixes are sorted by prefix doubling (Manber and Myers, 1993). The longest common prefixes of neighbours come from
-taking the doubled names apart again (Karp, Miller and Rosenberg, 1972), and from them each suffix's longest earlier
-copy (Crochemore and Ilie, "Computing Longest Previous Factor in Linear Time and Applications", 2008).
+Suffixes are sorted by prefix doubling (Manber and Myers, 1993), with two doublings to a sort as Dementiev et al. advise
+in "Better External Memory Suffix Array Construction" (2008). The longest common prefixes of neighbours come from taking
+the doubled names apart again (Karp, Miller and Rosenberg, 1972), and from them each suffix's longest earlier copy
+(Crochemore and Ilie, "Computing Longest Previous Factor in Linear Time and Applications", 2008).
 
 Places and lengths are in bytes of text. Equal suffixes share one rank and are folded before every sort, so a line that
 stands in a third of all documents weighs on no task.
@@ -11,6 +12,7 @@ stands in a third of all documents weighs on no task.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,19 +20,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwire.functions.columns import named
 from wickwire.operators.numbering import number_rows
 from wickwire.scratch import materialize
 
 PLACE = ["sequence", "start"]
 BLOCK_BITS = 11
+DOUBLINGS_PER_SORT = 2
+
+_PARTS = [f"part_{number}" for number in range(2**DOUBLINGS_PER_SORT)]
+_SIZES = [f"size_{number}" for number in range(2**DOUBLINGS_PER_SORT)]
 
 
 class SuffixArray(NamedTuple):
     """`suffixes` has `PLACE`, `stop`, the first `line_id` and the dense `rank`, from 1 on, of every suffix.
 
-    `names` has a table for each doubling: each `rank` of then, with its halves `left` and `right` and the `size` of
-    the left one. A right half past the end of a sequence is 0.
+    `names` has a table for each sort: each `rank` of then, with the ranks and sizes of the parts that were joined to
+    make its prefix. A part past the end of a sequence has the rank 0.
     """
 
     suffixes: DataFrame
@@ -39,36 +44,41 @@ class SuffixArray(NamedTuple):
 
 def sort_suffixes(lines: DataFrame) -> SuffixArray:
     """`lines` has `PLACE`, `size`, the `stop` of its sequence, and a positive `line_id`."""
-    in_order = Window.partitionBy("sequence").orderBy("start")
-    suffixes, kept = lines.withColumn("rank", F.col("line_id")), [*PLACE, "stop", "line_id"]
-    names, distinct = [], 0
+    in_order, kept = Window.partitionBy("sequence").orderBy("start"), [*PLACE, "stop", "line_id"]
+    longest = lines.groupBy("sequence").count().agg(F.max("count")).first()[0] or 0
+    suffixes, names, distinct, span = lines.withColumn("rank", F.col("line_id")), [], 0, 1
     while True:
-        right, added = (F.lead(column, 2 ** len(names), 0).over(in_order) for column in ("rank", "size"))
-        paired = materialize(suffixes.select(*kept, "size", *named(left=F.col("rank"), right=right, added=added)))
-        doubled, count = number_rows(paired.select("left", "right", "size").distinct().orderBy("left", "right"), "rank")
-        # A doubling that parts no two suffixes shows that those still tied are equal to their ends.
-        if count == distinct:
-            return SuffixArray(paired.select(*kept, F.col("left").alias("rank")), names)
-        renamed = paired.join(doubled.drop("size"), ["left", "right"])
-        suffixes = renamed.select(*kept, "rank", (F.col("size") + F.col("added")).alias("size"))
-        names, distinct = [*names, doubled], count
+        ahead = [
+            F.lead(column, number * span, 0).over(in_order).alias(name)
+            for column, parts in (("rank", _PARTS), ("size", _SIZES))
+            for number, name in enumerate(parts)
+        ]
+        extended = materialize(suffixes.select(*kept, *ahead))
+        doubled, count = number_rows(extended.select(*_PARTS, *_SIZES).distinct().orderBy(*_PARTS), "rank")
+        size = sum(map(F.col, _SIZES)).alias("size")
+        suffixes = extended.join(doubled.drop(*_SIZES), _PARTS).select(*kept, "rank", size)
+        names, span = [*names, doubled], span * len(_PARTS)
+        # A sort that parts no two suffixes shows that those still tied are equal to their ends.
+        if span >= longest or count == distinct:
+            return SuffixArray(materialize(suffixes.drop("size")), names)
+        distinct = count
 
 
 def common_prefixes(ranks: DataFrame, names: list[DataFrame]) -> DataFrame:
-    """For each given `rank`, `shared`: the length of its longest common prefix with the rank before it."""
+    """For each given `rank`, `shared`: the length of its longest common prefix with the rank before it.
+
+    The two names are taken apart, the equal parts at their start are counted, and the first unequal ones go on.
+    """
     pairs = ranks.select("rank", (F.col("rank") - 1).alias("a"), F.col("rank").alias("b"), F.lit(0).alias("shared"))
+    a, b = F.col("a_name"), F.col("b_name")
+    unequal = F.coalesce(*(F.when(a["parts"][number] != b["parts"][number], number) for number in range(len(_PARTS))))
+    offsets = F.array(*accumulate(map(F.col, _SIZES[:-1]), initial=F.lit(0)))
     for doubled in reversed(names):
-        halves = doubled.select("rank", F.struct("left", "right", "size"))
-        a, b = F.col("a_halves"), F.col("b_halves")
-        same = a["left"] == b["left"]
-        opened = pairs.join(halves.toDF("a", "a_halves"), "a", "left").join(halves.toDF("b", "b_halves"), "b", "left")
-        pairs = opened.select(
-            "rank",
-            F.when(same, a["right"]).otherwise(a["left"]).alias("a"),
-            F.when(same, b["right"]).otherwise(b["left"]).alias("b"),
-            (F.col("shared") + F.when(same, a["size"]).otherwise(0)).alias("shared"),
-        )
-    return pairs.select("rank", F.col("shared").cast("long"))
+        parted = doubled.select("rank", F.struct(F.array(*_PARTS).alias("parts"), offsets.alias("offsets")))
+        opened = pairs.join(parted.toDF("a", "a_name"), "a", "left").join(parted.toDF("b", "b_name"), "b", "left")
+        shared = F.col("shared") + F.coalesce(a["offsets"][unequal], F.lit(0))
+        pairs = opened.select("rank", a["parts"][unequal], b["parts"][unequal], shared).toDF(*pairs.columns)
+    return pairs.select("rank", "shared")
 
 
 def earlier_copies(array: SuffixArray, block_bits: int = BLOCK_BITS) -> DataFrame:
