@@ -31,9 +31,12 @@ from wickwire.operators.balance import task_count
 from wickwire.scratch import materialize
 
 _SHARD = "shard int, dtype string, n_documents long, n_tokens long"
-_TEXTS_PER_CALL = 2_000
 _IDS_PER_BATCH = 2**20
 
+# Byte-level vocabularies spell the bytes that print nothing in Latin-1 as the characters from U+0100 on.
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_VISIBLE = "".join(chr(0x100 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte) for byte in range(256))
+
 
 class TextEncoder:
     """A tokenizer of the tokenizers library that adds no special tokens, and takes their names as ordinary text."""
@@ -51,16 +54,24 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> TokenIds:
         if self.memo:
-            return encode_by_chunk(texts, self.memo, lambda chunks: self._packed([chunk.decode() for chunk in chunks]))
-        packed = self._packed(texts.to_pylist())
+            return encode_by_chunk(texts, self.memo, self._packed_chunks)
+        packed = list(map(self._packed, texts.to_pylist()))
         return TokenIds(np.frombuffer(b"".join(packed), np.uint32), offsets_of([len(ids) // 4 for ids in packed]))
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
+    def _packed_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """A word with at most one space before it needs no splitting, so it goes straight to the library's model."""
+        tokenize = self.tokenizer.model.tokenize
+        return [
+            array("I", [token.id for token in tokenize(chunk.decode("latin-1").translate(_VISIBLE))]).tobytes()
+            if (text := chunk.decode()).removeprefix(" ").isalpha()
+            else self._packed(text)
+            for chunk in chunks
+        ]
+
+    def _packed(self, text: str) -> bytes:
         # Pickling a tokenizer loses this setting.
         self.tokenizer.encode_special_tokens = True
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        encodings = (self.tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return [array("I", encoding.ids).tobytes() for encoding in chain.from_iterable(encodings)]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
