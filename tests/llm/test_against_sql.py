@@ -10,4 +10,5 @@ def test_the_query_matches_its_statement(spark, small, name):
     for table in ("documents", "benchmark"):
         database.execute(f"create view {table} as from '{small}/{table}.parquet'")
     expected = database.sql(getattr(expected_sql, name.upper()))
-    assert sorted(getattr(queries, name)(spark, small).select(*expected.columns).collect()) == sorted(expected.fetchall())
+    found = getattr(queries, name)(spark, small).select(*expected.columns)
+    assert sorted(found.collect()) == sorted(expected.fetchall())

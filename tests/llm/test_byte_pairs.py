@@ -57,7 +57,8 @@ def test_unknown_and_null_ids_decode_to_null(spark, codec):
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark, codec):
-    docs = with_clashing_columns(documents(spark, [(1, "hello"), (1, "hello"), (None, "hello")]), "token_ids", "decoded")
+    rows = [(1, "hello"), (1, "hello"), (None, "hello")]
+    docs = with_clashing_columns(documents(spark, rows), "token_ids", "decoded")
     coded = with_round_trip(docs, codec)
     assert coded.columns == docs.columns
     assert [(row.token_ids, row.decoded, row["a.b"]) for row in coded.collect()] == [([31373], b"hello", "mine")] * 3

@@ -43,7 +43,7 @@ def test_each_distinct_ngram_is_a_feature_and_none_spans_two_texts():
 
 
 def test_a_sample_is_bounded_per_label_and_keeps_rare_labels_whole(spark):
-    docs = spark.range(3000).selectExpr("id as doc_id", "cast(id as string) as text", "if(id < 7, 'rare', 'hot') as label")
+    docs = spark.range(3000).selectExpr("id as doc_id", "string(id) as text", "if(id < 7, 'rare', 'hot') as label")
     _, sizes = labelled_sample(docs.union(docs), docs.union(docs).select("doc_id", "label"), per_label=20)
     assert sizes == {"hot": 20, "rare": 7}
 

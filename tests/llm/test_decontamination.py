@@ -55,7 +55,8 @@ def test_hits_equal_those_of_trying_every_place(spark, block_bytes):
         assert (row.n_words, row.n_hit) == (len(words_of(row.text)), len({place for _, place in hit}))
         assert {(m.item_id, place) for m in row.matches for place in range(m.start, m.start + m.length)} == hit
         for m in row.matches:
-            assert common_length(words_of(row.text)[m.start :], words_of(items[int(m.item_id)])[m.item_start :]) >= m.length
+            quoted = words_of(items[int(m.item_id)])[m.item_start :]
+            assert common_length(words_of(row.text)[m.start :], quoted) >= m.length
 
 
 def test_longest_matches_equal_those_of_trying_every_place(spark):

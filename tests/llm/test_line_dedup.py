@@ -38,7 +38,7 @@ def test_runs_equal_those_of_comparing_all_suffixes(spark):
 
 def test_ranks_sort_the_suffixes_and_neighbours_share_their_true_prefix(spark):
     sequences = [(2, 1, 3, 1, 3, 1), (1, 3, 1, 2), (1, 3, 1), (3, 3)]
-    rows = [(doc, place, len(lines), 1, line) for doc, lines in enumerate(sequences) for place, line in enumerate(lines)]
+    rows = [(doc, at, len(lines), 1, line) for doc, lines in enumerate(sequences) for at, line in enumerate(lines)]
     array = sort_suffixes(spark.createDataFrame(rows, ["sequence", "start", "stop", "size", "line_id"]))
     ordered = sorted({lines[place:] for lines in sequences for place in range(len(lines))})
     assert all(ordered[row.rank - 1] == sequences[row.sequence][row.start :] for row in array.suffixes.collect())

@@ -9,7 +9,8 @@ from wickwire.llm.syncmers import CHARACTERS, Syncmers, likeness, shared_passage
 def spark_hash(*values):
     state = 42
     for value in values:
-        state = xxh64_intdigest(value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True), state)
+        content = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        state = xxh64_intdigest(content, state)
     return state - 2**64 * (state >> 63)
 
 

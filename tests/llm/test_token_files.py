@@ -54,7 +54,8 @@ def test_null_and_repeated_ids_clashing_columns_and_wide_ids(spark, encoder, tmp
     docs = documents(spark, [(2**62, "hello"), (-3, "hello"), (-3, "hello"), (None, None)])
     write_token_files(with_clashing_columns(docs, "shard"), str(tmp_path), encoder, end_id=70_000, shards=1)
     hello = [31373, 70_000]
-    assert stored(spark, tmp_path) == [(None, 0, 1, [70_000]), (-3, 1, 2, hello), (-3, 3, 2, hello), (2**62, 5, 2, hello)]
+    expected = [(None, 0, 1, [70_000]), (-3, 1, 2, hello), (-3, 3, 2, hello), (2**62, 5, 2, hello)]
+    assert stored(spark, tmp_path) == expected
 
 
 def test_no_rows_give_an_empty_dataset_that_is_not_overwritten(spark, encoder, tmp_path):

@@ -39,7 +39,8 @@ def test_counts_equal_the_unigram_tokenizers(spark, counter, library_count):
 def test_ties_unknown_characters_and_pieces_across_words(seed, byte_fallback):
     chance = random.Random(seed)
     inner = f"abé{WORD_START}" if seed % 2 else "abé"
-    pieces = (chance.choice(f"abé{WORD_START}") + "".join(chance.choices(inner, k=chance.randint(0, 3))) for _ in range(25))
+    firsts = chance.choices(f"abé{WORD_START}", k=25)
+    pieces = (first + "".join(chance.choices(inner, k=chance.randint(0, 3))) for first in firsts)
     scores = {piece: -float(len(piece) + chance.randint(0, 1)) for piece in pieces}
     texts = ["".join(chance.choices(f"aabbé語{WORD_START}", k=chance.randint(0, 30))) for _ in range(200)]
     model = library_model(scores, byte_fallback)

@@ -28,7 +28,8 @@ def http(body, *lines):
 
 def header_for(block, name, kind="response", more=()):
     lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{name}>", "WARC-Date: 2025-03-01T00:00:00Z", *more]
-    return "\r\n".join(["WARC/1.0", *lines, f"WARC-Target-URI: http://{name}.example/", f"Content-Length: {len(block)}"])
+    lines += [f"WARC-Target-URI: http://{name}.example/", f"Content-Length: {len(block)}"]
+    return "\r\n".join(["WARC/1.0", *lines])
 
 
 def record(block, name, kind="response", more=()):
@@ -50,7 +51,8 @@ def gzip_members(data):
 
 def test_a_page_gives_its_title_links_and_visible_text():
     links = [{"tag": "a", "url": "/x?a=1&copy=2&b", "text": "the link"}, {"tag": "img", "url": "i.png", "text": ""}]
-    assert read_page(PAGE.decode()) == {"title": "A & B", "links": links, "text": "A & B\nOne two three\n4 < 5 the link"}
+    text = "A & B\nOne two three\n4 < 5 the link"
+    assert read_page(PAGE.decode()) == {"title": "A & B", "links": links, "text": text}
 
 
 @pytest.mark.parametrize("unclosed", ["<a ", '<a b="', "<!--", "<script>", "<", "<!", "<a href=x>"])
@@ -85,7 +87,7 @@ def test_derivative_files_refer_to_their_sources_and_keep_fields_and_digests(spa
     records = [
         record(b"software: test", "info", "warcinfo"),
         record(page, "page", more=[f"WARC-Block-Digest: {digest_of(page)}", "X-Folded: a", "\tb"]),
-        record(http(b"\x89PNG", "Content-Type: image/png"), "image", more=[f"warc-block-digest: {digest_of(b'other')}"]),
+        record(http(b"\x89PNG", "Content-Type: image/png"), "image", more=[f"warc-block-digest: {digest_of(b'')}"]),
         record(http(long_text.encode()), "long", more=["WARC-Payload-Digest: sha256:kept"]),
     ]
     (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
@@ -106,7 +108,8 @@ def test_derivative_files_refer_to_their_sources_and_keep_fields_and_digests(spa
     assert about["http"] == {"status": 200, "fields": [{"name": "Set-Cookie", "value": value} for value in "ab"]}
     assert {"name": "X-Folded", "value": "a b"} in about["warc"]["fields"] and len(about["warc"]["fields"]) == 7
     assert (about["warc"]["block_is_intact"], about["warc"]["payload_digest"]) == (True, digest_of(PAGE))
-    assert (derived["image", "wat"]["warc"]["block_is_intact"], derived["image", "wat"]["problem"]) == (False, "not_text")
+    image = derived["image", "wat"]
+    assert (image["warc"]["block_is_intact"], image["problem"]) == (False, "not_text")
     assert derived["long", "wat"]["warc"]["payload_digest"] == "sha256:kept"
 
 

@@ -6,8 +6,8 @@ NEAR_DUPLICATES = rf"""
 with recursive worded as (
     select doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') as words from documents
 ), shingles as (
-    select distinct doc_id, unnest([array_to_string(words[i:i + 4], ' ') for i in range(1, greatest(len(words) - 3, 2))])
-        as shingle
+    select distinct doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') for i in range(1, greatest(len(words) - 3, 2))]) as shingle
     from worded where len(words) > 0
 ), sizes as (
     select doc_id, count(shingle) as n_shingles from documents left join shingles using (doc_id) group by doc_id

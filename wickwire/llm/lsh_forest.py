@@ -36,8 +36,8 @@ def search_forest(sketches: DataFrame, trees: int, percent: int, leaf_size: int)
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_neighbours(rows, percent, leaf_size) for rows in gathered(batches, _ROWS_PER_SCAN))
 
-    signature = F.col("signature")
-    labels = F.arrays_zip(F.slice(signature, 1, trees).alias("root"), F.slice(signature, trees + 1, trees).alias("rest"))
+    roots, rests = F.slice("signature", 1, trees), F.slice("signature", trees + 1, trees)
+    labels = F.arrays_zip(roots.alias("root"), rests.alias("rest"))
     entries = sketches.select("doc_id", "size", F.posexplode(labels).alias("tree", "label"))
     ordered = entries.select("tree", "label.*", "doc_id", "size").orderBy("tree", "root", "rest", "doc_id")
     found = materialize(ordered.mapInArrow(scan, "low long, high long").distinct())

@@ -96,11 +96,13 @@ def with_fingerprints(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFra
 def shared_passages(docs: DataFrame, scheme: Syncmers = Syncmers(), min_anchors: int = 2) -> DataFrame:
     """Where documents repeat earlier ones: `doc_id`, `start`, `stop`, `source_id`, `source_start` and `n_anchors`.
 
-    Each anchor is matched with its first place in the corpus only, so a passage in n documents gives n - 1 rows. Anchors
-    at the same distance from their sources form one passage. Rows without an id are left out; repeated rows count once.
+    Each anchor is matched with its first place in the corpus only, so a passage in n documents gives n - 1 rows.
+    Anchors at the same distance from their sources form one passage. Rows without an id are left out, and repeated
+    rows count once.
     """
     anchors = materialize(identified(docs).select("doc_id", F.inline(scheme.anchors(F.col("text")))))
-    sources = anchors.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("source"), F.count("*").alias("n"))
+    first_place = F.min(F.struct("doc_id", "position"))
+    sources = anchors.groupBy("hash").agg(first_place.alias("source"), F.count("*").alias("n"))
     matched = anchors.join(materialize(sources.where("n > 1")), "hash").where("doc_id != source.doc_id").distinct()
     shift = (F.col("source.position") - F.col("position")).alias("shift")
     passages = matched.groupBy("doc_id", F.col("source.doc_id").alias("source_id"), shift).agg(

@@ -123,7 +123,8 @@ def _ngram_counts(sample: DataFrame) -> DataFrame:
 
 def log_count_ratios(counts: DataFrame, doubt: float) -> DataFrame:
     """From `hash`, `clean` and `toxic` to each n-gram's `ratio`, shrunk by `doubt` standard errors."""
-    totals = counts.agg(*(F.greatest(F.sum(name), F.lit(1)).alias(name) for name in ("clean", "toxic"))).first().asDict()
+    sums = (F.greatest(F.sum(name), F.lit(1)).alias(name) for name in ("clean", "toxic"))
+    totals = counts.agg(*sums).first().asDict()
     clean, toxic = (F.col(name) + _PSEUDO_COUNT * total / sum(totals.values()) for name, total in totals.items())
     ratio = F.log(toxic / totals["toxic"]) - F.log(clean / totals["clean"])
     shrunk = F.greatest(F.abs(ratio) - doubt * F.sqrt(1 / clean + 1 / toxic), F.lit(0))
