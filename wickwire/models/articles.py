@@ -1,31 +1,33 @@
 """Learning an article's sentiment and its tag from its text.
 
-Both models take two passes over the training texts, where gradient descent would take dozens: one aggregate picks
-the few hundred words that say most about the label, and a closed-form fit on those follows.
+Every word is hashed to a feature, and none is ruled out beforehand. The fits give weight to the features that say more
+about the label than chance would.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, RegexTokenizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, RegexTokenizer, VectorSlicer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwire.functions.columns import clamp, count_if, named
+from wickwire.functions.columns import clamp, named
 from wickwire.ingest.news_messages import first_articles
 from wickwire.models.holdout import split_by_time
 from wickwire.operators.balance import spread
 from wickwire.scratch import materialize, new_folder
 from wickwire.sources.warehouse import read_table
 
-SENTIMENT_WORDS = 512
-# The ridge penalty, in articles: it matters less the more of them there are.
-SENTIMENT_PENALTY = 0.3
+WORD_FEATURES = 2**18
+# The lasso's penalty, in standard errors of the mean score: it matters less the more articles there are.
+SENTIMENT_PENALTY = 1.0
 
 MAIN_TAGS = 10
-WORDS_PER_TAG = 16
 
 
 def article_texts(messages: DataFrame) -> DataFrame:
@@ -40,38 +42,40 @@ def article_examples(messages: DataFrame) -> DataFrame:
     return spread(split_by_time(article_texts(messages), "created_date", "msg_id"), "msg_id")
 
 
-def _tokenizer() -> RegexTokenizer:
+def word_splitter() -> RegexTokenizer:
     return RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False)
 
 
-def word_uses(articles: DataFrame) -> DataFrame:
-    """One row per article and different `word` of its text."""
-    return _tokenizer().transform(articles).withColumn("word", F.explode(F.array_distinct("words")))
+def word_hasher() -> HashingTF:
+    return HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_FEATURES, binary=True)
 
 
-def word_presence(vocabulary: list[str], output: str) -> list[Transformer]:
-    """Pipeline stages from `text` to a vector that tells which of the words it holds."""
-    # The vectorizer refuses an empty vocabulary; the empty word occurs nowhere.
-    return [_tokenizer(), CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", output, binary=True)]
+def weighing(weights: np.ndarray, output: str) -> list:
+    """Pipeline stages from `hashed` to a vector of the features that have any weight, each times its weight."""
+    used = np.flatnonzero(weights).tolist() or [0]
+    return [
+        VectorSlicer(inputCol="hashed", outputCol="used", indices=used),
+        ElementwiseProduct(scalingVec=Vectors.dense(weights[used]), inputCol="used", outputCol=output),
+    ]
 
 
-def _most_telling(training: DataFrame, evidence: Column, count: int) -> list[str]:
-    ranked = word_uses(training).groupBy("word").agg(F.round(evidence, 6).alias("evidence"))
-    return [row["word"] for row in ranked.orderBy(F.desc("evidence"), "word").take(count)]
+def _hashed(articles: DataFrame) -> DataFrame:
+    return word_hasher().transform(word_splitter().transform(articles))
 
 
 def train_sentiment(training: DataFrame) -> PipelineModel | None:
-    """A ridge regression of `sentiment_score` on the words of `text`; None without articles."""
-    count, mean = training.agg(F.count("*"), F.avg("sentiment_score")).first()
-    if not count:
+    """A lasso regression of `sentiment_score` on the words of `text`; None without articles."""
+    totals = F.count("*"), F.stddev_pop("sentiment_score"), Summarizer.max(F.col("hashed"))
+    if training.isEmpty():
         return None
-    evidence = F.abs(F.avg("sentiment_score") - mean) * F.sqrt(F.count("*"))
+    count, deviation, occurs = _hashed(training).agg(*totals).first()
+    penalty = SENTIMENT_PENALTY * deviation / np.sqrt(count)
     stages = [
-        *word_presence(_most_telling(training, evidence, SENTIMENT_WORDS), "presence"),
+        word_splitter(),
+        word_hasher(),
+        *weighing(occurs.toArray(), "presence"),
         Normalizer(inputCol="presence", outputCol="features"),
-        LinearRegression(
-            labelCol="sentiment_score", solver="normal", regParam=SENTIMENT_PENALTY / count, standardization=False
-        ),
+        LinearRegression(labelCol="sentiment_score", solver="l-bfgs", regParam=penalty, elasticNetParam=1, tol=1e-3),
     ]
     return Pipeline(stages=stages).fit(training)
 
@@ -105,17 +109,20 @@ def suggest_tags(examples: DataFrame) -> DataFrame:
     else:
         label = F.array_position(classes, tag) - 1
         training = examples.where(is_training & tag.isin(*sizes)).withColumn("label", label)
-        vocabulary = _most_telling(training, _chi_squared(sizes), WORDS_PER_TAG * len(sizes))
-        stages = [*word_presence(vocabulary, "features"), NaiveBayes()]
+        stages = [word_splitter(), word_hasher(), *weighing(_tag_evidence(training), "features"), NaiveBayes()]
         predicted = Pipeline(stages=stages).fit(training).transform(asked)
     answer = F.get(classes, F.col("prediction").cast("int"))
     return predicted.select("url", *named(actual_tag=tag, predicted_tag=answer))
 
 
-def _chi_squared(sizes: dict[str, int]) -> Column:
-    """How unevenly a word's articles spread over the tags; the added 1 keeps rare words from winning by chance."""
-    expected = {tag: F.count("*") * (size / sum(sizes.values())) for tag, size in sizes.items()}
-    return sum((count_if(F.col("tag_name") == tag) - even) ** 2 / (even + 1) for tag, even in expected.items())
+def _tag_evidence(training: DataFrame) -> np.ndarray:
+    """Per feature, from 0 to 1, how much more unevenly it spreads over the tags than chance would spread it."""
+    per_tag = _hashed(training).groupBy("label").agg(Summarizer.sum(F.col("hashed"))).collect()
+    found = np.array([uses.toArray() for _, uses in per_tag])
+    even = np.outer(found.sum(axis=1), found.sum(axis=0)) / max(found.sum(), 1)
+    # The added 1 keeps rare words from winning by chance.
+    chi_squared = ((found - even) ** 2 / (even + 1)).sum(axis=0)
+    return 1 - len(found) / np.maximum(chi_squared, len(found))
 
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,26 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickwire.functions.clock import day_of
 from wickwire.functions.columns import named
-from wickwire.models.articles import article_texts, word_presence, word_uses
+from wickwire.models.articles import article_texts, weighing, word_hasher, word_splitter
 from wickwire.operators.balance import spread
+from wickwire.operators.ranking import top_per_group
+from wickwire.scratch import materialize
 from wickwire.sources.warehouse import read_table
 
 THEMES = 10
 NO_THEME = -1
-PASSES = 12
-VOCABULARY_SIZE = 1_000
+# K-means ends when no centre turns by more than this cosine distance.
+TOLERANCE = 1e-4
 # Words in a larger share of the articles belong to the language and not to a theme.
 COMMON_SHARE = 0.35
+# A word in this share of the articles weighs half, since it is too rare to hold a theme together.
+RARE_SHARE = 0.06
 LABEL_WORDS = 6
 
 
@@ -29,27 +32,37 @@ def with_themes(articles: DataFrame, themes: int = THEMES, seed: int = 7) -> Dat
     """Add to every article its `theme_no`, and as `theme_words` the words that set this theme apart.
 
     Articles become vectors of the words they hold, rarer words weighing more, and k-means groups them by the angles
-    between these; by distance, single short articles would end up as themes of their own. An article without any of
-    the words has no direction, and gets `NO_THEME`.
+    between these; by distance, single short articles would end up as themes of their own. An article with only
+    common words has no direction, and gets `NO_THEME`.
     """
-    count, unthemed = articles.count(), {"theme_no": F.lit(NO_THEME), "theme_words": F.lit("")}
-    frequencies = word_uses(articles).groupBy("word").count().where(F.col("count") <= COMMON_SHARE * count)
-    vocabulary = dict(frequencies.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
-    if not vocabulary:
-        return articles.withColumns(unthemed)
+    count, split = articles.count(), word_splitter().transform(articles)
+    frequencies = split.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    # There are at most three times as many of these as the average article has words.
+    common = " ".join(word for word, _ in frequencies.where(F.col("count") > COMMON_SHARE * count).collect())
+    worded = split.withColumn("words", F.array_except("words", F.split(F.lit(common), " ")))
+    unthemed = named(theme_no=F.lit(NO_THEME), theme_words=F.lit(""))
+    wordless = worded.where(F.size("words") == 0).select(*articles.columns, *unthemed)
+    hashed = word_hasher().transform(materialize(worded.where(F.size("words") > 0)))
+    if hashed.isEmpty():
+        return wordless
 
-    rarity = Vectors.dense(np.log(count / np.array(list(vocabulary.values()))))
-    weighing = ElementwiseProduct(scalingVec=rarity, inputCol="presence", outputCol="features")
-    vectors = PipelineModel([*word_presence(list(vocabulary), "presence"), weighing]).transform(articles)
-    has_direction = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    clustering = KMeans(k=themes, seed=seed, maxIter=PASSES, distanceMeasure="cosine", predictionCol="theme_no")
-    model = clustering.fit(vectors.where(has_direction))
+    uses = hashed.agg(Summarizer.sum(F.col("hashed"))).first()[0].toArray()
+    rarity, reach = np.log((count + 1) / np.maximum(uses, 1)), uses / (uses + RARE_SHARE * count)
+    vectors = PipelineModel(weighing(rarity * reach, "features")).transform(hashed)
+    clustering = KMeans(k=themes, seed=seed, tol=TOLERANCE, maxIter=2**31 - 1, distanceMeasure="cosine")
+    themed = clustering.setPredictionCol("theme_no").fit(vectors).transform(vectors)
+    labelled = themed.join(_labels(themed, count), "theme_no")
+    return labelled.select(*articles.columns, "theme_no", "theme_words").union(wordless)
 
-    centres, words = np.array(model.clusterCenters()), np.array(list(vocabulary))
-    labels = [" ".join(words[np.argsort(-lead, kind="stable")[:LABEL_WORDS]]) for lead in centres - centres.mean(0)]
-    theme_words = F.get(F.lit(labels), F.col("theme_no")).alias("theme_words")
-    themed = model.transform(vectors.where(has_direction)).select(*articles.columns, "theme_no", theme_words)
-    return themed.union(vectors.where(~has_direction).select(*articles.columns, *named(**unthemed)))
+
+def _labels(themed: DataFrame, count: int) -> DataFrame:
+    """Per theme, the words that the most of its articles hold beyond their share in all articles."""
+    uses = materialize(themed.select("theme_no", F.explode("words").alias("word")).groupBy("theme_no", "word").count())
+    sized = uses.join(themed.groupBy("theme_no").agg(F.count("*").alias("size")), "theme_no")
+    lead = F.col("count") - F.sum("count").over(Window.partitionBy("word")) / count * F.col("size")
+    top = top_per_group(sized.withColumn("lead", lead), ["theme_no"], [F.desc("lead"), "word"], LABEL_WORDS, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return materialize(top.groupBy("theme_no").agg(F.array_join(in_order, " ").alias("theme_words")))
 
 
 def themes_by_day(themed: DataFrame) -> DataFrame:
