@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwire.functions.columns import ColumnOrName
+from wickwire.operators.balance import task_count
 
 # Up to this rank Spark cuts every group down in each map task, before the shuffle.
 MOST_RANKED = 1_000
@@ -18,6 +19,9 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first `count` rows in the given order, numbered from 1 in the column `rank`."""
     if count > MOST_RANKED:
-        raise ValueError(f"at most {MOST_RANKED} rows per group can be ranked without shuffling whole groups")
+        # Beyond it, each group is first cut down in slices, so that no task sorts the whole of a hot one.
+        share = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession)))
+        within_share = F.row_number().over(Window.partitionBy(*keys, share).orderBy(*order))
+        rows = rows.withColumn(rank, within_share).where(F.col(rank) <= count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)

@@ -8,7 +8,6 @@ shuffled only once, by series and segment.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from wickwire.functions.clock import to_micros
-from wickwire.functions.columns import look_up, named
+from wickwire.functions.columns import named
 from wickwire.operators.balance import task_count
 from wickwire.scratch import materialize
 
@@ -25,6 +24,7 @@ from wickwire.scratch import materialize
 LONGEST_SERIES = "spark.wickwire.longestSeries"
 
 _NEVER_TOO_LONG = 20_000
+_ALWAYS_TOO_LONG = 10_000_000
 _SEGMENTS_PER_TASK = 4
 _CELLS_PER_SEGMENT = 32
 
@@ -109,41 +109,42 @@ def cut_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], befor
     # Two series with one hash merely share a cell width.
     series, size = F.xxhash64(*keys).alias("_series"), F.col("_size")
     measures = named(_size=F.count("*"), _spacing=(axis(F.max(order[0])) - axis(F.min(order[0]))) / F.count("*"))
-    spacings, longest = _long_series(rows, rows.groupBy(series).agg(*measures))
-    if not spacings:
+    long_series, longest = _long_series(rows, rows.groupBy(series).agg(*measures))
+    if long_series is None:
         return Segments(rows, keys, order, is_cut=False)
 
     # Cells are narrowed until none is crowded, which takes a second pass only where the rows cluster.
     segment_size = max(longest // _SEGMENTS_PER_TASK, _CELLS_PER_SEGMENT)
-    widths: dict[int, float] = {}
-    while spacings:
-        widths |= {key: _cell_width(spacing, segment_size) for key, spacing in spacings.items()}
-        celled = rows.withColumn("_cell", F.floor(axis(F.col(order[0])) / look_up(widths, series)))
-        cells = materialize(celled.where(series.isin(*widths)).groupBy(*keys, "_cell").agg(*measures))
-        crowded = cells.where((size > segment_size / 2) & (F.col("_spacing") > 0))
-        spacings = dict(crowded.groupBy(series).min("_spacing").take(len(widths)))
+    spacings = long_series.select("_series", "_spacing")
+    cell = F.floor(axis(F.col(order[0])) / _cell_width(F.col("_spacing"), segment_size))
+    while True:
+        celled = rows.select("*", series).join(spacings, "_series", "left").select(*rows.columns, cell.alias("_cell"))
+        cells = materialize(celled.dropna(subset="_cell").groupBy(*keys, "_cell").agg(*measures))
+        crowded = cells.where((size > segment_size / 2) & (F.col("_spacing") > 0)).select(series, "_spacing")
+        if crowded.isEmpty():
+            break
+        spacings = materialize(spacings.union(crowded).groupBy("_series").agg(F.min("_spacing").alias("_spacing")))
 
     routes = materialize(_routes(cells, keys, segment_size, before, after))
     return Segments(celled.join(routes, [*keys, "_cell"], "left").drop("_cell"), keys, order, is_cut=True)
 
 
-def _long_series(rows: DataFrame, measured: DataFrame) -> tuple[dict[int, float], int]:
-    """The mean distance between the rows of each series that is too long, and the length that is still allowed.
+def _long_series(rows: DataFrame, measured: DataFrame) -> tuple[DataFrame | None, int]:
+    """The measures of all series that are too long, None if there are none, and the length that is still allowed.
 
-    Too long means more than a task's fair share of all rows, so there are fewer such series than tasks.
+    Too long means more than a task's fair share of all rows, or more than any task should sort.
     """
     tasks, configured = task_count(rows.sparkSession), int(rows.sparkSession.conf.get(LONGEST_SERIES, "0"))
-    divisible = measured.where((F.col("_size") > (configured or _NEVER_TOO_LONG)) & (F.col("_spacing") > 0))
-    candidates = divisible.orderBy(F.desc("_size")).take(tasks)
-    if not candidates:
-        return {}, configured
-    longest = configured or max(rows.count() // tasks, _NEVER_TOO_LONG)
-    return {series: spacing for series, size, spacing in candidates if size > longest}, longest
+    divisible = measured.where(F.col("_spacing") > 0)
+    total, largest = measured.agg(F.sum("_size"), F.max(F.when(F.col("_spacing") > 0, F.col("_size")))).first()
+    longest = configured or min(max((total or 0) // tasks, _NEVER_TOO_LONG), _ALWAYS_TOO_LONG)
+    return materialize(divisible.where(F.col("_size") > longest)) if (largest or 0) > longest else None, longest
 
 
-def _cell_width(spacing: float, segment_size: int) -> float:
-    """A whole power of two, by which doubles divide exactly."""
-    return 2.0 ** max(math.floor(math.log2(spacing * segment_size / _CELLS_PER_SEGMENT)), 0)
+def _cell_width(spacing: Column, segment_size: int) -> Column:
+    """A whole power of two, by which doubles divide exactly; null without a spacing."""
+    exponent = F.floor(F.log2(spacing * segment_size / _CELLS_PER_SEGMENT))
+    return F.pow(2.0, F.when(exponent < 0, 0).otherwise(exponent))
 
 
 def _routes(cells: DataFrame, keys: Sequence[str], limit: int, before: int, after: int) -> DataFrame:
