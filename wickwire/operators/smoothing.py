@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwire.scratch import materialize
+
 # exp(-x) is exactly zero as a double from here on.
 _UNDERFLOW = 746
 # exp(x) leaves room for values up to 1e90 below here.
@@ -34,9 +36,8 @@ def with_fading_sums(rows: DataFrame, keys: Sequence[str], clock: str, block: in
         raise ValueError("the block is too long for so fast a rate")
     partition = [*keys, "_block"]
     age = F.pmod(F.col(clock), F.lit(block))
-    scaled = rows.withColumns(
-        {"_block": F.col(clock) - age, **{name: term.value * F.exp(age * term.rate) for name, term in terms.items()}}
-    )
+    grown = {name: term.value * F.exp(age * term.rate) for name, term in terms.items()}
+    scaled = materialize(rows.withColumns({"_block": F.col(clock) - age, **grown}))
 
     reach = math.ceil(_UNDERFLOW / min(rates)) + block
     earlier = Window.partitionBy(*keys).orderBy("_block").rangeBetween(-reach, -1)

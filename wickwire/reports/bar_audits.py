@@ -10,6 +10,7 @@ from wickwire.functions.columns import first_label, named, per_label, whole_quot
 from wickwire.functions.prices import BAR, BARS_PER_REQUEST, NAMED_SERIES, POLLED_INTERVALS, SERIES, candle
 from wickwire.operators.lookups import interval_ids
 from wickwire.reports.bars import with_next_open
+from wickwire.scratch import materialize
 from wickwire.sources.schemas import AMOUNTS
 from wickwire.sources.warehouse import read_tables
 
@@ -52,10 +53,9 @@ def coverage(symbols: DataFrame, intervals: DataFrame, bars: DataFrame) -> DataF
     """For every symbol and polled interval: `missing`, `stale` if a length behind the market, or `current`."""
     ids = interval_ids(intervals, *POLLED_INTERVALS)
     polled = bars.where(F.col("interval_id").isin(*ids.values()))
-    found = polled.groupBy(*SERIES).agg(
-        *named(bar_count=F.count("*"), first_open_time=F.min("open_time"), last_open_time=F.max("open_time"))
-    )
-    one_per_interval = polled.groupBy("interval_id").agg(F.max("open_time").alias("market_time"))
+    extent = named(bar_count=F.count("*"), first_open_time=F.min("open_time"), last_open_time=F.max("open_time"))
+    found = materialize(polled.groupBy(*SERIES).agg(*extent))
+    one_per_interval = found.groupBy("interval_id").agg(F.max("last_open_time").alias("market_time"))
 
     pairs = [F.struct(*named(interval_name=F.lit(name), interval_id=F.lit(ids[name]).cast("long"))) for name in ids]
     expected = symbols.select("*", F.inline(F.array(*pairs))).where(F.col("interval_id").isNotNull())

@@ -12,6 +12,8 @@ from wickwire.operators.components import connected_components
 from wickwire.scratch import materialize
 from wickwire.sources.warehouse import read_tables
 
+_PLACES_PER_TASK = 64
+
 
 def symbol_mentions(messages: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per article (`url` and `msg_id`) and symbol, how often title and content spell the ticker exactly."""
@@ -46,12 +48,11 @@ def symbol_links(mentions: DataFrame) -> DataFrame:
     member = F.struct("symbol_id", "last")
     lists = prefixes.groupBy("msg_id").agg(F.sort_array(F.collect_list(member)).alias("members"))
     lists = lists.where(F.size("members") > 1).groupBy("members").agg(F.count("*").alias("copies"))
-    # Each symbol takes the rest of its list along, so the pairs of one long list are shared among the tasks.
-    tails = (
-        lists.select("copies", "members", F.posexplode("members").alias("place", "low"))
-        .select("copies", "low", F.slice("members", F.col("place") + 2, F.size("members")).alias("later"))
-        .repartition("low")
-    )
+    # A long list goes to several tasks before it is sliced, and each of them pairs up one block of its places.
+    blocks = lists.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("members"), F.lit(_PLACES_PER_TASK))))
+    lows = F.posexplode(F.slice("members", F.col("first"), F.lit(_PLACES_PER_TASK))).alias("place", "low")
+    later = F.slice("members", F.col("first") + F.col("place") + 1, F.size("members")).alias("later")
+    tails = blocks.repartition("members", "first").select("*", lows).select("copies", "low", later)
     pairs = (
         tails.select("copies", "low", F.explode("later").alias("high"))
         .groupBy("low", "high")
