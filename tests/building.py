@@ -61,12 +61,12 @@ def export(folder, **tables):
 
 
 def land(folder, layout, rows):
-    """Add one file to a landing folder, later than all before it."""
+    """Add one file to a landing folder. Its time lies before that of all others, which must not matter."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     number = len(os.listdir(folder))
     path = Path(folder) / f"{number}.parquet"
     pq.write_table(arrow_table(layout.columns, rows), path)
-    os.utime(path, (START.timestamp() + number,) * 2)
+    os.utime(path, (START.timestamp() - number,) * 2)
     return str(folder)
 
 
@@ -76,13 +76,12 @@ def exported_rows(data_dir, name):
     return table.sort_by(table.column_names[0]).to_pylist()
 
 
-def land_in_parts(data_dir, layout, folder, parts):
-    """Land an exported table as several files. A topic's files overlap by a message, as after a redelivery."""
+def land_part(data_dir, layout, folder, part, parts):
+    """Land one part of an exported topic as two files with interleaved ids. Parts overlap, as after a redelivery."""
     rows = exported_rows(data_dir, layout.name)
-    size, overlap = len(rows) // parts + 1, layout.id_column == "msg_id"
-    for start in range(0, len(rows), size):
-        land(folder, layout, rows[start : start + size + overlap])
-    return str(folder)
+    size = len(rows) // parts + 1
+    for first in (0, 1):
+        land(folder, layout, rows[part * size + first : (part + 1) * size + 1 : 2])
 
 
 def at(hours):

@@ -47,11 +47,12 @@ def _closes(warehouse):
 def test_bars_are_published_once_as_first_seen_across_batches_and_a_stop(spark, warehouse, tmp_path):
     landed, topic = tmp_path / "responses", FolderTopic(str(tmp_path / "topic"))
     land(landed, KLINE_RESPONSES, [response(1, [element(0), ["x"], element(2, "1.50")]), response(2, None, status=500)])
-    land(landed, KLINE_RESPONSES, [response(3, [element(1), element(2), element(3)]), response(4, [element(0)], "É")])
 
     with stops():
-        publish_prices(str(landed), topic, StoppingWarehouse(warehouse, PUBLISHED_UP_TO.name), None, files_per_batch=1)
-    publish_prices(str(landed), topic, warehouse, None, files_per_batch=1)
+        publish_prices(str(landed), topic, StoppingWarehouse(warehouse, PUBLISHED_UP_TO.name), None)
+    land(landed, KLINE_RESPONSES, [response(4, [element(0)], "É")])
+    land(landed, KLINE_RESPONSES, [response(3, [element(1), element(2), element(3)])])
+    publish_prices(str(landed), topic, warehouse, None)
 
     sent = [(row["msg_key"], json.loads(row["payload"])) for row in topic.read(spark).orderBy("msg_id").collect()]
     hours = [("AAAUSD-1h", 0), ("AAAUSD-1h", 2), ("AAAUSD-1h", 3), ("É-1h", 0)]
@@ -84,11 +85,11 @@ def test_the_first_message_of_a_new_bar_is_stored_once_despite_a_stop(stocked, t
     first = [price_payload(0), price_payload(1, close="7"), price_payload(0, symbol="ZZZUSD"), "{cut off"]
     first += [price_payload(0, symbol="BBBUSD", without=["interval"])]
     second = [price_payload(1, close="8", open_time=millis(at(1)) - 500), price_payload(-3, symbol="aaausd")]
-    land(tmp_path / "topic", MESSAGES, messages(first))
-    topic = FolderTopic(land(tmp_path / "topic", MESSAGES, messages(first + second)), files_per_batch=1)
+    topic = FolderTopic(land(tmp_path / "topic", MESSAGES, messages(first)))
 
     with stops():
         load_prices(topic, StoppingWarehouse(stocked, KLINE_FACT.name))
+    land(tmp_path / "topic", MESSAGES, messages(first + second))
     load_prices(topic, stocked)
 
     assert sorted(stocked.read(SYMBOL_DIM).collect()) == [(1, "AAAUSD"), (9, "ZZZUSD"), (10, "BBBUSD"), (11, "aaausd")]

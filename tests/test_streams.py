@@ -1,9 +1,12 @@
 """Every live job gives the result of its SQL in several batches, with redeliveries, and after dying in between."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.building import StoppingWarehouse, at, land, land_in_parts, messages, news_payload, stops
+from tests.building import StoppingWarehouse, at, frame, land, land_part, messages, news_payload, price_payload, stops
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from wickwire.sources import files
 from wickwire.sources.schemas import MESSAGES, NEWS_MESSAGES, PRICE_MESSAGES
 from wickwire.sources.topics import FolderTopic
 from wickwire.sources.warehouse import Warehouse
@@ -24,23 +27,19 @@ JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def topics(small, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("topics")
-    for layout in BOTH:
-        land_in_parts(small, layout, folder / f"{layout.name}.parquet", 3)
-    return folder
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_a_restart_do_not_change_the_result(spark, topics, in_parallel, name):
+def test_batches_file_order_and_a_restart_do_not_change_the_result(spark, small, tmp_path, in_parallel, name):
     def check(name):
         follow, inputs, table = JOBS[name]
-        sources = [FolderTopic(f"{topics}/{layout.name}.parquet", files_per_batch=1) for layout in inputs]
-        warehouse = Warehouse.temporary(spark)
-        with stops():
-            follow(*sources, StoppingWarehouse(warehouse, table.name, nth=2))
-        assert follow(*sources, warehouse).lastProgress["batchId"] == 2
+        topics, warehouse = tmp_path / name, Warehouse.temporary(spark)
+        sources = [FolderTopic(f"{topics}/{layout.name}.parquet") for layout in inputs]
+        for part in range(3):
+            for layout in BOTH:
+                land_part(small, layout, topics / f"{layout.name}.parquet", part, parts=3)
+            if part == 1:
+                with stops():
+                    follow(*sources, StoppingWarehouse(warehouse, table.name))
+            assert follow(*sources, warehouse).lastProgress["batchId"] == part
 
         found = news.read_bursts(warehouse) if table is news.TAG_RUNS else warehouse.read(table)
         wanted = run_sql(topics, getattr(expected_sql, name))
@@ -59,3 +58,29 @@ def test_a_late_article_joins_two_runs_into_a_burst(warehouse, tmp_path):
     assert deliver([0, 1, 3], first_id=1) == []
     assert deliver([2], first_id=4) == [(at(0), at(3), 4)]
     assert warehouse.read(news.TAG_RUNS).count() == 1
+
+
+def _counted_messages(topic, warehouse):
+    prices.follow_quotes(topic, warehouse)
+    return sum(row["message_count"] for row in warehouse.read(prices.LIVE_QUOTES).collect())
+
+
+def test_a_message_that_lands_after_higher_ids_still_counts_once(warehouse, tmp_path):
+    early, late = messages([price_payload(0), price_payload(1)])
+    assert _counted_messages(FolderTopic(land(tmp_path / "topic", MESSAGES, [late])), warehouse) == 1
+    assert _counted_messages(FolderTopic(land(tmp_path / "topic", MESSAGES, [early, late])), warehouse) == 2
+
+
+def test_publishes_that_died_while_committing_are_never_consumed(spark, warehouse, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    topic, sent = FolderTopic(str(tmp_path / "topic")), frame(spark, MESSAGES, messages([price_payload(0)]))
+    topic.publish(sent.union(sent), ["msg_id"], "b0")
+    next(Path(topic.path).glob("*/_SUCCESS")).unlink()
+    with monkeypatch.context() as patched, stops():
+        patched.setattr(files, "rename", stop)
+        topic.publish(sent.union(sent), ["msg_id"], "b0")
+    assert _counted_messages(topic, warehouse) == 0
+    topic.publish(sent, ["msg_id"], "b0")
+    assert _counted_messages(topic, warehouse) == 1

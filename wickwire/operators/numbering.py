@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -37,3 +38,15 @@ def number_rows(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame,
     start = F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), task)
     numbered = staged.withColumn(name, start + F.col("_serial").bitwiseAND(2**_ROW_BITS - 1))
     return numbered.drop("_serial"), sum(sizes.values())
+
+
+def in_parts(rows: DataFrame, order: str, size: int | None) -> Iterator[DataFrame]:
+    """The rows in consecutive parts of at most `size` by the column `order`, or all at once. No part is empty."""
+    if size is None:
+        yield from () if rows.isEmpty() else (rows,)
+        return
+    if size < 1:
+        raise ValueError("the size of a part must be positive")
+    numbered, count = number_rows(rows.orderBy(order), "_place")
+    for done in range(0, count, size):
+        yield numbered.where(F.col("_place").between(done + 1, done + size)).drop("_place")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wickwire.ingest.news_messages import ARTICLE_COLUMNS, decode_news_messages
 from wickwire.ingest.verdicts import accepted, refused
 from wickwire.operators.dedup import first_per_key, matching
-from wickwire.operators.numbering import number_rows
+from wickwire.operators.numbering import in_parts
 from wickwire.plans.dimensions import add_names
 from wickwire.plans.quarantine import BAD_NEWS_MESSAGES, set_aside
-from wickwire.scratch import materialize, scratch_scope
+from wickwire.scratch import materialize
 from wickwire.session import side_by_side
 from wickwire.sources.schemas import NEWS_FACT, TAG_DIM
 from wickwire.sources.topics import Topic, exported_topic
@@ -33,34 +31,24 @@ def load_news(
     if messages_per_batch is not None and messages_per_batch < 1:
         raise ValueError("messages_per_batch must be positive")
 
-    def store(decoded: DataFrame, _: str) -> None:
-        for part in _in_parts(decoded, messages_per_batch):
-            with scratch_scope(warehouse.spark):
-                store_articles(warehouse, part)
-
     decoded = decode_news_messages(topic.stream(warehouse.spark, messages_per_batch)).drop("content")
-    return run_batches(decoded, store, warehouse.progress_folder("load_news"), period)
+    progress = warehouse.progress_folder("load_news")
+    return run_batches(decoded, lambda rows, _: store_articles(warehouse, rows, messages_per_batch), progress, period)
 
 
-def _in_parts(decoded: DataFrame, size: int | None) -> Iterator[DataFrame]:
-    """A folder topic delivers whole files, so a limit in messages has to be applied here."""
-    if size is None:
-        yield decoded
-        return
-    numbered, count = number_rows(decoded.orderBy("msg_id"), "place")
-    for done in range(0, count, size):
-        yield numbered.where(F.col("place").between(done + 1, done + size)).drop("place")
+def store_articles(warehouse: Warehouse, decoded: DataFrame, per_write: int | None = None) -> None:
+    """Store one batch of decoded messages. Only articles that are added create tags, and tags go in first.
 
-
-def store_articles(warehouse: Warehouse, decoded: DataFrame) -> None:
-    """Store one batch of decoded messages. Only articles that are added create tags, and tags go in first."""
+    The stored urls are probed once, however many writes of `per_write` articles follow.
+    """
     table, valid = warehouse.table(NEWS_FACT), accepted(decoded)
 
     def add_articles() -> None:
         new = first_per_key(valid, ["url"], "msg_id").join(matching(table.read(), valid, ["url"]), "url", "left_anti")
         articles = materialize(new.select("msg_id", *ARTICLE_COLUMNS))
-        tagged = articles.join(add_names(warehouse, TAG_DIM, articles), "tag_name", "left")
-        table.insert(tagged.withColumn("view_number", F.lit(None)))
+        tags = add_names(warehouse, TAG_DIM, articles)
+        for part in in_parts(articles, "msg_id", per_write):
+            table.insert(part.join(tags, "tag_name", "left").withColumn("view_number", F.lit(None)))
 
     side_by_side(warehouse.spark, add_articles, lambda: set_aside(warehouse, BAD_NEWS_MESSAGES, refused(decoded)))
 

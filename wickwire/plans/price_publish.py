@@ -32,7 +32,6 @@ def publish_prices(
     topic: Topic,
     warehouse: Warehouse,
     period: float | None = PRICE_PERIOD,
-    files_per_batch: int | None = None,
     closed_only: bool = False,
 ) -> StreamingQuery:
     """Publish every bar in the folder `responses` that opens later than all its series' bars before it.
@@ -41,7 +40,7 @@ def publish_prices(
     first seen, or with `closed_only` waits for an answer fetched after its close. The warehouse keeps the progress,
     each series' last open time and the quarantine. With `period=None` the job takes what has landed and ends.
     """
-    elements = decode_responses(stream_landed(warehouse.spark, responses, KLINE_RESPONSES, files_per_batch))
+    elements = decode_responses(stream_landed(warehouse.spark, responses, KLINE_RESPONSES))
     if closed_only:
         elements = elements.where(~is_ok() | (F.col("fetched_at") > F.col("close_time")))
     progress = warehouse.progress_folder("publish_prices")

@@ -2,28 +2,103 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wickwire.functions.clock import day_of, month_of
+from wickwire.functions.columns import count_if, named
+from wickwire.operators.numbering import number_rows
 from wickwire.plans.news_publish import PUBLISHED_URLS
 from wickwire.plans.price_publish import PUBLISHED_UP_TO
 from wickwire.plans.quarantine import QUARANTINE
 from wickwire.plans.revisions import INDICATOR_RECORD
-from wickwire.sources.schemas import STAR_SCHEMA
+from wickwire.session import side_by_side
+from wickwire.sources.schemas import EXPORT_OF, INDICATOR_FACT, KLINE_FACT, NEWS_FACT, STAR_SCHEMA, Layout
+from wickwire.sources.table import NO_MONTH, Table, month_number
 from wickwire.sources.warehouse import Warehouse
 from wickwire.streaming.indicators import LIVE_INDICATORS
 from wickwire.streaming.monitor import FIRST_DELIVERIES, INGEST_COUNTS
 from wickwire.streaming.news import PASSED_NEWS, TAG_RUNS, TAG_WINDOWS
 from wickwire.streaming.pairing import PAIRS, SEEN_ARTICLES, SEEN_BARS
-from wickwire.streaming.prices import CANDLE_BARS, LIVE_CANDLES, LIVE_QUOTES, PRICE_ALERTS
+from wickwire.streaming.prices import CANDLE_BARS, LIVE_CANDLES, LIVE_QUOTES, PRICE_ALERTS, QUOTED_MESSAGES
+
+FACTS = (KLINE_FACT, INDICATOR_FACT, NEWS_FACT)
+TARGET_FILE_BYTES = 2**27
 
 _LIVE = (LIVE_INDICATORS, LIVE_QUOTES, LIVE_CANDLES, PRICE_ALERTS, TAG_WINDOWS, TAG_RUNS, PASSED_NEWS, PAIRS)
-_BOOKKEEPING = (INGEST_COUNTS, INDICATOR_RECORD, PUBLISHED_UP_TO, PUBLISHED_URLS, CANDLE_BARS, SEEN_ARTICLES, SEEN_BARS)
+_BOOKKEEPING = (INGEST_COUNTS, INDICATOR_RECORD, PUBLISHED_UP_TO, PUBLISHED_URLS)
+_SEEN = (CANDLE_BARS, QUOTED_MESSAGES, SEEN_ARTICLES, SEEN_BARS, *FIRST_DELIVERIES)
 
 # Every table that a warehouse can hold, by name.
-TABLES = {layout.name: layout for layout in (*STAR_SCHEMA, *_LIVE, *QUARANTINE, *_BOOKKEEPING, *FIRST_DELIVERIES)}
+TABLES = {layout.name: layout for layout in (*STAR_SCHEMA, *_LIVE, *QUARANTINE, *_BOOKKEEPING, *_SEEN)}
 
 
-def compact_warehouse(warehouse: Warehouse) -> list[str]:
-    """Fold the many small writes of every table into one. Run it between jobs that ended well, not beside them.
+def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Merge the fact tables' small files month by month, and fold the writes of every other or revised table into one.
 
-    Returns the folders that are no longer read. They are left in place, since a running report may still need them.
+    Run it between jobs that ended well, not beside them. Returns the folders that are no longer read. They are left in
+    place, since a running report may still need them.
     """
-    return [folder for layout in TABLES.values() for folder in warehouse.table(layout).compact()]
+    unused = []
+    for table in map(warehouse.table, TABLES.values()):
+        if table.layout in FACTS and table.is_written() and not table.has_upserts():
+            merge_small_files(table, target_bytes)
+            unused += table.unused_folders()
+        else:
+            unused += table.compact()
+    return unused
+
+
+def merge_small_files(table: Table, target_bytes: int) -> None:
+    """Rewrite the months that have gained small files and would fit into fewer files of about `target_bytes`."""
+    is_small = F.col("length") < target_bytes / 2
+    months = table.data_files().groupBy("month").agg(
+        *named(
+            wanted=F.ceil(F.sum("length") / target_bytes),
+            found=F.count("*"),
+            gained=count_if(is_small & ~F.col("write").contains("-merge-")),
+        )
+    )
+    if wanted := dict(months.where("gained > 0 AND found > wanted").select("month", "wanted").collect()):
+        table.merge_months(wanted)
+
+
+def _store_by_day(table: Table, rows: DataFrame) -> None:
+    """Append rows as a daily load would have left them, each day in a file of its own."""
+    day = day_of(table.layout.time)
+    days, count = number_rows(rows.select(day.alias("day")).distinct(), "day_no")
+    numbered = rows.join(days, day.eqNullSafe(F.col("day")))
+    table.append(numbered.repartitionById(max(count, 1), (F.col("day_no") - 1).cast("int")))
+
+
+def _files_per_month(table: Table, name: str) -> DataFrame:
+    return table.data_files().groupBy("month").agg(F.count("*").alias(name))
+
+
+def _months_of(table: Table, files_before: DataFrame) -> DataFrame:
+    layout, month = table.layout, F.col("month")
+    totals = named(
+        row_count=F.count("*"),
+        id_total=F.sum(F.col(layout.id_column).cast("decimal(38,0)")),
+        first_time=F.min(layout.time),
+        last_time=F.max(layout.time),
+    )
+    rows = table.read().withColumn("month", month_of(layout.time)).groupBy(month_number().alias("month")).agg(*totals)
+    counted = rows.join(files_before, "month").join(_files_per_month(table, "files_after"), "month")
+    label = F.when(month == NO_MONTH, "none").otherwise(F.format_string("%04d-%02d", F.floor(month / 100), month % 100))
+    return counted.withColumn("month", label).select(F.lit(EXPORT_OF[layout.name].name).alias("table_name"), "*")
+
+
+def warehouse_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the exported facts in daily files, compact them, and give each month's rows and files."""
+    exports, warehouse = Warehouse.temporary(spark, data_dir), Warehouse.temporary(spark)
+
+    def store(layout: Layout) -> DataFrame:
+        _store_by_day(warehouse.table(layout), exports.read(layout))
+        return _files_per_month(warehouse.table(layout), "files_before")
+
+    files_before = side_by_side(spark, *(partial(store, layout) for layout in FACTS))
+    compact_warehouse(warehouse)
+    return reduce(DataFrame.union, map(_months_of, map(warehouse.table, FACTS), files_before))

@@ -40,6 +40,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(f",{listed}".split(f",{file_system.makeQualified(path).toString()}/")[1:])
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    file_system, path = locate(spark, location)
+    if not file_system.rename(path, locate(spark, new_location)[1]):
+        raise OSError(f"could not rename {location}")
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file; fails if there is one."""
     file_system, path = locate(spark, location)

@@ -23,13 +23,14 @@ class Layout:
     """A table's name and column types.
 
     `key` identifies a row in updates. `time` names the column by whose month the files are laid out; an
-    update must not change it.
+    update must not change it. A table is `streamed` if readers watch its folder for files.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     time: str | None = None
+    streamed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -50,18 +51,25 @@ KLINE_RESPONSES = Layout(
         "http_status": "int",
         "response_body": "string",
     },
+    streamed=True,
 )
 FEED_SNAPSHOTS = Layout(
     "feed_snapshots",
     {"snapshot_id": "bigint", "feed_host": "string", "fetched_at": TIME, "http_status": "int", "feed_xml": "string"},
+    streamed=True,
 )
 ARTICLE_PAGES = Layout(
     "article_pages",
     {"page_id": "bigint", "url": "string", "fetched_at": TIME, "http_status": "int", "html": "string"},
+    streamed=True,
 )
+OPINION_PAGES = Layout("opinion_pages", ARTICLE_PAGES.columns, streamed=True)
 SENTIMENT_LEXICON = Layout("sentiment_lexicon", {"word": "string", "word_kind": "string", "valence": "decimal(3,1)"})
+FULL_LEXICON = Layout("full_lexicon", SENTIMENT_LEXICON.columns)
 
-MESSAGES = Layout("messages", {"msg_id": "bigint", "sent_at": TIME, "msg_key": "string", "payload": "string"})
+MESSAGES = Layout(
+    "messages", {"msg_id": "bigint", "sent_at": TIME, "msg_key": "string", "payload": "string"}, streamed=True
+)
 PRICE_MESSAGES = Layout("price_messages", MESSAGES.columns)
 NEWS_MESSAGES = Layout("news_messages", {"msg_id": "bigint", "sent_at": TIME, "payload": "string"})
 
@@ -118,4 +126,13 @@ EXPORT_OF = {
     "news_fact": NEWS_FACT,
 }
 
-LANDED = (KLINE_RESPONSES, FEED_SNAPSHOTS, ARTICLE_PAGES, SENTIMENT_LEXICON, PRICE_MESSAGES, NEWS_MESSAGES)
+LANDED = (
+    KLINE_RESPONSES,
+    FEED_SNAPSHOTS,
+    ARTICLE_PAGES,
+    OPINION_PAGES,
+    SENTIMENT_LEXICON,
+    FULL_LEXICON,
+    PRICE_MESSAGES,
+    NEWS_MESSAGES,
+)

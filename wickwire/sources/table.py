@@ -1,7 +1,8 @@
 """Parquet tables that a failed or repeated write cannot damage.
 
 Every write goes to a new numbered folder and counts only once Spark has left its `_SUCCESS` marker there.
-Nothing is overwritten, renamed or deleted, which also suits object stores. A table has one writer at a time.
+Nothing is overwritten or deleted. Spark's file streams do not look for markers, so the writes of a streamed table are
+also hidden until they are whole. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ import logging
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwire.functions.clock import month_of
+from wickwire.functions.columns import look_up
 from wickwire.operators.dedup import last_per_key
 from wickwire.operators.numbering import with_unique_ids
 from wickwire.operators.spans import Span
@@ -23,10 +25,14 @@ from wickwire.sources.schemas import Layout
 log = logging.getLogger(__name__)
 
 DELETED = "deleted"
+NO_MONTH = 0
+
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Write(NamedTuple):
-    """The parts of a write's folder name. `kind` is append, upsert or replace."""
+    """The parts of a write's folder name. `kind` is append, upsert, replace or merge."""
 
     number: str
     kind: str
@@ -38,6 +44,10 @@ class _Write(NamedTuple):
         return "write=" + "-".join(self)
 
 
+def month_number() -> Column:
+    return F.coalesce("month", F.lit(NO_MONTH))
+
+
 class Table:
     """A folder of writes, optionally on top of the read-only Parquet export `history`.
 
@@ -54,7 +64,8 @@ class Table:
     def read(self, span: Span | None = None, before: str | None = None) -> DataFrame:
         """The current rows; with `span`, only those in it, without opening the files of other months."""
         writes = self._in_force(before)
-        rows = self._scan([write for write in writes if write.kind != "upsert"], span).select(*self.layout.columns)
+        added = self._scan([write for write in writes if write.kind != "upsert"], span)
+        rows = self._unmerged(added, writes).select(*self.layout.columns)
         if self.history and not any(write.kind == "replace" for write in writes):
             rows = rows.union(self._scan_history(span))
         upserts = [write for write in writes if write.kind == "upsert"]
@@ -71,11 +82,17 @@ class Table:
         return max((int(write.number) for write in self._finished()), default=0)
 
     def appended_since(self, version: int) -> DataFrame | None:
-        """The rows added after `version`; None if rows were also changed or replaced since then."""
+        """The rows added after `version`; None if rows were also changed since, or the writes have been deleted."""
         later = [write for write in self._finished() if int(write.number) > version]
-        if any(write.kind != "append" for write in later):
+        has_gaps = later and int(later[-1].number) - version > len(later)
+        if has_gaps or any(write.kind in ("upsert", "replace") for write in later):
             return None
-        return self._scan(later).select(*self.layout.columns)
+        return self._scan([write for write in later if write.kind == "append"]).select(*self.layout.columns)
+
+    def unfinished(self) -> list[str]:
+        """The folders of writes without a marker."""
+        folders = files.glob(self.spark, self.path, "write=*")
+        return sorted({*folders} - {write.folder for write in self._finished()}) if folders else []
 
     def written_by(self, batch: str) -> DataFrame:
         return self._scan([write for write in self._finished() if write.batch == batch]).select(*self.layout.columns)
@@ -87,12 +104,14 @@ class Table:
         return any(write.kind == "append" for write in self._finished())
 
     def max_id(self) -> int:
-        """The highest id, or 0. Ids rise from write to write, so the latest write with rows holds it."""
+        """The highest id, or 0. Ids rise from write to write, so the latest rows hold it, or a merge of them."""
+        highest = 0
         for write in reversed(self._in_force()):
-            highest = None if write.kind == "upsert" else self._highest_id(self._scan([write]))
-            if highest is not None:
+            own = None if write.kind == "upsert" else self._highest_id(self._scan([write]))
+            highest = max(highest, own or 0)
+            if own is not None and write.kind != "merge":
                 return highest
-        return (self._highest_id(self._scan_history()) or 0) if self.history else 0
+        return max(highest, self._highest_id(self._scan_history()) or 0) if self.history else highest
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows under new ids, which are unique but not consecutive."""
@@ -116,9 +135,56 @@ class Table:
         if len(self._in_force()) > 1:
             rows, order = self.read(), [self.layout.time, *self.layout.key]
             self.replace(rows.orderBy(*order) if self.layout.time else rows.hint("rebalance"))
-        needed = {write.folder for write in self._in_force()}
+        return self.unused_folders()
+
+    def has_upserts(self) -> bool:
+        return any(write.kind == "upsert" for write in self._in_force())
+
+    def data_files(self) -> DataFrame:
+        """`write`, `month` and `length` of each file that holds current rows, other than upserts and history."""
+        writes = [write for write in self._in_force() if write.kind != "upsert"]
+        reader = self.spark.read.format("binaryFile").schema(f"{_FILE_COLUMNS}, write string, month int")
+        listed = reader.option("basePath", self.path).load([f"{self.path}/{write.folder}" for write in writes])
+        return self._unmerged(listed, writes).select("write", month_number().alias("month"), "length")
+
+    def merge_months(self, files_per_month: dict[int, int]) -> None:
+        """Write the rows of some months again, into at most the given numbers of files.
+
+        The new files take the place of the old ones all at once, and only if every month has kept its number of rows.
+        """
+        writes = [write for write in self._in_force() if write.kind != "upsert"]
+        rows = self._unmerged(self._scan(writes), writes).where(month_number().isin(*files_per_month))
+        share = F.pmod(F.xxhash64(self.layout.id_column), look_up(files_per_month, month_number()))
+        tasks = sum(files_per_month.values())
+        dealt = rows.select(*self.layout.columns, "month").repartitionByRange(tasks, "month", share)
+        merge = self._next_write("merge", None)
+        writer = dealt.sortWithinPartitions("month", self.layout.time).write.partitionBy("month")
+        writer.option(_MARK_SUCCESS, False).parquet(f"{self.path}/{merge.folder}")
+        before, after = (dict(part.groupBy("month").count().collect()) for part in (rows, self._scan([merge])))
+        if before != after:
+            raise RuntimeError(f"merging {self.path} would change its rows per month from {before} to {after}")
+        files.write_text(self.spark, f"{self.path}/{merge.folder}/_SUCCESS", "")
+
+    def unused_folders(self) -> list[str]:
+        """The folders that are no longer read."""
+        writes = self._in_force()
+        needed = {write.folder for write in writes}
+        if any(write.kind == "merge" for write in writes):
+            needed = {f"write={name}" for (name,) in self.data_files().select("write").distinct().collect()}
+            needed |= {write.folder for write in writes if write.kind in ("upsert", "replace") or write is writes[-1]}
         return [f"{self.path}/{name}" for name in files.glob(self.spark, self.path, "write=*") if name not in needed]
 
+    def _unmerged(self, rows: DataFrame, writes: list[_Write]) -> DataFrame:
+        """Without the months of each write that a later merge has taken over. Their files are not opened."""
+        for merge in (write for write in writes if write.kind == "merge"):
+            names = files.glob(self.spark, f"{self.path}/{merge.folder}", "month=*")
+            months = [int(name.removeprefix("month=")) if name[-1].isdigit() else NO_MONTH for name in names]
+            rows = rows.where((F.col("write") > merge.number) | ~month_number().isin(months))
+        return rows
+
+    def _next_write(self, kind: str, batch: str | None) -> _Write:
+        return _Write(f"{self.version() + 1:010d}", kind, batch or "job", uuid4().hex[:8])
+
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.layout.columns.items()]
         return rows.selectExpr(*casts, *extra)
@@ -126,12 +192,15 @@ class Table:
     def _write(self, kind: str, rows: DataFrame, batch: str | None) -> None:
         if batch and any(write.batch == batch for write in self._finished()):
             return
-        write = _Write(f"{self.version() + 1:010d}", kind, batch or "job", uuid4().hex[:8])
+        name = self._next_write(kind, batch).folder
+        folder, hidden = f"{self.path}/{name}", f"{self.path}/_writing/{name}"
         writer = rows.write
         if self.layout.time:
             writer = rows.withColumn("month", month_of(self.layout.time)).write.partitionBy("month")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{write.folder}")
-        log.info("wrote %s/%s", self.path, write.folder)
+        writer.option(_MARK_SUCCESS, True).parquet(hidden if self.layout.streamed else folder)
+        if self.layout.streamed:
+            files.rename(self.spark, hidden, folder)
+        log.info("wrote %s", folder)
 
     def _finished(self) -> list[_Write]:
         markers = files.glob(self.spark, self.path, "write=*/_SUCCESS")

@@ -25,24 +25,34 @@ _KAFKA_PARTITION_BITS = 16
 
 
 def read_landed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a Parquet file, or the files that have landed anywhere under a folder."""
-    return spark.read.schema(layout.ddl).option("recursiveFileLookup", True).parquet(path)
+    """Read a Parquet file, or the files that have landed anywhere under a folder, but for unfinished writes."""
+    rows = spark.read.schema(layout.ddl).option("recursiveFileLookup", True).parquet(path)
+    return _without_unfinished(rows, Table(spark, path, layout))
 
 
-def stream_landed(spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or the files that land anywhere under a folder, oldest first."""
+def stream_landed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Stream what `read_landed` reads.
+
+    A micro-batch takes all files that are waiting. Their names and times say nothing about the order of their ids, so
+    any cut between them could put a later message first; the jobs order each batch by id themselves.
+    """
     parent, _, name = path.rstrip("/").rpartition("/")
     # The file source insists on a folder unless it is given a pattern.
     pattern = f"{parent or '.'}/{{{name}}}"
-    options = {"recursiveFileLookup": "true"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    stream = spark.readStream.schema(layout.ddl).options(**options).parquet(pattern)
-    if files_per_batch or is_narrow(read_landed(spark, path, layout)):
+    everything = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", True).parquet(pattern)
+    stream = _without_unfinished(everything, Table(spark, path, layout))
+    if is_narrow(read_landed(spark, path, layout)):
         return stream.repartition(spark.sparkContext.defaultParallelism, layout.id_column)
     return stream
 
 
+def _without_unfinished(rows: DataFrame, table: Table) -> DataFrame:
+    """Writes to a streamed table are hidden while they run, so one that shows without its marker will never finish."""
+    if not (dead := table.unfinished()):
+        return rows
+    return rows.where(~F.regexp_extract("_metadata.file_path", "/(write=[^/]+)/", 1).isin(dead))
+
+
 class Topic(Protocol):
     def stream(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
         """The messages from the topic's start, in batches of the given size where the carrier can cut them."""
@@ -56,10 +66,9 @@ class FolderTopic:
     """A topic kept as Parquet files. Every micro-batch is published exactly once."""
 
     path: str
-    files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
-        return stream_landed(spark, self.path, MESSAGES, self.files_per_batch)
+        return stream_landed(spark, self.path, MESSAGES)
 
     def create(self, spark: SparkSession) -> FolderTopic:
         """Make the folder, so that consumers can start before the first message."""
@@ -116,10 +125,10 @@ def to_kafka_records(messages: DataFrame, order: list[str]) -> DataFrame:
     return routed.select(F.encode("msg_key", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"))
 
 
-def open_topic(address: str, files_per_batch: int | None = None) -> Topic:
+def open_topic(address: str) -> Topic:
     """`kafka://host:port[,host:port]/topic`, or else the path of a folder or file."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address, files_per_batch)
+        return FolderTopic(address)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}servers/topic, got {address}")

@@ -21,7 +21,7 @@ from wickwire.session import side_by_side
 from wickwire.sources.schemas import AMOUNTS, PRICE, TIME, VOLUME, Layout
 from wickwire.sources.topics import Topic, exported_topic
 from wickwire.sources.warehouse import Warehouse
-from wickwire.streaming.arrivals import valid_bars
+from wickwire.streaming.arrivals import remember_new, valid_bars
 from wickwire.streaming.runner import run_batches
 
 CANDLE_LENGTH = 6 * HOUR
@@ -31,9 +31,8 @@ ALERT_QUIET = 6 * HOUR
 _NAMES = dict.fromkeys(NAMED_SERIES, "string")
 _QUOTE = {"msg_id": "bigint", "open_time": TIME, "close_price": PRICE, "volume": VOLUME}
 
-LIVE_QUOTES = Layout(
-    "live_quotes", {**_NAMES, **_QUOTE, "message_count": "bigint", "late_count": "bigint", "counted_up_to": "bigint"}
-)
+LIVE_QUOTES = Layout("live_quotes", {**_NAMES, **_QUOTE, "message_count": "bigint", "late_count": "bigint"})
+QUOTED_MESSAGES = Layout("live_quoted_messages", {**_QUOTE, **_NAMES}, key=("msg_id",), time="open_time")
 CANDLE_BARS = Layout(
     "live_candle_bars",
     {"symbol_name": "string", "open_time": TIME, "bucket_start": TIME, "msg_id": "bigint", **AMOUNTS},
@@ -58,25 +57,22 @@ def follow_quotes(prices: Topic, warehouse: Warehouse, period: float | None = No
 
 
 def _update_quotes(warehouse: Warehouse, bars: DataFrame, batch: str) -> None:
+    """Every message counts once, also one that lands after those with higher ids."""
     table = warehouse.table(LIVE_QUOTES)
     quotes = table.read(before=batch)
-    marks = quotes.select(*NAMED_SERIES, F.col("open_time").alias("quoted"), "counted_up_to")
-    # Copies of a message stand side by side and have one open time, so they agree on being late.
-    placed = each_message_once(with_earlier_max(bars, NAMED_SERIES, ["msg_id"], "open_time", "newest"))
-    unseen = placed.join(marks, NAMED_SERIES, "left").where(
-        F.col("counted_up_to").isNull() | (F.col("msg_id") > F.col("counted_up_to"))
-    )
+    unseen = remember_new(warehouse.table(QUOTED_MESSAGES), bars, batch)
+    placed = with_earlier_max(unseen, NAMED_SERIES, ["msg_id"], "open_time", "newest")
+    compared = placed.join(quotes.select(*NAMED_SERIES, F.col("open_time").alias("quoted")), NAMED_SERIES, "left")
     late = F.when(F.col("open_time") < F.greatest("newest", "quoted"), 1).otherwise(0)
-    counts = {"message_count": F.lit(1), "late_count": late, "counted_up_to": F.col("msg_id")}
+    counts = {"message_count": F.lit(1), "late_count": late}
     merged = (
-        quotes.union(unseen.withColumns(counts).select(*LIVE_QUOTES.columns))
+        quotes.union(compared.withColumns(counts).select(*LIVE_QUOTES.columns))
         .groupBy(*NAMED_SERIES)
         .agg(
             *named(
                 quote=F.max_by(F.struct(*_QUOTE), F.struct("open_time", "msg_id")),
                 message_count=F.sum("message_count"),
                 late_count=F.sum("late_count"),
-                counted_up_to=F.max("counted_up_to"),
             )
         )
     )
@@ -127,7 +123,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest bar after the whole price topic, with its message count and how many came late."""
     warehouse = Warehouse.temporary(spark)
     follow_quotes(exported_topic(data_dir, "price_messages"), warehouse)
-    return warehouse.read(LIVE_QUOTES).drop("counted_up_to")
+    return warehouse.read(LIVE_QUOTES)
 
 
 def stream_bar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
