@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.building import (
+    HOST,
     LEXICON,
     START,
     StoppingWarehouse,
@@ -27,12 +28,13 @@ from tests.building import (
 from tests.comparing import rows_of
 from wickwire.plans import quarantine
 from wickwire.plans.dimensions import dimension_upsert
-from wickwire.plans.flows import news_end_to_end_job
+from wickwire.plans.flows import news_end_to_end_job, news_full_rules_job
 from wickwire.plans.news_load import added_articles, load_news
 from wickwire.plans.news_publish import PUBLISHED_URLS, NewsSources, news_publish_job, publish_news
 from wickwire.plans.revisions import news_rescore_merge, rescore_articles
 from wickwire.reports.flow_audits import rejection_reasons_daily
 from wickwire.reports.news import tag_variant_merge
+from wickwire.reports.sentiment import article_sentiment_full_rules
 from wickwire.sources.schemas import ARTICLE_PAGES, FEED_SNAPSHOTS, MESSAGES, NEWS_FACT, SENTIMENT_LEXICON, TAG_DIM
 from wickwire.sources.topics import FolderTopic
 from wickwire.sources.warehouse import Warehouse
@@ -79,14 +81,14 @@ def stocked(spark, exports, tmp_path):
 
 def test_urls_are_published_once_across_batches_and_a_stop(spark, warehouse, exports, tmp_path):
     first = [snapshot(1, feed(item("a"), item("b", date="soon"))), snapshot(2, "<rss>")]
-    land(tmp_path / "feeds", FEED_SNAPSHOTS, first)
-    feeds = land(tmp_path / "feeds", FEED_SNAPSHOTS, [snapshot(3, feed(item("b"), item("a", title="Edited")))])
+    feeds = land(tmp_path / "feeds", FEED_SNAPSHOTS, first)
     sources = NewsSources(feeds, f"{exports}/article_pages.parquet", f"{exports}/sentiment_lexicon.parquet", "all")
     topic = FolderTopic(str(tmp_path / "topic"))
 
     with stops():
-        publish_news(sources, topic, StoppingWarehouse(warehouse, PUBLISHED_URLS.name), None, files_per_batch=1)
-    publish_news(sources, topic, warehouse, None, files_per_batch=1)
+        publish_news(sources, topic, StoppingWarehouse(warehouse, PUBLISHED_URLS.name), None)
+    land(feeds, FEED_SNAPSHOTS, [snapshot(3, feed(item("b"), item("a", title="Edited")))])
+    publish_news(sources, topic, warehouse, None)
 
     sent = [(row["msg_key"], json.loads(row["payload"])) for row in topic.read(spark).orderBy("msg_id").collect()]
     assert sent == [
@@ -108,9 +110,9 @@ def test_articles_are_stored_once_in_limited_batches_despite_a_stop(stocked, tmp
     topic = FolderTopic(land(tmp_path / "topic", MESSAGES, messages(payloads)))
 
     with stops():
-        load_news(topic, StoppingWarehouse(stocked, NEWS_FACT.name), messages_per_batch=3)
+        load_news(topic, StoppingWarehouse(stocked, NEWS_FACT.name), messages_per_batch=1)
     assert added_articles(stocked).count() == 1
-    load_news(topic, stocked, messages_per_batch=3)
+    load_news(topic, stocked, messages_per_batch=1)
 
     added = rows_of(added_articles(stocked).orderBy("url"))
     assert [(row["url"], row["tag_id"]) for row in added] == [(link("a"), 6), (link("b"), None), (link("c"), 1)]
@@ -150,14 +152,40 @@ def test_new_names_get_rising_ids_above_all_in_use(spark, exports):
     ]
 
 
-def test_rejections_are_counted_by_source_and_reason(spark, exports):
+def test_rejections_are_counted_by_source_unit_and_reason(spark, exports):
     assert sorted(rejection_reasons_daily(spark, exports).drop("arrival_date").collect()) == [
-        ("feeds", "bad_feed", 1, 1 / 6),
-        ("prices", "bad_symbol", 1, 1 / 5),
-        ("responses", "bad_element", 1, 1 / 4),
+        ("feeds", "fetch", "bad_feed", 1, 1 / 2),
+        ("prices", "message", "bad_symbol", 1, 1 / 5),
+        ("responses", "entry", "bad_element", 1, 1 / 4),
     ]
 
 
+def test_a_redelivered_bad_message_is_one_rejection_as_in_the_quarantine(spark, warehouse, tmp_path):
+    exports = export(tmp_path / "twice", news_messages=messages(["not json", news_payload()]) + messages(["not json"]))
+    load_news(FolderTopic(f"{exports}/news_messages.parquet"), warehouse)
+    (row,) = rejection_reasons_daily(spark, exports).collect()
+    assert (row["records"], row["day_share"]) == (warehouse.read(quarantine.BAD_NEWS_MESSAGES).count(), 0.5)
+
+
+def test_feeds_follow_their_own_link_rules_and_opinion_pages_come_first(spark, tmp_path):
+    def links_to(*sites):
+        return feed(*(item("a").replace(f"https://{HOST}", site) for site in sites))
+
+    sites = ["https://wire.example.promo.test", "http://wire.example", "http://a-post.example", f"https://{HOST}"]
+    hosts, document = ["wire.example", "a-post.example", HOST], links_to(*sites, f"http://{HOST}")
+    exports = export(
+        tmp_path,
+        feed_snapshots=[(number, host, START, 200, document) for number, host in enumerate(hosts)],
+        article_pages=[page(1, "a", "<p>good</p>"), (2, "http://a-post.example/a", START, 500, "<p>good</p>")],
+        opinion_pages=[page(5, "a", "<p>bad</p>"), page(6, "a", "<p>good</p>")],
+        full_lexicon=LEXICON,
+    )
+    added = dict(news_full_rules_job(spark, exports).select("url", "sentiment_score").collect())
+    assert added == pytest.approx({f"{sites[0]}/a": 0, "http://a-post.example/a": GOOD, link("a"): BAD})
+    scores = article_sentiment_full_rules(spark, exports).select("edition", "page_id", "score").collect()
+    assert sorted(scores) == [("article", 1, GOOD), ("article", 2, GOOD), ("opinion", 5, BAD), ("opinion", 6, GOOD)]
+
+
 def test_tags_that_differ_in_case_accents_or_form_are_one(spark, tmp_path):
     names = ["Café", unicodedata.normalize("NFD", "CAFÉ"), "cafe", "cafe ", None]
     news = [(number, "", link(number), 0.0, START, None, tag) for number, tag in enumerate([2, 2, 3, 4, None, 9])]

@@ -1,4 +1,5 @@
 import math
+from decimal import Decimal
 
 import pytest
 
@@ -49,7 +50,25 @@ BY_ALL_RULES = IN_CONTEXT | {
     "a bad ass coin": 1.5,
     "a kiss of death": -1.5,
     "up :) see https://x": 2.0,
+    "shant be good": 2 * -0.74,
+    "oughtnt be good": 2 * -0.74,
+    "well :-d and\N{NO-BREAK SPACE}=), then": 2.4 + 1.6,
+    "a (sell-off).": -0.5,
+    "crash helmet on": 3.5,
+    "crash helmet off": -0.4,
+    "not half good": 1.6 + 2,
+    "just about good": 2 - 0.293,
+    "x" + "-" * 50_000 + "x good": 2,
 }
+PHRASES_AND_EMOTICONS = [
+    (":-d", "term", Decimal("2.4")),
+    ("=)", "term", Decimal("1.6")),
+    ("sell-off", "term", Decimal("-0.5")),
+    ("crash helmet", "idiom", Decimal("3.5")),
+    ("crash helmet off", "idiom", Decimal("-0.4")),
+    ("not half", "idiom", Decimal("1.6")),
+    ("just about", "damper", None),
+]
 
 
 @pytest.mark.parametrize(
@@ -57,7 +76,8 @@ BY_ALL_RULES = IN_CONTEXT | {
 )
 def test_scores(spark, scorer, sums):
     texts = frame_of(spark, enumerate(sums), text_no="int", content="string")
-    scored = scorer(texts, ["text_no"], frame(spark, SENTIMENT_LEXICON, LEXICON)).orderBy("text_no").collect()
+    lexicon = frame(spark, SENTIMENT_LEXICON, LEXICON + PHRASES_AND_EMOTICONS)
+    scored = scorer(texts, ["text_no"], lexicon).orderBy("text_no").collect()
     wanted = {text: round(total / math.sqrt(total**2 + 15), 4) for text, total in sums.items()}
     assert dict(zip(sums, (row["score"] for row in scored))) == pytest.approx(wanted)
 

@@ -79,7 +79,9 @@ OPTIONS = {
     "period": {"type": float, "help": "keep running and poll every so many seconds"},
     "once": {"action": "store_true", "help": "take what has landed and end"},
     "closed_only": {"action": "store_true", "help": "hold back bars that are still forming"},
-    "files_per_batch": {"type": int, "help": "the most files to take at a time"},
+    "link_rules": {"help": "a Parquet table of feed_host and prefix: the links that each feed may publish"},
+    "preferred_pages": {"help": "a folder of pages that stand in for the landed ones wherever they have the url"},
+    "target_bytes": {"type": int, "help": "the size that merged files should have"},
     "messages_per_batch": {"type": int, "help": "the most messages to store at a time"},
     "full": {"action": "store_true", "help": "go through the whole history, not only what new bars change"},
     "url": {"help": "the JDBC url"},
@@ -116,9 +118,9 @@ def publish_prices(spark, responses, topic, warehouse, period=PRICE_PERIOD, once
     job.awaitTermination()
 
 
-def load_prices(spark, topic, warehouse, period=None, files_per_batch=None):
+def load_prices(spark, topic, warehouse, period=None):
     """Store the price topic's bars."""
-    price_load.load_prices(open_topic(topic, files_per_batch), Warehouse(spark, warehouse), period).awaitTermination()
+    price_load.load_prices(open_topic(topic), Warehouse(spark, warehouse), period).awaitTermination()
 
 
 def load_indicators(spark, warehouse, full=False):
@@ -136,14 +138,18 @@ def price_flow(spark, responses, warehouse):
     flows.run_price_flow(responses, Warehouse(spark, warehouse))
 
 
-def poll_news(spark, feed_urls, feeds, pages):
+def poll_news(spark, feed_urls, feeds, pages, link_rules=None):
     """Fetch every feed once, and the pages of its new items."""
-    polling.poll_news(spark.createDataFrame(zip(feed_urls), "url string"), feeds, pages)
+    rules = read_landed(spark, link_rules, news_publish.LINK_RULES) if link_rules else None
+    polling.poll_news(spark.createDataFrame(zip(feed_urls), "url string"), feeds, pages, link_rules=rules)
 
 
-def publish_news(spark, feeds, pages, lexicon, topic, warehouse, rules="words", period=NEWS_PERIOD, once=False):
+def publish_news(
+    spark, feeds, pages, lexicon, topic, warehouse, rules="words", link_rules=None, period=NEWS_PERIOD, once=False
+):
     """Publish each landed article once, with its text and sentiment."""
-    sources, targets = NewsSources(feeds, pages, lexicon, rules), (open_topic(topic), Warehouse(spark, warehouse))
+    sources = NewsSources(feeds, pages, lexicon, rules, link_rules)
+    targets = open_topic(topic), Warehouse(spark, warehouse)
     news_publish.publish_news(sources, *targets, None if once else period).awaitTermination()
 
 
@@ -152,9 +158,10 @@ def load_news(spark, topic, warehouse, period=None, messages_per_batch=None):
     news_load.load_news(open_topic(topic), Warehouse(spark, warehouse), period, messages_per_batch).awaitTermination()
 
 
-def news_flow(spark, feeds, pages, lexicon, warehouse, rules="words"):
+def news_flow(spark, feeds, pages, lexicon, warehouse, rules="words", link_rules=None, preferred_pages=None):
     """Publish and load the news in one run."""
-    flows.run_news_flow(NewsSources(feeds, pages, lexicon, rules), Warehouse(spark, warehouse))
+    sources = NewsSources(feeds, pages, lexicon, rules, link_rules, preferred_pages)
+    flows.run_news_flow(sources, Warehouse(spark, warehouse))
 
 
 def database_indicators(spark, url, properties=None, names=()):
@@ -212,9 +219,9 @@ def rebuild_history(spark, folder, warehouse):
     dump.rebuild_history(folder, Warehouse(spark, warehouse))
 
 
-def compact(spark, warehouse):
-    """Fold every table's writes into one, and list the folders that can then be deleted."""
-    print(*upkeep.compact_warehouse(Warehouse(spark, warehouse)), sep="\n")
+def compact(spark, warehouse, target_bytes=upkeep.TARGET_FILE_BYTES):
+    """Merge the tables' small files, and list the folders that can then be deleted."""
+    print(*upkeep.compact_warehouse(Warehouse(spark, warehouse), target_bytes), sep="\n")
 
 
 def show(spark, table, warehouse, output=None, file_format="parquet"):

@@ -16,29 +16,39 @@ from wickwire.sources.warehouse import read_table
 ITEM = ["snapshot_id", "item_no"]
 
 
-def follows_link_rule() -> Column:
-    """A link must lead over https to its feed's own host, to a path that starts with a-z, 0-9 or a hyphen."""
-    site = F.concat(F.lit("https://"), "feed_host", F.lit("/"))
-    path_start = F.substr("url", F.length(site) + 1, F.lit(1))
-    return F.col("url").isNotNull() & F.col("url").startswith(site) & path_start.rlike("[a-z0-9-]")
+def _with_prefixes(snapshots: DataFrame, link_rules: DataFrame | None) -> DataFrame:
+    own_site = F.array(F.concat(F.lit("https://"), "feed_host", F.lit("/")))
+    if link_rules is None:
+        return snapshots.withColumn("prefixes", own_site)
+    ruled = link_rules.dropna(subset="prefix").groupBy("feed_host").agg(F.collect_set("prefix").alias("prefixes"))
+    joined = snapshots.join(materialize(ruled), "feed_host", "left")
+    return joined.withColumn("prefixes", F.coalesce("prefixes", own_site))
 
 
-def decode_feeds(snapshots: DataFrame) -> DataFrame:
+def _follows(prefix: Column) -> Column:
+    path_start = F.substr("url", F.length(prefix) + 1, F.lit(1))
+    return F.col("url").isNotNull() & F.col("url").startswith(prefix) & path_start.rlike("[a-z0-9-]")
+
+
+def decode_feeds(snapshots: DataFrame, link_rules: DataFrame | None = None) -> DataFrame:
     """One row per item, and one without `item_no` per snapshot that has none. Works on streams too.
 
     `fault` is `bad_feed`, `no_items`, `bad_link`, `incomplete` or null. `local_date` is the publication time on
     the feed's own clock, and `created_date` the same in UTC.
+
+    A link must start with a `prefix` that `link_rules` lists for its `feed_host`, and go on with a-z, 0-9 or a hyphen.
+    A feed without rules may link only to its own host, over https.
     """
-    feeds = spread(snapshots, "snapshot_id").withColumn("items", rss_items("feed_xml"))
-    items = feeds.withColumn("is_broken", F.col("items").isNull()).select(
-        "snapshot_id", "feed_host", "fetched_at", "is_broken", F.posexplode_outer("items").alias("item_no", "item")
-    )
+    feeds = _with_prefixes(spread(snapshots, "snapshot_id"), link_rules).withColumn("items", rss_items("feed_xml"))
+    per_feed = ["snapshot_id", "feed_host", "fetched_at", "prefixes", "is_broken"]
+    judged = feeds.withColumn("is_broken", F.col("items").isNull())
+    items = judged.select(*per_feed, F.posexplode_outer("items").alias("item_no", "item"))
     items = evaluate_once(items.select("*", "item.*"), local_date=feed_date_to_offset_time("pub_date"))
     items = evaluate_once(items, created_date=parse_offset_time("local_date"))
     faults = {
         "bad_feed": F.col("is_broken"),
         "no_items": F.col("item_no").isNull(),
-        "bad_link": ~follows_link_rule(),
+        "bad_link": ~F.exists("prefixes", _follows),
         "incomplete": F.col("title").isNull() | F.col("created_date").isNull(),
     }
     return items.select(

@@ -2,19 +2,21 @@
 
 On top of negation, boosting and contrast this knows capitals, exclamation and question marks, contractions,
 emoticons, hedging phrases and idioms. Every token is exploded together with its neighbours, so that each rule
-is a plain column expression. The constants and phrases follow Hutto and Gilbert (2014).
+is a plain column expression. A phrase of the lexicon is one token.
+The constants and phrases follow Hutto and Gilbert (2014).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwire.functions.columns import any_of, count_if, evaluate_once, look_up, named
+from wickwire.functions.columns import count_if, evaluate_once, let, named
 from wickwire.operators.sentiment import (
-    BOOST,
     CONTRAST_WORD,
     NEGATION,
     REACH,
@@ -22,9 +24,9 @@ from wickwire.operators.sentiment import (
     contrast_weight,
     shifted,
     squash,
-    terms_of,
     with_neighbour_kinds,
 )
+from wickwire.scratch import materialize
 
 CAPITALS = 0.733
 EXCLAMATION = 0.292
@@ -53,20 +55,24 @@ EMOTICONS = {":)": 2.0, ":-)": 1.3, ":d": 2.3, ";)": 0.9, "<3": 1.9, ":(": -1.9,
 
 # Negative contractions as they are written without the apostrophe; with it, "n't" gives them away.
 BARE_CONTRACTIONS = (
-    "aint arent cant couldnt didnt doesnt dont hadnt hasnt havent isnt mustnt neednt shouldnt wasnt werent wont wouldnt"
+    "aint arent cannot cant couldnt darent didnt doesnt dont hadnt hasnt havent isnt mightnt mustnt neednt oughtnt "
+    "shant shouldnt wasnt werent wont wouldnt"
 ).split()
 
-_PHRASE_LENGTHS = sorted({len(phrase.split()) for phrase in (*IDIOMS, *HEDGES)})
-_EMOTICON = "|".join(rf"\Q{emoticon}\E" for emoticon in EMOTICONS)
-_TOKEN = rf"[\p{{L}}\p{{N}}]++(?:'\p{{L}}++)*+|(?<!\S)(?i:{_EMOTICON})(?![^\s.,!?])"
+# A lexicon's phrases and emoticons become part of the query's expressions.
+MOST_SPECIAL_ENTRIES = 50_000
+
+_EDGE_PUNCTUATION = r"\A[^\p{L}\p{N}]++|(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++\z"
+_SENTENCE_MARKS = r"\A[\"“]++|(?<![.,!?\"”])[.,!?\"”]++\z"
 
 
 def score_with_all_rules(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame) -> DataFrame:
     """Score `content`: `token_count`, `hits`, the positive, negative and neutral shares, and `score`."""
-    tokens = _tokens(texts, keys).join(terms_of(lexicon), "word", "left")
-    may_count = F.col("valence").isNotNull() | F.col("word").isin(*EMOTICONS, *(idiom.split()[0] for idiom in IDIOMS))
+    lexicon = _completed(lexicon)
+    valences = lexicon.where(F.col("word_kind").isin("term", "idiom")).select("word", F.col("valence").alias("value"))
+    tokens = _tokens(texts, keys, lexicon).join(valences, "word", "left")
     # The first token stays in any case, so that a text without hits still gets its row.
-    tokens = evaluate_once(tokens.where(may_count | F.col("is_first")), value=_own_valence())
+    tokens = tokens.where(F.col("value").isNotNull() | F.col("is_first"))
     boosts = {f"boost_{distance}": _boost(distance) for distance in REACH}
     value = F.col("value")
     tokens = evaluate_once(with_neighbour_kinds(tokens, lexicon), **boosts)
@@ -87,10 +93,47 @@ def score_with_all_rules(texts: DataFrame, keys: Sequence[str], lexicon: DataFra
     return sums.select(*keys, *_verdict())
 
 
-def _tokens(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _completed(lexicon: DataFrame) -> DataFrame:
+    """The lexicon with those of the published idioms, emoticons, hedges and contractions that it lacks."""
+    published = [
+        *((phrase, "idiom", valence) for phrase, valence in IDIOMS.items()),
+        *((emoticon, "term", valence) for emoticon, valence in EMOTICONS.items()),
+        *((phrase, "damper", None) for phrase in HEDGES),
+        *((word, "negator", None) for word in BARE_CONTRACTIONS),
+    ]
+    given = lexicon.select("word", "word_kind", F.col("valence").cast("double"))
+    defaults = lexicon.sparkSession.createDataFrame(pa.table(list(map(list, zip(*published))), given.columns))
+    return materialize(given.union(defaults.join(given, "word", "left_anti").coalesce(1)))
+
+
+def _written_tokens(content: Column, lexicon: DataFrame) -> Column:
+    """Split at white space, strip the punctuation from all tokens but the lexicon's emoticons, and join its phrases.
+
+    Of phrases that overlap, the one that starts first wins, and then the longer.
+    """
+    special = lexicon.where(F.col("word").rlike(f" |{_EDGE_PUNCTUATION}")).take(MOST_SPECIAL_ENTRIES + 1)
+    if len(special) > MOST_SPECIAL_ENTRIES:
+        raise ValueError(f"the lexicon has more than {MOST_SPECIAL_ENTRIES} phrases and emoticons")
+    emoticons = [entry.word for entry in special if " " not in entry.word]
+    phrases = sorted((entry.word for entry in special if " " in entry.word), key=len, reverse=True)
+
+    def stripped(token: Column) -> Column:
+        def emoticon(form: Column) -> Column:
+            return F.when(F.lower(form).isin(emoticons), form)
+
+        known = F.coalesce(emoticon(token), let(F.regexp_replace(token, _SENTENCE_MARKS, ""), emoticon))
+        bare = F.regexp_replace(token, _EDGE_PUNCTUATION, "")
+        return let(bare, lambda word: F.coalesce(F.when(word != token, known), word))
+
+    spaced = F.array_join(F.transform(F.split(content, r"(?U)\s+"), stripped), " ")
+    alternatives = "|".join(re.escape(phrase) for phrase in phrases)
+    return F.regexp_extract_all(spaced, F.lit(f"(?iu:{alternatives})(?![^ ])|[^ ]+"), 0)
+
+
+def _tokens(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame) -> DataFrame:
     """One row per token, with its neighbours and what the rules need to know about the whole text."""
     content = F.replace(F.coalesce("content", F.lit("")), F.lit("’"), F.lit("'"))
-    split = evaluate_once(texts, written=F.regexp_extract_all(content, F.lit(_TOKEN), 0))
+    split = evaluate_once(texts, written=_written_tokens(content, lexicon))
     split = evaluate_once(split, words=F.transform("written", lambda token: F.lower(token)))
     split = evaluate_once(
         split,
@@ -102,7 +145,6 @@ def _tokens(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     context = F.arrays_zip(
         F.col("words").alias("word"),
         *(shifted("words", distance).alias(f"before_{distance}") for distance in REACH),
-        *(shifted("words", -distance).alias(f"after_{distance}") for distance in (1, 2)),
         *(shifted("written", distance).alias(f"written_{distance}") for distance in (0, *REACH)),
     )
     per_text = [*keys, "has_lower_case", "emphasis", "token_count"]
@@ -119,45 +161,24 @@ def _emphasis(content: Column) -> Column:
     return F.least(exclamations, F.lit(MOST_EXCLAMATIONS)) * EXCLAMATION + doubt
 
 
-def _word_at(offset: int) -> Column:
-    return F.col("word" if offset == 0 else f"before_{-offset}" if offset < 0 else f"after_{offset}")
-
-
-def _phrase(start: int, length: int) -> Column:
-    """The words from `start` places after this token on, joined by spaces."""
-    return F.concat_ws(" ", *(_word_at(offset) for offset in range(start, start + length)))
-
-
-def _own_valence() -> Column:
-    """An idiom counts at its first word; its other words, and the words of a hedge, count for nothing."""
-    idiom = F.coalesce(*(look_up(IDIOMS, _phrase(0, length)) for length in _PHRASE_LENGTHS))
-    plain = F.coalesce(F.col("valence").cast("double"), look_up(EMOTICONS, F.col("word")))
-    around = (_phrase(-place, length) for length in _PHRASE_LENGTHS for place in range(length))
-    in_phrase = any_of(phrase.isin(*IDIOMS, *HEDGES) for phrase in around)
-    return F.coalesce(idiom, F.when(~in_phrase, plain))
-
-
 def _stress(written: str) -> Column:
     """Capitals add stress only where the rest of the text does not shout too."""
-    is_shouted = F.col(written).rlike(r"\A\p{Lu}[\p{Lu}']+\z")
+    is_shouted = F.col(written).rlike(r"\A(?=\P{Ll}*+\z)\P{Lu}*+\p{Lu}\P{Lu}*+\p{Lu}")
     return F.when(F.col("has_lower_case") & is_shouted, CAPITALS).otherwise(0.0)
 
 
 def _boost(distance: int) -> Column:
     boost = boost_of(F.col(f"kind_{distance}"))
-    effect = F.when(boost != 0, (boost + F.signum(boost) * _stress(f"written_{distance}")) * REACH[distance])
-    if distance > 1:
-        effect = effect.when(_phrase(-distance, 2).isin(HEDGES), -BOOST)
-    return effect.otherwise(0.0)
+    effect = (boost + F.signum(boost) * _stress(f"written_{distance}")) * REACH[distance]
+    return F.when(boost != 0, effect).otherwise(0.0)
 
 
 def _negation(distance: int) -> Column:
-    word = _word_at(-distance)
-    negates = (F.col(f"kind_{distance}") == "negator") | word.endswith("n't") | word.isin(BARE_CONTRACTIONS)
-    factor = F.when(negates, NEGATION).otherwise(1.0)
+    word = F.col(f"before_{distance}")
+    factor = F.when((F.col(f"kind_{distance}") == "negator") | word.endswith("n't"), NEGATION).otherwise(1.0)
     if distance not in NEVER_SO:
         return factor
-    stresses = _phrase(-distance, 2).isin("never so", "never this")
+    stresses = (word == "never") & F.col(f"before_{distance - 1}").isin("so", "this")
     return F.when(stresses, NEVER_SO[distance]).otherwise(factor)
 
 

@@ -13,9 +13,16 @@ from wickwire.plans.news_load import added_articles, load_news
 from wickwire.plans.news_publish import NewsSources, publish_news
 from wickwire.plans.price_load import load_prices
 from wickwire.plans.price_publish import publish_prices
+from wickwire.scratch import new_folder
 from wickwire.sources.schemas import INDICATOR_FACT, INDICATOR_TYPE_DIM, INTERVAL_DIM, KLINE_FACT, SYMBOL_DIM, TAG_DIM
 from wickwire.sources.topics import FolderTopic, Topic, exported_topic
-from wickwire.sources.warehouse import Warehouse, export_path
+from wickwire.sources.warehouse import Warehouse, export_path, read_table
+
+# The link prefixes of the outlets that publish under more than one, by the ending of the feed's host.
+OUTLET_PREFIXES = {
+    "wire.example": ["https://%s/", "https://%s.promo.test/"],
+    "-post.example": ["https://%s/", "http://%s/"],
+}
 
 
 def refresh_prices(topic: Topic, warehouse: Warehouse) -> DataFrame:
@@ -42,14 +49,21 @@ def _with_names(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return with_series_names(rows, warehouse.read(SYMBOL_DIM), warehouse.read(INTERVAL_DIM))
 
 
-def _named_values(values: DataFrame, warehouse: Warehouse, *first: str) -> DataFrame:
+def _named_values(values: DataFrame, warehouse: Warehouse) -> DataFrame:
     typed = _with_names(values, warehouse).join(warehouse.read(INDICATOR_TYPE_DIM), "type_id")
-    return typed.select(*first, *NAMED_SERIES, "type_name", "bar_time", "indicator_value")
+    return typed.select(*NAMED_SERIES, "type_name", "bar_time", "indicator_value")
 
 
 def stored_indicators(warehouse: Warehouse) -> DataFrame:
-    """The indicator table for dashboards: the rows whose symbol, interval and type are known, with these names."""
-    return _named_values(warehouse.read(INDICATOR_FACT), warehouse, "indicator_id")
+    """Every row of the indicator table by its `indicator_id`, for dashboards.
+
+    A name is null where its dimension lacks the id. `has_value` is false for keys that were imported without a value.
+    """
+    rows = warehouse.read(INDICATOR_FACT).withColumn("has_value", F.col("indicator_value").isNotNull())
+    for dimension in (SYMBOL_DIM, INTERVAL_DIM, INDICATOR_TYPE_DIM):
+        rows = rows.join(warehouse.read(dimension), dimension.id_column, "left")
+    names = [*NAMED_SERIES, "type_name"]
+    return rows.select("indicator_id", "symbol_id", *names, "bar_time", "indicator_value", "has_value")
 
 
 def hourly_price_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +83,7 @@ def stored_indicator_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator table after a load, one rounded value per row, under readable names."""
     warehouse = Warehouse.temporary(spark, data_dir)
     load_indicators(warehouse)
-    return stored_indicators(warehouse).drop("indicator_id")
+    return stored_indicators(warehouse)
 
 
 def price_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +101,22 @@ def news_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     new_tags = warehouse.table(TAG_DIM).appended_since(0).select("tag_id", F.lit(True).alias("new_tag"))
     added = added_articles(warehouse).join(new_tags, "tag_id", "left").fillna({"new_tag": False})
     return added.select("url", "title", "sentiment_score", "created_date", "tag_name", "new_tag")
+
+
+def _outlet_link_rules(snapshots: DataFrame) -> DataFrame:
+    host = F.col("feed_host")
+    prefixes = (
+        F.when(host.endswith(ending), F.array(*(F.format_string(form, host) for form in forms)))
+        for ending, forms in OUTLET_PREFIXES.items()
+    )
+    return snapshots.select(host).distinct().select(host, F.explode(F.coalesce(*prefixes)).alias("prefix"))
+
+
+def news_full_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that the news flow adds under the outlets' own link rules, scored with all sentiment rules."""
+    warehouse, link_rules = Warehouse.temporary(spark, data_dir), new_folder(spark, "link-rules")
+    _outlet_link_rules(read_table(spark, data_dir, "feed_snapshots")).write.parquet(link_rules)
+    names = ("feed_snapshots", "article_pages", "full_lexicon", "opinion_pages")
+    feeds, pages, lexicon, opinions = (export_path(data_dir, name) for name in names)
+    run_news_flow(NewsSources(feeds, pages, lexicon, "all", link_rules, opinions), warehouse)
+    return added_articles(warehouse).select("url", "title", "sentiment_score", "created_date", "tag_name")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +28,25 @@ NEWS_PERIOD = 30
 
 SCORERS = {"words": score_words, "context": score_in_context, "all": score_with_all_rules}
 
+LINK_RULES = Layout("link_rules", {"feed_host": "string", "prefix": "string"})
 PUBLISHED_URLS = Layout("published_urls", {"url": "string"})
 MESSAGE_FIELDS = "url string, title string, created_date string, tag string, content string, sentiment_score double"
 
 
 @dataclass(frozen=True)
 class NewsSources:
-    """Where feed snapshots and article pages land, where the lexicon lies, and which of the `SCORERS` applies it."""
+    """Where feed snapshots and article pages land, where the lexicon lies, and which of the `SCORERS` applies it.
+
+    `link_rules` is a Parquet table of `feed_host` and `prefix`, as `decode_feeds` takes it. `preferred_pages` holds
+    another edition of the pages, which stands in for `pages` wherever it has the url.
+    """
 
     feeds: str
     pages: str
     lexicon: str
     rules: str = "words"
+    link_rules: str | None = None
+    preferred_pages: str | None = None
 
     @classmethod
     def in_folder(cls, data_dir: str) -> NewsSources:
@@ -48,18 +55,15 @@ class NewsSources:
 
 
 def publish_news(
-    sources: NewsSources,
-    topic: Topic,
-    warehouse: Warehouse,
-    period: float | None = NEWS_PERIOD,
-    files_per_batch: int | None = None,
+    sources: NewsSources, topic: Topic, warehouse: Warehouse, period: float | None = NEWS_PERIOD
 ) -> StreamingQuery:
     """Publish each url's first complete item that follows its feed's link rule, with its page's text and score.
 
     Pages and lexicon are read afresh for every batch. The warehouse keeps the progress, the published urls and the
     quarantine. With `period=None` the job takes what has landed and ends.
     """
-    items = decode_feeds(stream_landed(warehouse.spark, sources.feeds, FEED_SNAPSHOTS, files_per_batch))
+    link_rules = read_landed(warehouse.spark, sources.link_rules, LINK_RULES) if sources.link_rules else None
+    items = decode_feeds(stream_landed(warehouse.spark, sources.feeds, FEED_SNAPSHOTS), link_rules)
     progress = warehouse.progress_folder("publish_news")
     return run_batches(items, partial(_publish, sources, topic, warehouse), progress, period)
 
@@ -72,19 +76,29 @@ def _publish(sources: NewsSources, topic: Topic, warehouse: Warehouse, items: Da
         fresh = materialize(first_items(items).join(seen, "url", "left_anti"))
         if fresh.isEmpty():
             return
-        pages = read_landed(spark, sources.pages, ARTICLE_PAGES)
+        folders = filter(None, [sources.preferred_pages, sources.pages])
+        editions = [read_landed(spark, folder, ARTICLE_PAGES) for folder in folders]
         lexicon = read_landed(spark, sources.lexicon, SENTIMENT_LEXICON)
-        topic.publish(compose_messages(fresh, pages, lexicon, sources.rules), ITEM, batch)
+        topic.publish(compose_messages(fresh, editions, lexicon, sources.rules), ITEM, batch)
         published.append(fresh, batch)
 
     refused = items.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
     side_by_side(spark, send, partial(set_aside, warehouse, BAD_FEED_ITEMS, refused))
 
 
-def compose_messages(items: DataFrame, pages: DataFrame, lexicon: DataFrame, rules: str = "words") -> DataFrame:
-    """One unkeyed JSON message per item. Only each url's first page is parsed; without one the score is 0."""
-    first_pages = matching(pages, items, ["url"]).groupBy("url").agg(F.min("page_id").alias("page_id"))
-    texts = materialize(chosen_page_texts(pages, materialize(first_pages)).select("url", "content"))
+def _first_page_texts(items: DataFrame, editions: list[DataFrame]) -> DataFrame:
+    """`url` and `content` of each item's first page in the first edition that has one. No other page is parsed."""
+    texts = []
+    for pages in editions:
+        firsts = materialize(matching(pages, items, ["url"]).groupBy("url").agg(F.min("page_id").alias("page_id")))
+        texts.append(chosen_page_texts(pages, firsts).select("url", "content"))
+        items = items.join(firsts, "url", "left_anti")
+    return materialize(reduce(DataFrame.union, texts))
+
+
+def compose_messages(items: DataFrame, editions: list[DataFrame], lexicon: DataFrame, rules: str) -> DataFrame:
+    """One unkeyed JSON message per item. Without a page its score is 0."""
+    texts = _first_page_texts(items, editions)
     scored = items.join(texts, "url", "left").join(SCORERS[rules](texts, ["url"], lexicon), "url", "left")
     fields = named(
         title=F.col("title"),

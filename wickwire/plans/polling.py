@@ -33,18 +33,24 @@ def poll_prices(
 
 
 def poll_news(
-    feed_urls: DataFrame, feeds: str, pages: str, get: Getter = http_get, connections: int = CONNECTIONS
+    feed_urls: DataFrame,
+    feeds: str,
+    pages: str,
+    get: Getter = http_get,
+    connections: int = CONNECTIONS,
+    link_rules: DataFrame | None = None,
 ) -> None:
     """Fetch every feed's `url` and the pages of its publishable items that were not fetched before.
 
-    Only links to the feed's own host are followed. Pages land first, so that no item is published without its page.
+    Only links that the `link_rules` allow are followed, by default those to the feed's own host. Pages land first, so
+    that no item is published without its page.
     """
     spark = feed_urls.sparkSession
     landed_feeds, landed_pages = Table(spark, feeds, FEED_SNAPSHOTS), Table(spark, pages, ARTICLE_PAGES)
     answers = fetch(feed_urls.select("url", F.parse_url("url", F.lit("HOST")).alias("feed_host")), get, connections)
     snapshots, _ = number_rows(answers.withColumnRenamed("body", "feed_xml"), "snapshot_id", landed_feeds.max_id())
 
-    links = materialize(decode_feeds(snapshots).where(F.col("fault").isNull()).select("url").distinct())
+    links = materialize(decode_feeds(snapshots, link_rules).where(F.col("fault").isNull()).select("url").distinct())
     unfetched = links.join(matching(landed_pages.read(), links, ["url"]), "url", "left_anti")
     landed_pages.insert(fetch(unfetched, get, connections).withColumnRenamed("body", "html"))
     landed_feeds.append(snapshots)

@@ -149,14 +149,28 @@ def feed_health(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def rejections(responses: DataFrame, snapshots: DataFrame, prices: DataFrame, news: DataFrame) -> DataFrame:
-    """Per input, day and reason, how many records were refused, and their share of that day's records."""
+    """Per input, unit, day and reason, how many records were refused, and their share of that day's such units.
+
+    A unit is a whole `fetch`, a single `entry` of one, or a `message`, which counts once however often it came.
+    """
+
+    def fetched(rows: DataFrame, entry_no: str, verdict: Column) -> DataFrame:
+        is_entry = F.col(entry_no).isNotNull()
+        units = per_label(rows, "unit", {"fetch": ~is_entry | (F.col(entry_no) == 0), "entry": is_entry})
+        reason = F.when(is_entry & (F.col("unit") == "fetch"), "ok").otherwise(verdict)
+        return units.select("unit", day_of("fetched_at"), reason)
+
+    def sent(rows: DataFrame) -> DataFrame:
+        once = rows.select("msg_id", "sent_at", "verdict").distinct()
+        return once.select(F.lit("message"), day_of("sent_at"), "verdict")
+
     verdicts = {
-        "responses": decode_responses(responses).select(day_of("fetched_at"), "verdict"),
-        "feeds": decode_feeds(snapshots).select(day_of("fetched_at"), F.coalesce("fault", F.lit("ok"))),
-        "prices": decode_price_messages(prices).select(day_of("sent_at"), "verdict"),
-        "news": decode_news_messages(news).select(day_of("sent_at"), "verdict"),
+        "responses": fetched(decode_responses(responses), "element_no", F.col("verdict")),
+        "feeds": fetched(decode_feeds(snapshots), "item_no", F.coalesce("fault", F.lit("ok"))),
+        "prices": sent(decode_price_messages(prices)),
+        "news": sent(decode_news_messages(news)),
     }
-    day = ["source", "arrival_date"]
+    day = ["source", "unit", "arrival_date"]
     labelled = (rows.select(F.lit(source), "*").toDF(*day, "reason") for source, rows in verdicts.items())
     counts = reduce(DataFrame.union, labelled).groupBy(*day, "reason").agg(F.count("*").alias("records"))
     share = F.col("records") / F.sum("records").over(Window.partitionBy(*day))

@@ -45,9 +45,11 @@ def article_sentiment_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetched page's text scored with all rules; `fetch_ok` tells a failed fetch from a neutral text."""
-    pages, lexicon = read_tables(spark, data_dir, "article_pages", "sentiment_lexicon")
-    return score_with_all_rules(page_texts(pages), ["page_id", "url", "fetch_ok"], lexicon)
+    """Each page of either `edition` scored with all rules; `fetch_ok` tells a failed fetch from a neutral text."""
+    articles, opinions, lexicon = read_tables(spark, data_dir, "article_pages", "opinion_pages", "full_lexicon")
+    texts = page_texts(articles).withColumn("edition", F.lit("article"))
+    texts = texts.union(page_texts(opinions).withColumn("edition", F.lit("opinion")))
+    return score_with_all_rules(texts, ["edition", "page_id", "url", "fetch_ok"], lexicon)
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
