@@ -99,13 +99,27 @@ def test_restating_gives_the_values_of_a_new_record(warehouse):
     restated = rows_of(warehouse.read(INDICATOR_RECORD))
     record_indicators(warehouse)
     fresh = rows_of(warehouse.read(INDICATOR_RECORD))
-    assert_same_rows(restated, [row for row in fresh if row["bar_time"] != late["close_time"]])
+    assert_same_rows(restated, fresh)
+
+
+def test_bars_that_came_after_the_record_are_restated_too(warehouse):
+    history = bars([5, 4, 9, *range(10, 49)])
+    late = history.pop(30)
+    _add_bars(warehouse, history[:20])
+    record_indicators(warehouse)
+    _add_bars(warehouse, history[20:])
+    assert restate_indicators(warehouse).isEmpty()
+    _add_bars(warehouse, [late])
+    assert min(row["bar_time"] for row in rows_of(restate_indicators(warehouse))) > late["close_time"]
+
+    restated = rows_of(warehouse.read(INDICATOR_RECORD))
+    record_indicators(warehouse)
+    assert_same_rows(restated, rows_of(warehouse.read(INDICATOR_RECORD)))
 
 
 def test_the_stored_view_names_old_and_new_values(spark, tmp_path):
     dimensions = {"symbol_dim": [(1, "AAAUSD")], "interval_dim": [(1, "1h")]}
-    exports = export(tmp_path, kline_fact=bars([2]), indicator_keys=[(5, 1, 1, 2, at(0))], **dimensions)
-    assert [tuple(row.values()) for row in rows_of(stored_indicator_view(spark, exports).orderBy("bar_time"))] == [
-        ("AAAUSD", "1h", "RSI", at(0), None),
-        ("AAAUSD", "1h", "SMA", at(1), Decimal(2)),
-    ]
+    exports = export(tmp_path, kline_fact=bars([2]), indicator_keys=[(5, 9, 1, 2, at(0))], **dimensions)
+    old, new = (tuple(row.values()) for row in rows_of(stored_indicator_view(spark, exports).orderBy("indicator_id")))
+    assert old == (5, 9, None, "1h", "RSI", at(0), None, False)
+    assert new[0] > 5 and new[1:] == (1, "AAAUSD", "1h", "SMA", at(1), Decimal(2), True)

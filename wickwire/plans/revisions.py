@@ -76,7 +76,8 @@ def record_indicators(warehouse: Warehouse) -> None:
 def restate_indicators(warehouse: Warehouse) -> DataFrame:
     """Correct the recorded values that the bars added or revised since the last run change; return the corrections.
 
-    A series is computed again only from its earliest late bar on, and not at all if its new bars came in time.
+    A series is computed again only from its earliest new bar on. The new bars' own values are recorded too, so that
+    a later run can correct them, but they are no corrections.
     """
     record, bars = warehouse.table(INDICATOR_RECORD), warehouse.table(KLINE_FACT)
     version, covered = bars.version(), warehouse.mark(INDICATOR_RECORD.name)
@@ -85,15 +86,14 @@ def restate_indicators(warehouse: Warehouse) -> DataFrame:
     added = bars.appended_since(covered)
     changes = first_changes(bars.read() if added is None else added)
     old = materialize(values_since(record, changes))
-    late = materialize(matching(changes, old, SERIES))
-    recomputed = matching(changed_indicators(bars.read(), late), old, [*SERIES, "bar_time"])
+    new = to_values(changed_indicators(bars.read(), changes), indicator_types(warehouse.spark))
 
-    corrections = materialize(_corrections(old, to_values(recomputed, indicator_types(warehouse.spark))))
-    if not corrections.isEmpty():
+    differences = materialize(_corrections(old, new))
+    if not differences.isEmpty():
         now = F.col("new_value")
-        record.upsert(corrections.withColumns({"indicator_value": now, DELETED: now.isNull()}))
+        record.upsert(differences.withColumns({"indicator_value": now, DELETED: now.isNull()}))
     warehouse.set_mark(INDICATOR_RECORD.name, version)
-    return corrections
+    return matching(differences, old, [*SERIES, "bar_time"]).select(*differences.columns)
 
 
 def _corrections(old: DataFrame, new: DataFrame) -> DataFrame:
