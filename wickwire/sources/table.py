@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 DELETED = "deleted"
 NO_MONTH = 0
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_DATA_FILE = "/write=([^/]+)/month=([^/]+)/[^/]+$"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -143,8 +143,10 @@ class Table:
     def data_files(self) -> DataFrame:
         """`write`, `month` and `length` of each file that holds current rows, other than upserts and history."""
         writes = [write for write in self._in_force() if write.kind != "upsert"]
-        reader = self.spark.read.format("binaryFile").schema(f"{_FILE_COLUMNS}, write string, month int")
-        listed = reader.option("basePath", self.path).load([f"{self.path}/{write.folder}" for write in writes])
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        found = reader.load([f"{self.path}/{write.folder}" for write in writes]).where(F.col("path").rlike(_DATA_FILE))
+        name, month = (F.regexp_extract("path", _DATA_FILE, part) for part in (1, 2))
+        listed = found.withColumns({"write": name, "month": month.try_cast("int")})
         return self._unmerged(listed, writes).select("write", month_number().alias("month"), "length")
 
     def merge_months(self, files_per_month: dict[int, int]) -> None:
@@ -169,9 +171,12 @@ class Table:
         """The folders that are no longer read."""
         writes = self._in_force()
         needed = {write.folder for write in writes}
-        if any(write.kind == "merge" for write in writes):
+        if self.layout.time and len(writes) > 1:
             needed = {f"write={name}" for (name,) in self.data_files().select("write").distinct().collect()}
-            needed |= {write.folder for write in writes if write.kind in ("upsert", "replace") or write is writes[-1]}
+            needed |= {write.folder for write in writes if write.kind == "upsert" or write is writes[-1]}
+            # Even without rows of its own, a replacement keeps what came before it from being read.
+            if writes[0].kind == "replace" and (self.history or writes[0] != self._finished()[0]):
+                needed.add(writes[0].folder)
         return [f"{self.path}/{name}" for name in files.glob(self.spark, self.path, "write=*") if name not in needed]
 
     def _unmerged(self, rows: DataFrame, writes: list[_Write]) -> DataFrame:
