@@ -25,7 +25,8 @@ from wickwire.sources.warehouse import read_table
 
 WORD_FEATURES = 2**18
 # The lasso's penalty, in standard errors of the mean score: it matters less the more articles there are.
-SENTIMENT_PENALTY = 1.0
+# It is below 1, so that even two articles can give a word some weight.
+SENTIMENT_PENALTY = 0.8
 
 MAIN_TAGS = 10
 
