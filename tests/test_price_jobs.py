@@ -99,6 +99,12 @@ def test_the_first_message_of_a_new_bar_is_stored_once_despite_a_stop(stocked, t
     assert refused.collect() == [("bad_json", "{cut off")]
 
 
+def test_a_batch_without_new_bars_writes_nothing(stocked, tmp_path):
+    for msg_id in (1, 2):
+        load_prices(FolderTopic(land(tmp_path / "topic", MESSAGES, messages([price_payload(1)], msg_id))), stocked)
+    assert stocked.table(KLINE_FACT).version() == 1
+
+
 def test_indicators_wait_for_a_load_that_succeeds(stocked, tmp_path):
     topic = FolderTopic(land(tmp_path / "topic", MESSAGES, messages([price_payload(1)])))
     with stops():

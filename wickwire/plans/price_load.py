@@ -13,6 +13,7 @@ from wickwire.operators.lookups import with_series_ids, with_series_names
 from wickwire.operators.spans import span_of
 from wickwire.plans.dimensions import add_names
 from wickwire.plans.quarantine import BAD_PRICE_MESSAGES, set_aside
+from wickwire.scratch import materialize
 from wickwire.session import side_by_side
 from wickwire.sources.schemas import INTERVAL_DIM, KLINE_FACT, SYMBOL_DIM
 from wickwire.sources.topics import Topic, exported_topic
@@ -42,7 +43,10 @@ def store_bars(warehouse: Warehouse, decoded: DataFrame) -> None:
     )
     bars = with_series_ids(valid, symbols, intervals).drop(*NAMED_SERIES, "sent_at")
     stored = matching(with_series_names(table.read(span), symbols, intervals), valid, NAMED_BAR)
-    table.insert(first_per_key(bars, BAR, "msg_id").join(stored, BAR, "left_anti"))
+    new = first_per_key(bars, BAR, "msg_id").join(stored, BAR, "left_anti")
+    # A first load is large and hardly empty, so it is not staged just to find that out.
+    if not table.has_appends() or not (new := materialize(new)).isEmpty():
+        table.insert(new)
 
 
 def price_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
