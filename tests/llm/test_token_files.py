@@ -58,6 +58,11 @@ def test_null_and_repeated_ids_clashing_columns_and_wide_ids(spark, encoder, tmp
     assert stored(spark, tmp_path) == expected
 
 
+def test_a_shard_in_which_no_document_has_an_id(spark, encoder, tmp_path):
+    write_token_files(documents(spark, [(None, None), (None, "")]), str(tmp_path), encoder, END_ID)
+    assert stored(spark, tmp_path) == [(None, 0, 1, [END_ID]), (None, 1, 1, [END_ID])]
+
+
 def test_no_rows_give_an_empty_dataset_that_is_not_overwritten(spark, encoder, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), encoder, END_ID)
     assert stored(spark, tmp_path) == []

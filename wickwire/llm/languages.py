@@ -92,7 +92,7 @@ def fit_languages(
 
 
 def _landmark_spectra(sample: DataFrame, count: int) -> np.ndarray:
-    """A column for each landmark. The driver gets their bits, not their texts."""
+    """A column for each landmark. Only their bits are collected, not their texts."""
 
     def bits(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for present in _presence(texts) for row in np.packbits(present, axis=1)])
