@@ -21,6 +21,8 @@ THEMES = 10
 NO_THEME = -1
 # K-means ends when no centre turns by more than this cosine distance.
 TOLERANCE = 1e-4
+# An unlucky start merges two themes and splits another, so the tightest of several fits is taken.
+STARTS = 3
 # Words in a larger share of the articles belong to the language and not to a theme.
 COMMON_SHARE = 0.35
 # A word in this share of the articles weighs half, since it is too rare to hold a theme together.
@@ -42,15 +44,16 @@ def with_themes(articles: DataFrame, themes: int = THEMES, seed: int = 7) -> Dat
     worded = split.withColumn("words", F.array_except("words", F.split(F.lit(common), " ")))
     unthemed = named(theme_no=F.lit(NO_THEME), theme_words=F.lit(""))
     wordless = worded.where(F.size("words") == 0).select(*articles.columns, *unthemed)
-    hashed = word_hasher().transform(materialize(worded.where(F.size("words") > 0)))
+    hashed = word_hasher().transform(worded.where(F.size("words") > 0))
     if hashed.isEmpty():
         return wordless
 
     uses = hashed.agg(Summarizer.sum(F.col("hashed"))).first()[0].toArray()
     rarity, reach = np.log((count + 1) / np.maximum(uses, 1)), uses / (uses + RARE_SHARE * count)
     vectors = PipelineModel(weighing(rarity * reach, "features")).transform(hashed)
-    clustering = KMeans(k=themes, seed=seed, tol=TOLERANCE, maxIter=2**31 - 1, distanceMeasure="cosine")
-    themed = clustering.setPredictionCol("theme_no").fit(vectors).transform(vectors)
+    clustering = KMeans(k=themes, tol=TOLERANCE, maxIter=2**31 - 1, distanceMeasure="cosine", predictionCol="theme_no")
+    fits = (clustering.setSeed(seed + start).fit(vectors) for start in range(STARTS))
+    themed = min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)
     labelled = themed.join(_labels(themed, count), "theme_no")
     return labelled.select(*articles.columns, "theme_no", "theme_words").union(wordless)
 
