@@ -1,20 +1,45 @@
 """Reports on tiny tables whose results were worked out by hand, at thresholds, ties, gaps and nulls."""
 
-from math import sqrt
+import json
+from decimal import Decimal
+from math import log, sqrt
 
 import pytest
 
-from tests.building import at, bars, export, link
+from tests.building import HOST, LEXICON, at, bars, element, export, link, messages, news_payload, price_payload
 from tests.comparing import assert_same_rows, rows_of
 from wickwire.catalog import named_queries
 
 DIMENSIONS = {"symbol_dim": [(1, "AAAUSD"), (2, "BBBUSD")], "interval_dim": [(1, "1h")], "tag_dim": [(1, "aaa")]}
+WITH_DAYS = {"interval_dim": [(1, "1h"), (2, "1d")]}
+ONES = dict.fromkeys(["open", "high", "low", "close", "volume"], "1")
 
 
 def articles(*hours_and_scores):
     return [(n, "", link(n), score, at(hour), None, 1) for n, (hour, score) in enumerate(hours_and_scores, 1)]
 
 
+def altered(bar, **amounts):
+    return bar | {name: Decimal(amount) for name, amount in amounts.items()}
+
+
+def moves(closes, symbol_id=1, **placing):
+    """Bars of one coin each that move from 100 to the given closes."""
+    return [
+        altered(bar, open_price=100, high_price=max(close, 100), low_price=min(close, 100), volume=1)
+        for close, bar in zip(closes, bars(closes, symbol_id, **{"first_id": 100 * symbol_id, **placing}))
+    ]
+
+
+def widening(count, symbol_id):
+    """Bars whose range grows by one percent from each to the next."""
+    return [altered(bar, high_price=100 + place) for place, bar in enumerate(moves([100] * count, symbol_id))]
+
+
+def daily(hour, volume=1):
+    return altered(bars([1], interval_id=2, first_id=1_000 + hour, first_hour=hour)[0], volume=volume)
+
+
 # Per query: its tables, the columns to compare, and their rows.
 CASES = {
     "rsi_extreme_episodes": (
@@ -102,6 +127,138 @@ CASES = {
         "row_id rule",
         [(1, "null_time"), (2, "null_time"), (2, "repeated_key"), (3, "unknown_type"), (3, "no_bar")],
     ),
+    "bar_resample": (
+        {"kline_fact": bars([5, 9, 2, 4, 7]) + bars([3], first_id=6, first_hour=24)},
+        "target bucket_start open_price high_price low_price close_price volume bar_count",
+        [
+            ("4h", at(0), 5, 9, 2, 4, 20, 4),
+            ("4h", at(4), 7, 7, 7, 7, 7, 1),
+            ("4h", at(24), 3, 3, 3, 3, 3, 1),
+            ("1w", at(-6 * 24), 5, 9, 2, 7, 27, 5),
+            ("1w", at(24), 3, 3, 3, 3, 3, 1),
+        ],
+    ),
+    "chart_downsample": (
+        {"kline_fact": bars([5, 1, 9, 1, 9, 6, 6, 6, 6, 6, 7]) + bars([4], first_id=20, first_hour=1_000)},
+        "open_time slot",
+        [(at(0), 0), (at(1), 0), (at(2), 0), (at(9), 0), (at(10), 1), (at(1_000), 99)],
+    ),
+    "daily_bar_reconciliation": (
+        {
+            **WITH_DAYS,
+            "kline_fact": [
+                *bars([1] * 49),
+                *bars([1], first_id=50, first_hour=96),
+                *(daily(0, volume=24), daily(24), daily(48), daily(72), daily(97)),
+            ],
+        },
+        "hourly_bars hourly_close daily_close status",
+        [
+            (24, 1, 1, "match"),
+            (24, 1, 1, "mismatch"),
+            (1, 1, 1, "incomplete"),
+            (0, None, 1, "no_hourly"),
+            (1, 1, None, "no_daily"),
+        ],
+    ),
+    "daily_volatility": (
+        {"kline_fact": moves([200, 50, 0]) + moves([100, 100], first_id=1, first_hour=7 * 24 - 1)},
+        "bar_date bar_count volatility turnover vwap volatility_7d",
+        [
+            (at(0).date(), 2, sqrt(2) * log(2), 700 / 3, 350 / 3, sqrt(2) * log(2)),
+            (at(6 * 24).date(), 1, 0.0, 100.0, 100.0, sqrt(2) * log(2) / 2),
+            (at(7 * 24).date(), 1, 0.0, 100.0, 100.0, 0.0),
+        ],
+    ),
+    "bar_return_outliers": (
+        {"kline_fact": moves([110, 95, 100, 100] + [99, 101] * 13) + moves([110, 100, 100] + [99, 101] * 13, 2)},
+        "kline_id bar_return robust_z",
+        [(100, 0.1, 6.745)],
+    ),
+    "top_movers_daily": (
+        {
+            **WITH_DAYS,
+            "symbol_dim": [(number, f"S{number}") for number in range(1, 14)],
+            "kline_fact": [
+                moves([close], number, interval_id=2)[0] for number, close in enumerate([110] * 11 + [100, 90, 200], 1)
+            ],
+        },
+        "side place symbol_name day_return",
+        [*(("gainer", place, f"S{place}", 0.1) for place in range(1, 11)), ("loser", 1, "S13", -0.1)],
+    ),
+    "leader_correlation": (
+        {"kline_fact": moves([101, 99] * 12) + moves([98, 102] * 12, 2) + moves([105] * 24, 3) + moves([99] * 23, 4)},
+        "symbol_id leader_id correlation beta",
+        [(1, 2, -1.0, -0.5), (2, 1, -1.0, -2.0), (3, 1, None, 0.0), (3, 2, None, 0.0)]
+        + [(1, 3, None, None), (2, 3, None, None)],
+    ),
+    "sentiment_return_lead_lag": (
+        {
+            "kline_fact": moves([101, 99] * 5 + [101], first_hour=1),
+            "news_fact": articles(*enumerate([0.5, -0.5] * 5)),
+        },
+        "lag_hours pair_count correlation",
+        [(1, 10, 1.0), (2, 10, -1.0)],
+    ),
+    "topic_warehouse_reconciliation": (
+        {
+            "kline_fact": bars([1, 1, 1]),
+            "price_messages": messages([price_payload(0, **ONES), price_payload(1, **ONES)]) * 2
+            + messages([price_payload(1), price_payload(5), "{"], first_id=3),
+        },
+        "message_count topic_only warehouse_only agreeing conflicting",
+        [(4, 1, 1, 1, 1)],
+    ),
+    "unfinished_bar_audit": (
+        {
+            "kline_responses": [
+                (1, "AAAUSD", "1h", at(0), 200, json.dumps([element(-1), element(0, "10")])),
+                (2, "AAAUSD", "1h", at(1), 200, json.dumps([element(0, "11"), element(1, "9")])),
+                (3, "AAAUSD", "1h", at(1.5), 200, json.dumps([element(0, "12"), element(1, "10")])),
+            ]
+        },
+        "open_time published_close final_close",
+        [(at(0), 10, 12), (at(1), 9, None)],
+    ),
+    "outlet_sentiment_rollup": (
+        {"news_fact": articles((23, 1.0), (24, 0.0))},
+        "outlet week_start article_count tag_count zero_count mean_score score_stddev",
+        [
+            (outlet, *week)
+            for outlet in (HOST, "ALL")
+            for week in [
+                ("2025-03-03", 1, 1, 0, 1.0, None),
+                ("2025-03-10", 1, 1, 1, 0.0, None),
+                ("ALL", 2, 1, 1, 0.5, sqrt(0.5)),
+            ]
+        ],
+    ),
+    "trending_tags_daily": (
+        {"news_fact": articles((-169, 0.0), (-168, 0.0), (-1, 0.0), (0, 1.0), (1, 0.5), (23, 0.0))},
+        "news_date place article_count prior_count lift mean_score",
+        [(at(0).date(), 1, 3, 2, 21 / 9, 0.5)],
+    ),
+    "article_symbol_mentions": (
+        {"news_messages": messages([news_payload(title="$AAA up", content="aaa BBB, BBB2 (BBB)"), news_payload()])},
+        "symbol_id title_mentions content_mentions tagged",
+        [(1, 1, 0, True), (2, 0, 2, False)],
+    ),
+    "lexicon_candidates": (
+        {
+            "sentiment_lexicon": LEXICON,
+            "news_messages": messages(
+                news_payload(path, content=text, sentiment_score=1 if "moon" in text else -1)
+                for path, text in enumerate(["Moon, moon: the good"] * 5 + ["the dip"] * 4 + ["the", ""])
+            ),
+        },
+        "word article_count weight",
+        [("moon", 5, 0.2), ("the", 10, 0.0)],
+    ),
+    "range_forecast_model": (
+        {"kline_fact": widening(44, symbol_id=1) + widening(43, symbol_id=2)},
+        "symbol_id example_count slope intercept forecast",
+        [(1, 30, 1.0, 0.075, 0.44)],
+    ),
 }
 
 
@@ -109,7 +266,7 @@ CASES = {
 def test_the_result_is_the_one_worked_out_by_hand(spark, tmp_path, in_parallel, name):
     def check(name):
         tables, columns, rows = CASES[name]
-        found = named_queries()[name](spark, export(tmp_path / name, **DIMENSIONS, **tables)).select(*columns.split())
+        found = named_queries()[name](spark, export(tmp_path / name, **DIMENSIONS | tables)).select(*columns.split())
         assert_same_rows(rows_of(found), [dict(zip(found.columns, row)) for row in rows])
 
     in_parallel(check)
