@@ -114,6 +114,15 @@ def test_responses_agree_with_python(spark):
     assert found == wanted
 
 
+def test_an_amount_that_fits_is_read_however_long_its_exponent(spark):
+    numbers = [f"15{'0' * 1_000}e-1001", f"0.{'0' * 1_000}15e1001"]
+    payloads = [price_payload(close="?").replace('"?"', number) for number in numbers]
+    bodies = [response(1, json.dumps([element(0, "?")]).replace('"?"', number)) for number in numbers]
+    sent = decode_price_messages(frame(spark, MESSAGES, messages(payloads)))
+    fetched = decode_responses(frame(spark, KLINE_RESPONSES, bodies))
+    assert [row["close_price"] for row in [*sent.collect(), *fetched.collect()]] == [Decimal("1.5")] * 4
+
+
 def test_refused_responses_keep_what_was_received(spark):
     answers = [response(1, "[]", status=None), response(2, "busy", status=429)]
     answers += [response(3, "[[1,"), response(4, [["x"]])]

@@ -23,9 +23,10 @@ Members = Mapping[str, Column]
 _STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|(?<!\d)({NUMBER})(?=\s*+[,\]}}])'
 _MARKED = r'(?s)(")\|((?:[^"\\]++|\\.)*+")|"([^"|]++)\|"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKED_DECIMAL = rf"\A(?:\|{PLAIN_DECIMAL}|[-\d.]++\|)\z"
 
-# A plain decimal string, or a number whose exponent is small enough to be written out.
-_MARKED_DECIMAL = rf"\A(?:\|{PLAIN_DECIMAL}|[-\d.]++(?:[eE][-+]?0*\d{{1,3}})?\|)\z"
+# No decimal type holds a number of this magnitude.
+_BEYOND_DECIMALS = 1e39
 
 
 def _parse_followed_by(text: ColumnOrName, closer: str, element_type: str) -> Column:
@@ -79,8 +80,14 @@ def integer_text(value: Column) -> Column:
 
 def decimal_text(value: Column) -> Column:
     """A marked number or plain decimal string, ready to be cast to a decimal; null for any other value."""
-    is_zero = number_text(value).try_cast("double") == 0
-    return F.when(is_zero, "0").when(value.rlike(_MARKED_DECIMAL), F.replace(value, F.lit("|")))
+    is_plain = value.rlike(_MARKED_DECIMAL)
+    return F.when(is_plain, F.replace(value, F.lit("|"))).otherwise(within_decimals(number_text(value)))
+
+
+def within_decimals(number: Column) -> Column:
+    """A number's text; "0" if it vanishes and null if it is huge, since writing out its exponent could take minutes."""
+    magnitude = F.abs(number.try_cast("double"))
+    return F.when(magnitude == 0, "0").when(magnitude < _BEYOND_DECIMALS, number)
 
 
 def quoted(text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickwire.functions.clock import parse_epoch_millis
 from wickwire.functions.columns import any_null, evaluate_once, first_label
 from wickwire.functions.prices import NAMED_SERIES
-from wickwire.functions.strict_json import NUMBER, PLAIN_DECIMAL, read_elements
+from wickwire.functions.strict_json import NUMBER, PLAIN_DECIMAL, read_elements, within_decimals
 from wickwire.ingest.verdicts import is_ok
 from wickwire.operators.balance import spread
 from wickwire.sources.schemas import AMOUNTS
@@ -38,10 +38,9 @@ def entry(name: str) -> Column:
 
 
 def _amount(name: str) -> Column:
-    """An exponent of four digits could take minutes to write out, and gives 0 or too much anyway."""
     text = F.btrim(entry(name), F.lit('"'))
-    is_extreme = ~entry(name).startswith('"') & text.rlike(r"[eE][-+]?0*+\d{4}|\A-?[0.]++[eE]")
-    return F.when(is_extreme, F.when(text.try_cast("double") == 0, "0")).otherwise(text).try_cast(AMOUNTS[name])
+    has_exponent = ~entry(name).startswith('"') & text.rlike("[eE]")
+    return F.when(has_exponent, within_decimals(text)).otherwise(text).try_cast(AMOUNTS[name])
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
