@@ -25,6 +25,7 @@ from wickwire.sources.schemas import (
     INDICATOR_KEYS,
     KLINE_FACT,
     KLINE_RESPONSES,
+    NEWS_FACT,
     SYMBOL_DIM,
 )
 from wickwire.sources.topics import FolderTopic, from_kafka_records, open_topic, read_landed, to_kafka_records
@@ -67,6 +68,31 @@ def test_the_mirror_gets_every_row_once(spark, warehouse):
         assert sorted(database.read(SYMBOL_DIM).collect()) == [(1, "AAAUSD"), (2, "BBBUSD")]
 
 
+def test_the_mirror_knows_facts_by_their_keys_and_copies_revisions(spark, warehouse):
+    def articles(*rows):
+        return frame(spark, NEWS_FACT, [(n, path, link(path), score, at(0), None, tag) for n, path, score, tag in rows])
+
+    table = warehouse.table(NEWS_FACT)
+    table.append(articles((1, "a", 0.0, None), (2, "b", 0.0, 7), (3, "c", 0.0, None)))
+    with embedded_database(spark) as database:
+        database.create(NEWS_FACT, articles((8, "a", 0.0, None), (9, "foreign", 0.0, None)))
+        mirror_tables(warehouse, database, [NEWS_FACT])
+        table.upsert(articles((1, "a", 0.5, None), (2, "b", 0.0, None)))
+        mirror_tables(warehouse, database, [NEWS_FACT])
+        copied = sorted(database.read(NEWS_FACT).select("news_id", "title", "sentiment_score", "tag_id").collect())
+    assert copied == [(2, "b", 0.0, None), (3, "c", 0.0, None), (8, "a", 0.5, None), (9, "foreign", 0.0, None)]
+
+
+@pytest.mark.parametrize("held", [(1, "ZZZUSD"), (5, "AAAUSD")])
+def test_the_mirror_refuses_a_database_whose_ids_mean_other_names(spark, warehouse, held):
+    warehouse.table(SYMBOL_DIM).append(frame(spark, SYMBOL_DIM, [(1, "AAAUSD"), (2, "BBBUSD")]))
+    with embedded_database(spark) as database:
+        database.create(SYMBOL_DIM, frame(spark, SYMBOL_DIM, [held]))
+        with pytest.raises(ValueError, match="numbers the rows"):
+            mirror_tables(warehouse, database, [SYMBOL_DIM])
+        assert database.read(SYMBOL_DIM).collect() == [held]
+
+
 def test_credentials_are_not_printed(spark):
     assert "made-up" not in repr(Database(spark, "jdbc:x://host?password=made-up", {"password": "made-up"}))
 

@@ -170,7 +170,7 @@ def database_indicators(spark, url, properties=None, names=()):
 
 
 def mirror_to_database(spark, warehouse, url, properties=None, names=()):
-    """Append the star schema's new rows to the tables of a relational database."""
+    """Copy the star schema's new and revised rows to the tables of a relational database."""
     mirror.mirror_tables(Warehouse(spark, warehouse), _database(spark, url, properties, names))
 
 

@@ -4,18 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from wickwire.scratch import materialize
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wickwire.functions.prices import BAR
+from wickwire.scratch import materialize, scratch_scope
 from wickwire.sources.database import Database
-from wickwire.sources.schemas import STAR_SCHEMA, Layout
+from wickwire.sources.schemas import INDICATOR_FACT, INDICATOR_KEY, KLINE_FACT, NEWS_FACT, STAR_SCHEMA, Layout
 from wickwire.sources.warehouse import Warehouse
 
+# What makes two rows of a fact table the same, whatever their ids. In a dimension that is the name.
+_FACT_KEYS = {KLINE_FACT.name: BAR, INDICATOR_FACT.name: INDICATOR_KEY, NEWS_FACT.name: ["url"]}
+
 
 def mirror_tables(warehouse: Warehouse, database: Database, layouts: Sequence[Layout] = STAR_SCHEMA) -> None:
-    """Append to the database's tables the rows whose ids they lack, dimensions first for the sake of foreign keys.
+    """Give the database the rows that it lacks and the values that were revised, dimensions first for the foreign keys.
 
-    The tables must exist and should have their id as primary key. A run that fails is then completed by the next.
-    Rows that were revised after they had been copied are not copied again.
+    A fact that the database holds under another id keeps that id, and nothing is deleted. If the database uses an id
+    for another row, or gives a name another id, the run fails before it writes to that table. The tables must exist
+    and should have their id as primary key. A run that is cut short is then completed by the next.
     """
     for layout in layouts:
-        copied = materialize(database.read(layout).select(layout.id_column))
-        database.append(layout, warehouse.read(layout).join(copied, layout.id_column, "left_anti"))
+        with scratch_scope(warehouse.spark):
+            _mirror(warehouse.read(layout), database, layout)
+
+
+def _mirror(rows: DataFrame, database: Database, layout: Layout) -> None:
+    row_id, key = [layout.id_column], list(_FACT_KEYS.get(layout.name, layout.key))
+    typed = [F.col(column).cast(kind).alias(column) for column, kind in layout.columns.items()]
+    copied = materialize(database.read(layout).select(*typed))
+    clashes = _differing(rows, copied, row_id, key)
+    if layout.name not in _FACT_KEYS:
+        clashes = clashes.unionByName(_differing(rows, copied, key, row_id))
+    if clash := clashes.select(*row_id, *key).first():
+        raise ValueError(f"the database numbers the rows of {layout.name} differently, for one {clash.asDict()}")
+
+    if values := [column for column in layout.columns if column not in (*row_id, *key)]:
+        database.update(layout, _differing(rows, copied, key, values).select(f"copy.{layout.id_column}", *values))
+    new = rows.join(copied, row_id, "left_anti").join(copied, key, "left_anti")
+    database.append(layout, new.select(*layout.columns))
+
+
+def _differing(rows: DataFrame, copied: DataFrame, same: list[str], compared: list[str]) -> DataFrame:
+    """The rows, each with its `copy`, that agree with a copied one in the columns `same` but not in `compared`."""
+    paired = rows.join(copied.select(*same, F.struct(*copied.columns).alias("copy")), same)
+    return paired.where(F.struct(*compared) != F.struct(*(f"copy.{column}" for column in compared)))
