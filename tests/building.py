@@ -2,6 +2,7 @@
 
 import json
 import os
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -174,5 +175,17 @@ class StoppingWarehouse(Warehouse):
         return write_then_stop
 
 
+@contextmanager
+def damaged(warehouse, pattern):
+    """Damage the matching files on purpose until the block ends, so that a job fails if it opens one."""
+    contents = {path: path.read_bytes() for path in Path(warehouse.location).glob(pattern)}
+    assert contents
+    for path in contents:
+        path.write_text("damaged on purpose")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def stops():
     return pytest.raises(Exception, match="stopped by the test")

@@ -8,6 +8,7 @@ also hidden until they are whole. A table has one writer at a time.
 from __future__ import annotations
 
 import logging
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -28,6 +29,8 @@ DELETED = "deleted"
 NO_MONTH = 0
 
 _DATA_FILE = "/write=([^/]+)/month=([^/]+)/[^/]+$"
+_FOLD = "fold"
+_MAX_ID = "_max_id-"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -77,17 +80,24 @@ class Table:
         kept = latest.where(~F.col(DELETED)).select(*self.layout.columns)
         return kept.unionByName(rows.join(changes, key, "left_anti"))
 
-    def version(self) -> int:
+    def version(self, before: str | None = None) -> int:
         """A number that rises with every write; 0 before the first."""
-        return max((int(write.number) for write in self._finished()), default=0)
+        return max((int(write.number) for write in self._finished(before)), default=0)
 
-    def appended_since(self, version: int) -> DataFrame | None:
+    def appended_since(self, version: int, before: str | None = None) -> DataFrame | None:
         """The rows added after `version`; None if rows were also changed since, or the writes have been deleted."""
-        later = [write for write in self._finished() if int(write.number) > version]
-        has_gaps = later and int(later[-1].number) - version > len(later)
-        if has_gaps or any(write.kind in ("upsert", "replace") for write in later):
+        later = self._changes_since(version, before)
+        if later is None or any(write.kind == "upsert" for write in later):
+            return None
+        return self._scan(later).select(*self.layout.columns)
+
+    def written_since(self, version: int) -> DataFrame | None:
+        """The rows appended, upserted or deleted after `version`, with a `gain` of 1, 0 or -1; None if not known."""
+        later = self._changes_since(version)
+        if later is None:
             return None
-        return self._scan([write for write in later if write.kind == "append"]).select(*self.layout.columns)
+        gain = F.when(F.col("write").contains("-append-"), 1).when(F.col(DELETED), -1).otherwise(0)
+        return self._scan(later).select(*self.layout.columns, (gain if later else F.lit(0)).alias("gain"))
 
     def unfinished(self) -> list[str]:
         """The folders of writes without a marker."""
@@ -107,15 +117,24 @@ class Table:
         """The highest id, or 0. Ids rise from write to write, so the latest rows hold it, or a merge of them."""
         highest = 0
         for write in reversed(self._in_force()):
+            if noted := files.glob(self.spark, f"{self.path}/{write.folder}", f"{_MAX_ID}*"):
+                return max(highest, int(noted[0].removeprefix(_MAX_ID)))
             own = None if write.kind == "upsert" else self._highest_id(self._scan([write]))
             highest = max(highest, own or 0)
             if own is not None and write.kind != "merge":
                 return highest
         return max(highest, self._highest_id(self._scan_history()) or 0) if self.history else highest
 
+    def note_max_id(self) -> None:
+        """Leave the highest id in the latest write's folder, so that the next insert opens no data file to find it."""
+        note = f"{self.path}/{self._finished()[-1].folder}/{_MAX_ID}{self.max_id()}"
+        if not files.exists(self.spark, note):
+            files.write_text(self.spark, note, "")
+
     def insert(self, rows: DataFrame) -> None:
         """Append rows under new ids, which are unique but not consecutive."""
         self.append(with_unique_ids(rows, self.layout.id_column, after=self.max_id()))
+        self.note_max_id()
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows whose keys the table has never held."""
@@ -131,10 +150,10 @@ class Table:
         self._write("replace", self._conform(rows), batch)
 
     def compact(self) -> list[str]:
-        """Fold all writes into one that is ordered by time, and return the folders that are no longer read."""
+        """Fold all writes into one that is ordered by time and key, and return the folders that are no longer read."""
         if len(self._in_force()) > 1:
-            rows, order = self.read(), [self.layout.time, *self.layout.key]
-            self.replace(rows.orderBy(*order) if self.layout.time else rows.hint("rebalance"))
+            rows, order = self.read(), [*filter(None, [self.layout.time]), *self.layout.key]
+            self.replace(rows.orderBy(*order) if order else rows.hint("rebalance"), f"{_FOLD}{self.version()}")
         return self.unused_folders()
 
     def has_upserts(self) -> bool:
@@ -207,16 +226,23 @@ class Table:
             files.rename(self.spark, hidden, folder)
         log.info("wrote %s", folder)
 
-    def _finished(self) -> list[_Write]:
+    def _finished(self, before: str | None = None) -> list[_Write]:
         markers = files.glob(self.spark, self.path, "write=*/_SUCCESS")
-        return [_Write(*marker.removeprefix("write=").removesuffix("/_SUCCESS").split("-")) for marker in markers]
+        writes = (_Write(*marker.removeprefix("write=").removesuffix("/_SUCCESS").split("-")) for marker in markers)
+        return list(takewhile(lambda write: write.batch != before, writes))
+
+    def _changes_since(self, version: int, before: str | None = None) -> list[_Write] | None:
+        """The appends and upserts after `version`, unless some are gone or all rows were replaced by others."""
+        later = [write for write in self._finished(before) if int(write.number) > version]
+        has_gaps = later and int(later[-1].number) - version > len(later)
+        if has_gaps or any(write.kind == "replace" and not write.batch.startswith(_FOLD) for write in later):
+            return None
+        return [write for write in later if write.kind in ("append", "upsert")]
 
     def _in_force(self, before: str | None = None) -> list[_Write]:
         """The finished writes from the latest replacement on, oldest first."""
         writes: list[_Write] = []
-        for write in self._finished():
-            if write.batch == before:
-                break
+        for write in self._finished(before):
             if write.kind == "replace":
                 writes.clear()
             writes.append(write)
