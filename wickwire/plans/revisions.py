@@ -10,12 +10,12 @@ from wickwire.functions.prices import BAR, NAMED_BAR, NAMED_SERIES, SERIES
 from wickwire.ingest.pages import chosen_page_texts
 from wickwire.ingest.price_messages import valid_deliveries, with_stored_times
 from wickwire.operators.dedup import last_per_key, matching
-from wickwire.operators.indicators import changed_indicators, first_changes, indicators_by_time, to_values
+from wickwire.operators.indicators import to_values
 from wickwire.operators.lookups import with_series_ids
 from wickwire.operators.sentiment import score_words
 from wickwire.operators.spans import span_of
+from wickwire.plans.bar_changes import values_in_doubt
 from wickwire.plans.dimensions import add_names
-from wickwire.plans.indicator_load import values_since
 from wickwire.plans.price_load import load_prices
 from wickwire.scratch import materialize
 from wickwire.session import side_by_side
@@ -67,26 +67,24 @@ def merge_revisions(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 def record_indicators(warehouse: Warehouse) -> None:
     """Write the table `indicator_record` anew, with the unrounded values of all stored bars."""
-    bars = warehouse.table(KLINE_FACT)
-    version, values = bars.version(), to_values(indicators_by_time(bars.read()), indicator_types(warehouse.spark))
-    warehouse.table(INDICATOR_RECORD).replace(values)
+    record, version = warehouse.table(INDICATOR_RECORD), warehouse.table(KLINE_FACT).version()
+    computed, _ = values_in_doubt(warehouse, record, None)
+    record.replace(to_values(computed, indicator_types(warehouse.spark)))
     warehouse.set_mark(INDICATOR_RECORD.name, version)
 
 
 def restate_indicators(warehouse: Warehouse) -> DataFrame:
     """Correct the recorded values that the bars added or revised since the last run change; return the corrections.
 
-    A series is computed again only from its earliest new bar on. The new bars' own values are recorded too, so that
-    a later run can correct them, but they are no corrections.
+    A series is computed again only around those bars. The new bars' own values are recorded too, so that a later run
+    can correct them, but they are no corrections.
     """
     record, bars = warehouse.table(INDICATOR_RECORD), warehouse.table(KLINE_FACT)
     version, covered = bars.version(), warehouse.mark(INDICATOR_RECORD.name)
     if covered is None:
         raise ValueError("there is nothing to restate before the indicators have been recorded")
-    added = bars.appended_since(covered)
-    changes = first_changes(bars.read() if added is None else added)
-    old = materialize(values_since(record, changes))
-    new = to_values(changed_indicators(bars.read(), changes), indicator_types(warehouse.spark))
+    computed, recorded = values_in_doubt(warehouse, record, covered)
+    old, new = materialize(recorded), to_values(computed, indicator_types(warehouse.spark))
 
     differences = materialize(_corrections(old, new))
     if not differences.isEmpty():

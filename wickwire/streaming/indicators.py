@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickwire.functions.prices import NAMED_BAR, NAMED_SERIES
-from wickwire.operators.indicators import INDICATORS, bars_to_recompute, first_changes, with_indicators
+from wickwire.operators.extents import EXTENT, extents_of, reach_of
+from wickwire.operators.frames import PERIOD
+from wickwire.operators.indicators import INDICATORS, bars_to_recompute, with_indicators
 from wickwire.scratch import materialize
 from wickwire.sources.schemas import PRICE, TIME, Layout
 from wickwire.sources.topics import Topic, exported_topic
@@ -22,6 +24,9 @@ _BAR = {**dict.fromkeys(NAMED_SERIES, "string"), "open_time": TIME, "close_time"
 LIVE_INDICATORS = Layout(
     "live_indicators", _BAR | dict.fromkeys(INDICATORS, "double"), key=tuple(NAMED_BAR), time="open_time"
 )
+LIVE_EXTENTS = Layout(
+    "live_indicator_extents", dict.fromkeys(NAMED_SERIES, "string") | EXTENT, key=(*NAMED_SERIES, "month_start")
+)
 
 
 def follow_indicators(prices: Topic, warehouse: Warehouse, period: float | None = None) -> StreamingQuery:
@@ -31,14 +36,15 @@ def follow_indicators(prices: Topic, warehouse: Warehouse, period: float | None
 
 
 def _add_bars(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
-    """Recompute each series from its earliest new bar on, which for a bar in time is just that bar."""
-    table = warehouse.table(LIVE_INDICATORS)
+    """Recompute each series around its new bars, which for a bar in time is just that bar."""
+    table, extents = warehouse.table(LIVE_INDICATORS), warehouse.table(LIVE_EXTENTS)
     bars = materialize(unseen(table, messages, batch).select(*_BAR))
+    written = bars.withColumn("gain", F.lit(1))
+    extents.upsert(extents_of(written, NAMED_SERIES, extents.read(before=batch)), batch)
     if table.is_written(before=batch):
-        changes = first_changes(bars, NAMED_SERIES)
-        needed = bars_to_recompute(table.read(before=batch).select(*_BAR).union(bars), changes, NAMED_SERIES)
-        values = with_indicators(needed, NAMED_SERIES).join(changes, NAMED_SERIES)
-        table.upsert(values.where(F.col("close_time") >= F.col("since")), batch)
+        reach = reach_of(written, extents.read(), NAMED_SERIES, PERIOD)
+        needed = bars_to_recompute(table.read(reach.opened, before=batch).select(*_BAR).union(bars), reach)
+        table.upsert(reach.within(with_indicators(needed, NAMED_SERIES), "close_time"), batch)
     else:
         table.append(with_indicators(bars, NAMED_SERIES), batch)
 
