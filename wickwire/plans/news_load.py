@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickwire.ingest.news_messages import ARTICLE_COLUMNS, decode_news_messages
 from wickwire.ingest.verdicts import accepted, refused
-from wickwire.operators.dedup import first_per_key, matching
+from wickwire.operators.dedup import first_per_key
 from wickwire.operators.numbering import in_parts
 from wickwire.plans.dimensions import add_names
 from wickwire.plans.quarantine import BAD_NEWS_MESSAGES, set_aside
@@ -16,9 +16,12 @@ from wickwire.scratch import materialize
 from wickwire.session import side_by_side
 from wickwire.sources.schemas import NEWS_FACT, TAG_DIM
 from wickwire.sources.topics import Topic, exported_topic
+from wickwire.sources.url_index import UrlIndex
 from wickwire.sources.warehouse import Warehouse
 from wickwire.streaming.runner import run_batches
 
+STORED_URLS = UrlIndex(NEWS_FACT)
+
 
 def load_news(
     topic: Topic, warehouse: Warehouse, period: float | None = None, messages_per_batch: int | None = None
@@ -44,7 +47,7 @@ def store_articles(warehouse: Warehouse, decoded: DataFrame, per_write: int | No
     table, valid = warehouse.table(NEWS_FACT), accepted(decoded)
 
     def add_articles() -> None:
-        new = first_per_key(valid, ["url"], "msg_id").join(matching(table.read(), valid, ["url"]), "url", "left_anti")
+        new = first_per_key(valid, ["url"], "msg_id").join(STORED_URLS.find(warehouse, valid), "url", "left_anti")
         articles = materialize(new.select("msg_id", *ARTICLE_COLUMNS))
         tags = add_names(warehouse, TAG_DIM, articles)
         for part in in_parts(articles, "msg_id", per_write):

@@ -20,6 +20,7 @@ from wickwire.scratch import materialize
 from wickwire.session import side_by_side
 from wickwire.sources.schemas import ARTICLE_PAGES, FEED_SNAPSHOTS, SENTIMENT_LEXICON, Layout
 from wickwire.sources.topics import FolderTopic, Topic, read_landed, stream_landed
+from wickwire.sources.url_index import UrlIndex
 from wickwire.sources.warehouse import Warehouse, export_path
 from wickwire.streaming.runner import run_batches
 
@@ -30,6 +31,7 @@ SCORERS = {"words": score_words, "context": score_in_context, "all": score_with_
 
 LINK_RULES = Layout("link_rules", {"feed_host": "string", "prefix": "string"})
 PUBLISHED_URLS = Layout("published_urls", {"url": "string"})
+PUBLISHED_INDEX = UrlIndex(PUBLISHED_URLS)
 MESSAGE_FIELDS = "url string, title string, created_date string, tag string, content string, sentiment_score double"
 
 
@@ -72,7 +74,7 @@ def _publish(sources: NewsSources, topic: Topic, warehouse: Warehouse, items: Da
     spark, published = warehouse.spark, warehouse.table(PUBLISHED_URLS)
 
     def send() -> None:
-        seen = matching(published.read(before=batch), items, ["url"])
+        seen = PUBLISHED_INDEX.find(warehouse, items, before=batch)
         fresh = materialize(first_items(items).join(seen, "url", "left_anti"))
         if fresh.isEmpty():
             return

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wickwire.functions.clock import day_of, month_of
 from wickwire.functions.columns import count_if, named
 from wickwire.operators.numbering import number_rows
-from wickwire.plans.news_publish import PUBLISHED_URLS
+from wickwire.plans.bar_changes import BAR_EXTENTS
+from wickwire.plans.news_load import STORED_URLS
+from wickwire.plans.news_publish import PUBLISHED_INDEX, PUBLISHED_URLS
 from wickwire.plans.price_publish import PUBLISHED_UP_TO
 from wickwire.plans.quarantine import QUARANTINE
 from wickwire.plans.revisions import INDICATOR_RECORD
@@ -18,9 +20,9 @@ from wickwire.session import side_by_side
 from wickwire.sources.schemas import EXPORT_OF, INDICATOR_FACT, KLINE_FACT, NEWS_FACT, STAR_SCHEMA, Layout
 from wickwire.sources.table import NO_MONTH, Table, month_number
 from wickwire.sources.warehouse import Warehouse
-from wickwire.streaming.indicators import LIVE_INDICATORS
-from wickwire.streaming.monitor import FIRST_DELIVERIES, INGEST_COUNTS
-from wickwire.streaming.news import PASSED_NEWS, TAG_RUNS, TAG_WINDOWS
+from wickwire.streaming.indicators import LIVE_EXTENTS, LIVE_INDICATORS
+from wickwire.streaming.monitor import FIRST_DELIVERIES, INGEST_COUNTS, INGESTED_URLS
+from wickwire.streaming.news import PASSED_NEWS, PASSED_URLS, TAG_RUNS, TAG_WINDOWS
 from wickwire.streaming.pairing import PAIRS, SEEN_ARTICLES, SEEN_BARS
 from wickwire.streaming.prices import CANDLE_BARS, LIVE_CANDLES, LIVE_QUOTES, PRICE_ALERTS, QUOTED_MESSAGES
 
@@ -29,10 +31,12 @@ TARGET_FILE_BYTES = 2**27
 
 _LIVE = (LIVE_INDICATORS, LIVE_QUOTES, LIVE_CANDLES, PRICE_ALERTS, TAG_WINDOWS, TAG_RUNS, PASSED_NEWS, PAIRS)
 _BOOKKEEPING = (INGEST_COUNTS, INDICATOR_RECORD, PUBLISHED_UP_TO, PUBLISHED_URLS)
+_URL_INDEXES = (STORED_URLS, PUBLISHED_INDEX, PASSED_URLS, INGESTED_URLS)
+_DERIVED = (BAR_EXTENTS, LIVE_EXTENTS, *(index.layout for index in _URL_INDEXES))
 _SEEN = (CANDLE_BARS, QUOTED_MESSAGES, SEEN_ARTICLES, SEEN_BARS, *FIRST_DELIVERIES)
 
 # Every table that a warehouse can hold, by name.
-TABLES = {layout.name: layout for layout in (*STAR_SCHEMA, *_LIVE, *QUARANTINE, *_BOOKKEEPING, *_SEEN)}
+TABLES = {layout.name: layout for layout in (*STAR_SCHEMA, *_LIVE, *QUARANTINE, *_BOOKKEEPING, *_SEEN, *_DERIVED)}
 
 
 def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
@@ -41,6 +45,9 @@ def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTE
     Run it between jobs that ended well, not beside them. Returns the folders that are no longer read. They are left in
     place, since a running report may still need them.
     """
+    for index in _URL_INDEXES:
+        if warehouse.table(index.layout).is_written():
+            index.catch_up(warehouse)
     unused = []
     for table in map(warehouse.table, TABLES.values()):
         if table.layout in FACTS and table.is_written() and not table.has_upserts():
@@ -48,6 +55,8 @@ def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTE
             unused += table.unused_folders()
         else:
             unused += table.compact()
+        if table.layout in FACTS and table.is_written():
+            table.note_max_id()
     return unused
 
 

@@ -43,18 +43,22 @@ def new_tagged_articles(spark: SparkSession, news: Topic) -> DataFrame:
     return urls.where(F.col("is_new") & F.col("first.tag_name").isNotNull()).select("url", "first.*")
 
 
-def unseen(table: Table, rows: DataFrame, batch: str) -> DataFrame:
-    """The row with the lowest `msg_id` of every key that the table did not hold before this batch."""
+def unseen(table: Table, rows: DataFrame, batch: str, found: DataFrame | None = None) -> DataFrame:
+    """The row with the lowest `msg_id` of every key that the table did not hold before this batch.
+
+    A caller that has looked the keys up in an index passes those it `found`.
+    """
     key, time = list(table.layout.key), table.layout.time
     first = first_per_key(rows, key, "msg_id")
     if not table.is_written(before=batch):
         return first
-    stored = table.read(span_of(rows, time) if time else None, before=batch)
-    return first.join(matching(stored, rows, key), key, "left_anti")
+    if found is None:
+        found = matching(table.read(span_of(rows, time) if time else None, before=batch), rows, key)
+    return first.join(found, key, "left_anti")
 
 
-def remember_new(table: Table, rows: DataFrame, batch: str) -> DataFrame:
+def remember_new(table: Table, rows: DataFrame, batch: str, found: DataFrame | None = None) -> DataFrame:
     """Append the `unseen` rows to the table and return them, also if the batch has appended them before."""
     needed = dict.fromkeys(["msg_id", *table.layout.columns])
-    table.append(unseen(table, rows.select(*needed), batch), batch)
+    table.append(unseen(table, rows.select(*needed), batch, found), batch)
     return table.written_by(batch)

@@ -17,6 +17,7 @@ from wickwire.ingest.verdicts import is_ok
 from wickwire.session import side_by_side
 from wickwire.sources.schemas import TIME, Layout
 from wickwire.sources.topics import Topic, exported_topic
+from wickwire.sources.url_index import UrlIndex
 from wickwire.sources.warehouse import Warehouse
 from wickwire.streaming.arrivals import remember_new
 from wickwire.streaming.runner import run_batches
@@ -29,6 +30,7 @@ INGEST_COUNTS = Layout(
     {"topic": "string", "hour_start": TIME, **dict.fromkeys(_COUNTS, "bigint")},
     key=("topic", "hour_start"),
 )
+INGESTED_URLS = UrlIndex(Layout("ingested_articles", {**_DELIVERY, "url": "string"}, key=("url",)))
 # The first delivery of every message, of every bar and of every article.
 FIRST_DELIVERIES = (
     Layout("ingested_messages", _DELIVERY, key=("topic", "msg_id"), time="sent_at"),
@@ -38,7 +40,7 @@ FIRST_DELIVERIES = (
         key=tuple(NAMED_BAR),
         time="open_time",
     ),
-    Layout("ingested_articles", {**_DELIVERY, "url": "string"}, key=("url",)),
+    INGESTED_URLS.source,
 )
 
 
@@ -52,7 +54,9 @@ def follow_ingest(prices: Topic, news: Topic, warehouse: Warehouse, period: floa
 
 def _add_counts(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> None:
     def first_of(layout: Layout) -> DataFrame:
-        return remember_new(warehouse.table(layout), deliveries.dropna(subset=layout.key), batch)
+        rows = deliveries.dropna(subset=layout.key)
+        found = INGESTED_URLS.find(warehouse, rows, before=batch) if layout is INGESTED_URLS.source else None
+        return remember_new(warehouse.table(layout), rows, batch, found)
 
     messages, bars, articles = side_by_side(warehouse.spark, *(partial(first_of, kind) for kind in FIRST_DELIVERIES))
     kinds = [("delivery", deliveries), ("message", messages), ("record", bars), ("record", articles)]

@@ -18,6 +18,7 @@ from wickwire.scratch import materialize
 from wickwire.sources.schemas import TIME, Layout
 from wickwire.sources.table import DELETED
 from wickwire.sources.topics import Topic, exported_topic
+from wickwire.sources.url_index import UrlIndex
 from wickwire.sources.warehouse import Warehouse
 from wickwire.streaming.arrivals import new_tagged_articles, valid_articles
 from wickwire.streaming.runner import run_batches
@@ -47,6 +48,7 @@ PASSED_NEWS = Layout(
     {"msg_id": "bigint", "url": "string", "sent_at": TIME, "title": "string", "pass_no": "int"},
     time="sent_at",
 )
+PASSED_URLS = UrlIndex(PASSED_NEWS, ("sent_at", "pass_no"))
 
 
 def _tally() -> list[Column]:
@@ -128,7 +130,7 @@ def follow_fresh_versions(news: Topic, warehouse: Warehouse, period: float | Non
 
 def _pass_news(warehouse: Warehouse, messages: DataFrame, batch: str) -> None:
     table = warehouse.table(PASSED_NEWS)
-    passed = matching(table.read(before=batch), messages, ["url"])
+    passed = PASSED_URLS.find(warehouse, messages, before=batch)
     table.append(pass_with_cooldown(each_message_once(messages), passed, ["url"], "sent_at", REPEAT_QUIET), batch)
 
 
