@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from math import log
 
 import numpy as np
@@ -11,7 +12,7 @@ from wickwire.llm import languages
 from wickwire.llm.languages import fit_languages, with_language
 from wickwire.llm.ngrams import hashed_ngrams
 from wickwire.llm.queries import language_id, read_table, toxicity
-from wickwire.llm.toxicity import fit_toxicity, log_count_ratios, with_toxicity
+from wickwire.llm.toxicity import _strengths, fit_toxicity, log_count_ratios, with_toxicity
 from wickwire.llm.training import labelled_sample
 
 # An insult made up for the test.
@@ -92,6 +93,21 @@ def test_log_count_ratios_shrink_with_their_uncertainty(spark, doubt, sure, unsu
     assert ratios == pytest.approx([sure, -sure, unsure], abs=1e-3)
 
 
+def test_the_strength_of_an_ngram_rises_with_its_repeats_and_levels_off():
+    texts = ["abcd", "", "abc abc ABC ab", "no " * 5000]
+    rows, _, strengths = _strengths(pa.array(texts))
+    for row, text in enumerate(f" {text.lower()} " for text in texts):
+        counts = Counter(text[i : i + n] for n in range(3, 8) for i in range(len(text) - n + 1))
+        expected = sorted(5 * count / (count + 4) for count in counts.values())
+        assert sorted(strengths[rows == row]) == pytest.approx(expected, abs=1 / 32)
+
+
+def test_labelled_texts_without_ngrams_teach_nothing(spark):
+    docs = documents(spark, ["", ""])
+    model = fit_toxicity(docs, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int"))
+    assert in_id_order(with_toxicity(docs, model), "toxicity") == [0.5, 0.5]
+
+
 def test_one_insult_is_found_in_a_line_and_at_the_end_of_a_book(spark):
     texts = [f"{prose(seed, 30)} {INSULT if seed % 4 == 0 else 'so'} {prose(seed + 500, 10)}" for seed in range(400)]
     marks = [*((seed, int(seed % 4 == 0)) for seed in range(400)), (None, 1), (1, None), (2, 7), (4, 1), (999, 1)]
@@ -116,4 +132,4 @@ def test_too_few_labels_give_a_constant_score(spark, marks, score):
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, medium):
     judged = toxicity(spark, medium).where("held_out").join(read_table(spark, medium, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.02
+    assert flagged[1] > 0.9 and flagged[0] < 0.01

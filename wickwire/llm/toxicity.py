@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams that are scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012). An n-gram counts once per text, so a slur weighs
-the same in a line and in a book. Each ratio is first moved towards zero by its standard error, because a long text
-holds thousands of n-grams whose ratios are mere chance.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012). An n-gram's strength in a text rises with its
+repeats and levels off, as in BM25, but is not divided by the text's length: a slur weighs the same in a line and in a
+book. Each ratio is first moved towards zero by its standard error, because a long text holds thousands of n-grams whose
+ratios are mere chance. The n-grams that then still lean towards toxic texts are the features.
 """
 
 from __future__ import annotations
@@ -27,11 +28,16 @@ from wickwire.scratch import materialize, scratch_scope
 NGRAM_LENGTHS = range(3, 8)
 # So many bits that even a book hardly holds an n-gram with the hash of another.
 HASH_BITS = 31
+# An n-gram that occurs once has the strength 1, and no number of repeats gives it more than this.
+GREATEST_STRENGTH = 5
 
 _SCREEN_BITS = 21
 _SLICE_BYTES = 2**18
-_COUNTED_SLICE_BYTES = 2**20
+_COUNTED_SLICE_BYTES = 2**19
 _PSEUDO_COUNT = 2.0
+# Multiples of this add up exactly, so sums of strengths do not depend on the order of the tasks.
+_STRENGTH_STEP = 1 / 16
+_COUNTS = pa.schema({"hash": pa.int64(), "clean": pa.float64(), "toxic": pa.float64()})
 
 
 class _Features:
@@ -42,15 +48,16 @@ class _Features:
         self.screen = np.zeros(2**_SCREEN_BITS + 1, bool)
         self.screen[hashes >> (HASH_BITS - _SCREEN_BITS)] = True
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a text and the number of a feature that it holds, once and in order."""
-        rows, hashes = _present(texts, self.screen)
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a text and the number of a feature that it holds, once and in order, with its strength."""
+        rows, hashes, strengths = _strengths(texts, self.screen)
         numbers = np.searchsorted(self.hashes, hashes)
         known = self.hashes[numbers] == hashes
-        return rows[known], numbers[known]
+        return rows[known], numbers[known], strengths[known]
 
 
-def _present(texts: pa.Array, screen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _strengths(texts: pa.Array, screen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, hash and strength of each distinct n-gram of each text, or of those that pass the screen."""
     rows, by_length = hashed_ngrams(texts, NGRAM_LENGTHS, HASH_BITS)
     pairs = []
     for hashes in by_length:
@@ -59,8 +66,10 @@ def _present(texts: pa.Array, screen: np.ndarray | None = None) -> tuple[np.ndar
         pairs.append(rows[places] << HASH_BITS | hashes[places])
     ordered = np.concatenate(pairs)
     ordered.sort()
-    distinct = ordered[run_heads(ordered)]
-    return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1)
+    heads = np.flatnonzero(run_heads(ordered))
+    distinct, counts = ordered[heads], np.diff(heads, append=len(ordered))
+    steps = np.round(GREATEST_STRENGTH / _STRENGTH_STEP * counts / (counts + GREATEST_STRENGTH - 1))
+    return distinct >> HASH_BITS, distinct & (2**HASH_BITS - 1), steps * _STRENGTH_STEP
 
 
 @dataclass(frozen=True)
@@ -76,8 +85,8 @@ class ToxicityModel:
         return cls(_Features(np.zeros(0, np.int64)), np.zeros(0), intercept)
 
     def score(self, texts: pa.Array) -> pa.Array:
-        rows, numbers = self.features.find(texts)
-        odds = np.bincount(rows, self.weights[numbers], len(texts)) + self.intercept
+        rows, numbers, strengths = self.features.find(texts)
+        odds = np.bincount(rows, self.weights[numbers] * strengths, len(texts)) + self.intercept
         return pa.array(np.exp(-np.logaddexp(0, -odds)))
 
 
@@ -96,7 +105,7 @@ def fit_toxicity(
         sample, sizes = labelled_sample(docs, classes, per_class)
         if len(sizes) < 2:
             return ToxicityModel.constant(np.inf if 1 in sizes else -np.inf)
-        telling = log_count_ratios(_ngram_counts(sample), doubt).where("ratio != 0").toArrow().sort_by("hash")
+        telling = log_count_ratios(_ngram_counts(sample), doubt).where("ratio > 0").toArrow().sort_by("hash")
         if not len(telling):
             return ToxicityModel.constant(np.log(sizes[1] / sizes[0]))
         features, ratios = _Features(telling["hash"].to_numpy()), telling["ratio"].to_numpy()
@@ -108,16 +117,17 @@ def fit_toxicity(
 
 
 def _ngram_counts(sample: DataFrame) -> DataFrame:
-    """Per n-gram `hash`, the numbers of `clean` and of `toxic` texts that hold it."""
+    """Per n-gram `hash`, the sums of its strengths in the `clean` and in the `toxic` texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for examples in (batch[rows] for rows in text_slices(batch["text"], _COUNTED_SLICE_BYTES)):
-                rows, hashes = _present(examples["text"])
-                keys, texts = np.unique(hashes << 1 | (examples["label"].to_numpy() == 1)[rows], return_counts=True)
-                yield pa.record_batch({"hash": keys >> 1, "clean": texts * (~keys & 1), "toxic": texts * (keys & 1)})
+                rows, hashes, strengths = _strengths(examples["text"])
+                distinct, numbers = np.unique(hashes, return_inverse=True)
+                toxic = np.bincount(numbers, strengths * examples["label"].to_numpy()[rows])
+                yield pa.record_batch([distinct, np.bincount(numbers, strengths) - toxic, toxic], schema=_COUNTS)
 
-    parts = sample.mapInArrow(count, "hash long, clean long, toxic long")
+    parts = sample.mapInArrow(count, "hash long, clean double, toxic double")
     return materialize(parts.groupBy("hash").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
 
 
@@ -132,19 +142,19 @@ def log_count_ratios(counts: DataFrame, doubt: float) -> DataFrame:
 
 
 def _scaled_vectors(sample: DataFrame, features: _Features, ratios: np.ndarray) -> DataFrame:
-    """`label` and the sparse vector `features`, which holds the ratio of each feature that is present."""
+    """`label` and the sparse vector `features`, which holds each feature's strength times its ratio."""
     shared = share(sample.sparkSession, (features, ratios))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = shared.value
         for examples in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
-            rows, numbers = known.find(examples["text"])
+            rows, numbers, strengths = known.find(examples["text"])
             offsets = np.searchsorted(rows, np.arange(len(examples) + 1))
             fields = [
                 np.zeros(len(examples), np.int8),
                 np.full(len(examples), len(values), np.int32),
                 pa.ListArray.from_arrays(offsets, numbers.astype(np.int32)),
-                pa.ListArray.from_arrays(offsets, values[numbers]),
+                pa.ListArray.from_arrays(offsets, values[numbers] * strengths),
             ]
             sparse = pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names)
             yield pa.record_batch({"label": examples["label"], "features": sparse})
