@@ -15,6 +15,7 @@ from wickwire.ingest.pages import chosen_page_texts
 from wickwire.operators.dedup import matching
 from wickwire.operators.sentiment import score_in_context, score_words
 from wickwire.operators.sentiment_rules import score_with_all_rules
+from wickwire.plans.page_files import PAGE_FILES, PREFERRED_PAGE_FILES, pages_around
 from wickwire.plans.quarantine import BAD_FEED_ITEMS, set_aside
 from wickwire.scratch import materialize
 from wickwire.session import side_by_side
@@ -61,8 +62,8 @@ def publish_news(
 ) -> StreamingQuery:
     """Publish each url's first complete item that follows its feed's link rule, with its page's text and score.
 
-    Pages and lexicon are read afresh for every batch. The warehouse keeps the progress, the published urls and the
-    quarantine. With `period=None` the job takes what has landed and ends.
+    Pages and lexicon are read afresh for every batch. The warehouse keeps the progress, the published urls, the file of
+    each page and the quarantine. With `period=None` the job takes what has landed and ends.
     """
     link_rules = read_landed(warehouse.spark, sources.link_rules, LINK_RULES) if sources.link_rules else None
     items = decode_feeds(stream_landed(warehouse.spark, sources.feeds, FEED_SNAPSHOTS), link_rules)
@@ -73,13 +74,19 @@ def publish_news(
 def _publish(sources: NewsSources, topic: Topic, warehouse: Warehouse, items: DataFrame, batch: str) -> None:
     spark, published = warehouse.spark, warehouse.table(PUBLISHED_URLS)
 
+    def pages(index: UrlIndex, folder: str, wanted: DataFrame) -> DataFrame:
+        # The first batch takes all feeds that ever landed, so it needs most pages anyway.
+        if not published.is_written(before=batch):
+            return read_landed(spark, folder, ARTICLE_PAGES)
+        return pages_around(warehouse, index, folder, wanted)
+
     def send() -> None:
         seen = PUBLISHED_INDEX.find(warehouse, items, before=batch)
         fresh = materialize(first_items(items).join(seen, "url", "left_anti"))
         if fresh.isEmpty():
             return
-        folders = filter(None, [sources.preferred_pages, sources.pages])
-        editions = [read_landed(spark, folder, ARTICLE_PAGES) for folder in folders]
+        folders = [(PREFERRED_PAGE_FILES, sources.preferred_pages), (PAGE_FILES, sources.pages)]
+        editions = [pages(index, folder, fresh) for index, folder in folders if folder]
         lexicon = read_landed(spark, sources.lexicon, SENTIMENT_LEXICON)
         topic.publish(compose_messages(fresh, editions, lexicon, sources.rules), ITEM, batch)
         published.append(fresh, batch)

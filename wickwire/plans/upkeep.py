@@ -13,6 +13,7 @@ from wickwire.operators.numbering import number_rows
 from wickwire.plans.bar_changes import BAR_EXTENTS
 from wickwire.plans.news_load import STORED_URLS
 from wickwire.plans.news_publish import PUBLISHED_INDEX, PUBLISHED_URLS
+from wickwire.plans.page_files import PAGE_FILES, PREFERRED_PAGE_FILES
 from wickwire.plans.price_publish import PUBLISHED_UP_TO
 from wickwire.plans.quarantine import QUARANTINE
 from wickwire.plans.revisions import INDICATOR_RECORD
@@ -31,8 +32,9 @@ TARGET_FILE_BYTES = 2**27
 
 _LIVE = (LIVE_INDICATORS, LIVE_QUOTES, LIVE_CANDLES, PRICE_ALERTS, TAG_WINDOWS, TAG_RUNS, PASSED_NEWS, PAIRS)
 _BOOKKEEPING = (INGEST_COUNTS, INDICATOR_RECORD, PUBLISHED_UP_TO, PUBLISHED_URLS)
-_URL_INDEXES = (STORED_URLS, PUBLISHED_INDEX, PASSED_URLS, INGESTED_URLS)
-_DERIVED = (BAR_EXTENTS, LIVE_EXTENTS, *(index.layout for index in _URL_INDEXES))
+_URL_INDEXES = (STORED_URLS, PUBLISHED_INDEX, PASSED_URLS, INGESTED_URLS, PAGE_FILES, PREFERRED_PAGE_FILES)
+_PAGE_LISTS = (PAGE_FILES.source, PREFERRED_PAGE_FILES.source)
+_DERIVED = (BAR_EXTENTS, LIVE_EXTENTS, *_PAGE_LISTS, *(index.layout for index in _URL_INDEXES))
 _SEEN = (CANDLE_BARS, QUOTED_MESSAGES, SEEN_ARTICLES, SEEN_BARS, *FIRST_DELIVERIES)
 
 # Every table that a warehouse can hold, by name.
