@@ -25,8 +25,3 @@ def named_queries() -> dict[str, Query]:
     packages = (ingest, plans, streaming, reports, models)
     names = [module.name for package in packages for module in iter_modules(package.__path__, f"{package.__name__}.")]
     return dict(query for name in names for query in inspect.getmembers(import_module(name), _is_query))
-
-
-def summary(function: Callable) -> str:
-    """The first line of a function's documentation."""
-    return inspect.getdoc(function).partition("\n")[0]

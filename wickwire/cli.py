@@ -1,20 +1,15 @@
-"""The command line: one subcommand for each job.
-
-A command is a function of the session and of its options. Its parameters name the options, and those without a
-default are required.
-"""
+"""The command line: one subcommand for each job."""
 
 from __future__ import annotations
 
 import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwire.catalog import named_queries, summary
+from wickwire.catalog import named_queries
+from wickwire.commands import command_parser, run_command, summary
 from wickwire.functions.prices import POLLED_INTERVALS
 from wickwire.models.neural import classify_articles
 from wickwire.plans import (
@@ -33,7 +28,6 @@ from wickwire.plans import (
 from wickwire.plans.news_publish import NEWS_PERIOD, SCORERS, NewsSources
 from wickwire.plans.price_publish import PRICE_PERIOD
 from wickwire.plans.setup import seeded_types, set_up
-from wickwire.session import build_session
 from wickwire.sources import schemas
 from wickwire.sources.database import Database
 from wickwire.sources.topics import open_topic, read_landed
@@ -288,31 +282,9 @@ def _deliver(rows: DataFrame, output: str | None, file_format: str = "parquet")
         rows.show(truncate=40)
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    for name, parameter in inspect.signature(command).parameters.items():
-        if name != "spark":
-            need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            option = parser.add_argument(f"--{name.replace('_', '-')}", **need, **OPTIONS[name])
-            if option.default:
-                option.help = f"{option.help or ''} (default: %(default)s)"
-
-
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wickwire", description="Market bars and news on Spark.")
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        purpose = summary(command)
-        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
-        _add_options(subparser, command)
-    return parser
+    return command_parser("wickwire", "Market bars and news on Spark.", COMMANDS, OPTIONS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("wickwire").setLevel(logging.INFO)
-    if "spark" in inspect.signature(command).parameters:
-        options["spark"] = SparkSession.getActiveSession() or build_session()
-    command(**options)
+    run_command(build_parser(), arguments)
