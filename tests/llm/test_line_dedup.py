@@ -3,7 +3,7 @@ from itertools import accumulate
 
 import pytest
 
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, in_id_order, prose, with_clashing_columns
 from wickwire.llm.line_dedup import remove_repeated_runs, repeated_runs
 from wickwire.llm.line_suffixes import common_prefixes, sort_suffixes
 
@@ -36,6 +36,24 @@ def test_runs_equal_those_of_comparing_all_suffixes(spark):
     assert set(runs.collect()) == runs_by_brute_force(texts, 12)
 
 
+def test_by_default_every_run_is_found_that_is_not_all_blank(spark):
+    chance = random.Random(2)
+    lines = ["", "", " \t", "\u3000", "a", "größer"]
+    texts = [
+        "\n".join(chance.choice(lines) if chance.random() < 0.8 else str(chance.random()) for _ in range(length))
+        for length in chance.choices(range(1, 15), k=60)
+    ]
+    runs = runs_by_brute_force(texts, 0)
+    expected = {(doc, start, stop) for doc, start, stop in runs if texts[doc].encode()[start:stop].decode().strip()}
+    assert set(repeated_runs(documents(spark, texts)).select("doc_id", "start", "stop").collect()) == expected
+
+
+def test_a_short_line_of_many_documents_stays_in_the_first_only(spark):
+    texts = [f"top {number}\nAll rights reserved.\nmiddle {number}\n\nend {number}" for number in range(200)]
+    found = in_id_order(remove_repeated_runs(documents(spark, [*texts, "x", "x"])), "text")
+    assert found == [texts[0], *(text.replace("All rights reserved.\n", "") for text in texts[1:]), "x", ""]
+
+
 def test_ranks_sort_the_suffixes_and_neighbours_share_their_true_prefix(spark):
     sequences = [(2, 1, 3, 1, 3, 1), (1, 3, 1, 2), (1, 3, 1), (3, 3)]
     rows = [(doc, at, len(lines), 1, line) for doc, lines in enumerate(sequences) for at, line in enumerate(lines)]
@@ -54,7 +72,7 @@ CASES = {
     "middle": ((2, f"twö\n{PASSAGE}\nlast"), "twö\nlast"),
     "start and end": ((3, f"{PASSAGE}\nthree\n{PASSAGE}"), "three"),
     "whole text": ((4, PASSAGE), ""),
-    "short repeat": ((5, "one\nfive\n"), "one\nfive\n"),
+    "short repeat": ((5, "one\nfive\n"), "five\n"),
     "same id, other text": ((5, f"other\n{PASSAGE}\n"), "other\n"),
     "no id": ((None, PASSAGE), PASSAGE),
     "null": ((6, None), None),

@@ -15,7 +15,7 @@ from wickwire.llm.byte_pairs import BytePairCodec, with_decoded, with_token_ids
 from wickwire.llm.decontamination import remove_contaminated
 from wickwire.llm.derivatives import build_derivatives
 from wickwire.llm.languages import fit_languages, with_language
-from wickwire.llm.line_dedup import MIN_BYTES, remove_repeated_runs
+from wickwire.llm.line_dedup import remove_repeated_runs
 from wickwire.llm.near_duplicates import remove_near_duplicates
 from wickwire.llm.queries import PIECE_FILE, RANK_FILE, TOKENIZER_FILE
 from wickwire.llm.syncmers import with_fingerprints
@@ -30,7 +30,7 @@ OPTIONS = {
     "output": {"help": "a new folder for the result"},
     "examples": {"help": "the documents to learn from, if not those to be judged"},
     "labels": {"help": "a Parquet table of doc_id and toxic, which is 1 or 0"},
-    "min_bytes": {"type": int, "help": "the shortest run of lines to delete"},
+    "min_bytes": {"type": int, "help": "the shortest run of lines to delete; by default there is no minimum"},
     "percent": {"type": int, "help": "the similarity that links two documents"},
     "width": {"type": int, "help": "the words in a shingle"},
     "benchmark": {"help": "a Parquet table of item_id and text"},
@@ -55,7 +55,7 @@ def identify_languages(spark, docs, output, examples=None):
     with_language(_documents(spark, docs), fit_languages(spark.read.parquet(examples or docs))).write.parquet(output)
 
 
-def dedup_lines(spark, docs, output, min_bytes=MIN_BYTES):
+def dedup_lines(spark, docs, output, min_bytes=0):
     """Cut later copies of runs of lines out of the texts."""
     remove_repeated_runs(_documents(spark, docs), min_bytes).write.parquet(output)
 

@@ -19,26 +19,30 @@ from xxhash import xxh3_128_digest
 from wickwire.functions.columns import let
 from wickwire.llm.batches import offsets_of, text_slices, whole_text
 from wickwire.llm.corpus import DOCUMENT, identified, staged, with_finding
-from wickwire.llm.line_suffixes import BLOCK_BITS, earlier_copies, sort_suffixes
+from wickwire.llm.line_suffixes import BLOCK_BITS, PLACE, earlier_copies, sort_suffixes
 from wickwire.operators.numbering import number_rows
 from wickwire.scratch import materialize
 
-MIN_BYTES = 100
-
 _RUN = [*DOCUMENT, "start", "stop"]
 
 
 def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per line. Its size counts one byte for a line feed, on a text's last line too."""
+    """A row per line. Its size counts one byte for a line feed, on a text's last line too.
+
+    `blank` is the number of bytes from the line's start to that of the first line that is not blank, or to the end.
+    """
     for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         lines = pc.split_pattern(docs["text"].cast(pa.binary()), "\n")
         owners = lines.value_parent_indices().to_numpy()
         ends = offsets_of(pc.binary_length(lines.values).to_numpy() + 1)
+        is_blank = (np.diff(ends) == 1) | pc.utf8_is_space(lines.values.view(pa.string())).to_numpy(False)
+        filled_from = np.where(is_blank, ends[lines.offsets.to_numpy()[owners + 1]], ends[:-1])
         yield pa.record_batch(
             {
                 **{name: docs[name].take(owners) for name in DOCUMENT},
                 "start": ends[:-1] - ends[lines.offsets.to_numpy()[owners]],
                 "size": np.diff(ends),
+                "blank": np.minimum.accumulate(filled_from[::-1])[::-1] - ends[:-1],
                 "line": pa.array(map(xxh3_128_digest, lines.values.to_numpy(zero_copy_only=False)), pa.binary()),
             }
         )
@@ -46,45 +50,51 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _stretches(docs: DataFrame) -> DataFrame:
     """Each unbroken run of lines that occur more than once: its place, and its `lines` with their places in it."""
-    line_type = "doc_id long, text_hash long, start long, size long, line binary"
+    line_type = "doc_id long, text_hash long, start long, size long, blank long, line binary"
     lines = materialize(identified(docs).mapInArrow(_hashed_lines, line_type))
     line_ids, _ = number_rows(lines.groupBy("line").count().where("count > 1").drop("count"), "line_id")
     repeated = lines.join(line_ids, "line").drop("line").distinct()
 
     in_order, end = Window.partitionBy(*DOCUMENT).orderBy("start"), F.col("start") + F.col("size")
     opening = F.when(~F.lag(end).over(in_order).eqNullSafe(F.col("start")), F.col("start"))
-    members = F.sort_array(F.collect_list(F.struct((F.col("start") - F.col("base")).alias("start"), "size", "line_id")))
+    member = F.struct((F.col("start") - F.col("base")).alias("start"), "size", "blank", "line_id")
+    members = F.sort_array(F.collect_list(member))
     with_stop = F.transform(members, lambda line: line.withField("stop", F.sum("size")))
     grouped = repeated.withColumn("base", F.max(opening).over(in_order)).groupBy(*DOCUMENT, "base")
     return grouped.agg(F.max(end).alias("stop"), with_stop.alias("lines")).withColumnRenamed("base", "start")
 
 
-def repeated_runs(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """The maximal runs of whole lines, of `min_bytes` or more, that have an earlier copy.
+def repeated_runs(docs: DataFrame, min_bytes: int = 0, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """The maximal runs of whole lines that have an earlier copy, however short unless `min_bytes` is given.
 
     Gives `doc_id`, `text_hash` and the byte offsets `start` and `stop`, which lies past the run's last line feed, or
     one past the end of the text. Runs with different originals may overlap. Rows without an id take no part.
+    Blank lines, which are empty or all white space, are layout: they count only in a run that also holds other lines.
     """
     long_enough = F.col("stop") - F.col("start") > min_bytes
+    not_blank = F.col("stop") - F.col("start") > F.coalesce("blank", F.lit(0))
 
     def runs() -> DataFrame:
-        stretches = materialize(_stretches(docs).where(long_enough))
+        found = _stretches(docs).withColumn("blank", F.col("lines")[0]["blank"])
+        stretches = materialize(found.where(long_enough & not_blank).drop("blank"))
         firsts = stretches.groupBy("lines").agg(F.min(F.struct(*_RUN)).alias("first")).select("lines", "first.*")
         sequences, _ = number_rows(firsts.orderBy(*_RUN), "sequence")
-        copies = earlier_copies(sort_suffixes(sequences.select("sequence", F.inline("lines"))), block_bits)
+        lines = sequences.select("sequence", F.inline("lines"))
+        copies = earlier_copies(sort_suffixes(lines), block_bits)
         maximal = copies.where(long_enough).groupBy("sequence", "stop").agg(F.min("start").alias("start"))
-        placed = maximal.join(sequences.select("sequence", *DOCUMENT, F.col("start").alias("base")), "sequence")
+        filled = maximal.join(lines.where("blank > 0").select(*PLACE, "blank"), PLACE, "left").where(not_blank)
+        placed = filled.join(sequences.select("sequence", *DOCUMENT, F.col("start").alias("base")), "sequence")
         parts = placed.select(*DOCUMENT, F.col("base") + F.col("start"), F.col("base") + F.col("stop"))
         return stretches.join(sequences, _RUN, "left_anti").select(*_RUN).union(parts)
 
     return staged(docs.sparkSession, runs)
 
 
-def remove_repeated_runs(docs: DataFrame, min_bytes: int = MIN_BYTES, name: str = "removed_runs") -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_bytes: int = 0, name: str = "removed_runs") -> DataFrame:
     """Cut the `repeated_runs` out of `text`, and list their `start` and `stop` in the column `name`.
 
     The first copy of every line stays, and so does every row: a later copy of a whole text becomes empty. Texts without
-    such a run are unchanged, among them null and empty ones and those of rows without an id. Rows with the same id and
+    such a run are unchanged, among them null and blank ones and those of rows without an id. Rows with the same id and
     text are one document and get the same result; other rows that share an id are ordered by their texts' hashes.
     All other columns are passed on, but for one that is called `name` already.
     """
