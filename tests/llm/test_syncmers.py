@@ -46,6 +46,26 @@ def test_likeness_follows_the_shared_share(spark):
     assert [row[0] for row in found] == [pair[2] for pair in pairs]
 
 
+def likenesses(spark, pairs):
+    table = spark.createDataFrame(pairs, "a string, b string")
+    found = table.select(likeness(Syncmers().fingerprint(table.a), Syncmers().fingerprint(table.b)))
+    return [row[0] for row in found.collect()]
+
+
+def test_short_texts_that_share_either_half_are_more_alike_than_unrelated_ones(spark):
+    pairs = []
+    for words in range(3, 70):
+        text, other = prose(words, words).ljust(14, "x"), prose(100 + words, words)
+        half = len(text) // 2
+        pairs += [(text, text[:-half] + other[:half]), (text, other[:half] + text[half:]), (text, other)]
+    found = likenesses(spark, pairs)
+    assert all(min(start, end) > unrelated for start, end, unrelated in zip(found[::3], found[1::3], found[2::3]))
+
+
+def test_one_more_word_leaves_a_text_alike_at_every_length(spark):
+    assert min(likenesses(spark, [(prose(1, words), prose(1, words + 1)) for words in range(5, 70)])) > 0.6
+
+
 def test_odd_rows_have_equal_fingerprints_for_equal_texts_without_python(spark):
     rows = [(doc_id, text) for text in ODD_TEXTS for doc_id in (1, 1, None)]
     docs = with_clashing_columns(documents(spark, rows), "fingerprint")

@@ -3,6 +3,9 @@
 A k-mer, a run of k symbols, is a closed syncmer when the least of its inner runs of s symbols, by hash, is its first
 or its last. That depends on the k-mer alone, so a passage has the same anchors wherever it stands, and an edit changes
 only the anchors it touches. About 2 in k - s + 1 k-mers are chosen, and any 2k - s - 1 symbols in a row hold one.
+
+Texts of few words can be half the same without sharing that many, so their fingerprints also hold syncmers of
+characters.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from wickwire.scratch import materialize
 # Kana and Han characters count as words, since their scripts write no spaces.
 WORDS = r"[^\s\x{3040}-\x{9FFF}]+|\S"
 CHARACTERS = r"(?s)."
+SHORT_TEXT_K, SHORT_TEXT_S = 5, 2
 
 
 @dataclass(frozen=True)
@@ -40,13 +44,35 @@ class Syncmers:
         An inner run that ties for least counts as least. A text too short to hold a syncmer has one anchor for all its
         symbols, and a null text or one without symbols has none.
         """
-        symbols = F.regexp_extract_all(whole_text(text), F.lit(self.symbols), 0)
-        return let(F.transform(symbols, lambda symbol: F.xxhash64(symbol)), self._anchors)
+        return let(_hashes(self._symbols(text)), self._anchors)
 
     def fingerprint(self, text: Column) -> Column:
-        """The text's distinct anchors as sorted 32-bit hexadecimal numbers, joined by spaces; empty if it has none."""
-        short = F.transform(self.anchors(text), lambda anchor: F.shiftrightunsigned(anchor["hash"], 32))
-        return F.array_join(F.transform(F.sort_array(F.array_distinct(short)), F.hex), " ")
+        """The text's distinct anchors as sorted 32-bit hexadecimal numbers, joined by spaces; empty if it has none.
+
+        With the default scheme, two texts are sure to share one if they share 13 words in a row, or if both have at
+        most 26 words and share 7 characters in a row, with one space counted between words.
+        """
+
+        def numbers(symbols: Column) -> Column:
+            own = _numbers(let(_hashes(symbols), self._anchors))
+            return F.concat(own, self._character_numbers(symbols)) if self.symbols == WORDS else own
+
+        return F.array_join(F.transform(F.sort_array(F.array_distinct(let(self._symbols(text), numbers))), F.hex), " ")
+
+    def _symbols(self, text: Column) -> Column:
+        return F.regexp_extract_all(whole_text(text), F.lit(self.symbols), 0)
+
+    def _character_numbers(self, words: Column) -> Column:
+        """All character syncmers of a text, up to the length at which half its words are sure to hold a word syncmer.
+
+        From there to twice that length a falling share is drawn by hash. If they ended at once, one more word would
+        make a text unlike itself.
+        """
+        few = 2 * (2 * self.k - self.s - 1)
+        bound = F.pow(2 - F.size(words) / few, 2) * 2**32
+        anchors = Syncmers(SHORT_TEXT_K, SHORT_TEXT_S, CHARACTERS).anchors(F.array_join(words, " "))
+        drawn = F.filter(_numbers(anchors), lambda number: number < bound)
+        return F.when(F.size(words) < 2 * few, drawn).otherwise(F.array())
 
     def _anchors(self, hashes: Column) -> Column:
         def run_hash(position: Column, length: int) -> Column:
@@ -74,6 +100,14 @@ class Syncmers:
         return let(F.when(F.size(hashes) >= self.k, let(inner_runs, closed)), placed)
 
 
+def _hashes(symbols: Column) -> Column:
+    return F.transform(symbols, lambda symbol: F.xxhash64(symbol))
+
+
+def _numbers(anchors: Column) -> Column:
+    return F.transform(anchors, lambda anchor: F.shiftrightunsigned(anchor["hash"], 32))
+
+
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity of the anchors in two fingerprints. Two empty fingerprints are alike."""
 
