@@ -8,12 +8,14 @@ from statistics import fmean
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import exported_rows, feed, frame, item, link, snapshot
 from tests.comparing import assert_same_rows, rows_of
+from wickwire.functions import markup
 from wickwire.functions.markup import read_items, read_paragraphs
 from wickwire.ingest.feeds import decode_feeds, feed_item_parse, feed_item_screening, screen_items
-from wickwire.ingest.pages import article_text_extract
+from wickwire.ingest.pages import article_text_extract, with_page_text
 from wickwire.reports.flow_audits import feed_health_daily
 from wickwire.sources.schemas import FEED_SNAPSHOTS
 
@@ -168,3 +170,40 @@ def test_screening(spark):
     screened = screen_items(snapshots).orderBy("snapshot_id", "item_no").collect()
     assert [row["verdict"] for row in screened[:6]] == ["incomplete", "accepted", *["bad_link"] * 3, "seen"]
     assert [row["url"] for row in screened[6:] if row["verdict"] == "accepted"] == [link("a"), link("b?x=1")]
+
+
+def _refuse_batches_over(monkeypatch, parser, most_bytes):
+    parse = getattr(markup, parser)
+
+    def checked(documents):
+        if documents.nbytes > most_bytes:
+            raise ValueError(f"a batch of {documents.nbytes} bytes")
+        return parse(documents)
+
+    monkeypatch.setattr(markup, parser, checked)
+
+
+def _long_pages(session, count, letters):
+    return session.range(count, numPartitions=1).withColumn("html", F.lit("<p>" + "a" * letters))
+
+
+def test_many_long_feeds_reach_python_a_few_at_a_time(spark, monkeypatch):
+    _refuse_batches_over(monkeypatch, "_items_of_batch", 5_000_000)
+    count, document = 100 * spark.sparkContext.defaultParallelism, feed(item("a", more=f"<x>{'a' * 100_000}</x>"))
+    one = frame(spark.newSession(), FEED_SNAPSHOTS, [snapshot(1, document)])
+    snapshots = one.withColumn("snapshot_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    assert decode_feeds(snapshots).groupBy("url").count().collect() == [(link("a"), count)]
+
+
+def test_many_long_pages_reach_python_a_few_at_a_time(spark, monkeypatch):
+    _refuse_batches_over(monkeypatch, "_paragraphs_of_batch", 5_000_000)
+    texts = with_page_text(_long_pages(spark.newSession(), 200, 100_000))
+    assert texts.groupBy(F.length("content")).count().collect() == [(100_000, 200)]
+
+
+def test_a_chosen_batch_limit_holds_and_longer_pages_stay_whole(spark, monkeypatch):
+    _refuse_batches_over(monkeypatch, "_paragraphs_of_batch", 150_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1000")
+    texts = with_page_text(_long_pages(session, 5, 100_000))
+    assert texts.groupBy(F.length("content")).count().collect() == [(100_000, 5)]

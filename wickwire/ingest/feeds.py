@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwire.functions.clock import feed_date_to_offset_time, parse_offset_time
 from wickwire.functions.columns import evaluate_once, first_label
-from wickwire.functions.markup import rss_items
+from wickwire.functions.markup import limit_batches, rss_items
 from wickwire.operators.balance import spread
 from wickwire.operators.dedup import first_per_key
 from wickwire.scratch import materialize
@@ -39,6 +39,7 @@ def decode_feeds(snapshots: DataFrame, link_rules: DataFrame | None = None) -> D
     A link must start with a `prefix` that `link_rules` lists for its `feed_host`, and go on with a-z, 0-9 or a hyphen.
     A feed without rules may link only to its own host, over https.
     """
+    limit_batches(snapshots.sparkSession)
     feeds = _with_prefixes(spread(snapshots, "snapshot_id"), link_rules).withColumn("items", rss_items("feed_xml"))
     per_feed = ["snapshot_id", "feed_host", "fetched_at", "prefixes", "is_broken"]
     judged = feeds.withColumn("is_broken", F.col("items").isNull())

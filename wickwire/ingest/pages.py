@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwire.functions.columns import named
-from wickwire.functions.markup import html_paragraphs
+from wickwire.functions.markup import html_paragraphs, limit_batches
 from wickwire.operators.balance import spread
 from wickwire.operators.spans import within_range
 from wickwire.sources.warehouse import read_table
@@ -14,6 +14,7 @@ from wickwire.sources.warehouse import read_table
 
 def with_page_text(pages: DataFrame) -> DataFrame:
     """Replace `html` with `fetch_ok`, `paragraph_count` and `content`, the paragraphs joined by spaces."""
+    limit_batches(pages.sparkSession)
     return pages.withColumn("paragraphs", html_paragraphs("html")).select(
         *(column for column in pages.columns if column != "html"),
         *named(
